@@ -6,6 +6,7 @@ several files instead, each with the header, so that no task ever has to write a
 """
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -106,7 +107,9 @@ def write_csv(rows: DataFrame, path: str, max_rows: int, per: Sequence[str] = ()
     # Only text can hide a line break, and a file that may hold one cannot be read in splits.
     has_text = any(field.dataType == StringType() and field.name not in per for field in rows.schema)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=has_text)
-    return _from_folder_names(reader.csv(path), per).select(rows.columns)
+    # By default an empty text would come back as null; this marker equals no value at all.
+    stored = reader.csv(path, nullValue=uuid.uuid4().hex)
+    return _from_folder_names(stored, per).select(rows.columns)
 
 
 def publish_predictions(
@@ -114,13 +117,15 @@ def publish_predictions(
 ) -> DataFrame:
     """Write `id,y_pred` text files, header first, and return what they hold. Never overwrites.
 
-    `predictions` come from the lines (file_name, line_no). Each distinct row of `folders` gets a
+    `predictions` come from the lines (file_name, line_no). Each row of `folders` gets a
     folder of its own, even if no prediction belongs to it.
     """
     spark = predictions.sparkSession
     require_absent(spark, path)
-    folders = spark.range(1).select() if folders is None else folders.distinct()
+    folders = spark.range(1).select() if folders is None else folders
     per, n_files = folders.columns, _count_files(max_rows)
+    if per and folders.isEmpty():
+        return predictions.select(*per, "id", "y_pred").limit(0)
     headers = folders.select(
         *per,
         F.expr(f"explode(sequence(0L, {n_files - 1})) AS file_no"),
