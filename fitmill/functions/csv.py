@@ -19,33 +19,37 @@ _FIELD = r',(?:"((?:[^"]++|"")*+)"?+)?+([^,]*+)'
 # A line whose quotes hide no comma or quote, so that dropping them leaves the same fields.
 _IDLE_QUOTES = r'\A(?:(?:"[^",]*+(?:"|\z))?+[^",]*+(?:,|\z))*+\z'
 
+# What nearly all numbers look like. It is much quicker to match, so it is tried first.
 _PLAIN_NUMBER = r"-?+\d++\.?+\d*+"
 
 
+def _unquoted(line: str) -> str:
+    return rf"""CASE WHEN NOT contains({line}, '"') THEN {line}
+                     WHEN {line} RLIKE r'{_IDLE_QUOTES}' THEN replace({line}, '"') END"""
+
+
+def without_idle_quotes(column: str) -> Column:
+    """The line without any quotes, if that leaves its fields the same; otherwise null."""
+    return F.expr(_unquoted(identifier(column)))
+
+
 def split_fields(column: str) -> Column:
     """The fields of a line, unquoted. An empty line has none."""
     line = identifier(column)
-    return F.expr(rf"""
-        CASE
-          WHEN {line} = '' THEN array()
-          WHEN NOT contains({line}, '"') THEN split({line}, ',')
-          WHEN {line} RLIKE r'{_IDLE_QUOTES}' THEN split(replace({line}, '"'), ',')
-          ELSE zip_with(
-            regexp_extract_all(',' || {line}, r'{_FIELD}', 1),
-            regexp_extract_all(',' || {line}, r'{_FIELD}', 2),
-            (quoted, rest) -> replace(quoted, '""', '"') || rest)
-        END""")
+    field_by_field = f"""zip_with(
+        regexp_extract_all(',' || {line}, r'{_FIELD}', 1),
+        regexp_extract_all(',' || {line}, r'{_FIELD}', 2),
+        (quoted, rest) -> replace(quoted, '""', '"') || rest)"""
+    fields = f"coalesce(split({_unquoted(line)}, ','), {field_by_field})"
+    return F.expr(f"if({line} = '', array(), {fields})")
 
 
 def holds_only_numbers(column: str, at_least: int) -> Column:
     """True if the line has `at_least` fields and every field is a number. Splits nothing."""
-    line = identifier(column)
     plain, general = (
-        rf"\A{number}(?:,{number}){{{at_least - 1},}}+\z" for number in (_PLAIN_NUMBER, NUMBER)
+        rf"{number}(?:,{number}){{{at_least - 1},}}+\z" for number in (_PLAIN_NUMBER, NUMBER)
     )
-    return F.expr(f"""
-        (NOT contains({line}, '"') OR {line} RLIKE r'{_IDLE_QUOTES}')
-        AND (replace({line}, '"') RLIKE r'{plain}' OR replace({line}, '"') RLIKE r'{general}')""")
+    return without_idle_quotes(column).rlike(rf"\A(?:{plain}|{general})").eqNullSafe(True)
 
 
 def split_numbers(column: str) -> Column:

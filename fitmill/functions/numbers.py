@@ -1,12 +1,12 @@
-"""Reading numbers from text, and arithmetic that never raises."""
+"""Reading numbers from text, and telling finite ones from the rest."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import identifier
-from fitmill.functions.text import SPACE
+from fitmill.functions.text import SPACE, SPACE_CHARACTERS
 
 # A number in a CSV field: 7, 5., .5, 1e-3, nan, inf or infinity, optionally signed and padded.
 NUMBER = (
@@ -15,27 +15,36 @@ NUMBER = (
     rf"{SPACE}*+"
 )
 
+_MAX_FUSED_CHECKS = 16
 
-def parse_number(column: str) -> Column:
+
+def only_plain_characters(columns: Sequence[str]) -> Column:
+    """True if the texts hold nothing but digits, points and minus signs, as nearly all rows do."""
+    texts = ", ".join(map(identifier, columns))
+    return F.expr(rf"concat({texts}) RLIKE r'\A[-.0123456789]*+\z'")
+
+
+def parse_number(column: str, is_plain: str | None = None) -> Column:
     """The text as a double, or null if it is no number.
 
-    A plain cast is not enough: it takes `1d` and `0x1p3`, and refuses `-nan` and no-break spaces.
-    It is right for text that starts like a number, ends in a digit and is not hexadecimal, so only
-    other text pays for the regular expression. So do clock times, as a failing cast is slow.
+    A cast alone would take `1d` and `0x1p3`, and refuse `-nan` and no-break spaces. It is enough
+    where the column `is_plain`, made by `only_plain_characters`, is true.
     """
     text = identifier(column)
     return F.expr(rf"""
-        CASE
-          WHEN {text} >= '+' AND {text} < ':'
-               AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'
-               AND NOT (contains({text}, 'x') OR contains({text}, 'X') OR contains({text}, ':'))
-            THEN try_cast({text} AS DOUBLE)
-          WHEN {text} RLIKE r'\A{NUMBER}\z'
-            THEN coalesce(try_cast(regexp_replace({text}, r'{SPACE}', '') AS DOUBLE), double('nan'))
+        CASE WHEN {identifier(is_plain) if is_plain else "false"} THEN try_cast({text} AS DOUBLE)
+             WHEN {text} RLIKE r'\A{NUMBER}\z'
+               THEN nvl(try_cast(btrim({text}, '{SPACE_CHARACTERS}') AS DOUBLE), double('nan'))
         END""")
 
 
-def all_finite(columns: Iterable[str]) -> Column:
+def all_finite(columns: Sequence[str]) -> Column:
     """True if none of the columns is null, NaN or infinite; otherwise false or null."""
     # Spark sorts NaN above infinity, so one comparison rules out both.
-    return F.expr(" AND ".join(f"abs(double({identifier(name)})) < double('inf')" for name in columns))
+    is_finite = "abs(double({})) < double('inf')".format
+    checks = [is_finite(identifier(name)) for name in columns]
+    if len(checks) > _MAX_FUSED_CHECKS:
+        # A lambda keeps the filter out of whole-stage code generation. Fused with the scan, this
+        # many checks make one method that the JVM needs seconds to compile, again for every query.
+        checks[-1] = f"forall(array({identifier(columns[-1])}), last -> {is_finite('last')})"
+    return F.expr(" AND ".join(checks))

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import identifier
 
-# Any Unicode white space, tabs and no-break spaces included. Spark's `trim` only knows blanks.
+# Unicode white space, tabs and no-break spaces included, as a pattern and as a list.
 SPACE = r"\p{IsWhite_Space}"
+SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trimmed(text: Column) -> Column:
-    """The text without white space at either end."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    """The text without white space at either end. Spark's `trim` only knows blanks."""
+    return F.btrim(text, F.lit(SPACE_CHARACTERS))
 
 
 def header_name(field: Column) -> Column:

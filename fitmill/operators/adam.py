@@ -4,7 +4,7 @@ Adam is described in Kingma and Ba, "Adam: A Method for Stochastic Optimization"
 A state is a matrix whose lines are the weights and their first and second gradient moments.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ BETA_1 = 0.9
 BETA_2 = 0.999
 EPSILON = 1e-8
 
-SHARD_SCHEMA = "shard bigint, matrix binary"
+SHARD_SCHEMA = "shard int, matrix binary"
 TOTALS_SCHEMA = "start_loss double, last_batch_loss double, steps double, state array<double>"
 
 
@@ -31,10 +31,12 @@ class Epoch(NamedTuple):
     seed: int
 
 
-def pack_shard(rows: pa.Table) -> pa.Table:
-    """Turn a shard's rows (shard, key, values) into one matrix, ordered by key."""
+def pack_shard(rows: pa.Table, centres: Sequence[float], deviations: Sequence[float]) -> pa.Table:
+    """Turn a shard's rows into one matrix in key order: scaled features, a 1, and the label."""
     values = rows.sort_by("key")["values"].combine_chunks().flatten().to_numpy()
-    return pa.table({"shard": rows["shard"].slice(0, 1), "matrix": [values.tobytes()]})
+    raw = values.reshape(len(rows), -1)
+    matrix = np.column_stack([(raw[:, :-1] - centres) / deviations, np.ones(len(raw)), raw[:, -1]])
+    return pa.table({"shard": rows["shard"].slice(0, 1), "matrix": [matrix.tobytes()]})
 
 
 def _losses(margins: np.ndarray, is_fraud: np.ndarray, positive_weight: float) -> np.ndarray:

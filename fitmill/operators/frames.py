@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitmill import storage
 from fitmill.errors import InputError
+from fitmill.functions.sqltext import identifier
 
 MAX_CATALOG_ROWS = 200_000
 
+_MIN_ROWS_PER_TASK = 5000
+
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for expressions too costly to evaluate twice.
@@ -21,9 +26,23 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so a
     line would be parsed again for every condition on it. It cannot do so with a generator.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    kept = [identifier(name) for name in rows.columns if name not in columns]
+    fence = f"inline(array(struct({', '.join(map(identifier, columns))})))"
+    return rows.withColumns(dict(columns)).selectExpr(*kept, fence)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work on a table that is one small Parquet file, deal its rows to all cores.
+
+    A row group is read by a single task. Any table with enough files or row groups to keep the cores
+    busy is returned as it is, so large inputs are never shuffled for this.
+    """
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if len(files) != 1 or not files[0].endswith(".parquet"):
+        return rows
+    n_groups, n_rows = storage.parquet_shape(rows.sparkSession, unquote(files[0]))
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    return rows.repartition(n_tasks, key) if n_tasks > 2 * max(n_groups, 1) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

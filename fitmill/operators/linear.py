@@ -1,6 +1,7 @@
 """Linear models and how to apply them. Scoring is a projection: no join and no shuffle."""
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -27,13 +28,19 @@ class LinearModel:
         """The weight of each feature, in order, and then the intercept."""
         return {**dict(zip(self.features, self.weights, strict=True)), INTERCEPT: self.intercept}
 
+    def scaled(self, scaler: Scaler) -> Self:
+        """Restate a model for raw features, so that it applies to scaled ones."""
+        weights = tuple(map(operator.mul, self.weights, scaler.deviations))
+        shift = math.sumprod(self.weights, scaler.centres)
+        return type(self)(self.features, weights, self.intercept + shift)
+
     def unscaled(self, scaler: Scaler) -> Self:
         """Restate a model that was fitted on scaled features, so that it applies to raw ones."""
         weights = tuple(
             weight / deviation if deviation else 0.0
             for weight, deviation in zip(self.weights, scaler.deviations, strict=True)
         )
-        shift = math.fsum(weight * centre for weight, centre in zip(weights, scaler.centres))
+        shift = math.sumprod(weights, scaler.centres)
         return type(self)(self.features, weights, self.intercept - shift)
 
 
@@ -41,11 +48,15 @@ def with_margin(
     rows: DataFrame, features: Sequence[str], models: Sequence[LinearModel], model_no: Column
 ) -> DataFrame:
     """Add `margin`, the log odds under the model at position `model_no`."""
-    terms = constant([list(model.terms().values()) for model in models], "array<double>")
-    products = " + ".join(f"terms[{at}] * {identifier(name)}" for at, name in enumerate(features))
+    fields = [f"w{at}" for at in range(len(features) + 1)]
+    terms = constant(
+        [dict(zip(fields, model.terms().values(), strict=True)) for model in models],
+        f"struct<{', '.join(f'{field}: double' for field in fields)}>",
+    )
+    products = (f"terms.{field} * {identifier(name)}" for field, name in zip(fields, features))
     return (
         rows.withColumn("terms", terms[model_no])
-        .withColumn("margin", F.expr(f"terms[{len(features)}] + ({products})"))
+        .withColumn("margin", F.expr(f"terms.{fields[-1]} + ({' + '.join(products)})"))
         .drop("terms")
     )
 

@@ -1,8 +1,13 @@
-"""Unpenalised logistic regression to convergence, with or without class weights."""
+"""Unpenalised logistic regression to convergence, with or without class weights.
+
+Spark's learner divides the features by their sample deviation itself and reports weights for the
+raw values, so no scaled copy of the data is made.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,9 +16,10 @@ from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.functions.sqltext import vector_of
-from fitmill.operators.classes import ClassCounts
+from fitmill.operators.classes import ClassCounts, count_classes
 from fitmill.operators.linear import LinearModel
-from fitmill.operators.scaling import Moments, Scaler, summarize
+from fitmill.operators.scaling import Moments, summarize
+from fitmill.workspace import cached, run_together
 
 MAX_ITERATIONS = 100
 
@@ -26,18 +32,10 @@ class Profile:
     moments: dict[str, Moments]
     classes: ClassCounts
 
-
-@dataclass(frozen=True)
-class LogisticFit:
-    """A model fitted on scaled features, with the scaler that belongs to it."""
-
-    scaler: Scaler
-    scaled_model: LinearModel
-
     @property
-    def model(self) -> LinearModel:
-        """The same model, for unscaled features."""
-        return self.scaled_model.unscaled(self.scaler)
+    def varying(self) -> list[str]:
+        """The features that are not constant. Only these are fitted; the others weigh 0."""
+        return [name for name, each in self.moments.items() if each.population_deviation]
 
 
 def profile(rows: DataFrame, features: Sequence[str], label: str) -> Profile:
@@ -50,31 +48,49 @@ def profile(rows: DataFrame, features: Sequence[str], label: str) -> Profile:
     return Profile(label, moments, classes)
 
 
+def _examples(rows: DataFrame, facts: Profile, *keep: str) -> DataFrame:
+    values = vector_of(facts.varying) if facts.varying else F.array(F.lit(0.0))
+    label = F.col(facts.label).cast("double")
+    return rows.select(*keep, array_to_vector(values).alias("features"), label.alias("label"))
+
+
 def _fit(
-    rows: DataFrame, facts: Profile, weight: Column, intercept: bool, max_iterations: int
-) -> LogisticFit:
-    scaler = Scaler.unit_deviation(facts.moments)
-    examples = scaler.transform(rows).select(
-        array_to_vector(vector_of(scaler.features)).alias("features"),
-        F.col(facts.label).cast("double").alias("label"),
-        weight.alias("weight"),
-    )
+    examples: DataFrame, facts: Profile, weight: Column, intercept: bool, max_iterations: int
+) -> LinearModel:
     learner = LogisticRegression(weightCol="weight", fitIntercept=intercept, maxIter=max_iterations)
-    fitted = learner.fit(examples)
+    fitted = learner.fit(examples.withColumn("weight", weight))
     if not math.isfinite(fitted.intercept):
         raise TrainingDataError("training needs both classes, but the training rows have only one")
-    weights = tuple(fitted.coefficients.toArray().tolist())
-    return LogisticFit(scaler, LinearModel(scaler.features, weights, fitted.intercept))
+    weights = dict.fromkeys(facts.moments, 0.0)
+    weights.update(zip(facts.varying, fitted.coefficients.toArray().tolist()))
+    return LinearModel(tuple(weights), tuple(weights.values()), fitted.intercept)
 
 
 def fit_weighted(
     rows: DataFrame, facts: Profile, max_iterations: int = MAX_ITERATIONS
-) -> LogisticFit:
+) -> LinearModel:
     """Fit with an intercept, each class weighing the share of the other.
 
-    Scales and class shares come from `facts`, which may describe more rows than are trained on.
+    The shares come from `facts`, which may describe more rows than are trained on.
     """
-    return _fit(rows, facts, facts.classes.balanced_weight(facts.label), True, max_iterations)
+    weight = facts.classes.balanced_weight("label")
+    return _fit(_examples(rows, facts), facts, weight, True, max_iterations)
+
+
+def fit_weighted_per_fold(
+    rows: DataFrame, facts: Profile, n_folds: int, max_iterations: int = MAX_ITERATIONS
+) -> list[LinearModel]:
+    """For each value of `fold`, the class-weighted model of all other folds. All run at once."""
+
+    def fit_without(fold: int) -> LinearModel:
+        training = examples.where(F.col("fold") != fold)
+        classes = count_classes(training, "label")
+        classes.require_both()
+        return _fit(training, facts, classes.balanced_weight("label"), True, max_iterations)
+
+    with cached(_examples(rows, facts, "fold")) as examples:
+        fits = (partial(fit_without, fold) for fold in range(n_folds))
+        return run_together(rows.sparkSession, *fits)
 
 
 def fit_plain(rows: DataFrame, facts: Profile, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
@@ -86,7 +102,7 @@ def fit_plain(rows: DataFrame, facts: Profile, max_iterations: int = MAX_ITERATI
         for name, each in facts.moments.items()
         if each.mean_value and not each.population_deviation
     }
-    model = _fit(rows, facts, F.lit(1.0), bool(constants), max_iterations).model
+    model = _fit(_examples(rows, facts), facts, F.lit(1.0), bool(constants), max_iterations)
     weights = dict(zip(model.features, model.weights))
     if constants:
         name, value = next(iter(constants.items()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.sqltext import vector_of
 from fitmill.operators import adam
 from fitmill.operators.linear import LinearModel
-from fitmill.operators.logistic import LogisticFit, Profile
+from fitmill.operators.logistic import Profile
 from fitmill.operators.sampling import DEFAULT_SEED
 from fitmill.operators.scaling import Scaler
 from fitmill.workspace import cached
@@ -63,25 +63,27 @@ class EpochReport:
 
 
 @dataclass(frozen=True)
-class MinibatchFit(LogisticFit):
+class MinibatchFit:
+    """The final `model`, restated for unscaled features, and how training got there."""
+
+    model: LinearModel
     history: tuple[EpochReport, ...]
 
 
-def _shards(scaled: DataFrame, key: str, facts: Profile, n_shards: int, seed: int) -> DataFrame:
-    """One row per shard, holding its features, a 1 for the intercept and the label as a matrix."""
-    cores = scaled.sparkSession.sparkContext.defaultParallelism
+def _shards(
+    rows: DataFrame, key: str, label: str, scaler: Scaler, n_shards: int, seed: int
+) -> DataFrame:
+    """One row per shard, holding a random share of the rows as a matrix."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_shards, max(cores, n_shards // _SHARDS_PER_TASK), _MAX_TASKS)
-    draw = F.xxhash64(F.lit("shard"), F.lit(seed), key)
+    centres, deviations = scaler.centres, scaler.deviations
+    shard = F.pmod(F.xxhash64(F.lit("shard"), F.lit(seed), key), F.lit(n_shards)).cast("int")
+    values = vector_of([*scaler.features, label])
     return (
-        scaled.withColumn("one", F.lit(1.0))
-        .select(
-            F.pmod(draw, F.lit(n_shards)).alias("shard"),
-            F.col(key).alias("key"),
-            vector_of([*facts.moments, "one", facts.label]).alias("values"),
-        )
-        .repartition(n_tasks, "shard")
+        rows.select(shard.alias("shard"), F.col(key).alias("key"), values.alias("values"))
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(adam.pack_shard, adam.SHARD_SCHEMA)
+        .applyInArrow(lambda own: adam.pack_shard(own, centres, deviations), adam.SHARD_SCHEMA)
     )
 
 
@@ -116,7 +118,7 @@ def fit_minibatch(
         seed=schedule.seed,
     )
     history = []
-    with cached(_shards(scaler.transform(rows), key, facts, n_shards, schedule.seed)) as shards:
+    with cached(_shards(rows, key, facts.label, scaler, n_shards, schedule.seed)) as shards:
         trained = _averages(shards, epoch, n_rows)
         for number in range(1, schedule.epochs + 1):
             # The pass that trains the next epoch also measures the loss that this one ended with.
@@ -132,4 +134,4 @@ def fit_minibatch(
             *weights, intercept = epoch.state[0].tolist()
             model = LinearModel(scaler.features, tuple(weights), intercept)
             history.append(EpochReport(number, model, float(trained["start_loss"]), last_batch_loss))
-    return MinibatchFit(scaler, history[-1].scaled_model, tuple(history))
+    return MinibatchFit(history[-1].scaled_model.unscaled(scaler), tuple(history))

@@ -54,14 +54,25 @@ class Forest:
     def descend(self, rows: DataFrame) -> DataFrame:
         """Move each row's `slot` from a root to the leaf that its `x` leads to. NaN goes right."""
         forks = self._forks()
-        goes_left = "x[fork.feature] <= fork.threshold"
-        if any(fork["categories"] for fork in forks):
-            goes_left += " OR array_contains(fork.categories, x[fork.feature])"
-        fork = constant(forks, _FORK)[F.col("slot")]
-        child = F.expr(f"if({goes_left}, fork.left, fork.right)")
-        for _ in range(depth_of(self.places[-1].node_no) if self.places else 0):
-            rows = rows.withColumn("fork", fork).withColumn("slot", child)
-        return evaluate_once(rows.drop("fork"), {"slot": F.col("slot")})
+        fork, value = "forks[slot]", "x[forks[slot].feature]"
+        goes_left = f"{value} <= {fork}.threshold"
+        if any(each["categories"] for each in forks):
+            goes_left += f" OR array_contains({fork}.categories, {value})"
+        child = F.expr(f"if({goes_left}, {fork}.left, {fork}.right)")
+        n_steps = depth_of(self.places[-1].node_no) if self.places else 0
+        if not n_steps:
+            return rows
+        rows = rows.withColumn("forks", constant(forks, _FORK))
+        for _ in range(n_steps - 1):
+            rows = rows.withColumn("slot", child)
+        # A filter pushed through all the steps would grow several times over with each.
+        return evaluate_once(rows, {"slot": child}).drop("forks")
+
+    def route(self, rows: DataFrame, leaves: Sequence[Place]) -> DataFrame:
+        """The rows that descend to one of `leaves`, with that leaf's position as `node`."""
+        positions = {leaf[:2]: position for position, leaf in enumerate(leaves)}
+        node = self.at_slot(lambda place: positions.get(place[:2]), "int")
+        return self.descend(rows).withColumn("node", node).where("node IS NOT NULL")
 
     def walk(self, rows: DataFrame) -> DataFrame:
         """One row per input row and tree, described by the leaf that its `x` leads to."""

@@ -1,27 +1,34 @@
 """Growing squared-error regression trees level by level.
 
 All open nodes of all trees share each pass over the data, so the number of passes depends on the
-depth alone. Rows are never shuffled; only the chosen splits, one per node, are fetched.
-Without training rows, a tree has no nodes.
+depth alone, and the rows themselves are never shuffled. Without training rows, a tree has no nodes.
 """
 
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.operators.frames import small_frame
-from fitmill.operators.trees import splits
 from fitmill.operators.trees.forest import Forest, Place, with_vector
-from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Node, Split, Tree, depth_of, node_rows
+from fitmill.operators.trees.histograms import (
+    equal_width_histogram,
+    fixed_cut_histogram,
+    quantile_cuts,
+)
+from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Node, Tree, depth_of, node_rows
+from fitmill.operators.trees.splits import Choice, best_splits
 from fitmill.workspace import cached, checkpoint, stage
 
+# One pass builds the histograms of at most this many nodes, which bounds what is fetched.
+NODES_PER_PASS = 4096
+
 # Trees for many groups are grown in waves with at most this many nodes in all.
-NODES_PER_WAVE = 131_072
+NODES_PER_WAVE = 16_384
+
+_NODE_STATISTICS = ("avg(label) prediction", "count(*) n_rows", "var_pop(label) * count(*) sse")
 
 
 @dataclass(frozen=True)
@@ -36,54 +43,52 @@ class TreeLimits:
         if self.max_depth < 0 or self.num_bins < 2 or self.min_samples < 1:
             raise ValueError(f"need max_depth >= 0, num_bins >= 2 and min_samples >= 1: {self}")
 
-    def allow_split(self, depth: int, n_rows: int) -> bool:
-        return depth < self.max_depth and n_rows >= 2 * self.min_samples
+    def allow_split(self, place: Place) -> bool:
+        return depth_of(place.node_no) < self.max_depth and place.node.n_rows >= 2 * self.min_samples
 
 
 EQUAL_WIDTH_LIMITS = TreeLimits(max_depth=5, num_bins=16, min_samples=400)
 QUANTILE_LIMITS = TreeLimits(max_depth=5, num_bins=32, min_samples=1)
 
-# From routed rows and each slot's bin count to scored split candidates.
-_Candidates = Callable[[DataFrame, Column], DataFrame]
+# Given rows whose `node` is a position in a list of leaves, the best split by position.
+Search = Callable[[DataFrame, Sequence[Place]], dict[int, Choice]]
+
+
+def equal_width_search(n_features: int, limits: Sequence[TreeLimits]) -> Search:
+    """Try thresholds spaced evenly over each node's own ranges. `limits` has an entry per tree."""
+
+    def search(routed: DataFrame, leaves: Sequence[Place]) -> dict[int, Choice]:
+        own = [limits[leaf.tree_no] for leaf in leaves]
+        histogram = equal_width_histogram(routed, n_features, [each.num_bins for each in own])
+        return best_splits(histogram, [each.min_samples for each in own])
+
+    return search
 
 
-def _apply(tree: Tree, node_no: int, best: Row, categorical: Collection[int]) -> None:
-    children = [Node(best.mean_left, best.n_left), Node(best.mean_right, best.n_right)]
-    split = Split(best.feature, best.threshold)
-    if best.feature in categorical:
-        left = set(best.left_cells)
-        # The cell that pools rare categories is kept on the right, where unseen ones go too.
-        if math.inf in left:
-            left, children = set(best.all_cells) - left, children[::-1]
-        split = Split(best.feature, left_categories=tuple(sorted(map(int, left))))
-    tree[node_no] = replace(tree[node_no], split=split)
-    tree[2 * node_no], tree[2 * node_no + 1] = children
+def split_leaves(
+    entered: DataFrame, forest: Forest, leaves: Sequence[Place], search: Search
+) -> Iterator[tuple[Place, Choice]]:
+    """The best split of each of the leaves that has one, for rows whose `slot` is at a root."""
+    for group in batched(leaves, NODES_PER_PASS):
+        for position, choice in search(forest.route(entered, group), group).items():
+            yield group[position], choice
 
 
 def _grow(
-    examples: DataFrame,
-    roots: Sequence[Node],
-    limits: Sequence[TreeLimits],
-    candidates: _Candidates,
-    categorical: Collection[int] = (),
+    entered: DataFrame, roots: Sequence[Node], limits: Sequence[TreeLimits], search: Search
 ) -> list[Tree]:
-    """Grow the k-th tree from its root, under its limits, on the examples whose `slot` is k."""
+    """Grow the k-th tree from its root, under its limits, on the rows whose `slot` is k."""
     trees = [{ROOT: root} if root.n_rows else {} for root in roots]
-
-    def is_open(depth: int, place: Place) -> bool:
-        allowed = limits[place.tree_no].allow_split(depth, place.node.n_rows)
-        return allowed and depth_of(place.node_no) == depth
-
     for depth in range(max(each.max_depth for each in limits)):
         forest = Forest(trees)
-        if not any(is_open(depth, place) for place in forest.places):
-            break
-        routed = forest.descend(examples).where(forest.at_slot(partial(is_open, depth), "boolean"))
-        num_bins = forest.at_slot(lambda place: limits[place.tree_no].num_bins, "int")
-        min_samples = forest.at_slot(lambda place: limits[place.tree_no].min_samples, "bigint")
-        for best in splits.best_splits(candidates(routed, num_bins), min_samples).collect():
-            place = forest.places[best.slot]
-            _apply(trees[place.tree_no], place.node_no, best, categorical)
+        newest = [place for place in forest.places if depth_of(place.node_no) == depth]
+        still_open = [place for place in newest if limits[place.tree_no].allow_split(place)]
+        for (node_no, tree_no, node), choice in split_leaves(entered, forest, still_open, search):
+            trees[tree_no] |= {
+                node_no: replace(node, split=choice.split),
+                2 * node_no: choice.left,
+                2 * node_no + 1: choice.right,
+            }
     return trees
 
 
@@ -92,21 +97,17 @@ def _narrow(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
 
 
 def _root(examples: DataFrame) -> Node:
-    return Node(*examples.agg(F.avg("label"), F.count("*")).first())
+    return Node(*examples.selectExpr(*_NODE_STATISTICS).first())
 
 
 def fit_equal_width_trees(
     rows: DataFrame, features: Sequence[str], limits: Sequence[TreeLimits]
 ) -> list[Tree]:
-    """One tree per entry of `limits`, with thresholds spaced evenly over each node's own ranges.
-
-    The features and `label` must be finite.
-    """
+    """One equal-width tree per entry of `limits`. The features and `label` must be finite."""
     with cached(_narrow(rows, features)) as examples:
-        root = _root(examples)
-        entered = Forest([{ROOT: root}] * len(limits)).enter_all(examples)
-        candidates = partial(splits.equal_width_candidates, n_features=len(features))
-        return _grow(entered, [root] * len(limits), limits, candidates)
+        roots = [_root(examples)] * len(limits)
+        entered = Forest([{ROOT: root} for root in roots]).enter_all(examples)
+        return _grow(entered, roots, limits, equal_width_search(len(features), limits))
 
 
 def fit_equal_width_tree(
@@ -124,25 +125,26 @@ def fit_quantile_tree(
     """A tree whose thresholds are chosen once, at the quantiles of each feature.
 
     A categorical feature must be numbered from 0 by falling frequency. Each category has its own
-    bin, except that those beyond the bin count share the last.
+    bin, except that those beyond the bin count share the last. `DecisionTreeRegressor` would refuse
+    that many categories, and takes its thresholds from a sample that changes with partitioning.
     """
     unordered = [features.index(name) for name in categorical]
     ordered = [at for at in range(len(features)) if at not in unordered]
     n_cuts = limits.num_bins - 1
     with cached(_narrow(rows, features)) as examples:
         root = _root(examples)
-        quantiles = splits.quantile_cuts(examples, ordered, limits.num_bins)
+        quantiles = quantile_cuts(examples, ordered, limits.num_bins)
         # The minimum serves as a cut only where ties among the quantiles leave room for it.
         cuts = [
             sorted(set(quantiles[at]))[-n_cuts:] if at in quantiles else range(n_cuts)
             for at in range(len(features))
         ]
 
-        def candidates(routed: DataFrame, _: Column) -> DataFrame:
-            return splits.split_candidates(splits.fixed_cut_histogram(routed, cuts), unordered)
+        def search(routed: DataFrame, leaves: Sequence[Place]) -> dict[int, Choice]:
+            histogram = fixed_cut_histogram(routed, cuts, [leaf.node.prediction for leaf in leaves])
+            return best_splits(histogram, [limits.min_samples] * len(leaves), unordered)
 
-        entered = examples.withColumn("slot", F.lit(0))
-        return _grow(entered, [root], [limits], candidates, unordered)[0]
+        return _grow(examples.withColumn("slot", F.lit(0)), [root], [limits], search)[0]
 
 
 def fit_tree_per_group(
@@ -156,30 +158,25 @@ def fit_tree_per_group(
     spark = rows.sparkSession
     key = f"{group} {rows.schema[group].dataType.simpleString()}"
     examples = _narrow(rows, features, group).where(F.isnotnull(group))
-    roots = checkpoint(
-        examples.groupBy(group).agg(F.avg("label").alias("prediction"), F.count("*").alias("n_rows"))
-    )
+    roots = checkpoint(examples.groupBy(group).agg(*map(F.expr, _NODE_STATISTICS)))
     is_large = F.col("n_rows") >= 2 * limits.min_samples
     wave_size = max(1, NODES_PER_WAVE >> (limits.max_depth + 1))
-    several_waves = roots.where(is_large).count() > wave_size
-    if several_waves:
+    large = roots.where(is_large).orderBy(group).take(wave_size + 1)
+    if several_waves := len(large) > wave_size:
+        large = roots.where(is_large).orderBy(group).toLocalIterator()
         # Stored in group order, each wave reads only its own files. The hash splits large groups.
         in_order = examples.repartitionByRange(group, F.xxhash64("x")).sortWithinPartitions(group)
         examples = stage(in_order)
 
     nodes = roots.where(~is_large).selectExpr("*", f"bigint({ROOT}) AS node_no", "0 AS depth")
     nodes = small_frame(spark, [], f"{key}, {NODE_SCHEMA}").unionByName(nodes, True)
-    for wave in batched(roots.where(is_large).orderBy(group).toLocalIterator(), wave_size):
-        names = [root[group] for root in wave]
+    for wave in batched(large, wave_size):
+        names, own_limits = [name for name, *_ in wave], [limits] * len(wave)
         slots = small_frame(spark, enumerate(names), f"slot int, {key}")
         members = examples.where(F.col(group).between(names[0], names[-1]))
         with cached(members.join(F.broadcast(slots), group).drop(group)) as entered:
-            trees = _grow(
-                entered,
-                [Node(root.prediction, root.n_rows) for root in wave],
-                [limits] * len(wave),
-                partial(splits.equal_width_candidates, n_features=len(features)),
-            )
+            search = equal_width_search(len(features), own_limits)
+            trees = _grow(entered, [Node(*root) for _, *root in wave], own_limits, search)
         grown = [(name, *row) for name, tree in zip(names, trees) for row in node_rows(tree)]
         table = small_frame(spark, grown, f"{key}, {NODE_SCHEMA}")
         nodes = nodes.unionByName(stage(table) if several_waves else table)

@@ -1,6 +1,6 @@
 """A tree is a dict from node number to node. The root is 1; node k has children 2k and 2k + 1."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 ROOT = 1
 
@@ -16,10 +16,11 @@ class Split:
 
 @dataclass(frozen=True)
 class Node:
-    """A leaf has no split. `n_rows` counts training rows, and is unknown for a stored tree."""
+    """A leaf has no split. The count and squared error of its training rows may be unknown."""
 
     prediction: float
     n_rows: int | None = None
+    sse: float | None = None
     split: Split | None = None
 
 
@@ -30,21 +31,19 @@ def depth_of(node_no: int) -> int:
     return node_no.bit_length() - 1
 
 
-def count_leaves(tree: Tree) -> int:
-    return sum(node.split is None for node in tree.values())
+def ancestor_at(node_no: int, depth: int) -> int:
+    """The node at `depth` on the way to `node_no`, or that node itself if it lies higher."""
+    return node_no >> max(0, depth_of(node_no) - depth)
 
 
-def pruned(tree: Tree, max_depth: int) -> Tree:
-    """The tree that greedy growth would have given, had it stopped at `max_depth`."""
-    return {
-        node_no: node if depth_of(node_no) < max_depth else replace(node, split=None)
-        for node_no, node in tree.items()
-        if depth_of(node_no) <= max_depth
-    }
+def leaves_at(tree: Tree, depth: int) -> list[Node]:
+    """The leaves that the tree would have, had its growth stopped at `depth`."""
+    ends = {ancestor_at(node_no, depth) for node_no, node in tree.items() if not node.split}
+    return [tree[node_no] for node_no in sorted(ends)]
 
 
 NODE_SCHEMA = (
-    "node_no bigint, depth int, n_rows bigint, prediction double, "
+    "node_no bigint, depth int, n_rows bigint, prediction double, sse double, "
     "feature int, threshold double, left_categories array<int>"
 )
 
@@ -55,5 +54,5 @@ def node_rows(tree: Tree) -> list[tuple]:
     for node_no, node in sorted(tree.items()):
         split = node.split
         rule = (split.feature, split.threshold, split.left_categories) if split else (None,) * 3
-        rows.append((node_no, depth_of(node_no), node.n_rows, node.prediction, *rule))
+        rows.append((node_no, depth_of(node_no), node.n_rows, node.prediction, node.sse, *rule))
     return rows

@@ -1,19 +1,13 @@
-"""Finding the best split of many nodes at once.
-
-Routed rows (slot, x, label) are reduced to a histogram with one cell per node, feature and bin.
-Tasks aggregate their own rows first, so a node that holds most of the data costs no more shuffle
-than any other. Running sums over the few cells of a feature then score all of its thresholds.
-"""
+"""Scoring the splits that a histogram offers, and choosing each node's best."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
 
-from fitmill.functions.sqltext import constant
-from fitmill.operators.ranking import values_at_ranks
-from fitmill.workspace import checkpoint
+from fitmill.operators.trees.histograms import Histogram
+from fitmill.operators.trees.model import Node, Split
 
 # A split must lower the squared error by more than this.
 MIN_GAIN = 1e-9
@@ -21,154 +15,89 @@ MIN_GAIN = 1e-9
 # Gains this close, relative to their size, differ only by floating-point error and count as tied.
 _TIE_TOLERANCE = 1e-12
 
-# A quantile cut may be this share of the rows away from its exact rank.
-_QUANTILE_SLACK = 0.001
 
+class _Side(NamedTuple):
+    """One side of the split after each bin, as arrays over (node, feature, bin)."""
 
-def feature_ranges(routed: DataFrame, n_features: int, *aggregates: Column) -> DataFrame:
-    """Per slot, the arrays `lo` and `hi` with the extremes of each feature."""
-    lo, hi = (", ".join(f"{end}(x[{at}])" for at in range(n_features)) for end in ("min", "max"))
-    return routed.groupBy("slot").agg(
-        F.expr(f"array({lo}) AS lo"), F.expr(f"array({hi}) AS hi"), *aggregates
-    )
+    n_rows: np.ndarray
+    mean_offset: np.ndarray
+    sse: np.ndarray
 
 
-def _histogram(binned: DataFrame) -> DataFrame:
-    """A cell's `threshold` is the lowest one that sends its rows left."""
-    return (
-        binned.groupBy("slot", "feature", "bin")
-        .agg(
-            F.expr("min(threshold) AS threshold"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("sum(label) AS label_sum"),
-        )
-        .drop("bin")
-    )
+class Choice(NamedTuple):
+    split: Split
+    left: Node
+    right: Node
+    gain: float
 
 
-def equal_width_histogram(routed: DataFrame, ranges: DataFrame, num_bins: Column) -> DataFrame:
-    """Bin each feature into equal parts of its range within the node.
+def _side(moments: np.ndarray) -> _Side:
+    n_rows, total, squares = np.moveaxis(moments, -1, 0)
+    mean = total / np.maximum(n_rows, 1)
+    return _Side(n_rows, mean, np.maximum(squares - total * mean, 0))
 
-    Division alone could put a value that equals a threshold on the wrong side. So it only finds the
-    nearest threshold, and a comparison with that one decides.
-    """
-    # There is one row of ranges per node, and a forest's node count is checked.
-    grids = F.broadcast(ranges.withColumn("num_bins", num_bins))
-    return _histogram(
-        routed.join(grids, "slot")
-        .selectExpr("*", "posexplode(x) AS (feature, value)")
-        .selectExpr("*", "lo[feature] AS start", "(hi[feature] - lo[feature]) / num_bins AS step")
-        .where("step > 0")
-        .selectExpr("*", "rint((value - start) / step) AS k")
-        .selectExpr("*", "least(greatest(k + int(value > start + step * k), 1), num_bins) AS bin")
-        .selectExpr("slot", "feature", "label", "int(bin)", "start + step * bin AS threshold")
-    )
-
-
-def quantile_cuts(
-    examples: DataFrame, features: Collection[int], num_bins: int
-) -> dict[int, list[float]]:
-    """For each feature number, values that occur near the quantiles k / num_bins, k from 0 up."""
-    values = examples.select(F.posexplode("x").alias("series", "value"))
-
-    def ranks_for(sizes: dict[int, int]) -> dict[int, list[int]]:
-        return {
-            feature: [max(1, math.ceil(size * k / num_bins)) for k in range(num_bins)]
-            for feature, size in sizes.items()
-        }
-
-    wanted = values.where(F.col("series").isin(list(features)))
-    return values_at_ranks(wanted, ranks_for, _QUANTILE_SLACK)
-
-
-def fixed_cut_histogram(routed: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
-    """Bin each feature by binary search in its ascending cuts. The top cell's threshold is inf."""
-    n_steps = max(len(own) for own in cuts).bit_length()
-    width = 2**n_steps
-    padded = [cut for own in cuts for cut in [*own, *[math.inf] * (width - len(own))]]
-    table = constant(padded, "double")
-    binned = routed.selectExpr("slot", "label", "posexplode(x) AS (feature, value)").withColumns(
-        {"cuts": table, "bin": F.expr(f"feature * {width}")}
-    )
-    for stride in (2**step for step in reversed(range(n_steps))):
-        further = F.expr(f"bin + if(value > cuts[bin + {stride - 1}], {stride}, 0)")
-        binned = binned.withColumn("bin", further)
-    return _histogram(binned.withColumn("threshold", F.expr("cuts[bin]")))
-
-
-def split_candidates(histogram: DataFrame, categorical: Collection[int] = ()) -> DataFrame:
-    """Score a split after each cell: the size and mean label of both sides, and the `gain`.
-
-    The cells of a categorical feature are taken in order of their mean label, as the best division
-    of categories is always a prefix of that order (Fisher, 1958). `left_cells` and `all_cells` then
-    list the thresholds that stand for the categories.
+
+def _sides(moments: np.ndarray) -> tuple[_Side, _Side]:
+    """The left and right side of every split, from running sums over the bins."""
+    left = moments.cumsum(axis=2)
+    return _side(left), _side(left[:, :, -1:] - left)
+
+
+def all_splits(histogram: Histogram, node: int) -> Iterator[tuple]:
+    """(feature, k, threshold, n_left, n_right, impurity) for each non-constant feature of a node."""
+    left, right = _sides(histogram.moments)
+    for feature, thresholds in enumerate(histogram.thresholds[node]):
+        if thresholds[0] != thresholds[-1]:
+            for k, threshold in enumerate(thresholds[:-1].tolist(), start=1):
+                at = (node, feature, k - 1)
+                impurity = float(left.sse[at] + right.sse[at])
+                yield feature, k, threshold, int(left.n_rows[at]), int(right.n_rows[at]), impurity
+
+
+def _bin_order(histogram: Histogram, categorical: Collection[int]) -> np.ndarray:
+    """Bins by threshold, or for a categorical feature by mean label.
+
+    The best division of categories is always a prefix of that order (Fisher, 1958).
     """
-    feature = "PARTITION BY slot, feature"
-    left, listed = f"{feature} ORDER BY threshold", []
-    if categorical:
-        is_categorical = f"feature IN ({', '.join(map(str, categorical))})"
-        left = f"{feature} ORDER BY if({is_categorical}, label_sum / n_rows, 0), threshold"
-        listed = [
-            f"collect_list(threshold) OVER ({left}) AS left_cells",
-            f"collect_list(threshold) OVER ({feature}) AS all_cells",
-        ]
-    # The gain is stated in means: unlike a difference of sums of squares, that cannot cancel.
-    return (
-        histogram.repartition("slot")
-        .selectExpr(
-            "*",
-            *listed,
-            f"sum(n_rows) OVER ({left}) AS n_left",
-            f"sum(label_sum) OVER ({left}) AS sum_left",
-            f"sum(n_rows) OVER ({feature}) AS n_all",
-            f"sum(label_sum) OVER ({feature}) AS sum_all",
-        )
-        .selectExpr(
-            "*",
-            "n_all - n_left AS n_right",
-            "try_divide(sum_left, n_left) AS mean_left",
-            "try_divide(sum_all - sum_left, n_all - n_left) AS mean_right",
-        )
-        .selectExpr(
-            "*", "nvl(double(n_left) * n_right / n_all * pow(mean_left - mean_right, 2), 0) AS gain"
-        )
-    )
-
-
-def equal_width_candidates(routed: DataFrame, num_bins: Column, n_features: int) -> DataFrame:
-    """The equal-width splits of each node. Of thresholds that split alike, only the lowest."""
-    return split_candidates(equal_width_histogram(routed, feature_ranges(routed, n_features), num_bins))
-
-
-def all_equal_width_candidates(routed: DataFrame, n_features: int, num_bins: int) -> DataFrame:
-    """Every equal-width threshold, numbered `k`, with the squared error it leaves as `impurity`."""
-    ranges = checkpoint(feature_ranges(routed, n_features, F.expr("var_pop(label) * count(*) sse")))
-    # Each threshold joins the histogram as an empty cell, and so picks up the running sums.
-    thresholds = (
-        ranges.selectExpr("slot", "sse", "posexplode(arrays_zip(lo, hi)) AS (feature, ends)")
-        .where("ends.lo < ends.hi")
-        .selectExpr("*", f"explode(sequence(1, {num_bins - 1})) AS k", "0L n_rows", "0D label_sum")
-        .withColumn("threshold", F.expr(f"ends.lo + (ends.hi - ends.lo) / {num_bins} * k"))
-    )
-    cells = equal_width_histogram(routed, ranges, F.lit(num_bins))
-    return (
-        split_candidates(cells.unionByName(thresholds, allowMissingColumns=True))
-        .where("k IS NOT NULL")
-        .withColumn("impurity", F.expr("greatest(sse - gain, 0)"))
-    )
-
-
-def best_splits(candidates: DataFrame, min_samples: Column) -> DataFrame:
-    """Per slot, the candidate with the highest gain that leaves `min_samples` rows on each side.
-
-    Ties go to the lowest feature, then the lowest threshold. A slot that no candidate improves
-    gives no row.
+    keys = histogram.thresholds.copy()
+    for feature in categorical:
+        keys[:, feature] = _side(histogram.moments[:, feature]).mean_offset
+    return keys.argsort(axis=2, kind="stable")
+
+
+def best_splits(
+    histogram: Histogram, min_samples: Sequence[int], categorical: Collection[int] = ()
+) -> dict[int, Choice]:
+    """Per node, the split with the highest gain that leaves `min_samples[node]` rows on each side.
+
+    Ties go to the lowest feature, then the lowest threshold. A node that no split improves is left
+    out. The thresholds of a categorical feature stand for its categories.
     """
-    return (
-        candidates.where(F.least("n_left", "n_right") >= min_samples)
-        .where(f"gain > {MIN_GAIN}")
-        .selectExpr("*", "max(gain) OVER (PARTITION BY slot) AS best_gain")
-        .where(f"gain >= best_gain * (1 - {_TIE_TOLERANCE})")
-        .selectExpr("*", "row_number() OVER (PARTITION BY slot ORDER BY feature, threshold) AS pick")
-        .where("pick = 1")
-    )
+    order = _bin_order(histogram, categorical)
+    thresholds = np.take_along_axis(histogram.thresholds, order, axis=2)
+    moments = np.take_along_axis(histogram.moments, order[..., None], axis=2)
+    left, right = _sides(moments)
+    weight = left.n_rows * right.n_rows / np.maximum(left.n_rows + right.n_rows, 1)
+    allowed = np.minimum(left.n_rows, right.n_rows) >= np.reshape(min_samples, (-1, 1, 1))
+    gains = np.where(allowed, weight * (left.mean_offset - right.mean_offset) ** 2, 0)
+
+    def child(side: _Side, at: tuple[int, int, int]) -> Node:
+        prediction = histogram.centres[at[0]] + side.mean_offset[at]
+        return Node(float(prediction), int(side.n_rows[at]), float(side.sse[at]))
+
+    def choose(node: int) -> Choice:
+        tied = gains[node] >= gains[node].max() * (1 - _TIE_TOLERANCE)
+        feature, last_left = np.argwhere(tied)[0].tolist()
+        at = (node, feature, last_left)
+        children = child(left, at), child(right, at)
+        if feature not in categorical:
+            return Choice(Split(feature, float(thresholds[at])), *children, float(gains[at]))
+        categories, occurs = thresholds[node, feature], moments[node, feature, :, 0] > 0
+        goes_left = np.arange(len(categories)) <= last_left
+        # The bin that pools rare categories is kept on the right, where unseen ones go too.
+        if math.inf in categories[goes_left & occurs]:
+            goes_left, children = ~goes_left, children[::-1]
+        chosen = tuple(sorted(map(int, categories[goes_left & occurs])))
+        return Choice(Split(feature, left_categories=chosen), *children, float(gains[at]))
+
+    return {node: choose(node) for node in range(len(gains)) if gains[node].max() > MIN_GAIN}

@@ -1,9 +1,13 @@
-"""Label statistics at every node of a forest, from one pass over the rows."""
+"""Measuring all nodes or all depths of some trees, with a single walk of each row."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.operators.trees.forest import Forest
+from fitmill.operators.regression_metrics import error_sums, with_errors_from_sums
+from fitmill.operators.trees.forest import Forest, Place
+from fitmill.operators.trees.model import Tree, ancestor_at
 
 
 def node_statistics(examples: DataFrame, forest: Forest) -> DataFrame:
@@ -37,3 +41,19 @@ def node_statistics(examples: DataFrame, forest: Forest) -> DataFrame:
             F.expr("sum(n_rows * (variance + pow(label_sum / n_rows - mean_label, 2))) AS sse"),
         )
     )
+
+
+def errors_by_depth(examples: DataFrame, trees: Sequence[Tree], depths: Sequence[int]) -> DataFrame:
+    """Per `tree_no` and `max_depth`: the `rmse` and `mae` of the tree cut off at that depth."""
+
+    def cut_off(place: Place) -> list[dict]:
+        tree = trees[place.tree_no]
+        return [
+            {"max_depth": depth, "prediction": tree[ancestor_at(place.node_no, depth)].prediction}
+            for depth in depths
+        ]
+
+    forest = Forest(trees)
+    predictions = forest.at_slot(cut_off, "array<struct<max_depth: int, prediction: double>>")
+    pairs = forest.walk(examples).select("tree_no", "label", F.inline(predictions))
+    return with_errors_from_sums(error_sums(pairs, ["tree_no", "max_depth"]))

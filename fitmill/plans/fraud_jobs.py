@@ -22,6 +22,7 @@ from fitmill.operators.linear import LinearModel, score
 from fitmill.operators.logistic import fit_plain, fit_weighted, profile
 from fitmill.operators.minibatch import Schedule, fit_minibatch
 from fitmill.operators.sampling import Holdout, random_split, stratified_split
+from fitmill.operators.scaling import Scaler
 from fitmill.plans.reports import (
     CLASS_WEIGHTED_LINES,
     FRAUD_CLASS_LINES,
@@ -90,9 +91,11 @@ def run_weighted_job(
     split = random_split(cards.usable(transactions), ["txn_id"], holdout)
     training = split.where("NOT held_out")
     profiled = training if profile_training_only else split
-    fit = fit_weighted(training, profile(profiled, cards.feature_columns(transactions), LABEL))
-    opening = {"Coefficients": fit.scaled_model.weights, "Intercept": fit.scaled_model.intercept}
-    trained = _Trained("weighted", fit.model, opening)
+    facts = profile(profiled, cards.feature_columns(transactions), LABEL)
+    model = fit_weighted(training, facts)
+    scaled = model.scaled(Scaler.unit_deviation(facts.moments))
+    opening = {"Coefficients": scaled.weights, "Intercept": scaled.intercept}
+    trained = _Trained("weighted", model, opening)
     return _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
 
 

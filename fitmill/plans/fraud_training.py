@@ -1,7 +1,6 @@
 """Fitting the three fraud learners on all labelled transactions, and judging them fairly."""
 
 import json
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,17 @@ from fitmill.operators import cards
 from fitmill.operators.cards import LABEL
 from fitmill.operators.classification_metrics import FRAUD_RATES, evaluate
 from fitmill.operators.frames import small_frame
-from fitmill.operators.linear import LinearModel, score_with_each, with_decision, with_margin
-from fitmill.operators.logistic import Profile, fit_plain, fit_weighted, profile
+from fitmill.operators.linear import score_with_each, with_decision, with_margin
+from fitmill.operators.logistic import (
+    Profile,
+    fit_plain,
+    fit_weighted,
+    fit_weighted_per_fold,
+    profile,
+)
 from fitmill.operators.minibatch import Schedule, fit_minibatch
 from fitmill.operators.sampling import DEFAULT_SEED, stratified_folds
+from fitmill.operators.scaling import Scaler
 from fitmill.sources.card_files import read_card_files
 from fitmill.sources.sinks import write_table
 from fitmill.sources.tables import read_table
@@ -32,9 +38,10 @@ def _profile(rows: DataFrame) -> Profile:
 def logreg_fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class-weighted model: each term's deviation, and its coefficient on the scaled value."""
     rows = _usable(spark, data_dir)
-    fit = fit_weighted(rows, _profile(rows))
-    terms = fit.scaled_model.terms()
-    table = zip(terms, [*fit.scaler.deviations, 1.0], terms.values())
+    facts = _profile(rows)
+    scaler = Scaler.unit_deviation(facts.moments)
+    terms = fit_weighted(rows, facts).scaled(scaler).terms()
+    table = zip(terms, [*scaler.deviations, 1.0], terms.values())
     return small_frame(spark, table, "term string, deviation double, coefficient double")
 
 
@@ -68,7 +75,7 @@ def fraud_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _profile(rows)
     weighted, plain, minibatch, delivered = run_together(
         spark,
-        lambda: fit_weighted(rows, facts).model,
+        lambda: fit_weighted(rows, facts),
         lambda: fit_plain(rows, facts),
         lambda: fit_minibatch(rows, "txn_id", facts).model,
         lambda: read_card_files(read_table(spark, data_dir, "card_lines")).rows,
@@ -94,11 +101,6 @@ def fraud_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_without(rows: DataFrame, fold: int) -> LinearModel:
-    training = rows.where(F.col("fold") != fold)
-    return fit_weighted(training, _profile(training)).model
-
-
 def fraud_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +115,7 @@ def fraud_cross_validation(
     """
     with cached(_usable(spark, data_dir).drop("time_s")) as usable:
         rows = stratified_folds(usable, "txn_id", LABEL, n_folds, seed)
-        models = run_together(spark, *(partial(_fit_without, rows, fold) for fold in range(n_folds)))
+        models = fit_weighted_per_fold(rows, _profile(usable), n_folds)
         scored = with_decision(with_margin(rows, CARD_FEATURES, models, F.col("fold")))
         folder = output_folder(spark, output_dir)
         scores = write_table(scored.drop(*CARD_FEATURES), f"{folder}/scores")

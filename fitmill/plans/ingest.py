@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import constant
 from fitmill.functions.times import parse_any_time, parse_standard_time
-from fitmill.operators.frames import evaluate_once, union_all
+from fitmill.operators.frames import evaluate_once, spread, union_all
 from fitmill.sources import trip_files
 from fitmill.sources.card_files import read_card_files, validate_card_files
 from fitmill.sources.inference import infer_schemas
@@ -85,7 +85,7 @@ def trip_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines the positional reader keeps, the by-name reader, both or neither."""
     lines = read_table(spark, data_dir, "trip_lines")
     files = per_file(resolve_columns(lines, LABELED_COLUMNS))
-    split = with_fields(files.attach_to(lines)).selectExpr(
+    split = with_fields(files.attach_to(spread(lines, "line_no"))).selectExpr(
         "file_name", "fields", "positions", "missing", "line <> header AS is_data"
     )
     once = trip_files.parse_by_position(split).select(*split.columns, is_kept().alias("positional"))

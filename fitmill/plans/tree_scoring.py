@@ -8,9 +8,14 @@ from fitmill.layouts import TREE_FEATURES
 from fitmill.operators import trips
 from fitmill.operators.frames import small_frame
 from fitmill.operators.regression_metrics import regression_metrics
-from fitmill.operators.trees import splits
 from fitmill.operators.trees.forest import with_vector
-from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, TreeLimits
+from fitmill.operators.trees.growth import (
+    EQUAL_WIDTH_LIMITS,
+    TreeLimits,
+    equal_width_search,
+    split_leaves,
+)
+from fitmill.operators.trees.histograms import feature_ranges
 from fitmill.operators.trees.statistics import node_statistics
 from fitmill.plans.reports import REGRESSION_LINES, report_lines
 from fitmill.sources.models import stored_trees
@@ -50,7 +55,7 @@ def tree_node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_leaf_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest and largest value of each feature among the trips in each leaf."""
     forest = stored_trees(spark, data_dir)
-    ranges = splits.feature_ranges(forest.walk(_examples(spark, data_dir)), len(TREE_FEATURES))
+    ranges = feature_ranges(forest.walk(_examples(spark, data_dir)), "slot", len(TREE_FEATURES))
     return (
         forest.describe(ranges)
         .selectExpr("tree_name", "node_no", "posexplode(arrays_zip(lo, hi)) AS (feature, ends)")
@@ -63,10 +68,18 @@ def tree_best_leaf_splits(
 ) -> DataFrame:
     """The best further equal-width split of every leaf that one would improve, at any depth."""
     forest = stored_trees(spark, data_dir)
-    routed = forest.walk(_examples(spark, data_dir)).select("slot", "x", "label")
-    candidates = splits.equal_width_candidates(routed, F.lit(limits.num_bins), len(TREE_FEATURES))
-    return forest.describe(splits.best_splits(candidates, F.lit(limits.min_samples))).select(
-        "tree_name", "node_no", "feature", "threshold", "n_left", "n_right", "gain"
+    entered = forest.enter_all(_examples(spark, data_dir))
+    leaves = [place for place in forest.places if not place.node.split]
+    search = equal_width_search(len(TREE_FEATURES), [limits] * len(forest.names))
+    table = []
+    for leaf, (split, left, right, gain) in split_leaves(entered, forest, leaves, search):
+        where = (forest.names[leaf.tree_no], leaf.node_no)
+        table.append((*where, split.feature, split.threshold, left.n_rows, right.n_rows, gain))
+    return small_frame(
+        spark,
+        table,
+        "tree_name string, node_no bigint, feature int, threshold double, "
+        "n_left bigint, n_right bigint, gain double",
     )
 
 

@@ -1,7 +1,7 @@
 """Growing duration trees on the `trips` table, tuning them and comparing them."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +11,26 @@ from fitmill.functions.sqltext import constant
 from fitmill.functions.text import flag_is_yes
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
-from fitmill.operators.frames import small_frame
+from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.regression_metrics import regression_metrics
 from fitmill.operators.sampling import Holdout, random_split
-from fitmill.operators.trees import growth, splits
-from fitmill.operators.trees.forest import Forest, predict, with_vector
+from fitmill.operators.trees import growth, histograms, splits
+from fitmill.operators.trees.forest import predict, with_vector
 from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, QUANTILE_LIMITS, TreeLimits
-from fitmill.operators.trees.model import NODE_SCHEMA, Tree, count_leaves, node_rows, pruned
-from fitmill.operators.trees.statistics import node_statistics
+from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Tree, leaves_at, node_rows
+from fitmill.operators.trees.statistics import errors_by_depth
 from fitmill.sources.sinks import write_table
 from fitmill.sources.tables import read_table
 from fitmill.sources.trip_files import read_labeled
 from fitmill.workspace import cached, output_folder, run_together
 
 
+def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "trips"), "pickup_datetime")
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.tree_examples(read_table(spark, data_dir, "trips"))
+    return trips.tree_examples(_trips(spark, data_dir))
 
 
 def _vectors(examples: DataFrame) -> DataFrame:
@@ -46,14 +50,8 @@ def tree_fit_equal_width(
     spark: SparkSession, data_dir: str, limits: TreeLimits = EQUAL_WIDTH_LIMITS
 ) -> DataFrame:
     """The nodes of the equal-width tree over all finished trips, each with its squared error."""
-    examples = _examples(spark, data_dir)
-    tree = growth.fit_equal_width_tree(examples, TREE_FEATURES, limits)
-    errors = node_statistics(_vectors(examples), Forest([tree])).select("node_no", "sse")
-    return (
-        _nodes(spark, tree)
-        .join(errors, "node_no")
-        .select("node_no", "depth", "n_rows", "prediction", "sse", "feature", "threshold")
-    )
+    tree = growth.fit_equal_width_tree(_examples(spark, data_dir), TREE_FEATURES, limits)
+    return _nodes(spark, tree).drop("left_categories")
 
 
 def tree_fit_per_vendor(
@@ -61,7 +59,7 @@ def tree_fit_per_vendor(
 ) -> DataFrame:
     """The nodes of a separate equal-width tree for every fleet, large or small."""
     # The feature is a double, which cannot tell all 64-bit ids apart.
-    finished = read_table(spark, data_dir, "trips").withColumn("fleet", F.col("vendor_id"))
+    finished = _trips(spark, data_dir).withColumn("fleet", F.col("vendor_id"))
     nodes = growth.fit_tree_per_group(trips.tree_examples(finished), "fleet", TREE_FEATURES, limits)
     return nodes.selectExpr(
         "fleet AS vendor_id", "node_no", "n_rows", "prediction", "feature", "threshold"
@@ -72,7 +70,7 @@ def tree_fit_categorical(
     spark: SparkSession, data_dir: str, limits: TreeLimits = QUANTILE_LIMITS
 ) -> DataFrame:
     """The nodes of a tree that treats the flag as an unordered category."""
-    examples = trips.with_indexed_features(read_table(spark, data_dir, "trips"))
+    examples = trips.with_indexed_features(_trips(spark, data_dir))
     usable = trips.trainable(examples, INDEXED_FEATURES)
     tree = growth.fit_quantile_tree(usable, INDEXED_FEATURES, ["flag_index"], limits)
     left_flags = "array_join(CAST(left_categories AS ARRAY<STRING>), ',') AS left_flags"
@@ -85,7 +83,7 @@ def tree_fit_continuous(
     spark: SparkSession, data_dir: str, limits: TreeLimits = QUANTILE_LIMITS
 ) -> DataFrame:
     """The nodes of a tree on eight numeric features, without distance."""
-    examples = trips.with_continuous_features(read_table(spark, data_dir, "trips"))
+    examples = trips.with_continuous_features(_trips(spark, data_dir))
     usable = trips.trainable(examples, CONTINUOUS_FEATURES)
     tree = growth.fit_quantile_tree(usable, CONTINUOUS_FEATURES, limits=limits)
     return _named_nodes(spark, tree, CONTINUOUS_FEATURES).select(
@@ -97,7 +95,7 @@ def tree_quantile_thresholds(spark: SparkSession, data_dir: str, num_bins: int =
     """The cut points that divide each feature into bins of nearly equal size."""
     examples = _vectors(_examples(spark, data_dir))
     with cached(examples):
-        cuts = splits.quantile_cuts(examples, range(len(TREE_FEATURES)), num_bins)
+        cuts = histograms.quantile_cuts(examples, range(len(TREE_FEATURES)), num_bins)
     table = [(feature, k, own[k]) for feature, own in cuts.items() for k in range(1, num_bins)]
     return small_frame(spark, table, "feature int, k int, threshold double")
 
@@ -106,16 +104,11 @@ def tree_split_candidates(
     spark: SparkSession, data_dir: str, limits: TreeLimits = EQUAL_WIDTH_LIMITS
 ) -> DataFrame:
     """Every equal-width cut of every feature over all trips, to see what explains duration."""
-    routed = _vectors(_examples(spark, data_dir)).withColumn("slot", F.lit(0))
-    return splits.all_equal_width_candidates(routed, len(TREE_FEATURES), limits.num_bins).selectExpr(
-        "feature",
-        "k",
-        "threshold",
-        "n_left",
-        "n_right",
-        "impurity",
-        f"least(n_left, n_right) >= {limits.min_samples} AS allowed",
-    )
+    routed = _vectors(_examples(spark, data_dir)).withColumn("node", F.lit(0))
+    histogram = histograms.equal_width_histogram(routed, len(TREE_FEATURES), [limits.num_bins])
+    schema = "feature int, k int, threshold double, n_left bigint, n_right bigint, impurity double"
+    allowed = F.least("n_left", "n_right") >= limits.min_samples
+    return small_frame(spark, splits.all_splits(histogram, 0), schema).withColumn("allowed", allowed)
 
 
 def tree_parameter_sweep(
@@ -129,38 +122,26 @@ def tree_parameter_sweep(
 
     Only the deepest trees are grown, all in the same passes. The shallower ones are their tops.
     """
-    training = _examples(spark, data_dir)
     deepest = [TreeLimits(max(depths), *rest) for rest in product(bin_counts, leaf_sizes)]
-    grown, delivered = run_together(
+    trees, delivered = run_together(
         spark,
-        lambda: growth.fit_equal_width_trees(training, TREE_FEATURES, deepest),
+        lambda: growth.fit_equal_width_trees(_examples(spark, data_dir), TREE_FEATURES, deepest),
         lambda: read_labeled(read_table(spark, data_dir, "trip_lines")).rows,
     )
-    trees = {
-        replace(limits, max_depth=depth): pruned(tree, depth)
-        for (limits, tree), depth in product(zip(deepest, grown), depths)
-        if tree
-    }
-    forest = Forest(list(trees.values()))
-
-    def errors(examples: DataFrame, side: str) -> DataFrame:
-        return regression_metrics(forest.walk(_vectors(examples)), ["tree_no"]).selectExpr(
-            "tree_no", f"rmse AS {side}_rmse", f"mae AS {side}_mae"
-        )
-
+    table = []
+    for tree_no, (limits, tree) in enumerate(zip(deepest, trees)):
+        for depth in depths if tree else ():
+            leaves = leaves_at(tree, depth)
+            rmse = math.sqrt(math.fsum(leaf.sse for leaf in leaves) / tree[ROOT].n_rows)
+            table.append((tree_no, depth, limits.num_bins, limits.min_samples, len(leaves), rmse))
     settings = small_frame(
         spark,
-        [
-            (tree_no, limits.max_depth, limits.num_bins, limits.min_samples, count_leaves(tree))
-            for tree_no, (limits, tree) in enumerate(trees.items())
-        ],
-        "tree_no int, max_depth int, num_bins int, min_samples int, n_leaves int",
-    )
-    return (
-        settings.join(errors(training, "train"), "tree_no")
-        .join(errors(trips.trainable(delivered, TREE_FEATURES), "test"), "tree_no", "left")
-        .drop("tree_no", "train_mae")
+        table,
+        "tree_no int, max_depth int, num_bins int, min_samples int, n_leaves int, train_rmse double",
     )
+    tested = errors_by_depth(_vectors(trips.trainable(delivered, TREE_FEATURES)), trees, depths)
+    errors = tested.selectExpr("tree_no", "max_depth", "rmse AS test_rmse", "mae AS test_mae")
+    return settings.join(errors, ["tree_no", "max_depth"], "left").drop("tree_no")
 
 
 def trip_variant_comparison(
@@ -176,7 +157,7 @@ def trip_variant_comparison(
         "continuous": [name.replace("flag", "is_yes") for name in CONTINUOUS_FEATURES],
         "equal_width": TREE_FEATURES,
     }
-    indexed = trips.with_indexed_features(read_table(spark, data_dir, "trips"))
+    indexed = trips.with_indexed_features(_trips(spark, data_dir))
     used = trips.tree_examples(indexed).withColumn("is_yes", flag_is_yes(trips.FLAG_TEXT))
     all_features = sorted(set().union(*features.values()))
     with cached(random_split(used.select("id", "label", *all_features), ["id"], holdout)) as split:

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
+from fitmill.operators.frames import spread
 from fitmill.operators.regression_metrics import regression_metrics, with_residual
 from fitmill.operators.sampling import Holdout, random_split
 from fitmill.operators.trees.forest import predict
@@ -67,7 +68,7 @@ def run_indexed_job(
     limits: TreeLimits = QUANTILE_LIMITS,
 ) -> JobResult:
     """Fit on nine features, with distance and the flag as a category. Trips are held out by id."""
-    usable = trainable(with_indexed_features(trips), INDEXED_FEATURES)
+    usable = trainable(with_indexed_features(spread(trips, "pickup_datetime")), INDEXED_FEATURES)
     split = random_split(usable.select("id", *INDEXED_FEATURES, "label"), ["id"], holdout)
     tree = fit_quantile_tree(split.where("NOT held_out"), INDEXED_FEATURES, ["flag_index"], limits)
     folder = output_folder(trips.sparkSession, output_dir)

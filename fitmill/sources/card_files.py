@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.csv import holds_only_numbers, split_numbers
 from fitmill.layouts import CARD_FEATURES
-from fitmill.operators.frames import evaluate_once
+from fitmill.operators.frames import evaluate_once, spread
 from fitmill.operators.joins import Lookup
 from fitmill.sources.lines import Scan, announce_refusals, data_lines, file_headers, per_file
 
@@ -21,7 +21,7 @@ def validate_card_files(lines: DataFrame) -> DataFrame:
     """Per file: how many of its lines are headers or bad, the first bad one, and the verdict."""
     is_bad = "line <> header AND NOT numeric"
     return (
-        _with_verdict(per_file(file_headers(lines)).attach_to(lines))
+        _with_verdict(per_file(file_headers(lines)).attach_to(spread(lines, "line_no")))
         .groupBy("file_name")
         .agg(
             F.expr("count(*) AS n_lines"),

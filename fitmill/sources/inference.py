@@ -1,63 +1,77 @@
-"""Inferring the column types of many CSV files at once, each from all of its values."""
+"""Inferring the column types of many CSV files at once, each from all of its values.
+
+Typing every single value is slow. So each line is first reduced to its shape, by replacing values
+of the commonest kinds with a fixed value of the same type. A file has few distinct shapes, and only
+those are split and typed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.csv import split_fields
+from fitmill.functions.csv import split_fields, without_idle_quotes
 from fitmill.functions.numbers import parse_number
 from fitmill.functions.sqltext import constant
 from fitmill.functions.text import trimmed
 from fitmill.functions.times import parse_standard_time
-from fitmill.operators.frames import evaluate_once
 from fitmill.sources.lines import data_lines, file_headers, per_file
 
 # Narrowest first. Each of the three numeric types also holds the values of those before it.
 _TYPES = ["int", "bigint", "double", "timestamp", "string"]
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
+# Fields whose type is plain at a glance. A decimal becomes "0.", a short integer "0", and a word or
+# slash date "0" with its first letter or a slash.
+_PLAIN_FIELD = r",(?:-?+\d{1,9}+(?:(\.)\d*+|(/)[^,]*+)?+|(?!(?i:nan|inf))([a-zA-Z])[^,]*+)(?![^,])"
+_EXISTING_DAY = (
+    r"(?:0[1-9]|1[012])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[012])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_PLAIN_TIME = rf",[12]\d\d\d-(?:{_EXISTING_DAY}) (?:[01]\d|2[0-3]):[0-5]\d(?:(:)[0-5]\d)?+(?![^,])"
+
+
+def _shape(column: str) -> Column:
+    """A line with the same field types. One whose quotes matter is its own shape."""
+    fields = F.concat(F.lit(","), without_idle_quotes(column))
+    shape = F.regexp_replace(fields, _PLAIN_FIELD, ",0$1$2$3")
+    shape = F.regexp_replace(shape, _PLAIN_TIME, ",2000-1-1 0:0$1\\0")
+    return F.coalesce(F.substr(shape, F.lit(2)), column)
+
 
 def _narrowest_type(column: str) -> Column:
     """The position in `_TYPES` of the first type that fits a trimmed value; null if it is empty."""
     value = F.col(column)
-    whole = value.try_cast("bigint")
+    whole = F.when(value.rlike(r"\A[+-]?+\d++\z"), value.try_cast("bigint"))
     return (
-        F.when(value == "", None)
-        .when(
-            value.contains(":"),
-            F.when(F.isnull(parse_standard_time(column)), _STRING).otherwise(_TIMESTAMP),
-        )
-        .when(
-            ~value.contains(".") & value.rlike(r"\A[+-]?+\d++\z"),
-            F.when(whole.between(-(2**31), 2**31 - 1), _INT)
-            .when(F.isnotnull(whole), _BIGINT)
-            .otherwise(_DOUBLE),
-        )
+        F.when(whole.between(-(2**31), 2**31 - 1), _INT)
+        .when(F.isnotnull(whole), _BIGINT)
         .when(F.isnotnull(parse_number(column)), _DOUBLE)
-        .otherwise(_STRING)
+        .when(F.isnotnull(parse_standard_time(column)), _TIMESTAMP)
+        .when(value != "", _STRING)
     )
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, how many values it has, and the type that fits all."""
     files = per_file(file_headers(lines))
-    values = (
-        data_lines(lines, files)
-        .select("file_name", F.posexplode(split_fields("line")).alias("field_no", "field"))
-        .select("file_name", "field_no", trimmed(F.col("field")).alias("value"))
-    )
     seen = (
-        evaluate_once(values, {"type": _narrowest_type("value")})
+        data_lines(lines, files)
+        .groupBy("file_name", _shape("line").alias("shape"))
+        .agg(F.count("*").alias("n_lines"))
+        .select("*", F.posexplode(split_fields("shape")).alias("field_no", "field"))
+        .withColumn("value", trimmed(F.col("field")))
+        .withColumn("type", _narrowest_type("value"))
         .groupBy("file_name", "field_no")
-        .agg(F.count("type").alias("n"), F.min("type").alias("lo"), F.max("type").alias("hi"))
+        .agg(
+            F.expr("sum(n_lines) FILTER (WHERE type IS NOT NULL) AS n_values"),
+            F.expr("min(type) AS narrowest"),
+            F.expr("max(type) AS widest"),
+        )
     )
     columns = files.rows.select(
         "file_name", F.posexplode(split_fields("header")).alias("field_no", "column_name")
     )
-    common_type = F.expr(f"if(hi <= {_DOUBLE} OR lo = hi, hi, {_STRING})")
+    common_type = F.expr(f"if(widest <= {_DOUBLE} OR narrowest = widest, widest, {_STRING})")
     return columns.join(seen, ["file_name", "field_no"], "left").select(
-        "file_name",
-        "field_no",
-        "column_name",
-        F.expr("nvl(n, 0) AS n_values"),
+        *columns.columns,
+        F.expr("nvl(n_values, 0) AS n_values"),
         constant(_TYPES, "string")[common_type].alias("inferred_type"),
     )

@@ -16,6 +16,7 @@ from fitmill.errors import InputError
 from fitmill.functions.csv import split_fields
 from fitmill.functions.sqltext import constant
 from fitmill.functions.text import header_name
+from fitmill.operators.frames import spread
 from fitmill.operators.joins import Lookup
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def per_file(files: DataFrame) -> Lookup:
 
 def data_lines(lines: DataFrame, files: Lookup) -> DataFrame:
     """The data lines of the given files, with what else `files` knows about them."""
-    return files.attach_to(lines).where("line <> header").drop("header")
+    return files.attach_to(spread(lines, "line_no")).where("line <> header").drop("header")
 
 
 def resolve_columns(lines: DataFrame, required: Sequence[str]) -> DataFrame:

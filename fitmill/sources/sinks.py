@@ -20,7 +20,7 @@ from fitmill import storage
 from fitmill.errors import OutputError
 from fitmill.functions.csv import quote_if_needed, split_fields
 from fitmill.operators.frames import evaluate_once, small_frame
-from fitmill.workspace import run_together
+from fitmill.workspace import parquet_writer, run_together
 
 MAX_ROWS_PER_FILE = 50_000_000
 
@@ -75,7 +75,7 @@ def _task_per_file(rows: DataFrame, n_files: int, per: Sequence[str]) -> DataFra
 def write_table(rows: DataFrame, path: str, per: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table, with a folder for each value of `per`, and return what it holds."""
     with _writing(path):
-        _to_folder_names(rows, per).write.parquet(path, mode="overwrite", partitionBy=list(per))
+        parquet_writer(_to_folder_names(rows, per)).partitionBy(*per).save(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return _from_folder_names(stored, per).select(rows.columns) if per else stored
 

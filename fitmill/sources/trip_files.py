@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.csv import split_fields
-from fitmill.functions.numbers import parse_number
+from fitmill.functions.numbers import only_plain_characters, parse_number
 from fitmill.functions.times import parse_any_time, parse_standard_time
 from fitmill.layouts import CONTINUOUS_FEATURES, COORDINATES, TREE_FEATURES, TRIP_MEASURES
 from fitmill.operators.frames import evaluate_once
@@ -60,15 +60,18 @@ def _parse(
     """Add the typed columns found at `positions`, which are numbers or SQL, and the `status`."""
     numbers = [name for name in positions if name in (*TRIP_MEASURES, "trip_duration")]
     texts = {name: F.expr(f"get(fields, {at})") for name, at in positions.items()}
-    typed = {name: parse_number(name) for name in numbers}
+    last_position = f"greatest({', '.join(map(str, positions.values()))})"
+    texts["is_short"] = F.expr(f"size(fields) <= {last_position}")
+    typed = {name: parse_number(name, "is_plain") for name in numbers}
     typed["pickup_datetime"] = parse_time("pickup_datetime")
+    raw = with_fields(lines).withColumns(texts)
+    parsed = evaluate_once(raw.withColumn("is_plain", only_plain_characters(numbers)), typed)
     status = F.expr(f"""
-        CASE WHEN size(fields) <= greatest({", ".join(map(str, positions.values()))})
-               THEN 'short_line'
+        CASE WHEN is_short THEN 'short_line'
              WHEN pickup_datetime IS NULL THEN 'bad_time'
              WHEN {" OR ".join(f"{name} IS NULL" for name in numbers)} THEN 'bad_number'
              ELSE '{KEPT}' END""")
-    return evaluate_once(with_fields(lines).withColumns(texts), typed).withColumn("status", status)
+    return parsed.withColumn("status", status)
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:

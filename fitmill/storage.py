@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,14 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def parquet_shape(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of row groups and of rows in a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, path = _resolve(spark, location)
+    with closing(parquet.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return file.getRowGroups().size(), file.getRecordCount()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file called `file_name`."""
     file_system, pattern = _resolve(spark, f"{parent}/*/{file_name}")

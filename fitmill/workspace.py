@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fitmill import storage
 from fitmill.errors import SetupError
@@ -49,11 +49,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries dictionaries on text only. On measurements they double the write time."""
+    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    return rows.write.format("parquet").option("parquet.enable.dictionary", False).options(**texts)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table, which later steps can read column by column."""
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
