@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,10 @@ def _fit(
     examples: DataFrame, facts: Profile, weight: Column, intercept: bool, max_iterations: int
 ) -> LinearModel:
     learner = LogisticRegression(weightCol="weight", fitIntercept=intercept, maxIter=max_iterations)
-    fitted = learner.fit(examples.withColumn("weight", weight))
+    try:
+        fitted = learner.fit(examples.withColumn("weight", weight))
+    except IllegalArgumentException as error:
+        raise TrainingDataError(f"the training rows cannot be fitted: {error}") from error
     if not math.isfinite(fitted.intercept):
         raise TrainingDataError("training needs both classes, but the training rows have only one")
     weights = dict.fromkeys(facts.moments, 0.0)

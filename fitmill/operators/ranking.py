@@ -87,16 +87,16 @@ def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> dict[_Bracket, li
     value_type = values.schema["value"].dataType.simpleString()
     bounds = small_frame(
         values.sparkSession,
-        [(number, each.series, each.lo, each.hi) for number, each in enumerate(brackets)],
-        f"bracket int, series int, lo {value_type}, hi {value_type}",
+        [(at, series, lo, hi, hi - lo > 2**62) for at, (series, lo, hi, *_) in enumerate(brackets)],
+        f"bracket int, series int, lo {value_type}, hi {value_type}, is_vast boolean",
     )
-    # Halving avoids overflow. The top value gets a cell of its own, so every pass makes progress.
-    share = "coalesce(try_divide(value / 2 - lo / 2, hi / 2 - lo / 2), 0)"
+    # Only a vast bracket is halved, which costs precision but cannot overflow.
+    share = "if(is_vast, (value / 2 - lo / 2) / (hi / 2 - lo / 2), (value - lo) / (hi - lo))"
     cells = (
         values.join(F.broadcast(bounds), "series")
         .where("value >= lo AND value <= hi")
-        .groupBy("bracket", F.expr(f"if(value = hi, -1, int({share} * {_CELLS}))"))
-        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n"))
+        .groupBy("bracket", F.expr(f"int({share} * {_CELLS})"))
+        .agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), F.expr("count(*) AS n"))
         .select("bracket", "lo", "hi", "n")
     )
     found = sorted(zip(*cells.toArrow().to_pydict().values(), strict=True))

@@ -31,15 +31,20 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 class Forest:
-    """Some trees, ready for walking. Their roots take the first slots, in order."""
+    """Some trees, ready for walking. Their roots take the first slots, in order.
 
-    def __init__(self, trees: Sequence[Tree]) -> None:
+    A walk takes at least `min_steps` steps. With that fixed, every level of a growing tree runs the
+    same generated code, which the JVM has to compile only once.
+    """
+
+    def __init__(self, trees: Sequence[Tree], min_steps: int = 0) -> None:
         self.n_roots = sum(1 for tree in trees if tree)
         self.places = sorted(
             Place(node_no, tree_no, node)
             for tree_no, tree in enumerate(trees)
             for node_no, node in tree.items()
         )
+        self.n_steps = max(min_steps, depth_of(self.places[-1].node_no)) if self.places else 0
         if len(self.places) > MAX_CATALOG_ROWS:
             raise InputError(f"the trees have over {MAX_CATALOG_ROWS:,} nodes; lower their depth")
 
@@ -53,17 +58,16 @@ class Forest:
 
     def descend(self, rows: DataFrame) -> DataFrame:
         """Move each row's `slot` from a root to the leaf that its `x` leads to. NaN goes right."""
-        forks = self._forks()
         fork, value = "forks[slot]", "x[forks[slot].feature]"
         goes_left = f"{value} <= {fork}.threshold"
+        forks = self._forks()
         if any(each["categories"] for each in forks):
             goes_left += f" OR array_contains({fork}.categories, {value})"
         child = F.expr(f"if({goes_left}, {fork}.left, {fork}.right)")
-        n_steps = depth_of(self.places[-1].node_no) if self.places else 0
-        if not n_steps:
+        if not self.n_steps:
             return rows
         rows = rows.withColumn("forks", constant(forks, _FORK))
-        for _ in range(n_steps - 1):
+        for _ in range(self.n_steps - 1):
             rows = rows.withColumn("slot", child)
         # A filter pushed through all the steps would grow several times over with each.
         return evaluate_once(rows, {"slot": child}).drop("forks")

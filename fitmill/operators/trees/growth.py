@@ -28,6 +28,8 @@ NODES_PER_PASS = 4096
 # Trees for many groups are grown in waves with at most this many nodes in all.
 NODES_PER_WAVE = 16_384
 
+_SHARED_STEPS = 5
+
 _NODE_STATISTICS = ("avg(label) prediction", "count(*) n_rows", "var_pop(label) * count(*) sse")
 
 
@@ -79,8 +81,9 @@ def _grow(
 ) -> list[Tree]:
     """Grow the k-th tree from its root, under its limits, on the rows whose `slot` is k."""
     trees = [{ROOT: root} if root.n_rows else {} for root in roots]
-    for depth in range(max(each.max_depth for each in limits)):
-        forest = Forest(trees)
+    max_depth = max(each.max_depth for each in limits)
+    for depth in range(max_depth):
+        forest = Forest(trees, min_steps=min(max_depth - 1, _SHARED_STEPS))
         newest = [place for place in forest.places if depth_of(place.node_no) == depth]
         still_open = [place for place in newest if limits[place.tree_no].allow_split(place)]
         for (node_no, tree_no, node), choice in split_leaves(entered, forest, still_open, search):

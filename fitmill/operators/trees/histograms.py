@@ -76,8 +76,8 @@ def equal_width_histogram(routed: DataFrame, n_features: int, num_bins: Sequence
     parts = np.reshape(num_bins, (-1, 1, 1))
     k = np.arange(1, max(num_bins) + 1)
     with np.errstate(over="ignore"):
-        steps = (hi - lo) / parts
-        thresholds = np.where(k < parts, lo + steps * k, hi)
+        steps = np.nan_to_num((hi - lo) / parts, posinf=0.0)
+    thresholds = np.where(k < parts, lo + steps * k, hi)
     binned = _feature_values(routed, centres, starts=lo, steps=steps).selectExpr(
         "node",
         "feature",
