@@ -82,7 +82,8 @@ class _InferredCsv:
             raise InputError(f"{path}: the header lacks {', '.join(missing)}")
 
     def text(self, name: str) -> Column:
-        return F.col(identifier(self.fields[name].name)).cast("string")
+        """An empty field is an empty text, as it is for the line readers."""
+        return F.expr(f"nvl(string({identifier(self.fields[name].name)}), '')")
 
     def number(self, name: str) -> Column:
         """One bad value makes Spark infer text for a whole column; the other values still count."""

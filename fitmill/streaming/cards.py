@@ -39,8 +39,14 @@ def stream_card_scaler_stats(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     moments = feature_moments(cards.complete(job.arriving("card_transactions")), CARD_FEATURES)
-    versions = BatchLog(spark, job.path("statistics"), moments.schema.toNullable().toDDL())
-    job.run(moments.writeStream.outputMode("complete").foreachBatch(versions.append))
+    schema = moments.schema.toNullable().toDDL()
+    versions = BatchLog(spark, job.path("statistics"), schema)
+
+    def store(figures: DataFrame, batch_id: int) -> None:
+        # Fetched even if a replayed batch is stored already: only that commits the stream's state.
+        versions.append(small_frame(spark, figures.collect(), schema), batch_id)
+
+    job.run(moments.writeStream.outputMode("complete").foreachBatch(store))
     return versions.read(versions.batch_ids()[-1:])
 
 
