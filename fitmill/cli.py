@@ -1,4 +1,4 @@
-"""The six whole jobs on the command line: `python -m fitmill <job> ...`, also under spark-submit."""
+"""The six whole jobs on the command line: `python -m fitmill <job> ...`."""
 
 import argparse
 import logging
@@ -16,7 +16,6 @@ from fitmill.plans import fraud_jobs, trip_jobs
 from fitmill.plans.reports import JobResult
 from fitmill.session import build_session
 from fitmill.sources.files import load
-from fitmill.sources.sinks import report_text
 
 
 class _Command(NamedTuple):
@@ -36,7 +35,9 @@ _COMMANDS = {
     "fraud-minibatch": _Command(
         fraud_jobs.run_minibatch_job, {"source": "card_transactions"}, schedule=True
     ),
-    "trip-indexed": _Command(trip_jobs.run_indexed_job, {"source": "trips"}, limits=QUANTILE_LIMITS),
+    "trip-indexed": _Command(
+        trip_jobs.run_indexed_job, {"source": "trips"}, limits=QUANTILE_LIMITS
+    ),
     "trip-positional": _Command(
         trip_jobs.run_positional_job, {"source": "trip_lines"}, limits=QUANTILE_LIMITS
     ),
@@ -52,10 +53,11 @@ _COMMANDS = {
 
 def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
     def option(*flags: str, default: float, meaning: str) -> None:
-        parser.add_argument(*flags, type=type(default), default=default, help=f"{meaning} [{default}]")
+        explained = f"{meaning} (default {default})"
+        parser.add_argument(*flags, type=type(default), default=default, help=explained)
 
     for name, table in command.inputs.items():
-        parser.add_argument(name, help=f"CSV file, folder or pattern, or a folder with {table}.parquet")
+        parser.add_argument(name, help=f"CSV files, or a folder that holds {table}.parquet")
     parser.add_argument("--output", required=True, help="folder for predictions, reports and model")
     if command.holdout:
         option("--test-share", default=Holdout.test_share, meaning="share of rows to hold out")
@@ -69,7 +71,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
         option("--num-bins", "--numBins", default=limits.num_bins, meaning="bins per feature")
         option("--min-samples", "--minSamples", default=limits.min_samples, meaning="rows per leaf")
     if command.fail_fast:
-        parser.add_argument("--fail-fast", action="store_true", help="stop at the first refused file")
+        parser.add_argument("--fail-fast", action="store_true", help="stop if a file is refused")
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -96,12 +98,11 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(message)s", stream=sys.stdout)
     logging.getLogger("fitmill").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(f"fitmill {args.job}"), args)
+        run_job(build_session(f"fitmill {args.job}"), args)
     except FitmillError as error:
         print(f"fitmill: {error}", file=sys.stderr)
         return 1
-    print(report_text({**result.counts, **result.metrics}))
     return 0

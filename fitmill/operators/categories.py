@@ -7,9 +7,13 @@ bound on those.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.operators.frames import small_frame
 from fitmill.operators.joins import Lookup
 from fitmill.operators.ranking import with_position
 
+# Up to this many values are numbered without a distributed sort.
+FEW_CATEGORIES = 1000
+
 
 def category_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     """One row per distinct value with `n_rows` and its number in column `name`.
@@ -17,7 +21,13 @@ def category_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     Values are numbered from 0 by falling count, ties in code point order. Null gets no number.
     """
     counts = rows.groupBy(column).agg(F.count("*").alias("n_rows"))
-    numbered = with_position(counts, [F.isnull(column), F.desc("n_rows"), F.col(column)], name)
+    order = [F.isnull(column), F.desc("n_rows"), F.col(column)]
+    commonest = counts.orderBy(order).take(FEW_CATEGORIES + 1)
+    if len(commonest) <= FEW_CATEGORIES:
+        table = [(*row, position) for position, row in enumerate(commonest)]
+        numbered = small_frame(rows.sparkSession, table, f"{counts.schema.toDDL()}, {name} int")
+    else:
+        numbered = with_position(counts, order, name)
     return numbered.withColumn(name, F.when(F.isnotnull(column), F.col(name).cast("int")))
 
 

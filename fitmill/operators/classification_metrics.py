@@ -1,7 +1,7 @@
 """How well scores separate fraud from genuine rows.
 
 The input is any table of pairs with a finite `margin`, a `label` of 0 or 1 and, where decisions
-are judged, a `prediction`. `by` names the columns that tell one run or model from another.
+count, a `prediction`. `by` names the columns that tell one run or model from another.
 """
 
 from collections.abc import Sequence

@@ -7,7 +7,6 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,8 +16,6 @@ from fitmill.functions.sqltext import identifier
 
 MAX_CATALOG_ROWS = 200_000
 
-_MIN_ROWS_PER_TASK = 5000
-
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for expressions too costly to evaluate twice.
@@ -31,17 +28,17 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(columns)).selectExpr(*kept, fence)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, min_rows_per_task: int = 5000) -> DataFrame:
     """Before costly work on a table that is one small Parquet file, deal its rows to all cores.
 
-    A row group is read by a single task. Any table with enough files or row groups to keep the cores
-    busy is returned as it is, so large inputs are never shuffled for this.
+    A row group is read by a single task. Any table with enough files or row groups to keep the
+    cores busy is returned as it is, so large inputs are never shuffled for this.
     """
     files = [] if rows.isStreaming else rows.inputFiles()
     if len(files) != 1 or not files[0].endswith(".parquet"):
         return rows
     n_groups, n_rows = storage.parquet_shape(rows.sparkSession, unquote(files[0]))
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // min_rows_per_task)
     return rows.repartition(n_tasks, key) if n_tasks > 2 * max(n_groups, 1) else rows
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fitmill.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_HASH_ENTRY = 64
+
+# A table's size in memory: each row as text, plus its entry in a hash table.
+_SIZE = "coalesce(sum(octet_length(string(struct(*))) + 64), 0) AS n_bytes"
 
 # A key is hot from this many rows on. Only the hottest keys are handled apart; any other holds
 # less than a thousandth of the rows.
@@ -55,9 +57,13 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         size = Observation()
-        row_bytes = F.expr(f"octet_length(string(struct(*))) + {_BYTES_PER_HASH_ENTRY}")
-        stored = checkpoint(rows.observe(size, F.sum(row_bytes).alias("n_bytes")))
-        return cls(stored, key, size.get["n_bytes"] or 0)
+        stored = checkpoint(rows.observe(size, F.expr(_SIZE)))
+        return cls(stored, key, size.get["n_bytes"])
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, key: str) -> Self:
+        """For rows that are cached or written already, and so only need measuring."""
+        return cls(rows, key, rows.selectExpr(_SIZE).first().n_bytes)
 
     def where(self, condition: Column | str) -> Self:
         return type(self)(self.rows.where(condition), self.key, self.n_bytes)

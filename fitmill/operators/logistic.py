@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 from fitmill.errors import TrainingDataError
 from fitmill.functions.sqltext import vector_of
 from fitmill.operators.classes import ClassCounts, count_classes
+from fitmill.operators.frames import spread
 from fitmill.operators.linear import LinearModel
 from fitmill.operators.scaling import Moments, summarize
 from fitmill.workspace import cached, run_together
 
 MAX_ITERATIONS = 100
 
+_MIN_ROWS_PER_TASK = 50_000
+
+# Each fit caches its own copy of the rows. Beyond this many, one fit keeps a cluster busy anyway.
+_MAX_ROWS_FOR_PARALLEL_FITS = 20_000_000
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -52,7 +58,9 @@ def profile(rows: DataFrame, features: Sequence[str], label: str) -> Profile:
 def _examples(rows: DataFrame, facts: Profile, *keep: str) -> DataFrame:
     values = vector_of(facts.varying) if facts.varying else F.array(F.lit(0.0))
     label = F.col(facts.label).cast("double")
-    return rows.select(*keep, array_to_vector(values).alias("features"), label.alias("label"))
+    narrow = rows.select(*keep, values.alias("features"), label.alias("label"))
+    dealt = spread(narrow, "features", _MIN_ROWS_PER_TASK)
+    return dealt.withColumn("features", array_to_vector("features"))
 
 
 def _fit(
@@ -84,7 +92,7 @@ def fit_weighted(
 def fit_weighted_per_fold(
     rows: DataFrame, facts: Profile, n_folds: int, max_iterations: int = MAX_ITERATIONS
 ) -> list[LinearModel]:
-    """For each value of `fold`, the class-weighted model of all other folds. All run at once."""
+    """For each value of `fold`, the class-weighted model of all other folds."""
 
     def fit_without(fold: int) -> LinearModel:
         training = examples.where(F.col("fold") != fold)
@@ -93,6 +101,8 @@ def fit_weighted_per_fold(
         return _fit(training, facts, classes.balanced_weight("label"), True, max_iterations)
 
     with cached(_examples(rows, facts, "fold")) as examples:
+        if facts.classes.n_rows > _MAX_ROWS_FOR_PARALLEL_FITS:
+            return [fit_without(fold) for fold in range(n_folds)]
         fits = (partial(fit_without, fold) for fold in range(n_folds))
         return run_together(rows.sparkSession, *fits)
 

@@ -129,9 +129,10 @@ def fit_minibatch(
                 rate=epoch.rate if number < schedule.epochs else 0.0,
             )
             last_batch_loss = float(trained["last_batch_loss"])
-            log.info("epoch %d of %d, last batch loss %.4f", number, schedule.epochs, last_batch_loss)
+            log.info("epoch %d, last batch loss %.4f", number, last_batch_loss)
             trained = _averages(shards, epoch, n_rows)
             *weights, intercept = epoch.state[0].tolist()
             model = LinearModel(scaler.features, tuple(weights), intercept)
-            history.append(EpochReport(number, model, float(trained["start_loss"]), last_batch_loss))
+            loss = float(trained["start_loss"])
+            history.append(EpochReport(number, model, loss, last_batch_loss))
     return MinibatchFit(history[-1].scaled_model.unscaled(scaler), tuple(history))

@@ -16,8 +16,9 @@ from fitmill.workspace import stage
 
 SLICE = "slice_no"
 
-# Each pass of `values_at_ranks` cuts a bracket into this many cells.
-_CELLS = 4096
+# Each pass of `values_at_ranks` shares this many cells among its brackets.
+_CELLS_PER_PASS = 16_384
+_MIN_CELLS_PER_BRACKET = 64
 
 
 def sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -89,13 +90,13 @@ def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> dict[_Bracket, li
         values.sparkSession,
         [(at, series, lo, hi, hi - lo > 2**62) for at, (series, lo, hi, *_) in enumerate(brackets)],
         f"bracket int, series int, lo {value_type}, hi {value_type}, is_vast boolean",
-    )
+    ).withColumn("n_cells", F.lit(max(_CELLS_PER_PASS // len(brackets), _MIN_CELLS_PER_BRACKET)))
     # Only a vast bracket is halved, which costs precision but cannot overflow.
     share = "if(is_vast, (value / 2 - lo / 2) / (hi / 2 - lo / 2), (value - lo) / (hi - lo))"
     cells = (
         values.join(F.broadcast(bounds), "series")
         .where("value >= lo AND value <= hi")
-        .groupBy("bracket", F.expr(f"int({share} * {_CELLS})"))
+        .groupBy("bracket", F.expr(f"int({share} * n_cells)"))
         .agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), F.expr("count(*) AS n"))
         .select("bracket", "lo", "hi", "n")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import constant
 
+ERROR_SUMS = "n_pairs bigint, label_sum double, squared_error_sum double, absolute_error_sum double"
+
 # An error quantile is at most one over this share of the pairs away from its exact rank.
 _QUANTILE_ACCURACY = 5000
 
@@ -33,9 +35,6 @@ def regression_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-ERROR_SUMS = ("n_pairs", "label_sum", "squared_error_sum", "absolute_error_sum")
-
-
 def error_sums(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `ERROR_SUMS` of each group. Unlike metrics, they can be added up across batches."""
     return (

@@ -31,7 +31,7 @@ def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("position")
         .agg(
             F.count("*").alias("n_rows"),
-            F.avg("value").alias("mean_value"),
+            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean_value"),
             F.expr("if(min(value) = max(value), 0D, var_pop(value)) AS variance"),
         )
         .select(

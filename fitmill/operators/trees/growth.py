@@ -28,6 +28,7 @@ NODES_PER_PASS = 4096
 # Trees for many groups are grown in waves with at most this many nodes in all.
 NODES_PER_WAVE = 16_384
 
+# Levels down to this depth all take as many steps, and so share their compiled code.
 _SHARED_STEPS = 5
 
 _NODE_STATISTICS = ("avg(label) prediction", "count(*) n_rows", "var_pop(label) * count(*) sse")
@@ -46,7 +47,8 @@ class TreeLimits:
             raise ValueError(f"need max_depth >= 0, num_bins >= 2 and min_samples >= 1: {self}")
 
     def allow_split(self, place: Place) -> bool:
-        return depth_of(place.node_no) < self.max_depth and place.node.n_rows >= 2 * self.min_samples
+        has_enough_rows = place.node.n_rows >= 2 * self.min_samples
+        return has_enough_rows and depth_of(place.node_no) < self.max_depth
 
 
 EQUAL_WIDTH_LIMITS = TreeLimits(max_depth=5, num_bins=16, min_samples=400)

@@ -44,7 +44,7 @@ def _sides(moments: np.ndarray) -> tuple[_Side, _Side]:
 
 
 def all_splits(histogram: Histogram, node: int) -> Iterator[tuple]:
-    """(feature, k, threshold, n_left, n_right, impurity) for each non-constant feature of a node."""
+    """(feature, k, threshold, n_left, n_right, impurity) for the node's non-constant features."""
     left, right = _sides(histogram.moments)
     for feature, thresholds in enumerate(histogram.thresholds[node]):
         if thresholds[0] != thresholds[-1]:

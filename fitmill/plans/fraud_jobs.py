@@ -1,14 +1,10 @@
 """The three whole fraud jobs: load, split, fit, score, evaluate and export.
 
-Each `run_*` function takes the loaded input and writes, inside its output folder:
-
-- `scored`: every usable row with `held_out`, `prediction` and `fraud_probability` (Parquet)
-- `predictions`: the held-out rows (CSV)
-- `metrics` and `counts`: held-out metrics and row counts (`Name: value` lines)
-- `model`: the weights for unscaled features, laid out like `linear_weights`
+Each `run_*` function takes the loaded input and fills a `JobOutput`. Metrics and the export cover
+the held-out rows. The model is kept for unscaled features, laid out like `linear_weights`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -26,16 +22,17 @@ from fitmill.operators.scaling import Scaler
 from fitmill.plans.reports import (
     CLASS_WEIGHTED_LINES,
     FRAUD_CLASS_LINES,
+    JobOutput,
     JobResult,
     count_rows,
-    publish,
     report_lines,
 )
 from fitmill.sources.card_files import read_card_files
 from fitmill.sources.files import load
+from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import weights_table
-from fitmill.sources.sinks import write_csv, write_table
-from fitmill.workspace import cached, output_folder, run_together
+from fitmill.sources.sinks import write_csv
+from fitmill.workspace import cached, run_together
 
 _DECISION = ("prediction", "fraud_probability")
 _PREVIEW_ROWS = 5
@@ -52,29 +49,32 @@ class _Trained:
 
 
 def _deliver(
-    trained: _Trained, split: DataFrame, keys: list[str], n_input_rows: int, output_dir: str | None
+    trained: _Trained,
+    split: DataFrame,
+    keys: Sequence[str],
+    n_input_rows: int,
+    output_dir: str | None,
 ) -> JobResult:
     """Score all rows of a split once, then evaluate and export the held-out ones."""
     spark = split.sparkSession
-    folder = output_folder(spark, output_dir)
+    output = JobOutput(spark, output_dir)
     columns = [*keys, *FILE_HEADINGS, "held_out", *_DECISION, "margin"]
-    scored = write_table(score(split, trained.model).select(columns), f"{folder}/scored")
+    scored = output.keep("scored", score(split, trained.model).select(columns))
     held_out = scored.where("held_out")
+    export = held_out.select(*FILE_HEADINGS, *_DECISION).withColumnsRenamed(FILE_HEADINGS)
 
-    def report_metrics() -> Mapping[str, Any]:
+    def measure() -> dict[str, Any]:
         measured = evaluate(held_out.withColumnRenamed(LABEL, "label")).first()
-        values = {**trained.opening, **report_lines(measured, trained.metric_lines)}
-        return publish(spark, f"{folder}/metrics", values)
+        return {**trained.opening, **report_lines(measured, trained.metric_lines)}
 
-    export = held_out.select(*FILE_HEADINGS, *_DECISION).withColumnsRenamed(FILE_HEADINGS)
     metrics, counts, *_ = run_together(
         spark,
-        report_metrics,
-        lambda: publish(spark, f"{folder}/counts", count_rows(scored, n_input_rows)),
-        lambda: write_csv(export, f"{folder}/predictions", n_input_rows),
-        lambda: write_table(weights_table(spark, {trained.name: trained.model}), f"{folder}/model"),
+        lambda: output.report_metrics(measure()),
+        lambda: output.report_counts(count_rows(scored, n_input_rows)),
+        lambda: write_csv(export, output.predictions_path, n_input_rows),
+        lambda: output.keep("model", weights_table(spark, {trained.name: trained.model})),
     )
-    return JobResult(scored.drop("margin"), trained.model, metrics, counts, folder)
+    return JobResult(scored.drop("margin"), trained.model, metrics, counts, output)
 
 
 def run_weighted_job(
@@ -110,15 +110,14 @@ def run_plain_job(
     Refused files are listed in the table `refused_files`, or with `fail_fast` stop the job.
     """
     scan = read_card_files(lines, fail_fast)
-    keys = ["file_name", "line_no"]
     with cached(scan.rows) as transactions:
-        split = random_split(cards.usable(transactions), keys, holdout)
+        split = random_split(cards.usable(transactions), LINE_KEY, holdout)
         training = split.where("NOT held_out")
         model = fit_plain(training, profile(training, cards.feature_columns(transactions), LABEL))
         opening = {"Model Weights": model.weights, "Model Intercept": model.intercept}
         trained = _Trained("plain", model, opening)
-        result = _deliver(trained, split, keys, transactions.count(), output_dir)
-    write_table(scan.refused, f"{result.folder}/refused_files")
+        result = _deliver(trained, split, LINE_KEY, transactions.count(), output_dir)
+    result.output.keep("refused_files", scan.refused)
     return result
 
 
@@ -130,10 +129,9 @@ def run_minibatch_job(
 ) -> JobResult:
     """Split by class, standardise by the training rows, and train in mini-batches.
 
-    The report opens with each epoch's last batch loss and judges the fraud class alone. `preview`
-    shows the predictions for the first held-out rows.
+    The report opens with each epoch's last batch loss and covers the fraud class alone. The run's
+    `preview` shows the predictions for the first held-out rows.
     """
-    spark = transactions.sparkSession
     with cached(cards.usable(transactions)) as usable:
         positive_weight = count_classes(usable, LABEL).genuine_per_fraud
         split = stratified_split(usable, "txn_id", LABEL, holdout)
@@ -145,7 +143,7 @@ def run_minibatch_job(
         result = _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
     first = result.predictions.where("held_out").orderBy("txn_id").take(_PREVIEW_ROWS)
     preview = {f"Transaction {row.txn_id}": row.prediction for row in first}
-    publish(spark, f"{result.folder}/preview", preview)
+    result.output.report_preview(preview)
     return result
 
 

@@ -34,7 +34,8 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each run ranks fraud above genuine transactions."""
-    return metrics.evaluate(_pairs(spark, data_dir), [RUN]).select(RUN, "n_fraud", "n_genuine", "auc")
+    measured = metrics.evaluate(_pairs(spark, data_dir), [RUN])
+    return measured.select(RUN, "n_fraud", "n_genuine", "auc")
 
 
 def fraud_auc_binned(spark: SparkSession, data_dir: str, n_bins: int = 1000) -> DataFrame:

@@ -7,7 +7,7 @@ from fitmill.functions.numbers import all_finite
 from fitmill.functions.sqltext import constant
 from fitmill.layouts import CARD_FEATURES
 from fitmill.operators import cards
-from fitmill.operators.cards import LABEL
+from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
 from fitmill.operators.classification_metrics import evaluate
 from fitmill.operators.frames import small_frame
@@ -81,7 +81,8 @@ def fraud_metrics_report(
     by_model = {row.model_name: row for row in measured}
     reports, table = {}, []
     for name, model in models.items():
-        rest = {"Intercept": model.intercept, **report_lines(by_model.get(name), CLASS_WEIGHTED_LINES)}
+        metrics = report_lines(by_model.get(name), CLASS_WEIGHTED_LINES)
+        rest = {"Intercept": model.intercept, **metrics}
         reports[name] = {"Coefficients": model.weights, **rest}
         table += [(name, *entry) for entry in (*zip(model.features, model.weights), *rest.items())]
     write_reports(spark, f"{output_folder(spark, output_dir)}/reports", "model_name", reports)
@@ -98,10 +99,11 @@ def card_files_scoring(
     lines = read_table(spark, data_dir, "card_lines")
     models = stored_linear_models(spark, data_dir)
     files = screen_card_files(lines)
-    scored = score_with_each(cards.complete(read_screened_files(lines, files)), CARD_FEATURES, models)
+    transactions = cards.complete(read_screened_files(lines, files))
+    scored = score_with_each(transactions, CARD_FEATURES, models)
     keys = ["model_name", "file_name"]
     stored = write_table(
-        scored.select(*keys, "line_no", "time_s", "amount", LABEL, "prediction", "fraud_probability"),
+        scored.select(*keys, "line_no", *FILE_HEADINGS, "prediction", "fraud_probability"),
         f"{output_folder(spark, output_dir)}/scored_lines",
         per=["model_name"],
     )
@@ -115,7 +117,6 @@ def card_files_scoring(
     return (
         files.rows.withColumn("model_name", F.explode(constant(list(models), "string")))
         .join(alerts, keys, "left")
-        .selectExpr(
-            *keys, "bad_line_no IS NULL AS accepted", *(f"nvl({name}, 0) AS {name}" for name in totals)
-        )
+        .selectExpr(*keys, "bad_line_no IS NULL AS accepted", *totals)
+        .fillna(0)
     )

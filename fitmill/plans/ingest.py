@@ -20,7 +20,7 @@ _REQUIRED_COLUMNS = {"trip_lines": LABELED_COLUMNS, "unlabeled_trip_lines": UNLA
 
 def _by_source(results: dict[str, DataFrame]) -> DataFrame:
     """Stack per-table results, with the table's name in a leading column `source`."""
-    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in results.items())
+    return union_all(results[name].select(F.lit(name).alias("source"), "*") for name in results)
 
 
 def card_scan_strict(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
@@ -110,7 +110,7 @@ def pickup_time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("text IS NOT NULL")
     )
     strict = evaluate_once(texts, {"strict_time": parse_standard_time("text")})
-    both = evaluate_once(strict, {"lenient_time": F.coalesce("strict_time", parse_any_time("text"))})
+    both = strict.withColumn("lenient_time", F.coalesce("strict_time", parse_any_time("text")))
     return both.drop("text").withColumns(
         {"pickup_hour": F.hour("lenient_time"), "pickup_weekday": F.weekday("lenient_time")}
     )

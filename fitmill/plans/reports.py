@@ -1,13 +1,18 @@
-"""What the reports of the jobs say, and what a whole job hands back."""
+"""What the reports of the jobs say, where a whole job writes, and what it hands back."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fitmill.sources.sinks import report_text, write_report
+from fitmill.operators.linear import LinearModel
+from fitmill.operators.trees.model import Tree
+from fitmill.sources.sinks import report_text, write_report, write_table
+from fitmill.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,29 +33,11 @@ FRAUD_CLASS_LINES = {
 REGRESSION_LINES = {"RMSE": "rmse", "R2": "r2", "MAE": "mae"}
 
 
-@dataclass(frozen=True)
-class JobResult:
-    """The outcome of a whole job. `folder` holds everything that it wrote."""
-
-    predictions: DataFrame
-    model: Any
-    metrics: Mapping[str, Any]
-    counts: Mapping[str, int]
-    folder: str
-
-
 def report_lines(measured: Row | None, lines: Mapping[str, str]) -> dict[str, float | None]:
     """The value for each line of a report; all are None if nothing was measured."""
     return {line: measured[metric] if measured else None for line, metric in lines.items()}
 
 
-def publish(spark: SparkSession, path: str, values: Mapping[str, Any]) -> Mapping[str, Any]:
-    """Log a report and save it as `Name: value` lines."""
-    log.info("%s\n%s", path, report_text(values))
-    write_report(spark, path, values)
-    return values
-
-
 def count_rows(scored: DataFrame, n_input_rows: int) -> dict[str, int]:
     """Account for every input row of a job whose usable rows were split by `held_out`."""
     sides = dict(scored.groupBy("held_out").count().collect())
@@ -60,3 +47,46 @@ def count_rows(scored: DataFrame, n_input_rows: int) -> dict[str, int]:
         "Training rows": sides.get(False, 0),
         "Held-out rows": sides.get(True, 0),
     }
+
+
+class JobOutput:
+    """The output folder of a whole job.
+
+    - `predictions`: the CSV export of the latest run
+    - `metrics`: the latest run's report, as `Name: value` lines
+    - `runs/<start time>`: what each run keeps for good: its `model`, all `scored` rows, the
+      `counts` of its input and, if it reads files that it may refuse, the `refused_files`
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str | None) -> None:
+        self.spark = spark
+        self.folder = output_folder(spark, output_dir)
+        self.predictions_path = f"{self.folder}/predictions"
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:6]}"
+        self.run_folder = f"{self.folder}/runs/{run}"
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{self.run_folder}/{name}")
+
+    def report_metrics(self, values: Mapping[str, Any]) -> Mapping[str, Any]:
+        return self._report(f"{self.folder}/metrics", values)
+
+    def report_counts(self, values: Mapping[str, int]) -> Mapping[str, int]:
+        return self._report(f"{self.run_folder}/counts", values)
+
+    def report_preview(self, values: Mapping[str, float]) -> Mapping[str, float]:
+        return self._report(f"{self.run_folder}/preview", values)
+
+    def _report(self, path: str, values: Mapping[str, Any]) -> Mapping[str, Any]:
+        log.info("%s\n%s", path, report_text(values))
+        write_report(self.spark, path, values)
+        return values
+
+
+@dataclass(frozen=True)
+class JobResult:
+    predictions: DataFrame
+    model: LinearModel | Tree
+    metrics: Mapping[str, Any]
+    counts: Mapping[str, int]
+    output: JobOutput

@@ -107,8 +107,8 @@ def tree_split_candidates(
     routed = _vectors(_examples(spark, data_dir)).withColumn("node", F.lit(0))
     histogram = histograms.equal_width_histogram(routed, len(TREE_FEATURES), [limits.num_bins])
     schema = "feature int, k int, threshold double, n_left bigint, n_right bigint, impurity double"
-    allowed = F.least("n_left", "n_right") >= limits.min_samples
-    return small_frame(spark, splits.all_splits(histogram, 0), schema).withColumn("allowed", allowed)
+    cuts = small_frame(spark, splits.all_splits(histogram, 0), schema)
+    return cuts.withColumn("allowed", F.least("n_left", "n_right") >= limits.min_samples)
 
 
 def tree_parameter_sweep(
@@ -137,7 +137,8 @@ def tree_parameter_sweep(
     settings = small_frame(
         spark,
         table,
-        "tree_no int, max_depth int, num_bins int, min_samples int, n_leaves int, train_rmse double",
+        "tree_no int, max_depth int, num_bins int, min_samples int, "
+        "n_leaves int, train_rmse double",
     )
     tested = errors_by_depth(_vectors(trips.trainable(delivered, TREE_FEATURES)), trees, depths)
     errors = tested.selectExpr("tree_no", "max_depth", "rmse AS test_rmse", "mae AS test_mae")

@@ -1,11 +1,7 @@
 """The three whole duration jobs: load, derive features, fit a tree, score, evaluate and export.
 
-Each `run_*` function takes the loaded input and writes, inside its output folder:
-
-- `scored`: every scored row (Parquet)
-- `predictions`: the held-out rows, or the trips that were to be predicted (CSV)
-- `metrics` and `counts`: error metrics and row counts (`Name: value` lines)
-- `model`: the nodes of the tree
+Each `run_*` function takes the loaded input and fills a `JobOutput`. The model is kept as a table
+of nodes, laid out like `tree_nodes`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,38 +23,33 @@ from fitmill.operators.trees.growth import (
 )
 from fitmill.operators.trees.model import Tree
 from fitmill.operators.trips import trainable, with_indexed_features
-from fitmill.plans.reports import REGRESSION_LINES, JobResult, count_rows, publish, report_lines
+from fitmill.plans.reports import REGRESSION_LINES, JobOutput, JobResult, count_rows, report_lines
 from fitmill.sources import trip_files
 from fitmill.sources.files import load
+from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import nodes_table
-from fitmill.sources.sinks import publish_predictions, require_absent, write_csv, write_table
-from fitmill.workspace import cached, output_folder, run_together
+from fitmill.sources.sinks import publish_predictions, require_absent, write_csv
+from fitmill.workspace import cached, run_together
 
 
-def _score(split: DataFrame, features: Sequence[str], tree: Tree, folder: str) -> DataFrame:
-    scored = with_residual(predict(split, features, tree)).drop(*features)
-    return write_table(scored, f"{folder}/scored")
+def _score(split: DataFrame, features: Sequence[str], tree: Tree, output: JobOutput) -> DataFrame:
+    return output.keep("scored", with_residual(predict(split, features, tree)).drop(*features))
 
 
 def _deliver(
-    name: str, tree: Tree, scored: DataFrame, counts: Mapping[str, int], folder: str
+    name: str, tree: Tree, scored: DataFrame, counts: Mapping[str, int], output: JobOutput
 ) -> JobResult:
     """Evaluate and export the held-out rows."""
-    spark = scored.sparkSession
     held_out = scored.where("held_out").select("id", "label", "prediction", "residual")
-
-    def report_metrics() -> Mapping[str, Any]:
-        values = report_lines(regression_metrics(held_out).first(), REGRESSION_LINES)
-        return publish(spark, f"{folder}/metrics", values)
-
+    measured = regression_metrics(held_out)
     metrics, *_ = run_together(
-        spark,
-        report_metrics,
-        lambda: publish(spark, f"{folder}/counts", counts),
-        lambda: write_csv(held_out, f"{folder}/predictions", counts["Held-out rows"]),
-        lambda: write_table(nodes_table(spark, {name: tree}), f"{folder}/model"),
+        output.spark,
+        lambda: output.report_metrics(report_lines(measured.first(), REGRESSION_LINES)),
+        lambda: output.report_counts(counts),
+        lambda: write_csv(held_out, output.predictions_path, counts["Held-out rows"]),
+        lambda: output.keep("model", nodes_table(output.spark, {name: tree})),
     )
-    return JobResult(scored, tree, metrics, counts, folder)
+    return JobResult(scored, tree, metrics, counts, output)
 
 
 def run_indexed_job(
@@ -71,9 +62,9 @@ def run_indexed_job(
     usable = trainable(with_indexed_features(spread(trips, "pickup_datetime")), INDEXED_FEATURES)
     split = random_split(usable.select("id", *INDEXED_FEATURES, "label"), ["id"], holdout)
     tree = fit_quantile_tree(split.where("NOT held_out"), INDEXED_FEATURES, ["flag_index"], limits)
-    folder = output_folder(trips.sparkSession, output_dir)
-    scored = _score(split, INDEXED_FEATURES, tree, folder)
-    return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), folder)
+    output = JobOutput(trips.sparkSession, output_dir)
+    scored = _score(split, INDEXED_FEATURES, tree, output)
+    return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output)
 
 
 def run_positional_job(
@@ -85,13 +76,13 @@ def run_positional_job(
     """Read trip files by position, skipping malformed lines, and fit on eight numeric features."""
     scan = trip_files.read_by_position(lines)
     with cached(scan.rows) as kept:
-        split = random_split(trainable(kept, CONTINUOUS_FEATURES), ["file_name", "line_no"], holdout)
+        split = random_split(trainable(kept, CONTINUOUS_FEATURES), LINE_KEY, holdout)
         tree = fit_quantile_tree(split.where("NOT held_out"), CONTINUOUS_FEATURES, limits=limits)
-        folder = output_folder(lines.sparkSession, output_dir)
-        scored = _score(split, CONTINUOUS_FEATURES, tree, folder)
+        output = JobOutput(lines.sparkSession, output_dir)
+        scored = _score(split, CONTINUOUS_FEATURES, tree, output)
         n_kept = kept.count()
     counts = {"Malformed lines": scan.data_lines.count() - n_kept, **count_rows(scored, n_kept)}
-    return _deliver("positional", tree, scored, counts, folder)
+    return _deliver("positional", tree, scored, counts, output)
 
 
 def _training_fit(examples: DataFrame, tree: Tree) -> dict[str, str]:
@@ -120,14 +111,14 @@ def run_equal_width_job(
         lambda: trip_files.read_labeled(train_lines, fail_fast),
         lambda: trip_files.read_unlabeled(test_lines, fail_fast),
     )
-    with cached(train.rows.drop("file_name", "line_no")) as kept:
+    with cached(train.rows.drop(*LINE_KEY)) as kept:
         examples = trainable(kept, TREE_FEATURES)
         tree = fit_equal_width_tree(examples, TREE_FEATURES, limits)
-        folder = output_folder(spark, output_dir)
+        output = JobOutput(spark, output_dir)
         predictions = predict(test.rows, TREE_FEATURES, tree, "y_pred").drop(*TREE_FEATURES)
         scored, metrics, n_train, n_train_lines, n_test_lines = run_together(
             spark,
-            lambda: write_table(predictions, f"{folder}/scored"),
+            lambda: output.keep("scored", predictions),
             lambda: _training_fit(examples, tree),
             kept.count,
             train.data_lines.count,
@@ -142,13 +133,13 @@ def run_equal_width_job(
     }
     run_together(
         spark,
-        lambda: publish_predictions(scored, f"{folder}/predictions", n_test),
-        lambda: publish(spark, f"{folder}/metrics", metrics),
-        lambda: publish(spark, f"{folder}/counts", counts),
-        lambda: write_table(nodes_table(spark, {"equal_width": tree}), f"{folder}/model"),
-        lambda: write_table(train.refused.unionByName(test.refused), f"{folder}/refused_files"),
+        lambda: publish_predictions(scored, output.predictions_path, n_test),
+        lambda: output.report_metrics(metrics),
+        lambda: output.report_counts(counts),
+        lambda: output.keep("model", nodes_table(spark, {"equal_width": tree})),
+        lambda: output.keep("refused_files", train.refused.unionByName(test.refused)),
     )
-    return JobResult(scored, tree, metrics, counts, folder)
+    return JobResult(scored, tree, metrics, counts, output)
 
 
 def trip_indexed_job(spark: SparkSession, source: str, **options: Any) -> DataFrame:

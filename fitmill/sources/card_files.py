@@ -7,7 +7,14 @@ from fitmill.functions.csv import holds_only_numbers, split_numbers
 from fitmill.layouts import CARD_FEATURES
 from fitmill.operators.frames import evaluate_once, spread
 from fitmill.operators.joins import Lookup
-from fitmill.sources.lines import Scan, announce_refusals, data_lines, file_headers, per_file
+from fitmill.sources.lines import (
+    Scan,
+    announce_refusals,
+    data_lines,
+    file_headers,
+    per_file,
+    summarize_files,
+)
 
 # The fields of a card line, by position. Header names are ignored, and so are further numbers.
 CARD_FIELDS = ("time_s", *CARD_FEATURES, "class")
@@ -45,7 +52,7 @@ def screen_card_files(lines: DataFrame) -> Lookup:
     )
     bad_line_no = """CASE WHEN smallest.line <> header THEN smallest.line_no
                           WHEN largest.line <> header THEN largest.line_no END AS bad_line_no"""
-    files = file_headers(_with_verdict(lines), *suspects)
+    files = summarize_files(_with_verdict(lines), *suspects)
     return per_file(files.selectExpr("file_name", "header", bad_line_no))
 
 

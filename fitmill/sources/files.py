@@ -50,7 +50,7 @@ def _numbered(
         F.max("serial").alias("last_serial"), F.count("*").alias("n_rows")
     )
     order = [F.col("file_name"), F.col("split_start")]
-    split = F.struct(*order).alias("split")
+    split = F.concat_ws(":", *order).alias("split")
     shifts = running_totals(splits, by, order, {"last_no": F.col("n_rows")}).select(
         split, F.expr("last_no - last_serial AS shift")
     )
@@ -141,6 +141,6 @@ _FILE_READERS = {
 
 def load(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The table if `source` is a folder that holds it; otherwise the CSV files at `source`."""
-    if storage.exists(spark, table_path(source, table)):
+    if storage.is_folder(spark, source) and storage.exists(spark, table_path(source, table)):
         return read_table(spark, source, table)
     return _FILE_READERS[table](spark, source)

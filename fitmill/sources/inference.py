@@ -19,20 +19,20 @@ from fitmill.sources.lines import data_lines, file_headers, per_file
 _TYPES = ["int", "bigint", "double", "timestamp", "string"]
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
-# Fields whose type is plain at a glance. A decimal becomes "0.", a short integer "0", and a word or
-# slash date "0" with its first letter or a slash.
-_PLAIN_FIELD = r",(?:-?+\d{1,9}+(?:(\.)\d*+|(/)[^,]*+)?+|(?!(?i:nan|inf))([a-zA-Z])[^,]*+)(?![^,])"
-_EXISTING_DAY = (
-    r"(?:0[1-9]|1[012])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[012])-(?:29|30)|(?:0[13578]|1[02])-31"
-)
-_PLAIN_TIME = rf",[12]\d\d\d-(?:{_EXISTING_DAY}) (?:[01]\d|2[0-3]):[0-5]\d(?:(:)[0-5]\d)?+(?![^,])"
+# Fields whose type is plain at a glance, and what stands in for them. A short integer becomes "0",
+# a decimal "0.", and a word or slash date "0" with a letter or slash. A time keeps only its form.
+# No group that captures is possessive: Java would keep its text from a failed attempt.
+_VALUE = r"-?+\d{1,9}+(?:(\.)\d*+|(/)[^,]*+)?|(?!(?i:nan|inf))([a-zA-Z])[^,]*+"
+_DAY = r"(?:0[1-9]|1[012])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[012])-(?:29|30)|(?:0[13578]|1[02])-31"
+_TIME = rf"[12]\d\d\d-(?:{_DAY}) (?:[01]\d|2[0-3]):[0-5]\d(?:(:)[0-5]\d)?"
+_STAND_INS = {_VALUE: "0$1$2$3", _TIME: r"2000-1-1 0:0$1\0"}
 
 
 def _shape(column: str) -> Column:
     """A line with the same field types. One whose quotes matter is its own shape."""
-    fields = F.concat(F.lit(","), without_idle_quotes(column))
-    shape = F.regexp_replace(fields, _PLAIN_FIELD, ",0$1$2$3")
-    shape = F.regexp_replace(shape, _PLAIN_TIME, ",2000-1-1 0:0$1\\0")
+    shape = F.concat(F.lit(","), without_idle_quotes(column))
+    for field, stand_in in _STAND_INS.items():
+        shape = F.regexp_replace(shape, f",(?:{field})(?![^,])", f",{stand_in}")
     return F.coalesce(F.substr(shape, F.lit(2)), column)
 
 

@@ -21,14 +21,26 @@ from fitmill.operators.joins import Lookup
 
 log = logging.getLogger(__name__)
 
+LINE_KEY = ("file_name", "line_no")
+
 _REFUSALS_TO_LOG = 20
 
 
-def file_headers(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per file with its `header`, and any further aggregates over its lines."""
+def summarize_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per file with its `header` and the given aggregates over all its lines."""
     return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"), *aggregates)
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with its `header`.
+
+    The line numbers alone tell how late a header can come. That bound is pushed into the scan,
+    which then skips the text of nearly all other lines.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
+    return summarize_files(lines.where(F.col("line_no") <= firsts.agg(F.max("first")).scalar()))
+
+
 def per_file(files: DataFrame) -> Lookup:
     return Lookup.of(files, "file_name")
 

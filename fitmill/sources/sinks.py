@@ -1,5 +1,8 @@
 """Writing tables, CSV exports and `Name: value` reports.
 
+Tables and published predictions are never replaced. A CSV export or a report replaces its own
+earlier version, but never a folder that something else made.
+
 An export is one file per folder, as its readers expect. Everything is computed and formatted in
 parallel first, so the one writing task only copies text. Beyond `MAX_ROWS_PER_FILE` a folder gets
 several files instead, each with the header, so that no task ever has to write an unbounded file.
@@ -14,7 +17,6 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from fitmill import storage
 from fitmill.errors import OutputError
@@ -36,26 +38,38 @@ _CSV_OPTIONS = {
 }
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    if storage.exists(spark, path):
+        raise OutputError(f"{path} exists already and will not be replaced")
+
+
 @contextmanager
-def _writing(path: str) -> Iterator[None]:
+def _writing(spark: SparkSession, path: str, replaceable: bool = False) -> Iterator[str]:
+    """Give the save mode for `path`, and turn a failure to write into an `OutputError`.
+
+    A replaceable output is claimed by a marker beside it when it is first written.
+    """
+    parent, slash, name = path.rpartition("/")
+    claim = f"{parent}{slash}_{name}.replaceable"
     try:
-        yield
+        is_ours = replaceable and storage.exists(spark, claim)
+        if not is_ours:
+            require_absent(spark, path)
+        if replaceable:
+            storage.touch(spark, claim)
+        yield "overwrite" if is_ours else "errorifexists"
     except Py4JJavaError as error:
         raise OutputError(f"cannot write {path}: {error.java_exception.getMessage()}") from error
 
 
-def require_absent(spark: SparkSession, path: str) -> None:
-    if storage.exists(spark, path):
-        raise OutputError(f"{path} exists already and is never replaced")
-
-
 def _to_folder_names(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     """Names come from the data, so they are encoded to be safe on any file system."""
-    return rows.withColumns({name: F.url_encode(name) for name in per})
+    return rows.withColumns({name: F.url_encode(name) for name in per}) if per else rows
 
 
 def _from_folder_names(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.url_decode(F.nvl(name, F.lit(""))) for name in per})
+    decoded = {name: F.url_decode(F.nvl(name, F.lit(""))) for name in per}
+    return rows.withColumns(decoded) if per else rows
 
 
 def _count_files(n_rows: int) -> int:
@@ -63,7 +77,7 @@ def _count_files(n_rows: int) -> int:
 
 
 def _file_no(n_files: int, *spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(n_files)) if n_files > 1 else F.lit(0).cast("long")
+    return F.pmod(F.xxhash64(*spread_by), F.lit(n_files)) if n_files > 1 else F.expr("0L")
 
 
 def _task_per_file(rows: DataFrame, n_files: int, per: Sequence[str]) -> DataFrame:
@@ -73,15 +87,15 @@ def _task_per_file(rows: DataFrame, n_files: int, per: Sequence[str]) -> DataFra
 
 
 def write_table(rows: DataFrame, path: str, per: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet table, with a folder for each value of `per`, and return what it holds."""
-    with _writing(path):
-        parquet_writer(_to_folder_names(rows, per)).partitionBy(*per).save(path, mode="overwrite")
+    """Write a new Parquet table, with a folder per value of `per`, and return what it holds."""
+    with _writing(rows.sparkSession, path) as mode:
+        parquet_writer(_to_folder_names(rows, per)).partitionBy(*per).save(path, mode=mode)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return _from_folder_names(stored, per).select(rows.columns) if per else stored
 
 
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
-    """Overwrite several tables at once, each under its name, and return what they hold."""
+    """Write several new tables at once, each under its name, and return what they hold."""
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
     return run_together(spark, *writes)
@@ -94,19 +108,23 @@ def write_sides(split: DataFrame, folder: str) -> None:
 
 
 def write_csv(rows: DataFrame, path: str, max_rows: int, per: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a CSV export, with a folder for each value of `per`, and return what it holds.
+    """Overwrite a CSV export, with a folder per value of `per`, and return what it holds.
 
     `max_rows` is any upper bound on the rows of one folder. Numbers keep all their digits.
     """
-    n_files = _count_files(max_rows)
+    spark, n_files = rows.sparkSession, _count_files(max_rows)
     texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
-    dealt = _to_folder_names(texts, per).withColumn("file_no", _file_no(n_files, *rows.columns))
-    with _writing(path):
-        writer = _task_per_file(dealt, n_files, per).drop("file_no").write.partitionBy(*per)
-        writer.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    if per:
+        dealt = _to_folder_names(texts, per).withColumn("file_no", _file_no(n_files, *rows.columns))
+        files = _task_per_file(dealt, n_files, per).drop("file_no")
+    else:
+        files = texts.repartition(n_files)
+    with _writing(spark, path, replaceable=True) as mode:
+        files.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(path, mode=mode)
+
     # Only text can hide a line break, and a file that may hold one cannot be read in splits.
-    has_text = any(field.dataType == StringType() and field.name not in per for field in rows.schema)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=has_text)
+    has_text = any(kind == "string" and name not in per for name, kind in rows.dtypes)
+    reader = spark.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=has_text)
     # By default an empty text would come back as null; this marker equals no value at all.
     stored = reader.csv(path, nullValue=uuid.uuid4().hex)
     return _from_folder_names(stored, per).select(rows.columns)
@@ -115,13 +133,12 @@ def write_csv(rows: DataFrame, path: str, max_rows: int, per: Sequence[str] = ()
 def publish_predictions(
     predictions: DataFrame, path: str, max_rows: int, folders: DataFrame | None = None
 ) -> DataFrame:
-    """Write `id,y_pred` text files, header first, and return what they hold. Never overwrites.
+    """Write new `id,y_pred` text files, header first, and return what they hold.
 
-    `predictions` come from the lines (file_name, line_no). Each row of `folders` gets a
-    folder of its own, even if no prediction belongs to it.
+    `predictions` come from the lines (file_name, line_no). Each row of `folders` gets a folder of
+    its own, even if no prediction belongs to it.
     """
     spark = predictions.sparkSession
-    require_absent(spark, path)
     folders = spark.range(1).select() if folders is None else folders
     per, n_files = folders.columns, _count_files(max_rows)
     if per and folders.isEmpty():
@@ -140,9 +157,9 @@ def publish_predictions(
     )
     split = [*per, "file_no"] if n_files > 1 else per
     lines = _task_per_file(_to_folder_names(headers.unionByName(body), per), n_files, per)
-    with _writing(path):
-        ordered = lines.sortWithinPartitions(*split, F.desc("is_header")).select(*split, "value")
-        ordered.write.mode("errorifexists").partitionBy(*split).text(path)
+    ordered = lines.sortWithinPartitions(*split, F.desc("is_header")).select(*split, "value")
+    with _writing(spark, path) as mode:
+        ordered.write.mode(mode).partitionBy(*split).text(path)
 
     schema = ", ".join(f"{name} string" for name in ["value", *split])
     stored = spark.read.schema(schema).text(path).where(F.col("value") != PREDICTION_HEADER)
@@ -164,8 +181,8 @@ def report_text(values: Mapping[str, object]) -> str:
 def write_report(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
     """Overwrite a folder with one text file of `Name: value` lines."""
     report = small_frame(spark, [(report_text(values),)], "value string")
-    with _writing(path):
-        report.write.mode("overwrite").text(path)
+    with _writing(spark, path, replaceable=True) as mode:
+        report.write.mode(mode).text(path)
 
 
 def write_reports(
@@ -174,5 +191,5 @@ def write_reports(
     """Like `write_report`, with a folder `<per>=<name>` for each named report."""
     texts = [(name, report_text(values)) for name, values in reports.items()]
     rows = _to_folder_names(small_frame(spark, texts, f"{per} string, value string"), [per])
-    with _writing(path):
-        rows.write.mode("overwrite").partitionBy(per).text(path)
+    with _writing(spark, path, replaceable=True) as mode:
+        rows.write.mode(mode).partitionBy(per).text(path)

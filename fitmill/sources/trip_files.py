@@ -15,6 +15,7 @@ from fitmill.layouts import CONTINUOUS_FEATURES, COORDINATES, TREE_FEATURES, TRI
 from fitmill.operators.frames import evaluate_once
 from fitmill.operators.trips import FLAG_TEXT, with_continuous_features, with_tree_features
 from fitmill.sources.lines import (
+    LINE_KEY,
     Scan,
     announce_refusals,
     data_lines,
@@ -25,8 +26,6 @@ from fitmill.sources.lines import (
 
 KEPT = "kept"
 
-_LINE_KEY = ("file_name", "line_no")
-
 # Where the positional reader finds each column. Field 3, the dropoff time, is not read.
 FIELD_POSITIONS = {
     "id": 0,
@@ -98,13 +97,13 @@ def read_by_position(lines: DataFrame) -> Scan:
     data = data_lines(lines, per_file(file_headers(lines)))
     kept = parse_by_position(data).where(is_kept())
     refused = lines.limit(0).selectExpr("file_name", "'' AS problem")
-    return Scan(kept.select(*_LINE_KEY, "id", *CONTINUOUS_FEATURES, "label"), data, refused)
+    return Scan(kept.select(*LINE_KEY, "id", *CONTINUOUS_FEATURES, "label"), data, refused)
 
 
 def rejected_by_name(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """The data lines that the reader by name drops, each with its `line` and the `reason`."""
     parsed = parse_by_name(data_lines(lines, per_file(resolve_columns(lines, required))), required)
-    return parsed.where(~is_kept()).selectExpr(*_LINE_KEY, "line", "status AS reason")
+    return parsed.where(~is_kept()).selectExpr(*LINE_KEY, "line", "status AS reason")
 
 
 def _read_by_name(
@@ -116,7 +115,7 @@ def _read_by_name(
     )
     announce_refusals(refused, fail_fast)
     parsed = parse_by_name(data_lines(lines, files.where("size(missing) = 0")), required)
-    kept = parsed.where(is_kept()).select(*_LINE_KEY, *columns)
+    kept = parsed.where(is_kept()).select(*LINE_KEY, *columns)
     return Scan(kept, data_lines(lines, files), refused)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitmill.layouts import CARD_FEATURES
 from fitmill.operators import cards
 from fitmill.operators.classification_metrics import CONFUSION, confusion, with_rates
+from fitmill.operators.frames import small_frame
 from fitmill.operators.linear import score_with_each
 from fitmill.operators.runs import RUN, fraud_pairs
 from fitmill.operators.scaling import feature_moments
@@ -39,12 +40,11 @@ def stream_card_scaler_stats(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     moments = feature_moments(cards.complete(job.arriving("card_transactions")), CARD_FEATURES)
-    schema = moments.schema.toNullable().toDDL()
-    versions = BatchLog(spark, job.path("statistics"), schema)
+    versions = BatchLog.like(moments, job.path("statistics"))
 
     def store(figures: DataFrame, batch_id: int) -> None:
         # Fetched even if a replayed batch is stored already: only that commits the stream's state.
-        versions.append(small_frame(spark, figures.collect(), schema), batch_id)
+        versions.append(small_frame(spark, figures.collect(), versions.schema), batch_id)
 
     job.run(moments.writeStream.outputMode("complete").foreachBatch(store))
     return versions.read(versions.batch_ids()[-1:])

@@ -40,7 +40,7 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
+        query = writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
         try:
             query.awaitTermination()
         finally:

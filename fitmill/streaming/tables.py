@@ -1,10 +1,13 @@
 """Parquet tables that micro-batches add to exactly once.
 
-Each batch writes a folder named after its number and then marks it complete. Readers ignore
-unmarked folders, and a batch that is replayed after a crash skips a folder that is marked.
+Every attempt at a batch writes a new folder and then marks it complete. Readers ignore unmarked
+folders, and a batch that is replayed after a crash is not written again once it has a marked one.
+Nothing is ever changed or removed.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from fitmill import storage
 from fitmill.operators.frames import small_frame
 from fitmill.operators.joins import Lookup
 from fitmill.sources.sinks import write_table
+from fitmill.workspace import cached
 
 _MARKER = "_COMPLETE"
 
@@ -21,38 +25,42 @@ SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 
 class BatchLog:
-    """An append-only table with one folder per micro-batch."""
+    """An append-only table with one folder per micro-batch, and one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        complete = storage.folders_holding(spark, path, _MARKER)
+        self._folders = {int(name.split("-")[1]): f"{path}/{name}" for name in complete}
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str) -> Self:
+        """A log for rows with the columns of `rows`."""
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL())
 
     def batch_ids(self) -> list[int]:
         """The completely written batches, oldest first."""
-        names = storage.folders_holding(self.spark, self.path, _MARKER)
-        return sorted(int(name.removeprefix("batch=")) for name in names)
+        return sorted(self._folders)
 
-    def folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def before(self, batch_id: int) -> list[int]:
+        return [each for each in self.batch_ids() if each < batch_id]
 
     def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
-        return sum(storage.size_in_bytes(self.spark, self.folder(each)) for each in batch_ids)
+        return sum(storage.size_in_bytes(self.spark, self._folders[each]) for each in batch_ids)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, batch_ids))
-
-    def before(self, batch_id: int) -> list[int]:
-        return [each for each in self.batch_ids() if each < batch_id]
+        return self.spark.read.schema(self.schema).parquet(*map(self._folders.get, batch_ids))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless that has been done already, and return the stored rows."""
-        marker = f"{self.folder(batch_id)}/{_MARKER}"
-        if not storage.exists(self.spark, marker):
-            write_table(rows, self.folder(batch_id))
-            storage.touch(self.spark, marker)
+        if batch_id not in self._folders:
+            folder = f"{self.path}/batch-{batch_id:08}-{uuid.uuid4().hex[:8]}"
+            write_table(rows, folder)
+            storage.touch(self.spark, f"{folder}/{_MARKER}")
+            self._folders[batch_id] = folder
         return self.read([batch_id])
 
     def append_unseen(self, rows: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
@@ -63,12 +71,13 @@ class BatchLog:
         before the shuffle, and keeps no ever-growing state on the executors.
         """
         distinct = rows.dropDuplicates([key])
-        if earlier := self.before(batch_id):
-            arrived = Lookup.of(distinct, key)
-            first_day, last_day = arrived.rows.agg(F.min(day), F.max(day)).first()
+        if not (earlier := self.before(batch_id)):
+            return self.append(distinct, batch_id)
+        with cached(distinct):
+            first_day, last_day = distinct.agg(F.min(day), F.max(day)).first()
             nearby = self.read(earlier).where(F.col(day).between(first_day, last_day))
-            distinct = arrived.rows.join(arrived.attach_to(nearby.select(key)), key, "left_anti")
-        return self.append(distinct, batch_id)
+            repeated = Lookup.of_stored(distinct.select(key), key).attach_to(nearby.select(key))
+            return self.append(distinct.join(repeated, key, "left_anti"), batch_id)
 
 
 class MergedTable:

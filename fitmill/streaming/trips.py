@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitmill.layouts import CONTINUOUS_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
 from fitmill.operators.joins import Lookup, join_many_to_one
-from fitmill.operators.regression_metrics import error_sums, with_errors_from_sums
+from fitmill.operators.regression_metrics import ERROR_SUMS, error_sums, with_errors_from_sums
 from fitmill.operators.runs import RUN, finite_estimates
 from fitmill.operators.trees.forest import with_vector
 from fitmill.sources.models import stored_trees
@@ -15,14 +15,9 @@ from fitmill.streaming.runner import Pace, StreamJob
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 from fitmill.workspace import cached
 
-_ERROR_SUMS = "n_pairs bigint, label_sum double, squared_error_sum double, absolute_error_sum double"
 _PICKUP_DATE = "date(pickup_datetime) AS pickup_date"
 
 
-def _log_for(rows: DataFrame, path: str) -> BatchLog:
-    return BatchLog(rows.sparkSession, path, rows.schema.toNullable().toDDL())
-
-
 def stream_trip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -36,8 +31,8 @@ def stream_trip_ingest(
     typed = ["id", "pickup_datetime", trips.FLAG_TEXT, *CONTINUOUS_FEATURES, "label"]
     rejected_text = F.when(~is_kept(), F.col("line")).alias("line")
     parsed = parse_by_position(job.arriving("trip_lines")).select(*shared, *typed, rejected_text)
-    kept = _log_for(parsed.drop("line"), job.path("trips"))
-    quarantine = _log_for(parsed.drop(*typed), job.path("quarantine"))
+    kept = BatchLog.like(parsed.drop("line"), job.path("trips"))
+    quarantine = BatchLog.like(parsed.drop(*typed), job.path("quarantine"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -83,9 +78,9 @@ def stream_tree_leaf_refresh(
     forest = stored_trees(spark, data_dir)
     arriving = trips.tree_examples(job.arriving("trips"))
     examples = arriving.selectExpr("id", _PICKUP_DATE, *TREE_FEATURES, "label")
-    counted = _log_for(examples, job.path("counted_trips"))
+    counted = BatchLog.like(examples, job.path("counted_trips"))
     keys = ["tree_name", "node_no"]
-    schema = f"tree_name string, node_no bigint, {_ERROR_SUMS}"
+    schema = f"tree_name string, node_no bigint, {ERROR_SUMS}"
     leaves = MergedTable(spark, job.path("leaves"), schema, summed_by(*keys))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -104,16 +99,16 @@ def stream_trip_daily_error(
     """Match estimates with finished trips as both arrive; keep each run's daily error in `daily`.
 
     Either side may come first, by any delay. A stream-stream join would have to hold every row for
-    ever, with all estimates of one trip in one task. Here an estimate is counted at once if its trip
-    is known, and otherwise waits in a table for the one batch in which that trip is new.
+    ever, with all estimates of one trip in one task. Here an estimate is counted at once if its
+    trip is known, and otherwise waits in a table for the one batch in which that trip is new.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) AS label")
+    finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) label")
     estimates = finite_estimates(job.arriving("trip_estimates")).drop("scored_at")
-    known = _log_for(finished, job.path("known_trips"))
-    waiting = _log_for(estimates, job.path("waiting_estimates"))
+    known = BatchLog.like(finished, job.path("known_trips"))
+    waiting = BatchLog.like(estimates, job.path("waiting_estimates"))
     keys = [RUN, "pickup_date"]
-    schema = f"{RUN} string, pickup_date date, {_ERROR_SUMS}"
+    schema = f"{RUN} string, pickup_date date, {ERROR_SUMS}"
     daily = MergedTable(spark, job.path("daily"), schema, summed_by(*keys))
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +120,7 @@ def stream_trip_daily_error(
                 waiting.append(tried.where("label IS NULL").select(estimates.columns), batch_id)
                 pairs = tried.where("label IS NOT NULL")
                 if earlier := waiting.before(batch_id):
-                    released = Lookup.of(new_trips, "id").attach_to(waiting.read(earlier))
+                    released = Lookup.of_stored(new_trips, "id").attach_to(waiting.read(earlier))
                     pairs = pairs.unionByName(released)
                 daily.apply(error_sums(pairs, keys), batch_id)
 

@@ -51,8 +51,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that tries dictionaries on text only. On measurements they double the write time."""
-    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    return rows.write.format("parquet").option("parquet.enable.dictionary", False).options(**texts)
+    setting = "parquet.enable.dictionary"
+    texts = {f"{setting}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    return rows.write.format("parquet").option(setting, False).options(**texts)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def lowest_loss(x, labels, weights, intercept=True):
 
     for _ in range(60):
         p = 0.5 + 0.5 * np.tanh(x @ best / 2)
-        step = np.linalg.lstsq((x.T * (weights * p * (1 - p))) @ x, x.T @ (weights * (p - labels)))[0]
+        curvature = (x.T * (weights * p * (1 - p))) @ x
+        step = np.linalg.lstsq(curvature, x.T @ (weights * (p - labels)))[0]
         best = min((best - step / 2**halvings for halvings in range(8)), key=loss)
     return loss(best)
 
@@ -98,4 +99,4 @@ def quartile_tree_error(x, labels, depth=2, cuts=None):
         return sse(labels)
     sides = [x[:, feature] <= cut for feature in range(x.shape[1]) for cut in cuts[:, feature]]
     left = min(sides, key=lambda side: split_error(labels, side))
-    return sum(quartile_tree_error(x[side], labels[side], depth - 1, cuts) for side in (left, ~left))
+    return sum(quartile_tree_error(x[own], labels[own], depth - 1, cuts) for own in (left, ~left))

@@ -42,7 +42,8 @@ def _sort_key(value):
 
 def _sorted_rows(table):
     rows = zip(*table.to_pydict().values())
-    exact_first = sorted(range(table.num_columns), key=lambda at: table.field(at).type == pa.float64())
+    is_float = [kind == pa.float64() for kind in table.schema.types]
+    exact_first = sorted(range(table.num_columns), key=is_float.__getitem__)
     return sorted(rows, key=lambda row: [_sort_key(row[at]) for at in exact_first])
 
 

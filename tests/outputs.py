@@ -26,5 +26,11 @@ def report(folder):
     return dict(line.split(": ") for line in path.read_text().splitlines())
 
 
+def kept(output_dir, name):
+    """What the only run of a whole job kept under `name`."""
+    (path,) = Path(output_dir).glob(f"runs/*/{name}")
+    return str(path)
+
+
 def snapshot(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

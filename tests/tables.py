@@ -26,7 +26,8 @@ CARD_HEADER = ",".join(["Time", *(name.capitalize() for name in CARD_FEATURES),
 RUNS = ["amber", "Amber", "007", "", "a/b=c d", "é", "～", "😀"]
 FLAGS = ["Y", "y", " Y", "N\xa0", "Ｙ", "", "NO", "false", "0", "1", None]
 IDS = ["", " padded ", "a,b", 'in"side', '"quoted', "é", "id", "back\\slash", "null", "#hash"]
-NUMBERS = ["nan", "-NaN", "+inf", "Infinity", " 2\t", "\xa03", "5.", ".5", "1E-3", "+7", '"4"', '"1"2']
+NON_FINITE = ["nan", "-NaN", "+inf", "Infinity"]
+NUMBERS = [*NON_FINITE, " 2\t", "\xa03", "5.", ".5", "1E-3", "+7", '"4"', '"1"2']
 NOT_NUMBERS = ["", "n/a", "1d", "0x1p3", "1_000", "١", "1 2", "\x012", '"1,5"', '1"', "1e", "-"]
 TIMES = [
     "2023-03-12 02:30:00",
@@ -85,7 +86,8 @@ def card(rng, txn_id, **changes):
 def trip(rng, trip_id, **changes):
     route = [centre + rng.randint(0, 160) / 1000 for centre in (-38.5, 34.8, -38.5, 34.8)]
     pickup = START + timedelta(seconds=rng.randrange(4 * 86_400))
-    duration = int(9000 * (abs(route[0] - route[2]) + abs(route[1] - route[3]))) + rng.randrange(300)
+    degrees = abs(route[0] - route[2]) + abs(route[1] - route[3])
+    duration = int(9000 * degrees) + rng.randrange(300)
     return {
         "id": trip_id,
         "vendor_id": rng.choice([1, 1, 1, 2, 2, 17]),
@@ -136,7 +138,8 @@ def _outside_scores(rng, keys, odd_values, draw):
     for _ in range(2400):
         key = keys[0] if rng.random() < 1 / 3 else rng.choice(keys)
         value = rng.choice(odd_values) if rng.random() < 0.2 else draw()
-        rows.append((key, rng.choice(RUNS), value, START + timedelta(minutes=50 * rng.randrange(9))))
+        run, delay = rng.choice(RUNS), timedelta(minutes=50 * rng.randrange(9))
+        rows.append((key, run, value, START + delay))
     return [*rows, *rows[:30], (keys[1], "lonely", 1.0, START), (keys[1], "blank", nan, START)]
 
 
@@ -191,7 +194,8 @@ def _trip_files(rng, columns, n_plain):
         for column in ("passenger_count", "pickup_latitude", "trip_duration"):
             changes += [{column: text} for text in NUMBERS + NOT_NUMBERS]
         lines = [trip_line(rng, layout, **change) for change in changes]
-        return [*lines, lines[0], lines[1] + ",extra", lines[2].rpartition(",")[0], "", " ", "# note"]
+        too_long, too_short = lines[1] + ",extra", lines[2].rpartition(",")[0]
+        return [*lines, lines[0], too_long, too_short, "", " ", "# note"]
 
     header, backwards = ",".join(columns), columns[::-1]
     lacking = [name for name in columns if name != "passenger_count"]

@@ -8,11 +8,25 @@ import pytest
 
 from fitmill.errors import InputError
 from fitmill.operators.frames import small_frame
-from fitmill.plans.ingest import card_scan_strict, trip_scan_labeled, trip_scan_unlabeled
+from fitmill.plans.ingest import (
+    card_scan_strict,
+    csv_infer_schema,
+    trip_scan_labeled,
+    trip_scan_unlabeled,
+)
 from fitmill.sources.files import read_card_csv, read_lines, read_trip_csv
 from fitmill.sources.inference import infer_schemas
 from fitmill.sources.tables import SCHEMAS
-from tests.tables import TRIP_COLUMNS, as_lines, trip_line
+from tests.compare import assert_matches_sql
+from tests.tables import (
+    NOT_NUMBERS,
+    NUMBERS,
+    TIMES,
+    TRIP_COLUMNS,
+    as_lines,
+    trip_line,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -35,7 +49,7 @@ def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
 @pytest.mark.usefixtures("tiny_splits")
 def test_card_rows_are_numbered_through_all_files(spark, tmp_path):
     for name, numbers in (("a.csv", range(1, 301)), ("b.csv", range(301, 401))):
-        rows = [f'{number},{"n/a" if number == 5 else 0.5},9.5,"{number % 3}"' for number in numbers]
+        rows = [f'{at},{"n/a" if at == 5 else 0.5},9.5,"{at % 3}"' for at in numbers]
         (tmp_path / name).write_text("\n".join(["Time, V.1 ,AMOUNT,Class", *rows]))
     transactions = read_card_csv(spark, str(tmp_path))
     assert transactions.columns == ["txn_id", "time_s", "v.1", "amount", "class"]
@@ -74,7 +88,7 @@ def test_missing_columns_are_named(spark, tmp_path):
         (trip_scan_unlabeled, "blank_header.csv: the header lacks id,", "refused no_header.csv"),
     ],
 )
-def test_refused_files_are_logged_or_stop_the_scan(spark, awkward_dir, caplog, scan, first, another):
+def test_refused_files_are_logged_or_stop_a_scan(spark, awkward_dir, caplog, scan, first, another):
     scan(spark, awkward_dir)
     assert first in caplog.text and another in caplog.text
     with pytest.raises(InputError, match=first):
@@ -101,3 +115,10 @@ def test_a_column_gets_the_first_type_that_fits_all_its_values(spark):
     files = {values: ["header", *values.split("|")] for values in expected}
     inferred = infer_schemas(small_frame(spark, as_lines(files), SCHEMAS["card_lines"]))
     assert dict(inferred.select("file_name", "inferred_type").collect()) == expected
+
+
+def test_a_type_never_depends_on_the_neighbouring_field(spark, tmp_path):
+    values = [*NUMBERS, *NOT_NUMBERS, *TIMES, "7", "1.5", "1.5e3", "1.5.3", "word"]
+    files = {f"{left},{right}": ["a,b", f"{left},{right}"] for left in values for right in values}
+    data_dir = write_tables(tmp_path, card_lines=as_lines(files))
+    assert_matches_sql(csv_infer_schema(spark, data_dir), data_dir, "csv_infer_schema")

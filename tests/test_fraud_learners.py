@@ -63,7 +63,8 @@ def test_the_plain_fit_reaches_the_lowest_loss_without_an_intercept(spark, awkwa
 
 def test_reported_coefficients_are_optimal(spark, sample_dir):
     x, labels = card_matrix(usable(spark, sample_dir))
-    terms, deviations, scaled = zip(*fraud_training.logreg_fit_weighted(spark, sample_dir).collect())
+    reported = fraud_training.logreg_fit_weighted(spark, sample_dir)
+    terms, deviations, scaled = zip(*reported.collect())
     assert terms == (*CARD_FEATURES, "intercept")
     assert deviations == pytest.approx([*x.std(axis=0, ddof=1), 1])
     weights = balanced_weights(labels)

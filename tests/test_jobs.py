@@ -18,7 +18,7 @@ from fitmill.plans.tree_training import trip_variant_comparison
 from fitmill.sources.models import linear_models
 from fitmill.sources.tables import read_table
 from tests import brute_force, tables
-from tests.outputs import only_csv, report, snapshot
+from tests.outputs import kept, only_csv, report, snapshot
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -32,7 +32,7 @@ def joined(result, inputs, keys):
 
 def check_fraud_outputs(spark, rows, folder):
     """The saved model explains the result, and the files describe the held-out rows."""
-    (model,) = linear_models(spark.read.parquet(f"{folder}/model")).values()
+    (model,) = linear_models(spark.read.parquet(kept(folder, "model"))).values()
     table = rows.toArrow().to_pandas()
     x, labels = table[list(model.features)].to_numpy(), table["class"].to_numpy()
     margins, held_out = x @ model.weights + model.intercept, table.held_out.to_numpy()
@@ -46,8 +46,9 @@ def check_fraud_outputs(spark, rows, folder):
     metrics = report(folder / "metrics")
     auc = brute_force.pairwise_auc(margins[held_out], labels[held_out])
     assert float(metrics["AUC"]) == pytest.approx(auc) and auc > 0.65
-    assert float(metrics["Accuracy"]) == pytest.approx((table.prediction == labels)[held_out].mean())
-    assert int(report(folder / "counts")["Held-out rows"]) == held_out.sum()
+    is_right = table.prediction == labels
+    assert float(metrics["Accuracy"]) == pytest.approx(is_right[held_out].mean())
+    assert int(report(kept(folder, "counts"))["Held-out rows"]) == held_out.sum()
     return x, labels, margins, ~held_out
 
 
@@ -62,7 +63,7 @@ def test_the_weighted_fraud_job(spark, sample_dir, tmp_path):
     metrics = report(tmp_path / "metrics")
     scaled = x / x.std(axis=0, ddof=1) @ json.loads(metrics["Coefficients"])
     assert scaled + float(metrics["Intercept"]) == pytest.approx(margins)
-    assert int(report(tmp_path / "counts")["Unusable rows"]) == transactions.count() - len(x)
+    assert int(report(kept(tmp_path, "counts"))["Unusable rows"]) == transactions.count() - len(x)
 
 
 def test_the_plain_fraud_job(spark, sample_dir, tmp_path):
@@ -72,16 +73,18 @@ def test_the_plain_fraud_job(spark, sample_dir, tmp_path):
     lowest = brute_force.lowest_loss(x[train], labels[train], np.ones(train.sum()), intercept=False)
     assert brute_force.log_losses(margins, labels)[train].mean() < lowest + 1e-4
     assert report(tmp_path / "metrics")["Model Intercept"] == "0.0"
-    assert not spark.read.parquet(f"{tmp_path}/refused_files").isEmpty()
+    assert not spark.read.parquet(kept(tmp_path, "refused_files")).isEmpty()
 
 
 def test_the_minibatch_fraud_job(spark, sample_dir, tmp_path):
     result = fraud_jobs.fraud_minibatch_job(spark, sample_dir, output_dir=str(tmp_path))
     usable = cards.usable(read_table(spark, sample_dir, "card_transactions"))
-    x, labels, margins, train = check_fraud_outputs(spark, joined(result, usable, ["txn_id"]), tmp_path)
+    rows = joined(result, usable, ["txn_id"])
+    x, labels, margins, train = check_fraud_outputs(spark, rows, tmp_path)
     assert (~train).sum() == math.ceil(len(x) / 5)
     metrics = report(tmp_path / "metrics")
-    assert list(metrics)[9:] == ["Epoch 10 Loss", "AUC", "Accuracy", "Precision", "Recall", "F1 Score"]
+    assert list(metrics)[:10] == [f"Epoch {epoch} Loss" for epoch in range(1, 11)]
+    assert list(metrics)[10:] == ["AUC", "Accuracy", "Precision", "Recall", "F1 Score"]
     assert float(metrics["Recall"]) == pytest.approx((margins[~train & (labels == 1)] > 0).mean())
     assert len(report(tmp_path / "preview")) == 5
 
@@ -92,18 +95,20 @@ def check_tree_laws(table, features, column="prediction"):
     assert table.groupby(list(features))[column].nunique().max() == 1
     means = training.groupby(column).label.mean()
     assert means.to_numpy() == pytest.approx(means.index.to_numpy())
-    bound = brute_force.quartile_tree_error(training[list(features)].to_numpy(), training.label.to_numpy())
-    assert ((training.label - training[column]) ** 2).sum() <= bound
+    x, labels = training[list(features)].to_numpy(), training.label.to_numpy()
+    assert ((labels - training[column]) ** 2).sum() <= brute_force.quartile_tree_error(x, labels)
 
 
 def check_trip_outputs(table, folder):
     errors = (table.label - table.prediction)[table.held_out]
     header, lines = only_csv(folder / "predictions")
     assert header == "id,label,prediction,residual"
-    assert sorted((line[0], float(line[3])) for line in lines) == sorted(zip(table.id[table.held_out], errors))
+    exported = sorted((line[0], float(line[3])) for line in lines)
+    assert exported == sorted(zip(table.id[table.held_out], errors))
     metrics = {name: float(value) for name, value in report(folder / "metrics").items()}
     r2 = 1 - (errors**2).mean() / table.label[table.held_out].var(ddof=0)
-    assert metrics == pytest.approx({"RMSE": (errors**2).mean() ** 0.5, "R2": r2, "MAE": errors.abs().mean()})
+    expected = {"RMSE": (errors**2).mean() ** 0.5, "R2": r2, "MAE": errors.abs().mean()}
+    assert metrics == pytest.approx(expected)
 
 
 def test_the_indexed_trip_job(spark, awkward_dir, tmp_path):
@@ -118,12 +123,13 @@ def test_the_indexed_trip_job(spark, awkward_dir, tmp_path):
 
 def test_the_positional_trip_job(spark, sample_dir, tmp_path):
     result = trip_jobs.trip_positional_job(spark, sample_dir, output_dir=str(tmp_path))
-    kept = trip_scan_positional(spark, sample_dir)
-    table = joined(result, trips.trainable(kept, CONTINUOUS_FEATURES), LINE_KEY).toArrow().to_pandas()
+    scanned = trip_scan_positional(spark, sample_dir)
+    usable = trips.trainable(scanned, CONTINUOUS_FEATURES)
+    table = joined(result, usable, LINE_KEY).toArrow().to_pandas()
     check_tree_laws(table, CONTINUOUS_FEATURES)
     check_trip_outputs(table, tmp_path)
-    counts = report(tmp_path / "counts")
-    assert int(counts["Rows read"]) == kept.count() and int(counts["Malformed lines"]) > 0
+    counts = report(kept(tmp_path, "counts"))
+    assert int(counts["Rows read"]) == scanned.count() and int(counts["Malformed lines"]) > 0
 
 
 def test_three_trees_share_a_split_and_never_see_held_out_labels(spark, awkward_dir, tmp_path):
@@ -145,7 +151,7 @@ def test_three_trees_share_a_split_and_never_see_held_out_labels(spark, awkward_
         {**row, "trip_duration": 1} if row["id"] in held_out else row
         for row in tables.awkward_tables()["trips"]
     ]
-    again = trip_variant_comparison(spark, tables.write_tables(tmp_path / "tampered", trips=tampered))
+    again = trip_variant_comparison(spark, tables.write_tables(tmp_path / "data", trips=tampered))
     assert sorted(again.drop("label").collect()) == sorted(result.drop("label").collect())
 
 
@@ -179,7 +185,8 @@ def csv_dir(tmp_path_factory):
     folder, rng = tmp_path_factory.mktemp("csv"), random.Random(11)
     files = {"cards.csv": [tables.CARD_HEADER, *(tables.card_line(rng) for _ in range(400))]}
     for name, columns in (("train", tables.TRIP_COLUMNS), ("test", tables.UNLABELED_TRIP_COLUMNS)):
-        files[f"{name}.csv"] = [",".join(columns), *(tables.trip_line(rng, columns) for _ in range(400))]
+        lines = [tables.trip_line(rng, columns) for _ in range(400)]
+        files[f"{name}.csv"] = [",".join(columns), *lines]
     files["test.csv"].append("a broken line")
     for name, lines in files.items():
         (folder / name).write_text("\n".join(lines), encoding="utf-8")
@@ -206,6 +213,15 @@ def test_a_job_runs_on_a_csv_file(spark, csv_dir, tmp_path, command):
     assert 160 < len(only_csv(tmp_path / "predictions")[1]) == result.counts["Held-out rows"] < 240
 
 
+def test_a_rerun_replaces_the_export_and_keeps_both_models(spark, csv_dir, tmp_path):
+    for seed in (1, 2):
+        options = f"--output {tmp_path} --max-depth 0 --seed {seed}"
+        result = run(spark, f"trip-indexed {csv_dir}/train.csv {options}")
+        assert len(only_csv(tmp_path / "predictions")[1]) == result.counts["Held-out rows"]
+        assert float(report(tmp_path / "metrics")["RMSE"]) == result.metrics["RMSE"]
+    assert len(list(tmp_path.glob("runs/*/model"))) == 2
+
+
 def test_the_equal_width_job_on_csv_files(spark, csv_dir, tmp_path, capsys):
     options = f"--output {tmp_path}/out --maxDepth 2 --numBins 4 --minSamples 20"
     command = f"trip-equal-width {csv_dir}/train.csv {csv_dir}/test.csv {options}"

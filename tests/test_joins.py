@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fitmill.operators import joins
+from fitmill.operators import categories, joins
 from fitmill.operators.joins import Lookup, join_many_to_one
 from tests.compare import assert_matches_sql, assert_same_rows, find_query
 
@@ -13,6 +13,7 @@ def as_if_large(spark, monkeypatch):
     """Nothing counts as small enough to broadcast, and a key with 100 rows is hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(categories, "FEW_CATEGORIES", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

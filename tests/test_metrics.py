@@ -37,20 +37,21 @@ def test_classification_metrics_equal_sparks_evaluators(spark):
     measured = evaluate(pairs).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0)
     assert measured.auc == pytest.approx(area.evaluate(pairs))
-    for ours, theirs in [("weighted_precision", "weightedPrecision"), ("fraud_f1", "fMeasureByLabel")]:
+    names = {"weighted_precision": "weightedPrecision", "fraud_f1": "fMeasureByLabel"}
+    for ours, theirs in names.items():
         evaluator = MulticlassClassificationEvaluator(metricName=theirs, metricLabel=1)
         assert measured[ours] == pytest.approx(evaluator.evaluate(pairs))
 
 
 @pytest.mark.parametrize(
     "margin",
-    ["noise", "if(id % 3 = 0, 0, noise)", "rint(noise)", "exp(300 * noise)", "1 + noise / 1e12", "7D"],
+    ["wave", "if(id % 3 = 0, 0, wave)", "rint(wave)", "exp(300 * wave)", "1 + wave / 1e12", "7D"],
 )
 def test_the_binned_auc_is_close_however_margins_are_spread(spark, margin):
     pairs = spark.range(40_000, numPartitions=8).selectExpr(
         "'run' AS run",
         "int(id % 29 = 0) AS label",
-        "sin(id) + label * 0.7 AS noise",
+        "sin(id) + label * 0.7 AS wave",
         f"{margin} AS margin",
         "0D AS prediction",
     )
@@ -75,7 +76,7 @@ def test_regression_metrics_by_hand(spark):
 
 
 def test_a_constant_has_no_variance_however_it_is_partitioned(spark):
-    rows = spark.range(1000, numPartitions=7).selectExpr("0.1D AS label", "double(id) AS prediction")
+    rows = spark.range(1000, numPartitions=7).selectExpr("0.1D AS label", "1D * id AS prediction")
     assert math.isnan(regression_metrics(rows).first().r2)
     for table in (rows, rows.limit(1)):
         scaler = Scaler.unit_deviation(summarize(table, ["label"]))

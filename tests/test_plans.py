@@ -53,4 +53,4 @@ def test_no_window_sorts_the_margins_of_a_whole_run(plan_of, name):
 
 
 def test_top_alerts_are_cut_down_before_the_shuffle(plan_of):
-    assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit.*Partial", plan_of("fraud_top_alerts"))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of("fraud_top_alerts"))

@@ -20,7 +20,7 @@ def many_slices(spark):
 
 @pytest.mark.usefixtures("many_slices")
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 7) AS run", "id % 11 AS size")
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 7) run", "id % 11 size")
     group = Window.partitionBy("run")
     expected = rows.select(
         "id",

@@ -28,7 +28,7 @@ def labelled(spark, n_genuine, n_fraud):
 
 def written_sides(spark, folder):
     train, test = (spark.read.parquet(f"{folder}/{side}") for side in ("train", "test"))
-    return train.withColumn("held_out", F.lit(False)).union(test.withColumn("held_out", F.lit(True)))
+    return train.selectExpr("*", "false AS held_out").union(test.selectExpr("*", "true"))
 
 
 @pytest.mark.parametrize(
@@ -55,14 +55,15 @@ def test_trips_are_split_by_id_and_written_whole(spark, sample_dir, tmp_path):
     assert_same_rows(sides.select("id", "held_out"), split)
     trips = sides.select("id", "vendor_id", "held_out").distinct()
     assert trips.count() == trips.select("id").distinct().count()
-    for _, n_ids, n_held in trips.rollup("vendor_id").agg(F.count("*"), F.count_if("held_out")).collect():
+    sizes = trips.rollup("vendor_id").agg(F.count("*"), F.count_if("held_out"))
+    for _, n_ids, n_held in sizes.collect():
         assert abs(n_held - 0.2 * n_ids) <= 2 * math.sqrt(n_ids) + 1
 
 
 @pytest.mark.parametrize("share", [0.0, 1.0])
 def test_a_share_of_none_or_all(spark, share):
-    rows = labelled(spark, 40, 10)
-    splits = random_split(rows, ["id"], Holdout(share)), stratified_split(rows, "id", "label", Holdout(share))
+    rows, holdout = labelled(spark, 40, 10), Holdout(share)
+    splits = random_split(rows, ["id"], holdout), stratified_split(rows, "id", "label", holdout)
     assert [split.where("held_out").count() for split in splits] == [50 * share] * 2
 
 

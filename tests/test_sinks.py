@@ -15,7 +15,7 @@ from fitmill.plans.tree_scoring import trip_metrics_report, trip_prediction_text
 from fitmill.plans.trip_runs import trip_residuals_export
 from fitmill.sources import sinks
 from fitmill.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.outputs import csv_rows, only_csv, part_files, report, snapshot
 from tests.tables import IDS
 
@@ -38,6 +38,20 @@ def test_a_second_export_leaves_one_file_per_run(spark, awkward_dir, tmp_path, e
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_made_by_something_else_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "out")
+    spark.range(3).write.csv(path)
+    before = snapshot(tmp_path)
+    for write in (
+        lambda: sinks.write_csv(spark.range(1), path, 1),
+        lambda: sinks.write_report(spark, path, {"Name": 1}),
+        lambda: sinks.write_table(spark.range(1), path),
+    ):
+        with pytest.raises(OutputError, match="exists already"):
+            write()
+    assert snapshot(tmp_path) == before
+
+
 def test_texts_and_numbers_survive_a_csv_file_exactly(spark, tmp_path):
     texts = [*IDS, "a\nb", "c\r\n", "text", "\ufeffmark", "\x00", " "]
     numbers = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 0.1 + 0.2, 2e23, 1e7]
@@ -65,7 +79,8 @@ def test_published_predictions_start_with_the_header_and_are_never_replaced(
     rows = trip_prediction_text_export(spark, awkward_dir, f"{tmp_path}/out")
     header, lines = only_csv(tmp_path / "out" / "tree_name=lone")
     assert header == "id,y_pred"
-    assert sorted(lines) == sorted([row.id, "840.0"] for row in rows.where("y_pred = 840").collect())
+    own = rows.where("tree_name = 'lone'").collect()
+    assert sorted(lines) == sorted([row.id, "840.0"] for row in own)
     assert only_csv(tmp_path / "out" / "tree_name=rootless") == ("id,y_pred", [])
     before = snapshot(tmp_path)
     with pytest.raises(OutputError, match="exists already"):

@@ -42,7 +42,8 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(spark, tmp_path, name):
         add_file(data_dir, table, tables[table][1::3])
         add_file(data_dir, table, [])
         add_file(data_dir, table, tables[table][2::3])
-    assert_matches_sql(job(spark, data_dir, str(output_dir), Pace(files_per_batch=1)), data_dir, name)
+    resumed = job(spark, data_dir, str(output_dir), Pace(files_per_batch=1))
+    assert_matches_sql(resumed, data_dir, name)
     assert_matches_sql(job(spark, data_dir, str(output_dir)), data_dir, name)
 
 
@@ -50,7 +51,7 @@ def test_a_crash_between_the_writes_of_a_batch(spark, awkward_dir, tmp_path, mon
     touch = storage.touch
 
     def crash_on_one_marker(session, location):
-        if "waiting_estimates/batch=1" in location:
+        if "waiting_estimates/batch-00000001" in location:
             raise OSError("made-up storage failure")
         touch(session, location)
 

@@ -138,7 +138,9 @@ def test_a_quantile_tree_ignores_the_layout_of_its_input(spark):
         (tree_training.tree_fit_continuous, trips.with_continuous_features, CONTINUOUS_FEATURES),
     ],
 )
-def test_quantile_trees_are_greedy_and_beat_quartiles(spark, request, tables, fit, derive, features):
+def test_quantile_trees_are_greedy_and_beat_quartiles(
+    spark, request, tables, fit, derive, features
+):
     data_dir = request.getfixturevalue(tables)
     examples = trips.trainable(derive(read_table(spark, data_dir, "trips")), features)
     *columns, labels = brute_force.matrix(examples, [*features, "label"]).T
@@ -169,12 +171,14 @@ def test_quantile_trees_are_greedy_and_beat_quartiles(spark, request, tables, fi
 
 
 def test_quantile_thresholds_occur_near_their_ranks(spark, sample_dir, empty_dir):
-    x = brute_force.matrix(trips.tree_examples(read_table(spark, sample_dir, "trips")), TREE_FEATURES)
+    examples = trips.tree_examples(read_table(spark, sample_dir, "trips"))
+    x = brute_force.matrix(examples, TREE_FEATURES)
     cuts = sorted(tree_training.tree_quantile_thresholds(spark, sample_dir).collect())
     assert len(cuts) == 310
     assert cuts == sorted(cuts, key=lambda cut: (cut.feature, cut.threshold))
     for feature, k, threshold in cuts:
         values, slack = x[:, feature], 0.001 * len(x) + 1
         assert threshold in values
-        assert (values < threshold).sum() - slack <= k / 32 * len(x) <= (values <= threshold).sum() + slack
+        assert (values < threshold).sum() <= k / 32 * len(x) + slack
+        assert (values <= threshold).sum() >= k / 32 * len(x) - slack
     assert tree_training.tree_quantile_thresholds(spark, empty_dir).isEmpty()
