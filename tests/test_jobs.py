@@ -86,7 +86,7 @@ def test_the_minibatch_fraud_job(spark, sample_dir, tmp_path):
     assert list(metrics)[:10] == [f"Epoch {epoch} Loss" for epoch in range(1, 11)]
     assert list(metrics)[10:] == ["AUC", "Accuracy", "Precision", "Recall", "F1 Score"]
     assert float(metrics["Recall"]) == pytest.approx((margins[~train & (labels == 1)] > 0).mean())
-    assert len(report(tmp_path / "preview")) == 5
+    assert len(report(kept(tmp_path, "preview"))) == 5
 
 
 def check_tree_laws(table, features, column="prediction"):
