@@ -57,6 +57,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", _shape("line").alias("shape"))
         .agg(F.count("*").alias("n_lines"))
         .select("*", F.posexplode(split_fields("shape")).alias("field_no", "field"))
+        .groupBy("file_name", "field_no", "field")
+        .agg(F.sum("n_lines").alias("n_lines"))
         .withColumn("value", trimmed(F.col("field")))
         .withColumn("type", _narrowest_type("value"))
         .groupBy("file_name", "field_no")

@@ -162,8 +162,9 @@ def publish_predictions(
         ordered.write.mode(mode).partitionBy(*split).text(path)
 
     schema = ", ".join(f"{name} string" for name in ["value", *split])
-    stored = spark.read.schema(schema).text(path).where(F.col("value") != PREDICTION_HEADER)
-    fields = evaluate_once(_from_folder_names(stored, per), {"fields": split_fields("value")})
+    stored = _from_folder_names(spark.read.schema(schema).text(path, lineSep="\n"), per)
+    body = stored.where(F.col("value") != PREDICTION_HEADER)
+    fields = evaluate_once(body, {"fields": split_fields("value")})
     return fields.selectExpr(*per, "fields[0] AS id", "double(fields[1]) AS y_pred")
 
 

@@ -46,7 +46,7 @@ def stream_card_scaler_stats(
         # Fetched even if a replayed batch is stored already: only that commits the stream's state.
         versions.append(small_frame(spark, figures.collect(), versions.schema), batch_id)
 
-    job.run(moments.writeStream.outputMode("complete").foreachBatch(store))
+    job.run(moments.writeStream.outputMode("complete").foreachBatch(store), state_partitions=1)
     return versions.read(versions.batch_ids()[-1:])
 
 

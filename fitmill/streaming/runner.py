@@ -1,6 +1,7 @@
 """Starting a stream and running it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,18 @@ class Pace:
     interval: str | None = None
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so it keeps `count` afterwards."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 class StreamJob:
     """The inputs, the output folder and the progress log of one streaming job."""
 
@@ -37,10 +50,15 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+        """Run a stream at the job's pace.
+
+        Without `state_partitions`, even a tiny state gets a store for every shuffle partition.
+        """
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
+        with _shuffle_partitions(self._spark, state_partitions):
+            query = writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
         try:
             query.awaitTermination()
         finally:

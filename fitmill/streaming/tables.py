@@ -63,6 +63,13 @@ class BatchLog:
             self._folders[batch_id] = folder
         return self.read([batch_id])
 
+    def find(self, wanted: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches joined with `wanted`, whose first column is a unique key.
+
+        Unless `wanted` is large, the log is only scanned and not shuffled.
+        """
+        return Lookup.of_stored(wanted, wanted.columns[0]).attach_to(self.read(batch_ids))
+
     def append_unseen(self, rows: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
         """Store and return one row for each key that no earlier batch had.
 
@@ -75,9 +82,9 @@ class BatchLog:
             return self.append(distinct, batch_id)
         with cached(distinct):
             first_day, last_day = distinct.agg(F.min(day), F.max(day)).first()
-            nearby = self.read(earlier).where(F.col(day).between(first_day, last_day))
-            repeated = Lookup.of_stored(distinct.select(key), key).attach_to(nearby.select(key))
-            return self.append(distinct.join(repeated, key, "left_anti"), batch_id)
+            repeated = self.find(distinct.select(key), earlier)
+            nearby = repeated.where(F.col(day).between(first_day, last_day))
+            return self.append(distinct.join(nearby, key, "left_anti"), batch_id)
 
 
 class MergedTable:

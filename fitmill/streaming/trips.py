@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fitmill.layouts import CONTINUOUS_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
-from fitmill.operators.joins import Lookup, join_many_to_one
+from fitmill.operators.frames import union_all
+from fitmill.operators.joins import join_many_to_one
 from fitmill.operators.regression_metrics import ERROR_SUMS, error_sums, with_errors_from_sums
 from fitmill.operators.runs import RUN, finite_estimates
 from fitmill.operators.trees.forest import with_vector
@@ -113,15 +114,15 @@ def stream_trip_daily_error(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            sent = batch.select(finished.columns).dropna()
-            new_trips = known.append_unseen(sent, batch_id, "id", "pickup_date")
-            new_estimates = batch.select(estimates.columns).dropna()
-            with cached(join_many_to_one(new_estimates, known.read(), "id", "left")) as tried:
+            sent, asked = (batch.select(side.columns).dropna() for side in (finished, estimates))
+            new_trips = partners = known.append_unseen(sent, batch_id, "id", "pickup_date")
+            released = []
+            if earlier := known.before(batch_id):
+                partners = new_trips.unionByName(known.find(asked.select("id").distinct(), earlier))
+                released = [waiting.find(new_trips, earlier)]
+            with cached(join_many_to_one(asked, partners, "id", "left")) as tried:
                 waiting.append(tried.where("label IS NULL").select(estimates.columns), batch_id)
-                pairs = tried.where("label IS NOT NULL")
-                if earlier := waiting.before(batch_id):
-                    released = Lookup.of_stored(new_trips, "id").attach_to(waiting.read(earlier))
-                    pairs = pairs.unionByName(released)
+                pairs = union_all([tried.where("label IS NOT NULL"), *released])
                 daily.apply(error_sums(pairs, keys), batch_id)
 
     job.run_batches(finished.unionByName(estimates, allowMissingColumns=True), match)
