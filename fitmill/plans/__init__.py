@@ -1,5 +1,5 @@
 """Ready-made jobs and reports. Each takes a session and the folder of the tables.
 
-One that writes also takes `output_dir`. Without it, the files go to a fresh folder under
-`spark.checkpoint.dir` that lasts until the application ends.
+One that writes also takes `output_dir`. Without it, the files go to a new folder under
+`spark.checkpoint.dir`, whose name is logged.
 """

@@ -32,7 +32,7 @@ def linear_models(
 def weights_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
     """Models in the layout that `linear_models` reads."""
     rows = [(name, *term) for name, model in models.items() for term in model.terms().items()]
-    return small_frame(spark, rows, SCHEMAS["linear_weights"])
+    return small_frame(spark, rows, SCHEMAS["linear_weights"]).coalesce(1)
 
 
 def _split(row: Row, n_features: int) -> Split | None:
@@ -70,7 +70,7 @@ def tree_models(nodes: DataFrame, features: Sequence[str] = TREE_FEATURES) -> Na
 def nodes_table(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
     """Trees in the layout that `tree_models` reads, with depths and row counts as well."""
     rows = [(name, *row) for name, tree in trees.items() for row in node_rows(tree)]
-    return small_frame(spark, rows, f"tree_name string, {NODE_SCHEMA}")
+    return small_frame(spark, rows, f"tree_name string, {NODE_SCHEMA}").coalesce(1)
 
 
 def stored_linear_models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:

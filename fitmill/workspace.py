@@ -3,12 +3,14 @@
 Everything lives under the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,35 +19,53 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from fitmill import storage
 from fitmill.errors import SetupError
 
+log = logging.getLogger(__name__)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/fitmill-{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_shared_folder(spark: SparkSession) -> str:
+    folder = _unused_path(f"file:{tempfile.gettempdir()}", "shared")
+    storage.make_session_folder(spark, folder)
+    return folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-machine session may leave it unset. It then gets a temporary one, which is removed
+    when the application ends.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise SetupError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return _local_shared_folder(spark)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder inside the shared one; it lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/fitmill-{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    folder = _unused_path(shared_folder(spark), purpose)
     storage.make_session_folder(spark, folder)
     return folder
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """The folder that the caller asked for, or else a fresh one that ends with the application."""
-    return requested.rstrip("/") if requested else new_folder(spark, "output")
+    """The folder that the caller asked for, or else a new one inside the shared folder."""
+    folder = requested.rstrip("/") if requested else _unused_path(shared_folder(spark), "output")
+    log.info("writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage with a reliable checkpoint. Suits small results."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(new_folder(rows.sparkSession, "checkpoints"))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

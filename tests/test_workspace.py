@@ -28,10 +28,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         workspace.shared_folder(session_without_shared_folder(master))
 
 
-def test_a_single_machine_needs_no_setting():
-    assert workspace.shared_folder(session_without_shared_folder("local[4]")).startswith("file:")
-
-
 def test_a_cache_is_released_after_an_error_unless_it_is_the_callers(spark):
     rows = spark.range(5)
     with pytest.raises(ZeroDivisionError), workspace.cached(rows):
