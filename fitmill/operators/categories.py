@@ -31,7 +31,7 @@ def category_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     return numbered.withColumn(name, F.when(F.isnotnull(column), F.col(name).cast("int")))
 
 
-def with_category_index(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the number of each row's value as a double. Rows whose value is null are left out."""
-    index = category_index(rows, column, name).select(column, F.col(name).cast("double"))
-    return Lookup.of(index, column).attach_to(rows)
+def with_category_index(rows: DataFrame, index: DataFrame, column: str, name: str) -> DataFrame:
+    """Add each row's number from a `category_index`. Rows whose value has none are left out."""
+    numbers = index.select(column, F.col(name).cast("double"))
+    return Lookup.of(numbers, column).attach_to(rows)

@@ -55,7 +55,10 @@ def _points(pairs: DataFrame, by: Sequence[str], *alongside: str) -> DataFrame:
 
 
 def _area(points: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
-    """`auc` from sliced points: the wins of fraud within each slice, then between slices."""
+    """`auc` from sliced points: the wins of fraud within each slice, then between slices.
+
+    The second window sees a whole group, but only as one row per slice.
+    """
     totals = [F.sum(name).alias(name) for name in ("fraud", "genuine", *summed)]
     within = F.sum("genuine").over(Window.partitionBy(*by, SLICE).orderBy("margin"))
     between = F.sum("genuine").over(Window.partitionBy(*by).orderBy(SLICE))

@@ -38,6 +38,7 @@ def running_totals(
     its sum over the group. `order` must have no ties within a group, and `by` no nulls.
     """
     sliced = stage(sorted_slices(rows, by, order)).withColumns(dict(amounts))
+    # This window sees a whole group, but only as one row per slice.
     slices = Window.partitionBy(*by).orderBy(SLICE)
     group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
@@ -84,7 +85,10 @@ class _Bracket(NamedTuple):
 
 
 def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> dict[_Bracket, list[_Bracket]]:
-    """Cut each bracket into equal-width cells, in one pass over the values."""
+    """Cut each bracket into equal-width cells, in one pass over the values.
+
+    There is at most one bracket per wanted rank, so brackets and cells do not grow with the data.
+    """
     value_type = values.schema["value"].dataType.simpleString()
     bounds = small_frame(
         values.sparkSession,

@@ -20,6 +20,8 @@ _FORK = "struct<feature: int, threshold: double, categories: array<double>, left
 
 
 class Place(NamedTuple):
+    """A node, and where in the forest it is."""
+
     node_no: int
     tree_no: int
     node: Node
@@ -58,14 +60,14 @@ class Forest:
 
     def descend(self, rows: DataFrame) -> DataFrame:
         """Move each row's `slot` from a root to the leaf that its `x` leads to. NaN goes right."""
+        if not self.n_steps:
+            return rows
         fork, value = "forks[slot]", "x[forks[slot].feature]"
         goes_left = f"{value} <= {fork}.threshold"
         forks = self._forks()
         if any(each["categories"] for each in forks):
             goes_left += f" OR array_contains({fork}.categories, {value})"
         child = F.expr(f"if({goes_left}, {fork}.left, {fork}.right)")
-        if not self.n_steps:
-            return rows
         rows = rows.withColumn("forks", constant(forks, _FORK))
         for _ in range(self.n_steps - 1):
             rows = rows.withColumn("slot", child)
@@ -74,8 +76,8 @@ class Forest:
 
     def route(self, rows: DataFrame, leaves: Sequence[Place]) -> DataFrame:
         """The rows that descend to one of `leaves`, with that leaf's position as `node`."""
-        positions = {leaf[:2]: position for position, leaf in enumerate(leaves)}
-        node = self.at_slot(lambda place: positions.get(place[:2]), "int")
+        positions = {leaf: position for position, leaf in enumerate(leaves)}
+        node = self.at_slot(positions.get, "int")
         return self.descend(rows).withColumn("node", node).where("node IS NOT NULL")
 
     def walk(self, rows: DataFrame) -> DataFrame:

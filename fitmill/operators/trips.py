@@ -9,7 +9,7 @@ from fitmill.functions.geo import mean_radius_km, plain_km
 from fitmill.functions.numbers import all_finite
 from fitmill.functions.text import flag_is_yes, flag_not_falsy
 from fitmill.layouts import COORDINATES, TREE_FEATURES, TRIP_MEASURES
-from fitmill.operators.categories import with_category_index
+from fitmill.operators.categories import category_index, with_category_index
 from fitmill.operators.frames import evaluate_once
 
 FLAG_TEXT = "store_and_fwd_flag"
@@ -39,12 +39,19 @@ def with_tree_features(trips: DataFrame) -> DataFrame:
     return evaluate_once(cheap, {"distance_km": mean_radius_km(COORDINATES)})
 
 
-def with_indexed_features(trips: DataFrame) -> DataFrame:
+def index_flags(trips: DataFrame) -> DataFrame:
+    """Each distinct flag text with its `n_rows` and its `flag_index`, commonest first."""
+    return category_index(trips, FLAG_TEXT, "flag_index")
+
+
+def with_indexed_features(trips: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Add the `INDEXED_FEATURES` and `label`, leaving out trips that lack what they are made of.
 
-    Flags are numbered over all trips, before any is left out.
+    `flags` is the index that a model was trained with. By default the flags are numbered over all
+    the given trips, before any is left out.
     """
-    indexed = with_category_index(trips, FLAG_TEXT, "flag_index")
+    flags = index_flags(trips) if flags is None else flags
+    indexed = with_category_index(trips, flags, FLAG_TEXT, "flag_index")
     valid = indexed.where(F.isnotnull("pickup_datetime") & all_finite(TRIP_MEASURES))
     return evaluate_once(_with_common_features(valid), {"plain_km": plain_km(COORDINATES)})
 

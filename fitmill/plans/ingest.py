@@ -1,5 +1,8 @@
 """Reading delivered CSV files, and accounting for every line that could not be read."""
 
+from collections.abc import Callable, Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +12,45 @@ from fitmill.operators.frames import evaluate_once, spread, union_all
 from fitmill.sources import trip_files
 from fitmill.sources.card_files import read_card_files, validate_card_files
 from fitmill.sources.inference import infer_schemas
-from fitmill.sources.lines import data_lines, per_file, resolve_columns
+from fitmill.sources.lines import Scan, data_lines, per_file, resolve_columns
 from fitmill.sources.sinks import write_table
 from fitmill.sources.tables import read_table
 from fitmill.sources.trip_files import LABELED_COLUMNS, UNLABELED_COLUMNS, is_kept, with_fields
-from fitmill.workspace import output_folder
+from fitmill.workspace import output_folder, run_together
 
 _REQUIRED_COLUMNS = {"trip_lines": LABELED_COLUMNS, "unlabeled_trip_lines": UNLABELED_COLUMNS}
 
 
-def _by_source(results: dict[str, DataFrame]) -> DataFrame:
-    """Stack per-table results, with the table's name in a leading column `source`."""
-    return union_all(results[name].select(F.lit(name).alias("source"), "*") for name in results)
+def _per_table(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str],
+    query: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Apply `query` to each table and its name; stack the results, with the name as `source`."""
+
+    def result(table: str) -> DataFrame:
+        rows = query(read_table(spark, data_dir, table), table)
+        return rows.select(F.lit(table).alias("source"), "*")
+
+    return union_all(run_together(spark, *(partial(result, table) for table in tables)))
+
+
+def _accepted_rows(scan: Scan, output_dir: str | None) -> DataFrame:
+    """List the refused files in the table `refused_files`, and go on with the others."""
+    write_table(scan.refused, f"{output_folder(scan.rows.sparkSession, output_dir)}/refused_files")
+    return scan.rows
+
 
+def card_scan_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """The transactions of all card files without a bad line.
 
-def card_scan_strict(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """The transactions of all card files without a bad line. Refused files are logged."""
-    return read_card_files(read_table(spark, data_dir, "card_lines"), fail_fast).rows
+    The other files are listed in `refused_files`, or with `fail_fast` the first raises an error.
+    """
+    lines = read_table(spark, data_dir, "card_lines")
+    return _accepted_rows(read_card_files(lines, fail_fast), output_dir)
 
 
 def card_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,47 +63,56 @@ def trip_scan_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_files.read_by_position(read_table(spark, data_dir, "trip_lines")).rows
 
 
-def trip_scan_labeled(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """Labelled trip lines read by column name into ten features. Refused files are logged."""
-    return trip_files.read_labeled(read_table(spark, data_dir, "trip_lines"), fail_fast).rows
+def trip_scan_labeled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """Labelled trip lines read by column name into ten features and a label.
+
+    Files that lack a column are listed in `refused_files`, or with `fail_fast` raise an error.
+    """
+    lines = read_table(spark, data_dir, "trip_lines")
+    return _accepted_rows(trip_files.read_labeled(lines, fail_fast), output_dir)
 
 
-def trip_scan_unlabeled(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """Trips to predict, read by column name into ten features. Refused files are logged."""
+def trip_scan_unlabeled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """Like `trip_scan_labeled`, for trips to predict: an id and the ten features."""
     lines = read_table(spark, data_dir, "unlabeled_trip_lines")
-    return trip_files.read_unlabeled(lines, fail_fast).rows
+    return _accepted_rows(trip_files.read_unlabeled(lines, fail_fast), output_dir)
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every delivered file, inferred from all of its values."""
     tables = ("card_lines", *_REQUIRED_COLUMNS)
-    return _by_source({name: infer_schemas(read_table(spark, data_dir, name)) for name in tables})
+    return _per_table(spark, data_dir, tables, lambda lines, _: infer_schemas(lines))
 
 
 def csv_resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip file has each required column, and whether it has them all."""
 
-    def positions(table: str) -> DataFrame:
+    def positions(lines: DataFrame, table: str) -> DataFrame:
         required = list(_REQUIRED_COLUMNS[table])
         by_name = F.map_from_arrays(constant(required, "string"), "positions")
-        return resolve_columns(read_table(spark, data_dir, table), required).select(
+        return resolve_columns(lines, required).select(
             "file_name",
             F.explode(by_name).alias("column_name", "field_no"),
             F.expr("size(missing) = 0 AS file_ok"),
         )
 
-    return _by_source({table: positions(table) for table in _REQUIRED_COLUMNS})
+    return _per_table(spark, data_dir, _REQUIRED_COLUMNS, positions)
 
 
 def trip_line_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every line that the by-name readers drop, with the reason, to `quarantine`."""
-    rejected = {
-        table: trip_files.rejected_by_name(read_table(spark, data_dir, table), required)
-        for table, required in _REQUIRED_COLUMNS.items()
-    }
-    return write_table(_by_source(rejected), f"{output_folder(spark, output_dir)}/quarantine")
+
+    def rejected(lines: DataFrame, table: str) -> DataFrame:
+        return trip_files.rejected_by_name(lines, _REQUIRED_COLUMNS[table])
+
+    dropped = _per_table(spark, data_dir, _REQUIRED_COLUMNS, rejected)
+    return write_table(dropped, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def trip_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from fitmill.operators.trees.growth import (
     fit_quantile_tree,
 )
 from fitmill.operators.trees.model import Tree
-from fitmill.operators.trips import trainable, with_indexed_features
+from fitmill.operators.trips import index_flags, trainable, with_indexed_features
 from fitmill.plans.reports import REGRESSION_LINES, JobOutput, JobResult, count_rows, report_lines
 from fitmill.sources import trip_files
 from fitmill.sources.files import load
@@ -58,12 +58,18 @@ def run_indexed_job(
     holdout: Holdout = Holdout(),
     limits: TreeLimits = QUANTILE_LIMITS,
 ) -> JobResult:
-    """Fit on nine features, with distance and the flag as a category. Trips are held out by id."""
-    usable = trainable(with_indexed_features(spread(trips, "pickup_datetime")), INDEXED_FEATURES)
+    """Fit on nine features, with distance and the flag as a category. Trips are held out by id.
+
+    The numbering of the flags is part of the model, and is kept as `flag_index`.
+    """
+    flags = index_flags(trips)
+    examples = with_indexed_features(spread(trips, "pickup_datetime"), flags)
+    usable = trainable(examples, INDEXED_FEATURES)
     split = random_split(usable.select("id", *INDEXED_FEATURES, "label"), ["id"], holdout)
     tree = fit_quantile_tree(split.where("NOT held_out"), INDEXED_FEATURES, ["flag_index"], limits)
     output = JobOutput(trips.sparkSession, output_dir)
     scored = _score(split, INDEXED_FEATURES, tree, output)
+    output.keep("flag_index", flags)
     return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output)
 
 

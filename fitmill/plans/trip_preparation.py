@@ -8,9 +8,8 @@ from fitmill.functions.geo import mean_radius_km, plain_km
 from fitmill.functions.sqltext import vector_of
 from fitmill.functions.text import flag_is_yes, flag_not_falsy
 from fitmill.layouts import COORDINATES, INDEXED_FEATURES, TREE_FEATURES
-from fitmill.operators.categories import category_index
 from fitmill.operators.sampling import Holdout, random_split
-from fitmill.operators.trips import FLAG_TEXT, tree_examples, with_indexed_features
+from fitmill.operators.trips import FLAG_TEXT, index_flags, tree_examples, with_indexed_features
 from fitmill.sources.sinks import write_sides, write_table
 from fitmill.sources.tables import read_table
 from fitmill.workspace import output_folder
@@ -18,8 +17,7 @@ from fitmill.workspace import output_folder
 
 def trip_flag_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct store-and-forward flag with its count, its index and both yes/no readings."""
-    index = category_index(read_table(spark, data_dir, "trips"), FLAG_TEXT, "flag_index")
-    return index.withColumns(
+    return index_flags(read_table(spark, data_dir, "trips")).withColumns(
         {"is_yes": flag_is_yes(FLAG_TEXT), "not_falsy": flag_not_falsy(FLAG_TEXT)}
     )
 

@@ -1,11 +1,10 @@
 """Starting a stream and running it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitmill.sources.tables import stream_table
 from fitmill.workspace import output_folder
@@ -23,18 +22,6 @@ class Pace:
     interval: str | None = None
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so it keeps `count` afterwards."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 class StreamJob:
     """The inputs, the output folder and the progress log of one streaming job."""
 
@@ -57,8 +44,8 @@ class StreamJob:
         """
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _shuffle_partitions(self._spark, state_partitions):
-            query = writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
+        writer = writer.trigger(**trigger).option("checkpointLocation", self.path("progress"))
+        query = self._start_with(writer, state_partitions) if state_partitions else writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -67,3 +54,13 @@ class StreamJob:
     def run_batches(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to `process`; after a crash, the last one again."""
         self.run(stream.writeStream.foreachBatch(process))
+
+    def _start_with(self, writer: DataStreamWriter, shuffle_partitions: int) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they can be put back at once."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self._spark.conf.get(setting)
+        self._spark.conf.set(setting, shuffle_partitions)
+        try:
+            return writer.start()
+        finally:
+            self._spark.conf.set(setting, usual)

@@ -105,7 +105,8 @@ class MergedTable:
     def _parts(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes since."""
         newest = self.snapshots.batch_ids()[-1:]
-        return newest, [each for each in self.changes.batch_ids() if [each] > newest]
+        merged_up_to = max(newest, default=-1)
+        return newest, [each for each in self.changes.batch_ids() if each > merged_up_to]
 
     def read(self) -> DataFrame:
         newest, since = self._parts()

@@ -79,7 +79,7 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table, which later steps can read column by column."""
     spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
+    path = f"{scratch_folder(spark, 'stage')}/rows"
     parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 

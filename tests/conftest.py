@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
     }
     session = build_session("fitmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

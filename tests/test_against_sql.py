@@ -1,17 +1,36 @@
 """Every query with an exact result, against the SQL statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tests.compare import STATEMENTS, assert_matches_sql, find_query
 
+# On empty tables the whole job is meant to fail.
+CASES = [
+    case
+    for case in product(["sample_dir", "awkward_dir", "empty_dir"], STATEMENTS)
+    if case != ("empty_dir", "trip_equal_width_job")
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, running four at a time: a single small query leaves most cores idle."""
+
+    def compare(data_dir, name):
+        assert_matches_sql(find_query(name)(spark, data_dir), data_dir, name)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(find_query(name)(spark, data_dir), data_dir, name)
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (tables, name): pool.submit(compare, request.getfixturevalue(tables), name)
+        for tables, name in (test.callspec.params["case"] for test in own_tests)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"trip_equal_width_job"}))
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(find_query(name)(spark, empty_dir), empty_dir, name)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -88,8 +88,11 @@ def test_missing_columns_are_named(spark, tmp_path):
         (trip_scan_unlabeled, "blank_header.csv: the header lacks id,", "refused no_header.csv"),
     ],
 )
-def test_refused_files_are_logged_or_stop_a_scan(spark, awkward_dir, caplog, scan, first, another):
-    scan(spark, awkward_dir)
+def test_refused_files_are_reported_or_stop_the_scan(
+    spark, awkward_dir, tmp_path, caplog, scan, first, another
+):
+    scan(spark, awkward_dir, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/refused_files").count() == caplog.text.count("refused ")
     assert first in caplog.text and another in caplog.text
     with pytest.raises(InputError, match=first):
         scan(spark, awkward_dir, fail_fast=True)
