@@ -75,6 +75,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Read a command line; by default that of this process."""
     parser = argparse.ArgumentParser(prog="fitmill")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, command in _COMMANDS.items():
@@ -83,6 +84,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """Load the inputs that the arguments name, and run the chosen job on them."""
     command, options = _COMMANDS[args.job], {"output_dir": args.output}
     if command.holdout:
         options["holdout"] = Holdout(args.test_share, args.seed)
@@ -97,6 +99,7 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and print its reports. The exit status is 1 after an expected error."""
     args = parse_arguments(argv)
     logging.basicConfig(format="%(message)s", stream=sys.stdout)
     logging.getLogger("fitmill").setLevel(logging.INFO)

@@ -27,6 +27,7 @@ def is_labeled() -> Column:
 
 
 def labeled(cards: DataFrame) -> DataFrame:
+    """The rows of class 0 or 1, whatever their features hold."""
     return cards.where(F.col(LABEL).isin(0, 1))
 
 

@@ -25,6 +25,8 @@ def class_balance(rows: DataFrame, label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassCounts:
+    """The sizes of the two classes, and the row weights that follow from them."""
+
     n_fraud: int
     n_genuine: int
 
@@ -54,5 +56,6 @@ class ClassCounts:
 
 
 def count_classes(rows: DataFrame, label: str) -> ClassCounts:
+    """Count both classes now. Rows of any other class are ignored."""
     balance = class_balance(rows, label).first()
     return ClassCounts(balance.n_fraud, balance.n_genuine)

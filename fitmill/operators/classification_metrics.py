@@ -60,8 +60,9 @@ def _area(points: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
     The second window sees a whole group, but only as one row per slice.
     """
     totals = [F.sum(name).alias(name) for name in ("fraud", "genuine", *summed)]
-    within = F.sum("genuine").over(Window.partitionBy(*by, SLICE).orderBy("margin"))
-    between = F.sum("genuine").over(Window.partitionBy(*by).orderBy(SLICE))
+    up_to_here = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum("genuine").over(up_to_here.partitionBy(SLICE, *by).orderBy("margin"))
+    between = F.sum("genuine").over(up_to_here.partitionBy(*by).orderBy(SLICE))
     return (
         points.withColumn("so_far", within)
         .groupBy(*by, SLICE)
@@ -79,7 +80,10 @@ def evaluate(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `auc` is the share of (fraud, genuine) combinations in which fraud has the larger margin, ties
     counting half. It is null if a class is missing. `prediction` must follow from the margin.
     """
-    points = sorted_slices(_points(pairs, by, "prediction"), by, [F.col("margin")]).selectExpr(
+    sliced = sorted_slices(_points(pairs, by, "prediction"), by, [F.col("margin")])
+    # Spark sorts fastest when the first key tells rows apart, so each slice is cut into bands.
+    band = F.expr(f"{SLICE} * 8192L + floor(128 * least(greatest(margin, -31), 31))")
+    points = sliced.withColumn(SLICE, band).selectExpr(
         "*", "if(prediction = 1, fraud, 0) AS tp", "if(prediction = 1, genuine, 0) AS fp"
     )
     return with_rates(

@@ -16,6 +16,8 @@ from fitmill.functions.sqltext import identifier
 
 MAX_CATALOG_ROWS = 200_000
 
+_MIN_ROWS_PER_TASK = 5000
+
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for expressions too costly to evaluate twice.
@@ -28,21 +30,23 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(columns)).selectExpr(*kept, fence)
 
 
-def spread(rows: DataFrame, key: str, min_rows_per_task: int = 5000) -> DataFrame:
+def spread(rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Before costly work on a table that is one small Parquet file, deal its rows to all cores.
 
     A row group is read by a single task. Any table with enough files or row groups to keep the
-    cores busy is returned as it is, so large inputs are never shuffled for this.
+    cores busy is left as it is, so large inputs are never shuffled for this. A stream cannot tell
+    its files, and names the `table` that it follows.
     """
-    files = [] if rows.isStreaming else rows.inputFiles()
+    files = (rows if table is None else table).inputFiles()
     if len(files) != 1 or not files[0].endswith(".parquet"):
         return rows
     n_groups, n_rows = storage.parquet_shape(rows.sparkSession, unquote(files[0]))
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // min_rows_per_task)
-    return rows.repartition(n_tasks, key) if n_tasks > 2 * max(n_groups, 1) else rows
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 2 * max(n_groups, 1) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 

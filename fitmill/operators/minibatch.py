@@ -42,6 +42,8 @@ _MAX_TASKS = 50_000
 
 @dataclass(frozen=True)
 class Schedule:
+    """The learning rate, the passes over the rows, the rows per step and the shuffles' seed."""
+
     rate: float = 0.001
     epochs: int = 10
     batch_size: int = 1024
@@ -69,6 +71,10 @@ class MinibatchFit:
     model: LinearModel
     history: tuple[EpochReport, ...]
 
+    def loss_lines(self) -> dict[str, float]:
+        """The loss of each epoch's last batch, as lines for a report."""
+        return {f"Epoch {each.epoch} Loss": each.last_batch_loss for each in self.history}
+
 
 def _shards(
     rows: DataFrame, key: str, label: str, scaler: Scaler, n_shards: int, seed: int

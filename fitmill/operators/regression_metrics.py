@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 5000
 
 
 def with_residual(pairs: DataFrame) -> DataFrame:
+    """Add `residual`, which is positive where the prediction was too low."""
     return pairs.withColumn("residual", F.expr("label - prediction"))
 
 

@@ -32,6 +32,7 @@ def fraud_pairs(scores: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def finite_estimates(estimates: DataFrame) -> DataFrame:
+    """The estimates that can be measured, each as a `prediction`."""
     return estimates.where(all_finite(["estimate"])).withColumnRenamed("estimate", "prediction")
 
 
@@ -54,6 +55,7 @@ def latest_per_run(pairs: DataFrame, item: str, score: str) -> DataFrame:
 
 
 def run_names(scores: DataFrame) -> list[str]:
+    """The runs that occur, in code point order."""
     return sorted(row[RUN] for row in collect_catalog(scores.select(RUN).distinct(), "runs"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.operators.ranking import values_at_ranks, with_position
+from fitmill.workspace import cached
 
 DEFAULT_SEED = 42
 
@@ -59,8 +60,10 @@ def _deal(
 
     draw = _draw([key], seed)
     draws = rows.select(F.col(label).cast("int").alias("series"), draw.alias("value"))
+    with cached(draws):
+        draws_at_cuts = values_at_ranks(draws, ranks_for)
     pile = F.lit(0)
-    for value, last_draws in values_at_ranks(draws, ranks_for).items():
+    for value, last_draws in draws_at_cuts.items():
         empty_piles = F.lit(cuts[value].count(0))
         passed = sum(((draw > last).cast("int") for last in last_draws), empty_piles)
         pile = F.when(F.col(label) == value, passed).otherwise(pile)

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import constant, double, identifier, vector_of
 
+MOMENTS_SCHEMA = (
+    "feature string, n_rows bigint, mean_value double, "
+    "sample_deviation double, population_deviation double"
+)
+
 
 class Moments(NamedTuple):
+    """The statistics of one feature. A single row has no sample deviation."""
+
     n_rows: int
     mean_value: float
     sample_deviation: float | None

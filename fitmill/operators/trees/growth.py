@@ -8,10 +8,10 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitmill.operators.frames import small_frame
+from fitmill.operators.frames import small_frame, union_all
 from fitmill.operators.trees.forest import Forest, Place, with_vector
 from fitmill.operators.trees.histograms import (
     equal_width_histogram,
@@ -118,6 +118,7 @@ def fit_equal_width_trees(
 def fit_equal_width_tree(
     rows: DataFrame, features: Sequence[str], limits: TreeLimits = EQUAL_WIDTH_LIMITS
 ) -> Tree:
+    """A tree whose thresholds are spaced evenly over each node's own feature ranges."""
     return fit_equal_width_trees(rows, features, [limits])[0]
 
 
@@ -152,6 +153,23 @@ def fit_quantile_tree(
         return _grow(examples.withColumn("slot", F.lit(0)), [root], [limits], search)[0]
 
 
+def _grow_wave(
+    examples: DataFrame, group: str, roots: Sequence[Row], n_features: int, limits: TreeLimits
+) -> DataFrame:
+    """The nodes of the trees of some groups, given as rows (group, root statistics) in order."""
+    spark = examples.sparkSession
+    key = f"{group} {examples.schema[group].dataType.simpleString()}"
+    names, own_limits, nodes = [name for name, *_ in roots], [limits] * len(roots), []
+    if names:
+        slots = F.broadcast(small_frame(spark, enumerate(names), f"slot int, {key}"))
+        members = examples.where(F.col(group).between(names[0], names[-1]))
+        with cached(members.join(slots, group).drop(group)) as entered:
+            search = equal_width_search(n_features, own_limits)
+            trees = _grow(entered, [Node(*root) for _, *root in roots], own_limits, search)
+        nodes = [(name, *row) for name, tree in zip(names, trees) for row in node_rows(tree)]
+    return small_frame(spark, nodes, f"{key}, {NODE_SCHEMA}")
+
+
 def fit_tree_per_group(
     rows: DataFrame, group: str, features: Sequence[str], limits: TreeLimits = EQUAL_WIDTH_LIMITS
 ) -> DataFrame:
@@ -160,29 +178,19 @@ def fit_tree_per_group(
     No group is gathered in one task, however large it is. Groups too small to split need only an
     aggregation, and the others are grown together, in waves if they are very many.
     """
-    spark = rows.sparkSession
-    key = f"{group} {rows.schema[group].dataType.simpleString()}"
     examples = _narrow(rows, features, group).where(F.isnotnull(group))
     roots = checkpoint(examples.groupBy(group).agg(*map(F.expr, _NODE_STATISTICS)))
-    is_large = F.col("n_rows") >= 2 * limits.min_samples
-    wave_size = max(1, NODES_PER_WAVE >> (limits.max_depth + 1))
-    large = roots.where(is_large).orderBy(group).take(wave_size + 1)
-    if several_waves := len(large) > wave_size:
-        large = roots.where(is_large).orderBy(group).toLocalIterator()
-        # Stored in group order, each wave reads only its own files. The hash splits large groups.
-        in_order = examples.repartitionByRange(group, F.xxhash64("x")).sortWithinPartitions(group)
-        examples = stage(in_order)
-
-    nodes = roots.where(~is_large).selectExpr("*", f"bigint({ROOT}) AS node_no", "0 AS depth")
-    nodes = small_frame(spark, [], f"{key}, {NODE_SCHEMA}").unionByName(nodes, True)
-    for wave in batched(large, wave_size):
-        names, own_limits = [name for name, *_ in wave], [limits] * len(wave)
-        slots = small_frame(spark, enumerate(names), f"slot int, {key}")
-        members = examples.where(F.col(group).between(names[0], names[-1]))
-        with cached(members.join(F.broadcast(slots), group).drop(group)) as entered:
-            search = equal_width_search(len(features), own_limits)
-            trees = _grow(entered, [Node(*root) for _, *root in wave], own_limits, search)
-        grown = [(name, *row) for name, tree in zip(names, trees) for row in node_rows(tree)]
-        table = small_frame(spark, grown, f"{key}, {NODE_SCHEMA}")
-        nodes = nodes.unionByName(stage(table) if several_waves else table)
-    return nodes
+    can_split = F.col("n_rows") >= 2 * limits.min_samples
+    large = roots.where(can_split).orderBy(group)
+    wave_size = max(1, NODES_PER_WAVE // 2 ** (limits.max_depth + 1))
+    if len(first := large.take(wave_size + 1)) <= wave_size:
+        grown = _grow_wave(examples, group, first, len(features), limits)
+    else:
+        # With each file in group order, a wave skips the pages of all other waves.
+        in_order = stage(examples.sortWithinPartitions(group))
+        grown = union_all(
+            stage(_grow_wave(in_order, group, wave, len(features), limits))
+            for wave in batched(large.toLocalIterator(), wave_size)
+        )
+    lone_roots = roots.where(~can_split).selectExpr("*", f"bigint({ROOT}) node_no", "0 depth")
+    return grown.unionByName(lone_roots, allowMissingColumns=True)

@@ -28,6 +28,7 @@ Tree = dict[int, Node]
 
 
 def depth_of(node_no: int) -> int:
+    """How many steps a node lies below the root."""
     return node_no.bit_length() - 1
 
 

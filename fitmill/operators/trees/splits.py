@@ -25,6 +25,8 @@ class _Side(NamedTuple):
 
 
 class Choice(NamedTuple):
+    """A split, the two leaves that it makes, and by how much it lowers the squared error."""
+
     split: Split
     left: Node
     right: Node

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.operators.regression_metrics import error_sums, with_errors_from_sums
 from fitmill.operators.trees.forest import Forest, Place
 from fitmill.operators.trees.model import Tree, ancestor_at
 
@@ -46,14 +45,21 @@ def node_statistics(examples: DataFrame, forest: Forest) -> DataFrame:
 def errors_by_depth(examples: DataFrame, trees: Sequence[Tree], depths: Sequence[int]) -> DataFrame:
     """Per `tree_no` and `max_depth`: the `rmse` and `mae` of the tree cut off at that depth."""
 
-    def cut_off(place: Place) -> list[dict]:
+    def cut_off(place: Place) -> list[float]:
         tree = trees[place.tree_no]
-        return [
-            {"max_depth": depth, "prediction": tree[ancestor_at(place.node_no, depth)].prediction}
-            for depth in depths
-        ]
+        return [tree[ancestor_at(place.node_no, depth)].prediction for depth in depths]
 
+    errors = ", ".join(
+        f"""struct({depth} AS max_depth,
+                   sqrt(avg((label - predictions[{at}]) * (label - predictions[{at}]))) AS rmse,
+                   avg(abs(label - predictions[{at}])) AS mae)"""
+        for at, depth in enumerate(depths)
+    )
     forest = Forest(trees)
-    predictions = forest.at_slot(cut_off, "array<struct<max_depth: int, prediction: double>>")
-    pairs = forest.walk(examples).select("tree_no", "label", F.inline(predictions))
-    return with_errors_from_sums(error_sums(pairs, ["tree_no", "max_depth"]))
+    return (
+        forest.walk(examples)
+        .withColumn("predictions", forest.at_slot(cut_off, "array<double>"))
+        .groupBy("tree_no")
+        .agg(F.expr(f"array({errors}) AS errors"))
+        .selectExpr("tree_no", "inline(errors)")
+    )

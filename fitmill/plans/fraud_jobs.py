@@ -5,7 +5,7 @@ the held-out rows. The model is kept for unscaled features, laid out like `linea
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ class _Trained:
     name: str
     model: LinearModel
     opening: Mapping[str, Any]
-    metric_lines: Mapping[str, str] = field(default_factory=CLASS_WEIGHTED_LINES.copy)
+    metric_lines: Mapping[str, str]
 
 
 def _deliver(
@@ -95,7 +95,7 @@ def run_weighted_job(
     model = fit_weighted(training, facts)
     scaled = model.scaled(Scaler.unit_deviation(facts.moments))
     opening = {"Coefficients": scaled.weights, "Intercept": scaled.intercept}
-    trained = _Trained("weighted", model, opening)
+    trained = _Trained("weighted", model, opening, CLASS_WEIGHTED_LINES)
     return _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
 
 
@@ -115,7 +115,7 @@ def run_plain_job(
         training = split.where("NOT held_out")
         model = fit_plain(training, profile(training, cards.feature_columns(transactions), LABEL))
         opening = {"Model Weights": model.weights, "Model Intercept": model.intercept}
-        trained = _Trained("plain", model, opening)
+        trained = _Trained("plain", model, opening, CLASS_WEIGHTED_LINES)
         result = _deliver(trained, split, LINE_KEY, transactions.count(), output_dir)
     result.output.keep("refused_files", scan.refused)
     return result
@@ -132,15 +132,17 @@ def run_minibatch_job(
     The report opens with each epoch's last batch loss and covers the fraud class alone. The run's
     `preview` shows the predictions for the first held-out rows.
     """
-    with cached(cards.usable(transactions)) as usable:
-        positive_weight = count_classes(usable, LABEL).genuine_per_fraud
-        split = stratified_split(usable, "txn_id", LABEL, holdout)
-        training = split.where("NOT held_out")
-        facts = profile(training, cards.feature_columns(transactions), LABEL)
-        fit = fit_minibatch(training, "txn_id", facts, schedule, positive_weight)
-        losses = {f"Epoch {each.epoch} Loss": each.last_batch_loss for each in fit.history}
-        trained = _Trained("minibatch", fit.model, losses, FRAUD_CLASS_LINES)
-        result = _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
+    usable = cards.usable(transactions)
+    split, classes = run_together(
+        transactions.sparkSession,
+        lambda: stratified_split(usable, "txn_id", LABEL, holdout),
+        lambda: count_classes(usable, LABEL),
+    )
+    training = split.where("NOT held_out")
+    facts = profile(training, cards.feature_columns(transactions), LABEL)
+    fit = fit_minibatch(training, "txn_id", facts, schedule, classes.genuine_per_fraud)
+    trained = _Trained("minibatch", fit.model, fit.loss_lines(), FRAUD_CLASS_LINES)
+    result = _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
     first = result.predictions.where("held_out").orderBy("txn_id").take(_PREVIEW_ROWS)
     preview = {f"Transaction {row.txn_id}": row.prediction for row in first}
     result.output.report_preview(preview)

@@ -10,7 +10,7 @@ from fitmill.operators import cards
 from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
 from fitmill.operators.classification_metrics import evaluate
-from fitmill.operators.frames import small_frame
+from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.linear import loss_and_gradient, score_with_each
 from fitmill.plans.reports import CLASS_WEIGHTED_LINES, report_lines
 from fitmill.sources.card_files import read_screened_files, screen_card_files
@@ -60,7 +60,7 @@ def fraud_top_alerts(spark: SparkSession, data_dir: str, per_day: int = 100) ->
     Spark applies the rank limit within every task before the shuffle, so a busy day is never
     gathered whole.
     """
-    timed = _complete(spark, data_dir).where(all_finite(["time_s"]))
+    timed = spread(_complete(spark, data_dir).where(all_finite(["time_s"])))
     most_suspicious = Window.partitionBy("model_name", "day_no").orderBy(F.desc("margin"), "txn_id")
     return (
         _score(timed, data_dir)

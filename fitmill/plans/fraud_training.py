@@ -22,9 +22,9 @@ from fitmill.operators.minibatch import Schedule, fit_minibatch
 from fitmill.operators.sampling import DEFAULT_SEED, stratified_folds
 from fitmill.operators.scaling import Scaler
 from fitmill.sources.card_files import read_card_files
-from fitmill.sources.sinks import write_table
+from fitmill.sources.sinks import write_report, write_table
 from fitmill.sources.tables import read_table
-from fitmill.workspace import cached, output_folder, run_together
+from fitmill.workspace import output_folder, run_together
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +53,18 @@ def logreg_fit_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logreg_fit_minibatch(
-    spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """The mini-batch model after every epoch: coefficients on standardised values, and the loss."""
+    """The mini-batch model after every epoch: coefficients on standardised values, and the loss.
+
+    The loss of each epoch's last batch is reported in `losses`.
+    """
     rows = _usable(spark, data_dir)
     fit = fit_minibatch(rows, "txn_id", _profile(rows), schedule)
+    write_report(spark, f"{output_folder(spark, output_dir)}/losses", fit.loss_lines())
     table = [
         (report.epoch, term, coefficient, report.loss)
         for report in fit.history
@@ -113,12 +120,16 @@ def fraud_cross_validation(
     A single hold-out has few frauds; this way every fraud is tested once. The scores are written to
     `scores`, and each fold's metrics to `fold_metrics`, whose row without a fold has the means.
     """
-    with cached(_usable(spark, data_dir).drop("time_s")) as usable:
-        rows = stratified_folds(usable, "txn_id", LABEL, n_folds, seed)
-        models = fit_weighted_per_fold(rows, _profile(usable), n_folds)
-        scored = with_decision(with_margin(rows, CARD_FEATURES, models, F.col("fold")))
-        folder = output_folder(spark, output_dir)
-        scores = write_table(scored.drop(*CARD_FEATURES), f"{folder}/scores")
+    usable = _usable(spark, data_dir)
+    rows, facts = run_together(
+        spark,
+        lambda: stratified_folds(usable, "txn_id", LABEL, n_folds, seed),
+        lambda: _profile(usable),
+    )
+    models = fit_weighted_per_fold(rows, facts, n_folds)
+    scored = with_decision(with_margin(rows, CARD_FEATURES, models, F.col("fold")))
+    folder = output_folder(spark, output_dir)
+    scores = write_table(scored.drop("time_s", *CARD_FEATURES), f"{folder}/scores")
     per_fold = evaluate(scores.withColumnRenamed(LABEL, "label"), ["fold"])
     means = (F.avg(metric).alias(metric) for metric in ("auc", *FRAUD_RATES))
     write_table(per_fold.rollup("fold").agg(*means), f"{folder}/fold_metrics")

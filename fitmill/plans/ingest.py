@@ -119,7 +119,7 @@ def trip_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines the positional reader keeps, the by-name reader, both or neither."""
     lines = read_table(spark, data_dir, "trip_lines")
     files = per_file(resolve_columns(lines, LABELED_COLUMNS))
-    split = with_fields(files.attach_to(spread(lines, "line_no"))).selectExpr(
+    split = with_fields(files.attach_to(spread(lines))).selectExpr(
         "file_name", "fields", "positions", "missing", "line <> header AS is_data"
     )
     once = trip_files.parse_by_position(split).select(*split.columns, is_kept().alias("positional"))

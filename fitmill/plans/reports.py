@@ -85,6 +85,8 @@ class JobOutput:
 
 @dataclass(frozen=True)
 class JobResult:
+    """All scored rows of a whole job, its model, what it reported, and where it wrote."""
+
     predictions: DataFrame
     model: LinearModel | Tree
     metrics: Mapping[str, Any]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.sqltext import constant
 from fitmill.layouts import TREE_FEATURES
 from fitmill.operators import trips
-from fitmill.operators.frames import small_frame
+from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.regression_metrics import regression_metrics
 from fitmill.operators.trees.forest import with_vector
 from fitmill.operators.trees.growth import (
@@ -26,8 +26,8 @@ from fitmill.workspace import output_folder
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    finished = trips.tree_examples(read_table(spark, data_dir, "trips"))
-    return with_vector(finished, TREE_FEATURES).select("x", "label")
+    finished = spread(read_table(spark, data_dir, "trips"))
+    return with_vector(trips.tree_examples(finished), TREE_FEATURES).select("x", "label")
 
 
 def tree_score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:

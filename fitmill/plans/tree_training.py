@@ -26,7 +26,7 @@ from fitmill.workspace import cached, output_folder, run_together
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "trips"), "pickup_datetime")
+    return spread(read_table(spark, data_dir, "trips"))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def run_indexed_job(
     The numbering of the flags is part of the model, and is kept as `flag_index`.
     """
     flags = index_flags(trips)
-    examples = with_indexed_features(spread(trips, "pickup_datetime"), flags)
+    examples = with_indexed_features(spread(trips), flags)
     usable = trainable(examples, INDEXED_FEATURES)
     split = random_split(usable.select("id", *INDEXED_FEATURES, "label"), ["id"], holdout)
     tree = fit_quantile_tree(split.where("NOT held_out"), INDEXED_FEATURES, ["flag_index"], limits)

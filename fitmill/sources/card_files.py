@@ -28,7 +28,7 @@ def validate_card_files(lines: DataFrame) -> DataFrame:
     """Per file: how many of its lines are headers or bad, the first bad one, and the verdict."""
     is_bad = "line <> header AND NOT numeric"
     return (
-        _with_verdict(per_file(file_headers(lines)).attach_to(spread(lines, "line_no")))
+        _with_verdict(per_file(file_headers(lines)).attach_to(spread(lines)))
         .groupBy("file_name")
         .agg(
             F.expr("count(*) AS n_lines"),
@@ -52,7 +52,7 @@ def screen_card_files(lines: DataFrame) -> Lookup:
     )
     bad_line_no = """CASE WHEN smallest.line <> header THEN smallest.line_no
                           WHEN largest.line <> header THEN largest.line_no END AS bad_line_no"""
-    files = summarize_files(_with_verdict(lines), *suspects)
+    files = summarize_files(_with_verdict(spread(lines)), *suspects)
     return per_file(files.selectExpr("file_name", "header", bad_line_no))
 
 

@@ -42,12 +42,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def per_file(files: DataFrame) -> Lookup:
+    """Compute a table with one row per file now, ready to be joined to the lines."""
     return Lookup.of(files, "file_name")
 
 
 def data_lines(lines: DataFrame, files: Lookup) -> DataFrame:
     """The data lines of the given files, with what else `files` knows about them."""
-    return files.attach_to(spread(lines, "line_no")).where("line <> header").drop("header")
+    return files.attach_to(spread(lines)).where("line <> header").drop("header")
 
 
 def resolve_columns(lines: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -74,8 +74,10 @@ def nodes_table(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
 
 
 def stored_linear_models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
+    """The fraud models of the table `linear_weights`."""
     return linear_models(read_table(spark, data_dir, "linear_weights"))
 
 
 def stored_trees(spark: SparkSession, data_dir: str) -> NamedForest:
+    """The duration trees of the table `tree_nodes`."""
     return tree_models(read_table(spark, data_dir, "tree_nodes"))

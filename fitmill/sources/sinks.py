@@ -39,6 +39,7 @@ _CSV_OPTIONS = {
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise `OutputError` if anything lies at `path`."""
     if storage.exists(spark, path):
         raise OutputError(f"{path} exists already and will not be replaced")
 

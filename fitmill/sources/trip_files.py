@@ -89,6 +89,7 @@ def parse_by_name(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def is_kept() -> Column:
+    """True for parsed lines that can be used."""
     return F.expr(f"status = '{KEPT}'")
 
 

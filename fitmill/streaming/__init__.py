@@ -3,5 +3,5 @@
 Each takes a session, the folder of the tables and an `output_dir`, works through the files that
 have arrived, and returns its table. Called again with the same `output_dir`, it resumes where it
 stopped and neither loses nor doubles a row. No job sets a watermark: a row counts however late it
-is.
+is. The `read_*` functions give a job's table to other applications, also while it is running.
 """

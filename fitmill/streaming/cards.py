@@ -8,18 +8,23 @@ from fitmill.operators import cards
 from fitmill.operators.classification_metrics import CONFUSION, confusion, with_rates
 from fitmill.operators.frames import small_frame
 from fitmill.operators.linear import score_with_each
-from fitmill.operators.runs import RUN, fraud_pairs
-from fitmill.operators.scaling import feature_moments
+from fitmill.operators.runs import fraud_pairs
+from fitmill.operators.scaling import MOMENTS_SCHEMA, feature_moments
 from fitmill.sources.models import stored_linear_models
 from fitmill.sources.tables import read_table
 from fitmill.streaming.runner import Pace, StreamJob
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 
+_HOUR = ("run_name", "hour_start")
+
 
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append a row to `alerts` for each arriving transaction that a stored model calls fraud."""
+    """Raise an alert for each arriving transaction that a stored model calls fraud.
+
+    Alerts are appended to `alerts`, which is an ordinary Parquet table.
+    """
     job = StreamJob(spark, data_dir, output_dir, pace)
     arriving = cards.complete(job.arriving("card_transactions"))
     alerts = (
@@ -27,8 +32,19 @@ def stream_fraud_scoring(
         .where("margin > 0")
         .select("model_name", "txn_id", "time_s", "amount", "fraud_probability")
     )
-    job.run(alerts.writeStream.format("parquet").option("path", job.path("alerts")))
-    return spark.read.schema(alerts.schema).parquet(job.path("alerts"))
+    path = f"{job.folder}/alerts"
+    job.run(alerts.writeStream.format("parquet").option("path", path))
+    return spark.read.schema(alerts.schema).parquet(path)
+
+
+def _statistics(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/statistics", MOMENTS_SCHEMA)
+
+
+def read_scaler_stats(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per feature: the row count, the mean and both deviations so far."""
+    versions = _statistics(spark, output_dir)
+    return versions.read(versions.batch_ids()[-1:])
 
 
 def stream_card_scaler_stats(
@@ -36,38 +52,47 @@ def stream_card_scaler_stats(
 ) -> DataFrame:
     """Keep each feature's mean and deviations current, so that scalers need no pass of their own.
 
-    The stream's state is one row per feature. The newest folder of `statistics` has the figures.
+    The stream's state is one row per feature.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    moments = feature_moments(cards.complete(job.arriving("card_transactions")), CARD_FEATURES)
-    versions = BatchLog.like(moments, job.path("statistics"))
+    versions = _statistics(spark, job.folder)
 
     def store(figures: DataFrame, batch_id: int) -> None:
         # Fetched even if a replayed batch is stored already: only that commits the stream's state.
-        versions.append(small_frame(spark, figures.collect(), versions.schema), batch_id)
+        versions.append(small_frame(spark, figures.collect(), MOMENTS_SCHEMA).coalesce(1), batch_id)
 
+    moments = feature_moments(cards.complete(job.arriving("card_transactions")), CARD_FEATURES)
     job.run(moments.writeStream.outputMode("complete").foreachBatch(store), state_partitions=1)
-    return versions.read(versions.batch_ids()[-1:])
+    return read_scaler_stats(spark, job.folder)
+
+
+def _hourly(spark: SparkSession, folder: str) -> MergedTable:
+    schema = "run_name string, hour_start timestamp_ntz, tp bigint, fp bigint, fn bigint, tn bigint"
+    return MergedTable(spark, f"{folder}/hourly", schema, summed_by(*_HOUR))
+
+
+def read_hourly_confusion(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per run and clock hour: the confusion counts, precision and recall so far."""
+    rates = with_rates(_hourly(spark, output_dir).read())
+    return rates.select(*_HOUR, *CONFUSION, "fraud_precision", "fraud_recall")
 
 
 def stream_fraud_hourly_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each run's hits and misses per clock hour current in `hourly`, as its scores arrive.
+    """Keep each run's hits and misses per clock hour current, as its scores arrive.
 
     Labels are joined within each batch, where a much-rescored transaction can be handled apart; a
     join in the stream's own plan would send all of its scores to one task.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     transactions = read_table(spark, data_dir, "card_transactions")
-    keys = [RUN, "hour_start"]
-    schema = f"{RUN} string, hour_start timestamp_ntz, tp bigint, fp bigint, fn bigint, tn bigint"
-    hourly = MergedTable(spark, job.path("hourly"), schema, summed_by(*keys))
+    hourly = _hourly(spark, job.folder)
 
     def count(scores: DataFrame, batch_id: int) -> None:
         pairs = fraud_pairs(scores, transactions)
         timed = pairs.withColumn("hour_start", F.window("scored_at", "1 hour")["start"])
-        hourly.apply(confusion(timed, keys), batch_id)
+        hourly.apply(confusion(timed, _HOUR), batch_id)
 
     job.run_batches(job.arriving("fraud_scores"), count)
-    return with_rates(hourly.read()).select(*keys, *CONFUSION, "fraud_precision", "fraud_recall")
+    return read_hourly_confusion(spark, job.folder)

@@ -29,14 +29,11 @@ class StreamJob:
         self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
     ) -> None:
         self._spark, self._data_dir, self._pace = spark, data_dir, pace
-        self._folder = output_folder(spark, output_dir)
+        self.folder = output_folder(spark, output_dir)
 
     def arriving(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table, self._pace.files_per_batch)
 
-    def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
-
     def run(self, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
         """Run a stream at the job's pace.
 
@@ -44,7 +41,7 @@ class StreamJob:
         """
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.path("progress"))
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
         query = self._start_with(writer, state_partitions) if state_partitions else writer.start()
         try:
             query.awaitTermination()

@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitmill import storage
 from fitmill.operators.frames import small_frame
@@ -29,6 +30,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self.columns = StructType.fromDDL(schema).names
         complete = storage.folders_holding(spark, path, _MARKER)
         self._folders = {int(name.split("-")[1]): f"{path}/{name}" for name in complete}
 
@@ -58,7 +60,7 @@ class BatchLog:
         """Store a batch's rows unless that has been done already, and return the stored rows."""
         if batch_id not in self._folders:
             folder = f"{self.path}/batch-{batch_id:08}-{uuid.uuid4().hex[:8]}"
-            write_table(rows, folder)
+            write_table(rows.select(self.columns), folder)
             storage.touch(self.spark, f"{folder}/{_MARKER}")
             self._folders[batch_id] = folder
         return self.read([batch_id])

@@ -5,55 +5,80 @@ from pyspark.sql import functions as F
 
 from fitmill.layouts import CONTINUOUS_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
-from fitmill.operators.frames import union_all
+from fitmill.operators.frames import spread, union_all
 from fitmill.operators.joins import join_many_to_one
 from fitmill.operators.regression_metrics import ERROR_SUMS, error_sums, with_errors_from_sums
-from fitmill.operators.runs import RUN, finite_estimates
+from fitmill.operators.runs import finite_estimates
 from fitmill.operators.trees.forest import with_vector
 from fitmill.sources.models import stored_trees
+from fitmill.sources.tables import read_table
 from fitmill.sources.trip_files import is_kept, parse_by_position
 from fitmill.streaming.runner import Pace, StreamJob
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 from fitmill.workspace import cached
 
+_LEAF = ("tree_name", "node_no")
+_DAY = ("run_name", "pickup_date")
 _PICKUP_DATE = "date(pickup_datetime) AS pickup_date"
 
 
+def _ingested(spark: SparkSession, folder: str) -> tuple[BatchLog, BatchLog]:
+    line = "file_name string, line_no bigint, status string"
+    numbers = ", ".join(f"{name} double" for name in (*CONTINUOUS_FEATURES, "label"))
+    trip = f"id string, pickup_datetime timestamp_ntz, {trips.FLAG_TEXT} string, {numbers}"
+    return (
+        BatchLog(spark, f"{folder}/trips", f"{line}, {trip}"),
+        BatchLog(spark, f"{folder}/quarantine", f"{line}, line string"),
+    )
+
+
+def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The typed trips so far, and the quarantined lines with their text and status."""
+    kept, quarantine = _ingested(spark, output_dir)
+    return kept.read(), quarantine.read()
+
+
 def stream_trip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append well-formed lines to the typed table `trips`, and all others to `quarantine`.
+    """Append well-formed lines to a typed table, and all others to a quarantine table.
 
     Lines are read by position, each on its own, so a header is just a malformed line. The result
     accounts for every line.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    shared = ["file_name", "line_no", "status"]
-    typed = ["id", "pickup_datetime", trips.FLAG_TEXT, *CONTINUOUS_FEATURES, "label"]
-    rejected_text = F.when(~is_kept(), F.col("line")).alias("line")
-    parsed = parse_by_position(job.arriving("trip_lines")).select(*shared, *typed, rejected_text)
-    kept = BatchLog.like(parsed.drop("line"), job.path("trips"))
-    quarantine = BatchLog.like(parsed.drop(*typed), job.path("quarantine"))
+    kept, quarantine = _ingested(spark, job.folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            kept.append(batch.where(is_kept()).drop("line"), batch_id)
-            quarantine.append(batch.where(~is_kept()).drop(*typed), batch_id)
+            kept.append(batch.where(is_kept()), batch_id)
+            quarantine.append(batch.where(~is_kept()), batch_id)
 
-    job.run_batches(parsed, store)
+    lines = spread(job.arriving("trip_lines"), read_table(spark, data_dir, "trip_lines"))
+    rejected_text = F.when(~is_kept(), F.col("line")).alias("line")
+    job.run_batches(parse_by_position(lines).select(*kept.columns, rejected_text), store)
     both = kept.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return both.select(*shared, "id", "pickup_datetime", "label")
+    return both.select("file_name", "line_no", "status", "id", "pickup_datetime", "label")
+
+
+def _predictions(spark: SparkSession, folder: str) -> MergedTable:
+    def newest(versions: DataFrame) -> DataFrame:
+        winner = F.max(F.struct("sent_at", "y_pred")).alias("winner")
+        return versions.groupBy("id", "tree_name").agg(winner).select("tree_name", "id", "winner.*")
+
+    schema = "tree_name string, id string, sent_at timestamp_ntz, y_pred double"
+    return MergedTable(spark, f"{folder}/predictions", schema, newest)
 
 
-def _newest_prediction(versions: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("sent_at", "y_pred")).alias("newest")
-    return versions.groupBy("id", "tree_name").agg(newest).select("tree_name", "id", "newest.*")
+def read_current_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per tree and trip: when its newest version was sent, and the prediction for that."""
+    return _predictions(spark, output_dir).read()
 
 
 def stream_trip_prediction_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one prediction per tree and trip in `predictions`, as trips and corrections arrive.
+    """Keep one prediction per tree and trip, as trips and their corrections arrive.
 
     The version sent last wins, ties going to the larger prediction, so an old version that arrives
     late changes nothing. A version with a null feature is ignored.
@@ -62,42 +87,59 @@ def stream_trip_prediction_upsert(
     arriving = with_vector(trips.scorable(job.arriving("unlabeled_trips")), TREE_FEATURES)
     walked = stored_trees(spark, data_dir).walk(arriving)
     versions = walked.selectExpr("tree_name", "id", "sent_at", "prediction AS y_pred")
-    schema = "tree_name string, id string, sent_at timestamp_ntz, y_pred double"
-    predictions = MergedTable(spark, job.path("predictions"), schema, _newest_prediction)
-    job.run_batches(versions, predictions.apply)
-    return predictions.read()
+    job.run_batches(versions, _predictions(spark, job.folder).apply)
+    return read_current_predictions(spark, job.folder)
+
+
+def _leaves(spark: SparkSession, folder: str) -> MergedTable:
+    schema = f"tree_name string, node_no bigint, {ERROR_SUMS}"
+    return MergedTable(spark, f"{folder}/leaves", schema, summed_by(*_LEAF))
+
+
+def read_refreshed_leaves(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per leaf: its trips so far, their mean duration, and the RMSE of the stored prediction."""
+    return with_errors_from_sums(_leaves(spark, output_dir).read()).selectExpr(
+        *_LEAF, "n_pairs AS n_trips", "mean_label AS new_prediction", "rmse AS old_rmse"
+    )
 
 
 def stream_tree_leaf_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each stored leaf's mean duration, and its old prediction's error, current in `leaves`.
+    """Refresh the stored trees' leaves from finished trips, without regrowing the trees.
 
-    This refreshes the trees without regrowing them. A trip counts once, however often it is sent.
+    A trip counts once, however often it is sent.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     forest = stored_trees(spark, data_dir)
     arriving = trips.tree_examples(job.arriving("trips"))
     examples = arriving.selectExpr("id", _PICKUP_DATE, *TREE_FEATURES, "label")
-    counted = BatchLog.like(examples, job.path("counted_trips"))
-    keys = ["tree_name", "node_no"]
-    schema = f"tree_name string, node_no bigint, {ERROR_SUMS}"
-    leaves = MergedTable(spark, job.path("leaves"), schema, summed_by(*keys))
+    counted = BatchLog.like(examples, f"{job.folder}/counted_trips")
+    leaves = _leaves(spark, job.folder)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         new = counted.append_unseen(batch, batch_id, "id", "pickup_date")
-        leaves.apply(error_sums(forest.walk(with_vector(new, TREE_FEATURES)), keys), batch_id)
+        leaves.apply(error_sums(forest.walk(with_vector(new, TREE_FEATURES)), _LEAF), batch_id)
 
     job.run_batches(examples, refresh)
-    return with_errors_from_sums(leaves.read()).selectExpr(
-        *keys, "n_pairs AS n_trips", "mean_label AS new_prediction", "rmse AS old_rmse"
-    )
+    return read_refreshed_leaves(spark, job.folder)
+
+
+def _daily(spark: SparkSession, folder: str) -> MergedTable:
+    schema = f"run_name string, pickup_date date, {ERROR_SUMS}"
+    return MergedTable(spark, f"{folder}/daily", schema, summed_by(*_DAY))
+
+
+def read_daily_errors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per run and pickup date: the matched estimates so far, with their RMSE and MAE."""
+    errors = with_errors_from_sums(_daily(spark, output_dir).read())
+    return errors.select(*_DAY, "n_pairs", "rmse", "mae")
 
 
 def stream_trip_daily_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Match estimates with finished trips as both arrive; keep each run's daily error in `daily`.
+    """Match estimates with finished trips as both arrive, and keep each run's error per day.
 
     Either side may come first, by any delay. A stream-stream join would have to hold every row for
     ever, with all estimates of one trip in one task. Here an estimate is counted at once if its
@@ -106,11 +148,9 @@ def stream_trip_daily_error(
     job = StreamJob(spark, data_dir, output_dir, pace)
     finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) label")
     estimates = finite_estimates(job.arriving("trip_estimates")).drop("scored_at")
-    known = BatchLog.like(finished, job.path("known_trips"))
-    waiting = BatchLog.like(estimates, job.path("waiting_estimates"))
-    keys = [RUN, "pickup_date"]
-    schema = f"{RUN} string, pickup_date date, {ERROR_SUMS}"
-    daily = MergedTable(spark, job.path("daily"), schema, summed_by(*keys))
+    known = BatchLog.like(finished, f"{job.folder}/known_trips")
+    waiting = BatchLog.like(estimates, f"{job.folder}/waiting_estimates")
+    daily = _daily(spark, job.folder)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -121,9 +161,9 @@ def stream_trip_daily_error(
                 partners = new_trips.unionByName(known.find(asked.select("id").distinct(), earlier))
                 released = [waiting.find(new_trips, earlier)]
             with cached(join_many_to_one(asked, partners, "id", "left")) as tried:
-                waiting.append(tried.where("label IS NULL").select(estimates.columns), batch_id)
+                waiting.append(tried.where("label IS NULL"), batch_id)
                 pairs = union_all([tried.where("label IS NOT NULL"), *released])
-                daily.apply(error_sums(pairs, keys), batch_id)
+                daily.apply(error_sums(pairs, _DAY), batch_id)
 
     job.run_batches(finished.unionByName(estimates, allowMissingColumns=True), match)
-    return with_errors_from_sums(daily.read()).select(*keys, "n_pairs", "rmse", "mae")
+    return read_daily_errors(spark, job.folder)

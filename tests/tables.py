@@ -64,7 +64,9 @@ def add_file(data_dir, table, rows):
     folder.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     name = f"part-{len(list(folder.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / name)
+    # Hidden while it is written, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_tables(data_dir, n_files=1, **tables):

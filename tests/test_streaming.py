@@ -1,5 +1,8 @@
 """Streams end with the batch answer, whatever the arrival order, batching, stops and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +10,7 @@ from fitmill import storage
 from fitmill.streaming import tables as stream_tables
 from fitmill.streaming.runner import Pace
 from fitmill.streaming.tables import MergedTable, summed_by
-from fitmill.streaming.trips import stream_trip_daily_error
+from fitmill.streaming.trips import read_ingested, stream_trip_daily_error, stream_trip_ingest
 from tests.compare import assert_matches_sql, find_query
 from tests.tables import add_file, awkward_tables, write_tables
 
@@ -47,6 +50,27 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(spark, tmp_path, name):
     assert_matches_sql(job(spark, data_dir, str(output_dir)), data_dir, name)
 
 
+def test_a_running_stream_takes_in_new_files_and_can_be_read_meanwhile(spark, tmp_path):
+    lines = awkward_tables()["trip_lines"]
+    data_dir, output_dir = write_tables(tmp_path / "data"), str(tmp_path / "out")
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="1 second")
+        job = pool.submit(stream_trip_ingest, spark, data_dir, output_dir, pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            add_file(data_dir, "trip_lines", lines)
+            while not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+            kept, quarantined = read_ingested(spark, output_dir)
+            assert kept.count() + quarantined.count() == len(lines)
+            assert set(quarantined.drop("status").collect()) < set(lines)
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), data_dir, "stream_trip_ingest")
+
+
 def test_a_crash_between_the_writes_of_a_batch(spark, awkward_dir, tmp_path, monkeypatch):
     touch = storage.touch
 

@@ -40,11 +40,11 @@ def test_a_cache_is_released_after_an_error_unless_it_is_the_callers(spark):
 
 def test_only_a_table_in_too_few_pieces_is_spread(spark, data_root, awkward_dir):
     one_file = read_table(spark, str(data_root / "sf0.1"), "trips")
-    spread = frames.spread(one_file, "id")
+    spread = frames.spread(one_file)
     assert spread is not one_file or spark.sparkContext.defaultParallelism < 3
     assert spread.count() == one_file.count()
     several_files = read_table(spark, awkward_dir, "trips")
-    assert frames.spread(several_files, "id") is several_files
+    assert frames.spread(several_files) is several_files
 
 
 def test_an_oversized_catalog_is_refused_instead_of_fetched(spark, monkeypatch):
