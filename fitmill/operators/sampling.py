@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.operators.frames import evaluate_once
 from fitmill.operators.ranking import values_at_ranks, with_position
 from fitmill.workspace import cached
 
@@ -109,29 +110,39 @@ def stratified_folds(
     return rows.withColumn("fold", _deal(rows, key, label, seed, cuts_for))
 
 
+def _permute_positions(rows: DataFrame, total: int, seed: int) -> DataFrame:
+    """Map `position`, from 0 to `total` - 1, through a different random permutation per `epoch`.
+
+    The positions are laid out as a square grid whose last line may be short. Rotating the whole,
+    and then by turns each line and each column, by hashed amounts, works like a Feistel cipher.
+    """
+    width = math.isqrt(total) + 1
+    full_lines, rest = divmod(total, width)
+    line_length = f"if(line < {full_lines}, {width}, {rest})"
+    column_length = f"({full_lines} + int(place < {rest}))"
+
+    def rotated(value: str, length: str | int, by: str) -> Column:
+        return F.expr(f"({value} + pmod(xxhash64({seed}, epoch, {by}), {length})) % {length}")
+
+    grid = rows.withColumn("position", rotated("position", max(total, 1), "0")).selectExpr(
+        "*", f"position div {width} AS line", f"position % {width} AS place"
+    )
+    for turn in (1, 2):
+        grid = grid.withColumn("place", rotated("place", line_length, f"{turn}, line"))
+        grid = grid.withColumn("line", rotated("line", column_length, f"{-turn}, place"))
+    return grid.withColumn("position", F.expr(f"line * {width} + place")).drop("line", "place")
+
+
 def assign_minibatches(
     rows: DataFrame, key: str, epochs: int = 10, batch_size: int = 1024, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One row (epoch, key, batch_no) per epoch and unique key; only the last batch is short.
 
     The keys are sorted into a random order once. Each epoch then permutes their positions by
-    arithmetic alone, so ten epochs shuffle no more data than one. Seen as a grid with one batch
-    per line, all positions are rotated, then each line, then each column, by hashed amounts.
+    arithmetic alone, so ten epochs shuffle no more data than one.
     """
     placed = with_position(rows.select(key), [_draw([key], seed), F.col(key)], "position")
-    total = placed.count()
-    full_lines, rest = divmod(total, batch_size)
-
-    def rotated(value: str, length: str, *by: str) -> Column:
-        return F.expr(f"({value} + pmod(xxhash64({seed}, {', '.join(by)}), {length})) % {length}")
-
-    line_length = f"if(line < {full_lines}, {batch_size}, {rest})"
-    column_length = f"({full_lines} + int(place < {rest}))"
-    return (
-        placed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-        .withColumn("position", rotated("position", str(max(total, 1)), "epoch"))
-        .withColumn("line", F.expr(f"position div {batch_size}"))
-        .withColumn("place", rotated(f"position % {batch_size}", line_length, "epoch", "0", "line"))
-        .withColumn("batch_no", rotated("line", column_length, "epoch", "1", "place"))
-        .select("epoch", key, "batch_no")
-    )
+    repeated = placed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    permuted = _permute_positions(repeated, placed.count(), seed)
+    batched = evaluate_once(permuted, {"batch_no": F.expr(f"position div {batch_size}")})
+    return batched.select("epoch", key, "batch_no")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -120,3 +121,13 @@ def test_batches_are_unrelated_to_ids_and_to_other_epochs(spark, sample_dir):
             by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / n_usable
             # Chi-squared with 16 degrees of freedom passes 52 once in 100,000 tables.
             assert ((seen - by_chance) ** 2 / by_chance).sum() < 52
+
+
+@pytest.mark.parametrize("n_rows", [1200, 2400])
+def test_the_short_batches_of_two_epochs_overlap_as_by_chance(spark, n_rows):
+    last, size = divmod(n_rows, 1024)
+    rows = assign_minibatches(spark.range(n_rows), "id").where(F.col("batch_no") == last).collect()
+    members = [{row.id for row in rows if row.epoch == epoch} for epoch in range(1, 11)]
+    by_chance = size**2 / n_rows
+    for one, other in combinations(members, 2):
+        assert abs(len(one & other) - by_chance) < 4 * math.sqrt(by_chance)
