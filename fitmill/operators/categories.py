@@ -34,4 +34,4 @@ def category_index(rows: DataFrame, column: str, name: str) -> DataFrame:
 def with_category_index(rows: DataFrame, index: DataFrame, column: str, name: str) -> DataFrame:
     """Add each row's number from a `category_index`. Rows whose value has none are left out."""
     numbers = index.select(column, F.col(name).cast("double"))
-    return Lookup.of(numbers, column).attach_to(rows)
+    return Lookup.of_stored(numbers, column).attach_to(rows)

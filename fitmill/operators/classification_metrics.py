@@ -16,6 +16,10 @@ from fitmill.operators.ranking import SLICE, running_totals, sorted_slices
 CONFUSION = ("tp", "fp", "fn", "tn")
 FRAUD_RATES = ("fraud_precision", "fraud_recall", "fraud_f1")
 
+# Margins up to this size are cut into bands for sorting; larger ones share the outermost two.
+_BANDED_MARGIN = 32
+_BANDS_PER_UNIT = 128
+
 _RATES = (
     "tp + fp + fn + tn AS n_pairs",
     "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
@@ -54,6 +58,13 @@ def _points(pairs: DataFrame, by: Sequence[str], *alongside: str) -> DataFrame:
     )
 
 
+def _in_bands(sliced: DataFrame) -> DataFrame:
+    """Cut the slices further by margin. Spark sorts fastest when the first key tells rows apart."""
+    reach, per_unit = _BANDED_MARGIN, _BANDS_PER_UNIT
+    band = f"floor({per_unit} * least(greatest(margin, -{reach}), {reach}))"
+    return sliced.withColumn(SLICE, F.expr(f"{SLICE} * {2 * reach * per_unit + 1}L + {band}"))
+
+
 def _area(points: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
     """`auc` from sliced points: the wins of fraud within each slice, then between slices.
 
@@ -81,9 +92,7 @@ def evaluate(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counting half. It is null if a class is missing. `prediction` must follow from the margin.
     """
     sliced = sorted_slices(_points(pairs, by, "prediction"), by, [F.col("margin")])
-    # Spark sorts fastest when the first key tells rows apart, so each slice is cut into bands.
-    band = F.expr(f"{SLICE} * 8192L + floor(128 * least(greatest(margin, -31), 31))")
-    points = sliced.withColumn(SLICE, band).selectExpr(
+    points = _in_bands(sliced).selectExpr(
         "*", "if(prediction = 1, fraud, 0) AS tp", "if(prediction = 1, genuine, 0) AS fp"
     )
     return with_rates(

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.workspace import checkpoint
@@ -47,7 +47,7 @@ def join_many_to_one(rows: DataFrame, lookup: DataFrame, key: str, how: str = "i
 class Lookup:
     """A table with one row per key that is usually small, such as one row per file.
 
-    It is computed once and measured on the way, so that it is broadcast only if it really fits.
+    Its size is measured rather than estimated, so that it is broadcast only if it really fits.
     """
 
     rows: DataFrame
@@ -56,13 +56,12 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
-        size = Observation()
-        stored = checkpoint(rows.observe(size, F.expr(_SIZE)))
-        return cls(stored, key, size.get["n_bytes"])
+        """Compute `rows` once, and measure them."""
+        return cls.of_stored(checkpoint(rows), key)
 
     @classmethod
     def of_stored(cls, rows: DataFrame, key: str) -> Self:
-        """For rows that are cached or written already, and so only need measuring."""
+        """Measure rows that are cached or written already, and so are cheap to read again."""
         return cls(rows, key, rows.selectExpr(_SIZE).first().n_bytes)
 
     def where(self, condition: Column | str) -> Self:
@@ -72,4 +71,4 @@ class Lookup:
         """Add the lookup's columns to `rows`, leaving out rows whose key it lacks."""
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), self.key)
-        return join_many_to_one(rows, self.rows, self.key)
+        return join_many_to_one(rows, self.rows.hint("merge"), self.key)

@@ -67,12 +67,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", "line_no", "line")
 
 
-class _InferredCsv:
-    """CSV files with a header and inferred types, whose columns are found by tidied name."""
+class _HeadedCsv:
+    """CSV files with a header, whose columns are found by tidied name.
 
-    def __init__(self, spark: SparkSession, path: str, required: Sequence[str]) -> None:
+    Inferring their types takes an extra pass. Without it, values are parsed from text as needed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, required: Sequence[str], infer_types: bool
+    ) -> None:
         reader = spark.read.options(
-            header=True, inferSchema=True, enforceSchema=False, escape='"', timeZone="UTC"
+            header=True, inferSchema=infer_types, enforceSchema=False, escape='"', timeZone="UTC"
         )
         self.rows = _opened(reader.csv, path)
         self.fields = {}
@@ -101,12 +106,12 @@ class _InferredCsv:
         return parse_any_time(field.name)
 
 
-def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_card_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """A card CSV as transactions. Every column but Time and Class is a feature.
 
     `txn_id` is the row number, counted through the files in name order.
     """
-    csv = _InferredCsv(spark, path, required=["time", "amount", "class"])
+    csv = _HeadedCsv(spark, path, ["time", "amount", "class"], infer_types)
     features = [name for name in csv.fields if name not in ("txn_id", "time", "class")]
     label = csv.number("class")
     columns = [
@@ -119,10 +124,10 @@ def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """A CSV of finished trips, with the columns that the duration models use."""
     numbers, texts = [*TRIP_MEASURES, "trip_duration"], ["id", FLAG_TEXT]
-    csv = _InferredCsv(spark, path, required=[*texts, "pickup_datetime", *numbers])
+    csv = _HeadedCsv(spark, path, [*texts, "pickup_datetime", *numbers], infer_types)
     return csv.rows.select(
         *(csv.text(name).alias(name) for name in texts),
         csv.wall_clock("pickup_datetime").alias("pickup_datetime"),

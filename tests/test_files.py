@@ -47,11 +47,12 @@ def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("tiny_splits")
-def test_card_rows_are_numbered_through_all_files(spark, tmp_path):
+@pytest.mark.parametrize("infer_types", [True, False])
+def test_card_rows_are_numbered_through_all_files(spark, tmp_path, infer_types):
     for name, numbers in (("a.csv", range(1, 301)), ("b.csv", range(301, 401))):
         rows = [f'{at},{"n/a" if at == 5 else 0.5},9.5,"{at % 3}"' for at in numbers]
         (tmp_path / name).write_text("\n".join(["Time, V.1 ,AMOUNT,Class", *rows]))
-    transactions = read_card_csv(spark, str(tmp_path))
+    transactions = read_card_csv(spark, str(tmp_path), infer_types)
     assert transactions.columns == ["txn_id", "time_s", "v.1", "amount", "class"]
     assert sorted(transactions.collect()) == [
         (number, number, None if number == 5 else 0.5, 9.5, [0, 1, None][number % 3])
