@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.logistic import exceeds, log_loss, log_loss_slope, sigmoid
 from fitmill.functions.sqltext import constant, identifier, vector_of
+from fitmill.operators.frames import evaluate_once
 from fitmill.operators.scaling import Scaler
 
 INTERCEPT = "intercept"
@@ -54,11 +55,9 @@ def with_margin(
         f"struct<{', '.join(f'{field}: double' for field in fields)}>",
     )
     products = (f"terms.{field} * {identifier(name)}" for field, name in zip(fields, features))
-    return (
-        rows.withColumn("terms", terms[model_no])
-        .withColumn("margin", F.expr(f"terms.{fields[-1]} + ({' + '.join(products)})"))
-        .drop("terms")
-    )
+    margin = F.expr(f"terms.{fields[-1]} + ({' + '.join(products)})")
+    chosen = rows.withColumn("terms", terms[model_no])
+    return evaluate_once(chosen, {"margin": margin}).drop("terms")
 
 
 def with_decision(rows: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -22,6 +22,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets a Spark SQL setting that is at its default, until the test ends."""
+    changed = []
+
+    def set_for_test(name, value):
+        changed.append(f"spark.sql.{name}")
+        spark.conf.set(changed[-1], value)
+
+    yield set_for_test
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

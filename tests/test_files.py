@@ -30,10 +30,8 @@ from tests.tables import (
 
 
 @pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def tiny_splits(configure):
+    configure("files.maxPartitionBytes", 700)
 
 
 @pytest.mark.usefixtures("tiny_splits")

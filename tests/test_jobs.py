@@ -6,28 +6,29 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitmill import cli
 from fitmill.errors import InputError, OutputError, TrainingDataError
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators import cards, trips
+from fitmill.operators.sampling import random_split
 from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, TreeLimits
 from fitmill.plans import fraud_jobs, trip_jobs
 from fitmill.plans.ingest import card_scan_strict, trip_scan_positional
 from fitmill.plans.tree_training import trip_variant_comparison
+from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import linear_models
 from fitmill.sources.tables import read_table
 from tests import brute_force, tables
 from tests.outputs import kept, only_csv, report, snapshot
 
-LINE_KEY = ["file_name", "line_no"]
-
 
 def joined(result, inputs, keys):
     """A job's result beside the inputs of its rows, which must be the same rows."""
     assert result.count() == inputs.count()
     extra = [name for name in inputs.columns if name not in result.columns]
-    return result.join(inputs.select(*keys, *extra).distinct(), keys)
+    return result.join(inputs.select(*keys, *extra).distinct(), list(keys))
 
 
 def check_fraud_outputs(spark, rows, folder):
@@ -66,6 +67,17 @@ def test_the_weighted_fraud_job(spark, sample_dir, tmp_path):
     assert int(report(kept(tmp_path, "counts"))["Unusable rows"]) == transactions.count() - len(x)
 
 
+def test_held_out_rows_can_be_kept_from_the_weighted_model(spark, awkward_dir):
+    transactions = read_table(spark, awkward_dir, "card_transactions")
+    split = random_split(transactions, ["txn_id"])
+    tampered = split.withColumn("class", F.expr("if(held_out, 1, class)")).drop("held_out")
+    honest, fooled = (
+        fraud_jobs.run_weighted_job(rows, profile_training_only=True).model
+        for rows in (transactions, tampered)
+    )
+    assert honest.terms() == pytest.approx(fooled.terms())
+
+
 def test_the_plain_fraud_job(spark, sample_dir, tmp_path):
     result = fraud_jobs.fraud_plain_job(spark, sample_dir, output_dir=str(tmp_path))
     rows = joined(result, cards.usable(card_scan_strict(spark, sample_dir)), LINE_KEY)

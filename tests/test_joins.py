@@ -9,20 +9,13 @@ from tests.compare import assert_matches_sql, assert_same_rows, find_query
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(configure, monkeypatch):
     """Nothing counts as small enough to broadcast, and a key with 100 rows is hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     monkeypatch.setattr(categories, "FEW_CATEGORIES", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure("autoBroadcastJoinThreshold", -1)
+    configure("adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture

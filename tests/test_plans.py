@@ -54,3 +54,23 @@ def test_no_window_sorts_the_margins_of_a_whole_run(plan_of, name):
 
 def test_top_alerts_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of("fraud_top_alerts"))
+
+
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [
+        ("card_scan_strict", "true"),
+        ("trip_scan_labeled", "distance_km > 1"),
+        ("trip_ingest_counts", "true"),
+        ("logreg_score", "margin > 0"),
+        ("tree_score_unlabeled", "y_pred > 600"),
+    ],
+)
+def test_generated_methods_are_short_enough_to_compile(
+    spark, awkward_dir, configure, capsys, name, condition
+):
+    """The JVM only ever interprets a method of over 8000 bytes, which is many times slower."""
+    configure("adaptive.enabled", False)
+    find_query(name)(spark, awkward_dir).where(condition).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= 8000 for size in sizes)

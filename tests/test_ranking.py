@@ -12,10 +12,8 @@ from tests.compare import assert_same_rows
 
 
 @pytest.fixture
-def many_slices(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def many_slices(configure):
+    configure("adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.mark.usefixtures("many_slices")
