@@ -30,7 +30,9 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(columns)).selectExpr(*kept, fence)
 
 
-def spread(rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, table: DataFrame | None = None, min_rows_per_task: int = _MIN_ROWS_PER_TASK
+) -> DataFrame:
     """Before costly work on a table that is one small Parquet file, deal its rows to all cores.
 
     A row group is read by a single task. Any table with enough files or row groups to keep the
@@ -41,10 +43,15 @@ def spread(rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
     if len(files) != 1 or not files[0].endswith(".parquet"):
         return rows
     n_groups, n_rows = storage.parquet_shape(rows.sparkSession, unquote(files[0]))
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // min_rows_per_task)
     return rows.repartition(n_tasks) if n_tasks > 2 * max(n_groups, 1) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,11 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.operators.frames import shuffle_partitions
 from fitmill.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -19,6 +21,8 @@ HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_SALT = "group_salt"
+
 
 def _hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """Estimate the hot keys from a sample. This only steers the plan, never the result."""
@@ -43,6 +47,21 @@ def join_many_to_one(rows: DataFrame, lookup: DataFrame, key: str, how: str = "i
     return spread.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Add aggregates of its group to every row, as a window would, but without gathering the group.
+
+    Rows are salted by `spread_by`, and a group's totals are copied only to the salts that it has.
+    So a rare key costs one copy and a hot one meets its totals in every task. `rows` are read
+    twice, and those with a null key are left out.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows)))
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set(_SALT).alias(_SALT))
+    return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key that is usually small, such as one row per file.

@@ -21,6 +21,8 @@ from fitmill.errors import SetupError
 
 log = logging.getLogger(__name__)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _unused_path(parent: str, purpose: str) -> str:
     return f"{parent.rstrip('/')}/fitmill-{purpose}-{uuid.uuid4().hex}"
@@ -84,6 +86,21 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like `stage`, and have Spark drop the shuffle files behind the table once it is written.
+
+    Left alone they stay until some later garbage collection, so a job of many steps would need the
+    disk of all its steps at once.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block that reads them repeatedly. Lost partitions are recomputed."""
