@@ -62,7 +62,8 @@ def without_spans(items: Column, spans: Column) -> Column:
     return let(items, rest)
 
 
-def _unused_name(rows: DataFrame, name: str = "working") -> str:
+def unused_name(rows: DataFrame, name: str = "working") -> str:
+    """A name, given in lower case, that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}
     while name in taken:
         name += "_"
@@ -71,7 +72,7 @@ def _unused_name(rows: DataFrame, name: str = "working") -> str:
 
 def with_derived(rows: DataFrame, value: Column, derive: Derivation) -> DataFrame:
     """Add the columns that `derive` makes of a costly `value`, which is computed once per row."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     return rows.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
@@ -79,7 +80,7 @@ def with_partner(
     rows: DataFrame, table: DataFrame, matches: Callable[[Column], Column], derive: Derivation
 ) -> DataFrame:
     """Add the columns that `derive` makes of each row's partner in `table`, a struct or null."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     partner = F.col(name)
     joined = rows.join(table.select(F.struct("*").alias(name)), matches(partner), "left")
     return joined.withColumns(dict(derive(partner))).drop(name)
@@ -100,8 +101,8 @@ def one_row_each(documents: DataFrame, among: DataFrame) -> DataFrame:
 
     Repeated rows are thinned before the texts are shuffled, which happens once.
     """
-    key = [_unused_name(documents, name) for name in KEY]
-    row_no = _unused_name(documents)
+    key = [unused_name(documents, name) for name in KEY]
+    row_no = unused_name(documents)
     return (
         documents.withColumns(dict(zip(key, _key_values(), strict=True)))
         .withColumn(row_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))

@@ -106,6 +106,14 @@ class Ragged:
         starts = self.window_starts(width)
         return starts.with_values(totals[starts.values])
 
+    def window_minima(self, width: int) -> Self:
+        """The smallest value of each window of `width` values."""
+        least = self.values[: max(len(self.values) - width + 1, 0)].copy()
+        for shift in range(1, width):
+            np.minimum(least, self.values[shift : shift + len(least)], out=least)
+        starts = self.window_starts(width)
+        return starts.with_values(least[starts.values])
+
 
 class HashIndex:
     """Finds 64-bit keys in a sorted array of their hashes, entering it by the leading bits."""
