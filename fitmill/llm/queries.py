@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.llm.documents import is_held_out, word_count
+from fitmill.llm.decontamination import find_leaks, is_contaminated, split_off_answers
+from fitmill.llm.documents import is_held_out, word_count, words
+from fitmill.llm.language_id import fit_language_identifier, identify_languages
 from fitmill.llm.line_dedup import remove_repeated_lines
 from fitmill.llm.mixing import Mix, assign_copies, in_turn
+from fitmill.llm.near_dedup import duplicate_groups
 from fitmill.llm.pseudonyms import pseudonymise
+from fitmill.llm.substring_dedup import remove_repeated_passages
 from fitmill.llm.tables import read_documents, read_table
 from fitmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fitmill.llm.url_filter import judge_urls
@@ -62,9 +66,47 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    groups = duplicate_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_off_answers(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, with the evidence for the best scoring."""
+    screened = find_leaks(read_documents(spark, data_dir), benchmark_items(spark, data_dir))
+    best = F.expr("get(leaks, int(array_position(leaks.bm25, array_max(leaks.bm25))) - 1)")
+    return screened.withColumn("best", best).select(
+        "doc_id", is_contaminated().alias("contaminated"), F.size("leaks").alias("n_items"), "best.*"
+    )
+
+
 def pseudonymised_texts(
     spark: SparkSession, data_dir: str, key: str = PUBLIC_KEY_FOR_SAMPLES
 ) -> DataFrame:
     """Every text with pseudonyms for its personal values, and how many there were."""
     rewritten = pseudonymise(read_documents(spark, data_dir), key)
     return rewritten.select("doc_id", "text", F.size("replaced_kinds").alias("n_replaced"))
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 20 or more words, and what is left."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    n_removed = F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.last - span.first + 1)")
+    return cleaned.withColumns({"kept": words(F.col("text")), "n_removed": n_removed}).selectExpr(
+        "doc_id",
+        "size(kept) + n_removed AS n_words",
+        "n_removed",
+        "sha2(array_join(kept, ' '), 256) AS kept_sha256",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models of the documents that are not held out."""
+    documents = read_documents(spark, data_dir).withColumn("held_out", is_held_out(F.col("doc_id")))
+    identified = identify_languages(documents, fit_language_identifier(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
