@@ -229,5 +229,5 @@ def drop_contaminated(
     documents: DataFrame, items: DataFrame, screening: Screening = Screening()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
-    name = unused_name(documents)
+    name = unused_name()
     return find_leaks(documents, items, screening, name=name).where(~is_contaminated(name)).drop(name)

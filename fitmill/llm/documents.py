@@ -9,6 +9,7 @@ A table of documents has an integer `doc_id` and a `text`. All operators treat o
 - An empty table gives an empty result with the usual columns.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,17 +63,14 @@ def without_spans(items: Column, spans: Column) -> Column:
     return let(items, rest)
 
 
-def unused_name(rows: DataFrame, name: str = "working") -> str:
-    """A name, given in lower case, that no column of `rows` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def unused_name() -> str:
+    """A name for a working column that clashes with no other."""
+    return f"working_{uuid.uuid4().hex}"
 
 
 def with_derived(rows: DataFrame, value: Column, derive: Derivation) -> DataFrame:
     """Add the columns that `derive` makes of a costly `value`, which is computed once per row."""
-    name = unused_name(rows)
+    name = unused_name()
     return rows.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
@@ -80,7 +78,7 @@ def with_partner(
     rows: DataFrame, table: DataFrame, matches: Callable[[Column], Column], derive: Derivation
 ) -> DataFrame:
     """Add the columns that `derive` makes of each row's partner in `table`, a struct or null."""
-    name = unused_name(rows)
+    name = unused_name()
     partner = F.col(name)
     joined = rows.join(table.select(F.struct("*").alias(name)), matches(partner), "left")
     return joined.withColumns(dict(derive(partner))).drop(name)
@@ -101,8 +99,7 @@ def one_row_each(documents: DataFrame, among: DataFrame) -> DataFrame:
 
     Repeated rows are thinned before the texts are shuffled, which happens once.
     """
-    key = [unused_name(documents, name) for name in KEY]
-    row_no = unused_name(documents)
+    key, row_no = [unused_name() for _ in KEY], unused_name()
     return (
         documents.withColumns(dict(zip(key, _key_values(), strict=True)))
         .withColumn(row_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
