@@ -30,7 +30,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that never had any stays.
     """
-    n_removed = unused_name(docs)
+    n_removed = unused_name()
     is_edited = F.col(n_removed) > 0
     return (
         remove_repeated_lines(docs, count_as=n_removed)
