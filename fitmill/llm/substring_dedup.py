@@ -63,14 +63,18 @@ class Passages:
         words = Words.between_spaces(documents["text"])
         hashes = words.hashes()
         n_choices = self.window_words - self.anchor_words + 1
-        anchors = hashes.grams(self.anchor_words).window_minima(n_choices).values
+        choices = hashes.grams(self.anchor_words)
+        anchors = choices.window_minima(n_choices).values
         windows = hashes.window_starts(self.window_words)
         is_first = starts_run(anchors, windows.owners)
         owner, first = windows.owners[is_first], windows.values[is_first]
         last = windows.values[_ends_run(is_first)] + self.window_words - 1
         begin, end = words.starts.values[first], words.starts.values[last] + words.lengths[last]
+        newest = choices.values[choices.window_starts(n_choices).values + n_choices - 1]
+        comes_again = (newest == anchors) & ~is_first
         return {name: documents[name].take(owner) for name in KEY} | {
             "anchor": anchors[is_first].view(np.int64),
+            "repeats_itself": np.logical_or.reduceat(comes_again, np.flatnonzero(is_first)),
             "start": (first - hashes.bounds[owner]).astype(np.int32),
             "offset": (begin - words.text_bytes.bounds[owner]).astype(np.int32),
             "n_bytes": (end - begin).astype(np.int32),
@@ -108,12 +112,13 @@ def _originals(documents: DataFrame) -> DataFrame:
 def _recurring_stretches(documents: DataFrame, originals: DataFrame, passages: Passages) -> DataFrame:
     """Per original, the list of its stretches whose anchor occurs `n` times, not only in copies."""
     texts = documents.where("text IS NOT NULL").select(*key_columns(), F.col("text").cast("binary"))
-    schema = f"{KEY_SCHEMA}, anchor bigint, start int, offset int, n_bytes int"
+    schema = f"{KEY_SCHEMA}, anchor bigint, repeats_itself boolean, start int, offset int, n_bytes int"
     stretches = stage_and_release(map_pieces(texts, passages.cut, schema))
     spot = F.col("text_hash").bitwiseXOR(F.col("start"))
+    recurs = (F.min(spot) != F.max(spot)) | F.bool_or("repeats_itself")
     recurring = stage_and_release(
         stretches.groupBy("anchor")
-        .agg(F.count("*").alias("n"), (F.min(spot) != F.max(spot)).alias("recurs"))
+        .agg(F.count("*").alias("n"), recurs.alias("recurs"))
         .where("recurs")
         .drop("recurs")
     )
