@@ -104,6 +104,6 @@ def one_row_each(documents: DataFrame, among: DataFrame) -> DataFrame:
         documents.withColumns(dict(zip(key, _key_values(), strict=True)))
         .withColumn(row_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .where(F.col(row_no) == 1)
-        .join(among.withColumnsRenamed(dict(zip(KEY, key, strict=True))), key)
+        .join(among.withColumnsRenamed(dict(zip(KEY, key, strict=True))).hint("merge"), key)
         .drop(row_no, *key)
     )

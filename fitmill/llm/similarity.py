@@ -49,7 +49,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return {end: rows[end].filter(kept) for end in ("a", "b")}
 
     for end in ("a", "b"):
-        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
+        own = texts.selectExpr(f"node AS {end}", f"text AS {end}_text")
+        pairs = pairs.join(own.hint("merge"), end)
     return stage_and_release(map_pieces(pairs, alike, "a bigint, b bigint", ("a_text", "b_text")))
 
 

@@ -123,7 +123,7 @@ def _recurring_stretches(documents: DataFrame, originals: DataFrame, passages: P
         .drop("recurs")
     )
     return (
-        join_many_to_one(stretches, recurring, "anchor")
+        join_many_to_one(stretches, recurring.hint("merge"), "anchor")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("anchor", "n", "start", "offset", "n_bytes")).alias("stretches"))
         .join(originals, list(KEY))
