@@ -143,4 +143,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of `duplicate_groups`, that of its first document."""
     kept = duplicate_groups(documents, similarity, forest).where("kept")
-    return one_row_each(documents, kept.select(*KEY))
+    return one_row_each(documents, kept.select(*KEY).distinct())
