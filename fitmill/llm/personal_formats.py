@@ -173,26 +173,31 @@ class SocialSecurityNumber(Format):
 
 
 class NorthAmericanPhone(Format):
-    """Area and exchange lie between 200 and 999. The leading 1 makes no difference."""
+    """Ten digits in groups. A code stays on its side of 200, where the assigned ones begin.
+
+    The leading 1 makes no difference.
+    """
 
     kind = "phone"
-    pattern = (
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-        r"|\+1[2-9]\d\d[2-9]\d{6}"
-    )
+    pattern = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+
+    def _codes(self, value: Column) -> list[Column]:
+        return [_number(_bare(value), start, 3) for start in (-10, -7)]
+
+    def _lowest(self, code: Column) -> Column:
+        return F.when(code < 200, 0).otherwise(200)
 
     def symbols(self, value: Column) -> Column:
-        digits = _bare(value)
-        return F.array(
-            _symbol(_number(digits, -10, 3) - 200, 800),
-            _symbol(_number(digits, -7, 3) - 200, 800),
-            _symbol(_number(digits, -4, 4), 10_000),
+        codes = (
+            _symbol(code - self._lowest(code), F.when(code < 200, 200).otherwise(800))
+            for code in self._codes(value)
         )
+        return F.array(*codes, _symbol(_number(_bare(value), -4, 4), 10_000))
 
     def written(self, value: Column, symbols: Column) -> Column:
         prefix = F.regexp_replace(_bare(value), ".{10}$", "")
-        parts = (prefix, symbols[0] + 200, symbols[1] + 200, symbols[2])
-        return _laid_out_like(value, F.format_string("%s%d%d%04d", *parts))
+        codes = (self._lowest(code) + symbols[at] for at, code in enumerate(self._codes(value)))
+        return _laid_out_like(value, F.format_string("%s%03d%03d%04d", prefix, *codes, symbols[2]))
 
 
 class InternationalPhone(Format):
