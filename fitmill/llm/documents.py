@@ -90,8 +90,8 @@ def _has_key(facts: Column) -> Column:
 
 
 def with_facts(documents: DataFrame, facts: DataFrame, derive: Derivation) -> DataFrame:
-    """`with_partner` for a table of at most one row per `KEY`."""
-    return with_partner(documents, facts, _has_key, derive)
+    """`with_partner` for one row per `KEY` at most. Such a table grows, and is never broadcast."""
+    return with_partner(documents, facts.hint("merge"), _has_key, derive)
 
 
 def one_row_each(documents: DataFrame, among: DataFrame) -> DataFrame:
