@@ -43,8 +43,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A table as a stream of its files, however old they are when they arrive."""
+    # By default a file is skipped if it is a week older than the newest, as a moved one may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

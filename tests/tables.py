@@ -1,6 +1,8 @@
 """Small tables for the tests. All transactions, trips and corrupted lines here are made up."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -57,7 +59,7 @@ TRIP_COLUMNS = arrow_schema("trips").names
 UNLABELED_TRIP_COLUMNS = arrow_schema("unlabeled_trips").names[:-1]
 
 
-def add_file(data_dir, table, rows):
+def add_file(data_dir, table, rows, days_old=0):
     """Add one more Parquet file to a table. Rows are dicts, or tuples in column order."""
     schema = arrow_schema(table)
     folder = Path(table_path(data_dir, table))
@@ -66,6 +68,7 @@ def add_file(data_dir, table, rows):
     name = f"part-{len(list(folder.iterdir())):03}.parquet"
     # Hidden while it is written, so that a running stream never sees half a file.
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+    os.utime(folder / f".{name}", (time.time() - days_old * 86_400,) * 2)
     (folder / f".{name}").rename(folder / name)
 
 

@@ -44,7 +44,7 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(spark, tmp_path, name):
     for table in early:
         add_file(data_dir, table, tables[table][1::3])
         add_file(data_dir, table, [])
-        add_file(data_dir, table, tables[table][2::3])
+        add_file(data_dir, table, tables[table][2::3], days_old=30)
     resumed = job(spark, data_dir, str(output_dir), Pace(files_per_batch=1))
     assert_matches_sql(resumed, data_dir, name)
     assert_matches_sql(job(spark, data_dir, str(output_dir)), data_dir, name)
