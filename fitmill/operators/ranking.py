@@ -118,13 +118,13 @@ def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> dict[_Bracket, li
 def values_at_ranks(
     values: DataFrame,
     ranks_for: Callable[[dict[int, int]], Mapping[int, Sequence[int]]],
-    slack: float = 0.0,
+    slack: Callable[[int, int], float] = lambda rank, length: 0.0,
 ) -> dict[int, list[float]]:
     """The k-th smallest values of a few long series, found without sorting or shuffling them.
 
     `values` has the columns `series`, a feature or class number, and `value`, a finite number.
     `ranks_for` gets the length of every series and says which ranks it wants, counted from 1.
-    An answer is a value that occurs, at most `slack` times the series' length from its rank.
+    An answer is a value that occurs, at most `slack(rank, length)` places from its rank.
 
     Each pass counts values in a fixed number of cells and keeps the cells that hold a wanted rank.
     Counts add up in any order, so unlike a quantile sketch the answer never depends on how the
@@ -136,7 +136,7 @@ def values_at_ranks(
     holders = {(series, rank): whole[series] for series in wanted for rank in wanted[series]}
 
     def answer(series: int, rank: int) -> float | None:
-        return holders[series, rank].value_at(rank, slack * whole[series].last)
+        return holders[series, rank].value_at(rank, slack(rank, whole[series].last))
 
     while unanswered := [target for target in holders if answer(*target) is None]:
         parts = _subdivide(values, sorted({holders[target] for target in unanswered}))

@@ -11,7 +11,8 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitmill.operators.frames import small_frame, union_all
+from fitmill.errors import InputError
+from fitmill.operators.frames import MAX_CATALOG_ROWS, small_frame, union_all
 from fitmill.operators.trees.forest import Forest, Place, with_vector
 from fitmill.operators.trees.histograms import (
     equal_width_histogram,
@@ -130,9 +131,9 @@ def fit_quantile_tree(
 ) -> Tree:
     """A tree whose thresholds are chosen once, at the quantiles of each feature.
 
-    A categorical feature must be numbered from 0 by falling frequency. Each category has its own
-    bin, except that those beyond the bin count share the last. `DecisionTreeRegressor` would refuse
-    that many categories, and takes its thresholds from a sample that changes with partitioning.
+    A categorical feature must be numbered from 0. Any of its categories can be split from any
+    other. `DecisionTreeRegressor` would refuse more categories than bins, and takes its thresholds
+    from a sample that changes with partitioning.
     """
     unordered = [features.index(name) for name in categorical]
     ordered = [at for at in range(len(features)) if at not in unordered]
@@ -141,14 +142,15 @@ def fit_quantile_tree(
         root = _root(examples)
         quantiles = quantile_cuts(examples, ordered, limits.num_bins)
         # The minimum serves as a cut only where ties among the quantiles leave room for it.
-        cuts = [
-            sorted(set(quantiles[at]))[-n_cuts:] if at in quantiles else range(n_cuts)
-            for at in range(len(features))
-        ]
+        cuts = [sorted(set(quantiles.get(at, [])))[-n_cuts:] for at in range(len(features))]
+        for at in unordered:
+            if not examples.where(F.col("x")[at] >= MAX_CATALOG_ROWS).isEmpty():
+                raise InputError(f"{features[at]} has more categories than a model can list")
 
         def search(routed: DataFrame, leaves: Sequence[Place]) -> dict[int, Choice]:
-            histogram = fixed_cut_histogram(routed, cuts, [leaf.node.prediction for leaf in leaves])
-            return best_splits(histogram, [limits.min_samples] * len(leaves), unordered)
+            means = [leaf.node.prediction for leaf in leaves]
+            histogram = fixed_cut_histogram(routed, cuts, means, unordered, limits.min_samples)
+            return best_splits(histogram, [limits.min_samples] * len(leaves))
 
         return _grow(examples.withColumn("slot", F.lit(0)), [root], [limits], search)[0]
 

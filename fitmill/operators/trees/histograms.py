@@ -2,11 +2,12 @@
 
 Routed rows have a `node` numbered from 0, a feature vector `x` and a `label`. Each task aggregates
 its own rows into cells of (node, feature, bin) before anything is shuffled, so a node that holds
-most of the data costs no more than any other. The result has a fixed size, whatever the row count.
+most of the data costs no more than any other. The result does not grow with the row count.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.sqltext import constant
 from fitmill.operators.ranking import values_at_ranks
 
-# A quantile cut may be this share of the rows away from its exact rank.
+# A cut other than a quartile may be this share of the rows away from its exact rank.
 _QUANTILE_SLACK = 0.001
 
 
@@ -26,11 +27,23 @@ class Histogram(NamedTuple):
     `moments` has a further axis with each cell's row count, label sum and sum of squares. Labels
     are measured from `centres[node]`, a whole number near their mean, so that sums of squares do
     not cancel and whole labels still add up exactly.
+
+    A categorical feature has two bins, and `categories[node, feature]` are those of the first.
     """
 
     thresholds: np.ndarray
     moments: np.ndarray
     centres: np.ndarray
+    categories: Mapping[tuple[int, int], tuple[int, ...]]
+
+
+class _Cells(NamedTuple):
+    """The bins that have rows, with their moments."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    bin_no: np.ndarray
+    moments: np.ndarray
 
 
 def feature_ranges(rows: DataFrame, by: str, n_features: int, *aggregates: Column) -> DataFrame:
@@ -50,25 +63,38 @@ def _feature_values(routed: DataFrame, centres: np.ndarray, **tables: np.ndarray
     )
 
 
-def _histogram(binned: DataFrame, thresholds: np.ndarray, centres: np.ndarray) -> Histogram:
+def _cells(binned: DataFrame) -> _Cells:
     cells = binned.groupBy("node", "feature", "bin").agg(
         F.expr("count(*)"), F.expr("sum(offset)"), F.expr("sum(offset * offset)")
     )
     node, feature, bin_no, *sums = (column.to_numpy() for column in cells.toArrow().columns)
+    return _Cells(node, feature, bin_no.copy(), np.column_stack(sums))
+
+
+def _histogram(cells: _Cells, thresholds: np.ndarray, centres: np.ndarray) -> Histogram:
+    node, feature, bin_no, sums = cells
     # Neighbouring thresholds can be equal, and their rows then belong to the first of them.
     own = thresholds[node, feature]
     bin_no = (own < thresholds[node, feature, bin_no, None]).sum(axis=1)
     moments = np.zeros((*thresholds.shape, 3))
-    np.add.at(moments, (node, feature, bin_no), np.column_stack(sums))
-    return Histogram(thresholds, moments, centres)
+    np.add.at(moments, (node, feature, bin_no), sums)
+    return Histogram(thresholds, moments, centres, {})
 
 
-def equal_width_histogram(routed: DataFrame, n_features: int, num_bins: Sequence[int]) -> Histogram:
-    """Cut each feature's range within a node into `num_bins[node]` equal parts. Takes two passes.
+def equal_width_bin(num_bins: int) -> tuple[str, str]:
+    """SQL for the `bin` of a `value`, among those of width `step` from `start`.
 
     Division alone could put a value that equals a threshold on the wrong side. So it only finds the
     nearest threshold, and a comparison with that one decides.
     """
+    return (
+        "if(step > 0, rint((value - start) / step), 0) AS k",
+        f"int(least(greatest(k - int(value <= start + step * k), 0), {num_bins - 1})) AS bin",
+    )
+
+
+def equal_width_histogram(routed: DataFrame, n_features: int, num_bins: Sequence[int]) -> Histogram:
+    """Cut each feature's range within a node into `num_bins[node]` equal parts, in two passes."""
     lo, hi = np.zeros((2, len(num_bins), n_features, 1))
     centres = np.zeros(len(num_bins))
     for row in feature_ranges(routed, "node", n_features, F.expr("rint(avg(label)) c")).collect():
@@ -84,10 +110,9 @@ def equal_width_histogram(routed: DataFrame, n_features: int, num_bins: Sequence
         "offset",
         f"starts[node * {n_features} + feature] AS start",
         f"steps[node * {n_features} + feature] AS step",
-        "if(step > 0, rint((value - start) / step), 0) AS k",
-        f"int(least(greatest(k - int(value <= start + step * k), 0), {len(k) - 1})) AS bin",
+        *equal_width_bin(len(k)),
     )
-    return _histogram(binned, thresholds, centres)
+    return _histogram(_cells(binned), thresholds, centres)
 
 
 def quantile_cuts(
@@ -103,13 +128,36 @@ def quantile_cuts(
             if feature in features
         }
 
-    return values_at_ranks(values, ranks_for, _QUANTILE_SLACK)
+    def slack(rank: int, size: int) -> float:
+        is_quartile = rank in (math.ceil(size * quarter / 4) for quarter in (1, 2, 3))
+        return 0.0 if is_quartile else _QUANTILE_SLACK * size
+
+    return values_at_ranks(values, ranks_for, slack)
+
+
+def _best_division(categories: np.ndarray, moments: np.ndarray, min_samples: int) -> np.ndarray:
+    """Marks the categories that go left: a prefix of their order by mean label (Fisher, 1958)."""
+    order = np.lexsort((categories, moments[:, 1] / moments[:, 0]))
+    n_left, sum_left = moments[order, :2].cumsum(axis=0).T
+    n_right, sum_right = n_left[-1] - n_left, sum_left[-1] - sum_left
+    gains = n_left * n_right * (sum_left / n_left - sum_right / np.maximum(n_right, 1)) ** 2
+    last_left = np.where(np.minimum(n_left, n_right) >= min_samples, gains, 0).argmax()
+    return order.argsort() <= last_left
 
 
 def fixed_cut_histogram(
-    routed: DataFrame, cuts: Sequence[Sequence[float]], means: Sequence[float]
+    routed: DataFrame,
+    cuts: Sequence[Sequence[float]],
+    means: Sequence[float],
+    categorical: Collection[int] = (),
+    min_samples: int = 1,
 ) -> Histogram:
-    """Bin each feature by binary search in its ascending `cuts`. The top bin's threshold is inf."""
+    """Bin each feature by binary search in its ascending `cuts`. The top bin's threshold is inf.
+
+    A `categorical` feature is aggregated by category instead, however many there are. Each node
+    then gets the best division of them that leaves `min_samples` rows on either side.
+    """
+    cuts = [[0.0] if at in categorical else own for at, own in enumerate(cuts)]
     n_steps = max(len(own) for own in cuts).bit_length()
     width = 2**n_steps
     table = np.array([[*own, *[math.inf] * (width - len(own))] for own in cuts])
@@ -118,7 +166,14 @@ def fixed_cut_histogram(
         at, stride = f"at_{step + 1}", 2**step
         search.append(f"{at} + if(value > cuts[{at} + {stride - 1}], {stride}, 0) AS at_{step}")
     centres = np.rint(means)
-    binned = _feature_values(routed, centres, cuts=table).selectExpr(
-        "node", "feature", "offset", *search, f"at_0 & {width - 1} AS bin"
-    )
-    return _histogram(binned, np.broadcast_to(table, (len(means), *table.shape)), centres)
+    is_category = f"feature IN ({', '.join(map(str, [-1, *categorical]))})"
+    bin_no = f"if({is_category}, int(value), at_0 & {width - 1}) AS bin"
+    values = _feature_values(routed, centres, cuts=table)
+    cells, divisions = _cells(values.selectExpr("node", "feature", "offset", *search, bin_no)), {}
+    for node, feature in product(range(len(means)), categorical):
+        own = (cells.node == node) & (cells.feature == feature)
+        goes_left = _best_division(cells.bin_no[own], cells.moments[own], min_samples)
+        divisions[node, feature] = tuple(sorted(cells.bin_no[own][goes_left].tolist()))
+        cells.bin_no[own] = ~goes_left
+    thresholds = np.broadcast_to(table, (len(means), *table.shape))
+    return _histogram(cells, thresholds, centres)._replace(categories=divisions)

@@ -1,7 +1,6 @@
 """Scoring the splits that a histogram offers, and choosing each node's best."""
 
-import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +12,7 @@ from fitmill.operators.trees.model import Node, Split
 MIN_GAIN = 1e-9
 
 # Gains this close, relative to their size, differ only by floating-point error and count as tied.
-_TIE_TOLERANCE = 1e-12
+TIE_TOLERANCE = 1e-12
 
 
 class _Side(NamedTuple):
@@ -56,29 +55,13 @@ def all_splits(histogram: Histogram, node: int) -> Iterator[tuple]:
                 yield feature, k, threshold, int(left.n_rows[at]), int(right.n_rows[at]), impurity
 
 
-def _bin_order(histogram: Histogram, categorical: Collection[int]) -> np.ndarray:
-    """Bins by threshold, or for a categorical feature by mean label.
-
-    The best division of categories is always a prefix of that order (Fisher, 1958).
-    """
-    keys = histogram.thresholds.copy()
-    for feature in categorical:
-        keys[:, feature] = _side(histogram.moments[:, feature]).mean_offset
-    return keys.argsort(axis=2, kind="stable")
-
-
-def best_splits(
-    histogram: Histogram, min_samples: Sequence[int], categorical: Collection[int] = ()
-) -> dict[int, Choice]:
+def best_splits(histogram: Histogram, min_samples: Sequence[int]) -> dict[int, Choice]:
     """Per node, the split with the highest gain that leaves `min_samples[node]` rows on each side.
 
     Ties go to the lowest feature, then the lowest threshold. A node that no split improves is left
-    out. The thresholds of a categorical feature stand for its categories.
+    out.
     """
-    order = _bin_order(histogram, categorical)
-    thresholds = np.take_along_axis(histogram.thresholds, order, axis=2)
-    moments = np.take_along_axis(histogram.moments, order[..., None], axis=2)
-    left, right = _sides(moments)
+    left, right = _sides(histogram.moments)
     weight = left.n_rows * right.n_rows / np.maximum(left.n_rows + right.n_rows, 1)
     allowed = np.minimum(left.n_rows, right.n_rows) >= np.reshape(min_samples, (-1, 1, 1))
     gains = np.where(allowed, weight * (left.mean_offset - right.mean_offset) ** 2, 0)
@@ -88,18 +71,13 @@ def best_splits(
         return Node(float(prediction), int(side.n_rows[at]), float(side.sse[at]))
 
     def choose(node: int) -> Choice:
-        tied = gains[node] >= gains[node].max() * (1 - _TIE_TOLERANCE)
+        tied = gains[node] >= gains[node].max() * (1 - TIE_TOLERANCE)
         feature, last_left = np.argwhere(tied)[0].tolist()
         at = (node, feature, last_left)
-        children = child(left, at), child(right, at)
-        if feature not in categorical:
-            return Choice(Split(feature, float(thresholds[at])), *children, float(gains[at]))
-        categories, occurs = thresholds[node, feature], moments[node, feature, :, 0] > 0
-        goes_left = np.arange(len(categories)) <= last_left
-        # The bin that pools rare categories is kept on the right, where unseen ones go too.
-        if math.inf in categories[goes_left & occurs]:
-            goes_left, children = ~goes_left, children[::-1]
-        chosen = tuple(sorted(map(int, categories[goes_left & occurs])))
-        return Choice(Split(feature, left_categories=chosen), *children, float(gains[at]))
+        if categories := histogram.categories.get((node, feature)):
+            split = Split(feature, left_categories=categories)
+        else:
+            split = Split(feature, float(histogram.thresholds[at]))
+        return Choice(split, child(left, at), child(right, at), float(gains[at]))
 
     return {node: choose(node) for node in range(len(gains)) if gains[node].max() > MIN_GAIN}

@@ -16,7 +16,6 @@ from fitmill.operators.trees.histograms import equal_width_histogram
 from fitmill.operators.trees.model import Node, Split
 from fitmill.operators.trees.splits import all_splits
 from fitmill.plans import tree_training
-from fitmill.sources.models import nodes_table, tree_models
 from fitmill.sources.tables import read_table
 from tests import brute_force
 
@@ -109,15 +108,21 @@ def test_nan_goes_right_and_a_value_on_the_threshold_goes_left(spark):
     assert predict(rows, features, tree).where("label <> prediction").isEmpty()
 
 
-def test_categories_are_divided_freely_and_rare_ones_stay_together(spark):
-    categories = np.repeat(range(50), range(60, 10, -1))
-    is_quick = np.isin(categories, [1, 4, 30]) | (categories > 30)
-    rows, features = frame(spark, categories[:, None], np.where(is_quick, 10, 500))
+def test_even_the_rarest_categories_are_divided_freely(spark):
+    categories = np.repeat(range(40), range(50, 10, -1))
+    quick = (1, 4, 30, 32, 35, 39)
+    labels = np.where(np.isin(categories, quick), 10, 500)
+    rows, features = frame(spark, categories[:, None], labels)
     tree = fit_quantile_tree(rows, features, categorical=features)
-    assert set(tree[1].split.left_categories) == set(range(31)) - {1, 4, 30}
+    assert tree.keys() == {1, 2, 3} and tree[1].split.left_categories == quick
     assert predict(rows, features, tree).where("label <> prediction").isEmpty()
-    stored = tree_models(nodes_table(spark, {"only": tree}), features)
-    assert stored.walk(with_vector(rows, features)).where("label <> prediction").isEmpty()
+
+
+def test_labels_that_step_at_the_quartiles_are_fitted_exactly(spark):
+    x = np.random.default_rng(0).normal(size=(40_000, 1))
+    steps = 1000 * (x > np.quantile(x, [0.25, 0.5, 0.75])).sum(axis=1)
+    tree = fit_quantile_tree(*frame(spark, x, steps), limits=TreeLimits(2, 32, 1))
+    assert [tree[leaf].sse for leaf in (4, 5, 6, 7)] == [0, 0, 0, 0]
 
 
 def test_a_quantile_tree_ignores_the_layout_of_its_input(spark):
