@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.operators.frames import shuffle_partitions
-from fitmill.workspace import checkpoint
+from fitmill.workspace import stage
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -76,7 +76,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         """Compute `rows` once, and measure them."""
-        return cls.of_stored(checkpoint(rows), key)
+        return cls.of_stored(stage(rows), key)
 
     @classmethod
     def of_stored(cls, rows: DataFrame, key: str) -> Self:

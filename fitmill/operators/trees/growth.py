@@ -21,7 +21,7 @@ from fitmill.operators.trees.histograms import (
 )
 from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Node, Tree, depth_of, node_rows
 from fitmill.operators.trees.splits import Choice, best_splits
-from fitmill.workspace import cached, checkpoint, stage
+from fitmill.workspace import cached, stage
 
 # One pass builds the histograms of at most this many nodes, which bounds what is fetched.
 NODES_PER_PASS = 4096
@@ -181,7 +181,7 @@ def fit_tree_per_group(
     aggregation, and the others are grown together, in waves if they are very many.
     """
     examples = _narrow(rows, features, group).where(F.isnotnull(group))
-    roots = checkpoint(examples.groupBy(group).agg(*map(F.expr, _NODE_STATISTICS)))
+    roots = stage(examples.groupBy(group).agg(*map(F.expr, _NODE_STATISTICS)))
     can_split = F.col("n_rows") >= 2 * limits.min_samples
     large = roots.where(can_split).orderBy(group)
     wave_size = max(1, NODES_PER_WAVE // 2 ** (limits.max_depth + 1))

@@ -63,14 +63,6 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage with a reliable checkpoint. Suits small results."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that tries dictionaries on text only. On measurements they double the write time."""
     setting = "parquet.enable.dictionary"

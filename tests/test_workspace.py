@@ -15,11 +15,12 @@ def session_without_shared_folder(master):
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
-def test_staged_tables_and_checkpoints_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in workspace.stage(spark.range(3)).inputFiles())
-    assert workspace.checkpoint(spark.range(3)).count() == 3
-    assert shared in spark.sparkContext.getCheckpointDir()
+@pytest.mark.parametrize("stage", [workspace.stage, workspace.stage_and_release])
+def test_staged_tables_lie_in_the_shared_folder(spark, stage):
+    staged = stage(spark.range(3).distinct())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
+    assert staged.count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
