@@ -66,6 +66,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
         option("--rate", default=Schedule.rate, meaning="learning rate")
         option("--epochs", default=Schedule.epochs, meaning="passes over the training rows")
         option("--batch-size", default=Schedule.batch_size, meaning="rows per step")
+        option("--shard-size", default=Schedule.shard_size, meaning="rows that train in sequence")
     if limits := command.limits:
         option("--max-depth", "--maxDepth", default=limits.max_depth, meaning="deepest level")
         option("--num-bins", "--numBins", default=limits.num_bins, meaning="bins per feature")
@@ -89,7 +90,9 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     if command.holdout:
         options["holdout"] = Holdout(args.test_share, args.seed)
     if command.schedule:
-        options["schedule"] = Schedule(args.rate, args.epochs, args.batch_size, args.seed)
+        options["schedule"] = Schedule(
+            args.rate, args.epochs, args.batch_size, args.seed, args.shard_size
+        )
     if command.limits:
         options["limits"] = TreeLimits(args.max_depth, args.num_bins, args.min_samples)
     if command.fail_fast:

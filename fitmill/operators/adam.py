@@ -16,7 +16,10 @@ BETA_2 = 0.999
 EPSILON = 1e-8
 
 SHARD_SCHEMA = "shard int, matrix binary"
-TOTALS_SCHEMA = "start_loss double, last_batch_loss double, steps double, state array<double>"
+TOTALS_SCHEMA = (
+    "start_loss double, steps double, state array<double>, "
+    "last_shard bigint, last_batch_loss double"
+)
 
 
 class Epoch(NamedTuple):
@@ -44,7 +47,9 @@ def _losses(margins: np.ndarray, is_fraud: np.ndarray, positive_weight: float) -
     return np.where(is_fraud, positive_weight, 1.0) * misses
 
 
-def _train_shard(shard: int, x: np.ndarray, is_fraud: np.ndarray, epoch: Epoch) -> np.ndarray:
+def _train_shard(
+    shard: int, x: np.ndarray, is_fraud: np.ndarray, epoch: Epoch
+) -> tuple[float, np.ndarray]:
     """The last batch's loss, the step count and the state after one pass in a fresh order."""
     weights, first, second = epoch.state.copy()
     steps = epoch.steps_taken
@@ -62,25 +67,28 @@ def _train_shard(shard: int, x: np.ndarray, is_fraud: np.ndarray, epoch: Epoch)
         spread = np.sqrt(second / (1 - BETA_2**steps)) + EPSILON
         weights -= epoch.rate * first / (1 - BETA_1**steps) / spread
     last_loss = _losses(margins, batch_fraud, epoch.positive_weight).mean()
-    return np.concatenate([[last_loss, steps], weights, first, second])
+    return last_loss, np.concatenate([[steps], weights, first, second])
 
 
 def run_epoch(epoch: Epoch, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train each shard of a task separately, and sum the outcomes weighted by row count."""
     weights = epoch.state[0]
-    start_loss, outcome = 0.0, np.zeros(2 + epoch.state.size)
+    start_loss, outcome, last = 0.0, np.zeros(1 + epoch.state.size), (-1, 0.0)
     for batch in shards:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["matrix"]):
             matrix = np.frombuffer(packed.as_buffer()).reshape(-1, len(weights) + 1)
             x, is_fraud = matrix[:, :-1], matrix[:, -1] == 1
             start_loss += _losses(x @ weights, is_fraud, epoch.positive_weight).sum()
             if epoch.rate:
-                outcome += len(x) * _train_shard(shard, x, is_fraud, epoch)
+                last_loss, trained = _train_shard(shard, x, is_fraud, epoch)
+                outcome += len(x) * trained
+                last = max(last, (shard, last_loss))
     yield pa.record_batch(
         {
             "start_loss": [start_loss],
-            "last_batch_loss": [outcome[0]],
-            "steps": [outcome[1]],
-            "state": [outcome[2:]],
+            "steps": [outcome[0]],
+            "state": [outcome[1:]],
+            "last_shard": [last[0]],
+            "last_batch_loss": [last[1]],
         }
     )

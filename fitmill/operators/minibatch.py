@@ -29,12 +29,6 @@ log = logging.getLogger(__name__)
 # The task code travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(adam)
 
-ROWS_PER_SHARD = 65_536
-
-# Averaging k shards leaves a k-th of the steps, so the rate grows with k (Goyal et al., 2017),
-# up to a factor at which training is still smooth.
-_MAX_RATE_FACTOR = 16
-
 # An epoch fetches one row of about a kilobyte from each task.
 _SHARDS_PER_TASK = 8
 _MAX_TASKS = 50_000
@@ -42,21 +36,26 @@ _MAX_TASKS = 50_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """The learning rate, the passes over the rows, the rows per step and the shuffles' seed."""
+    """The learning rate, the passes over the rows, the rows per step and the shuffles' seed.
+
+    An epoch takes about `shard_size` / `batch_size` steps in a row, whatever the table's size.
+    Larger shards learn more per epoch; smaller ones use more tasks and less memory.
+    """
 
     rate: float = 0.001
     epochs: int = 10
     batch_size: int = 1024
     seed: int = DEFAULT_SEED
+    shard_size: int = 65_536
 
     def __post_init__(self) -> None:
-        if self.rate <= 0 or self.epochs < 1 or self.batch_size < 1:
-            raise ValueError(f"rate, epochs and batch_size must be positive: {self}")
+        if self.rate <= 0 or min(self.epochs, self.batch_size, self.shard_size) < 1:
+            raise ValueError(f"rate, epochs, batch_size and shard_size must be positive: {self}")
 
 
 @dataclass(frozen=True)
 class EpochReport:
-    """The model after an epoch, its loss on all training rows, and the loss of the last batch."""
+    """The model after an epoch, its loss on all rows, and that of the last shard's last batch."""
 
     epoch: int
     scaled_model: LinearModel
@@ -93,10 +92,13 @@ def _shards(
     )
 
 
-def _averages(shards: DataFrame, epoch: adam.Epoch, n_rows: int) -> dict[str, np.ndarray]:
+def _run_epoch(shards: DataFrame, epoch: adam.Epoch, n_rows: int) -> dict[str, np.ndarray]:
+    """The averages over all shards, and the loss of the epoch's very last batch."""
     totals = shards.mapInArrow(partial(adam.run_epoch, epoch), adam.TOTALS_SCHEMA)
     per_task = totals.toArrow().to_pydict()
-    return {name: np.sum(values, axis=0) / n_rows for name, values in per_task.items()}
+    _, last_batch_loss = max(zip(per_task.pop("last_shard"), per_task.pop("last_batch_loss")))
+    averages = {name: np.sum(values, axis=0) / n_rows for name, values in per_task.items()}
+    return averages | {"last_batch_loss": last_batch_loss}
 
 
 def fit_minibatch(
@@ -113,19 +115,19 @@ def fit_minibatch(
     """
     scaler = Scaler.z_score(facts.moments)
     n_rows = facts.classes.n_rows
-    n_shards = math.ceil(n_rows / max(ROWS_PER_SHARD, schedule.batch_size))
+    n_shards = math.ceil(n_rows / max(schedule.shard_size, schedule.batch_size))
     epoch = adam.Epoch(
         number=1,
         state=np.zeros((3, len(scaler.features) + 1)),
         steps_taken=0.0,
-        rate=schedule.rate * min(n_shards, _MAX_RATE_FACTOR),
+        rate=schedule.rate,
         batch_size=schedule.batch_size,
         positive_weight=positive_weight or facts.classes.genuine_per_fraud,
         seed=schedule.seed,
     )
     history = []
     with cached(_shards(rows, key, facts.label, scaler, n_shards, schedule.seed)) as shards:
-        trained = _averages(shards, epoch, n_rows)
+        trained = _run_epoch(shards, epoch, n_rows)
         for number in range(1, schedule.epochs + 1):
             # The pass that trains the next epoch also measures the loss that this one ended with.
             epoch = epoch._replace(
@@ -136,7 +138,7 @@ def fit_minibatch(
             )
             last_batch_loss = float(trained["last_batch_loss"])
             log.info("epoch %d, last batch loss %.4f", number, last_batch_loss)
-            trained = _averages(shards, epoch, n_rows)
+            trained = _run_epoch(shards, epoch, n_rows)
             *weights, intercept = epoch.state[0].tolist()
             model = LinearModel(scaler.features, tuple(weights), intercept)
             loss = float(trained["start_loss"])

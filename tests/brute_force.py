@@ -24,6 +24,10 @@ def balanced_weights(labels, fraud_share=None):
     return np.where(labels == 1, 1 - share, share)
 
 
+def fraud_weights(labels):
+    return np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1)
+
+
 def lowest_loss(x, labels, weights, intercept=True):
     """The weighted mean log loss at the optimum, by damped Newton steps."""
     x = x / np.maximum(np.abs(x).max(axis=0), 1e-300)
@@ -61,6 +65,16 @@ def sequential_adam(x, labels, row_weights, epochs=10, batch_size=1024, rate=0.0
     return coefficients
 
 
+def share_of_sequential_fall(margins, x, labels, row_weights):
+    """How far the loss has fallen from zero weights, relative to textbook Adam's fall."""
+    z = standardised(x)
+    start, reached, sequential = (
+        (row_weights * log_losses(own, labels)).mean()
+        for own in (0 * margins, margins, z @ sequential_adam(z, labels, row_weights))
+    )
+    return (start - reached) / (start - sequential)
+
+
 def pairwise_auc(margins, labels):
     differences = margins[labels == 1][:, None] - margins[labels == 0][None, :]
     return ((differences > 0) + (differences == 0) / 2).mean()

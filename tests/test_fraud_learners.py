@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.layouts import CARD_FEATURES
-from fitmill.operators import cards, minibatch
+from fitmill.operators import cards
 from fitmill.operators.frames import small_frame
 from fitmill.operators.logistic import fit_plain, fit_weighted, profile
 from fitmill.operators.minibatch import Schedule, fit_minibatch
@@ -16,7 +16,14 @@ from fitmill.plans import fraud_training
 from fitmill.plans.ingest import card_scan_strict
 from fitmill.sources.tables import read_table
 from tests import brute_force
-from tests.brute_force import balanced_weights, card_matrix, log_losses, lowest_loss
+from tests.brute_force import (
+    balanced_weights,
+    card_matrix,
+    fraud_weights,
+    log_losses,
+    lowest_loss,
+    share_of_sequential_fall,
+)
 
 CHANGES = {
     "unchanged": {},
@@ -38,10 +45,6 @@ def changed(spark, data_dir, change):
     return rows, profile(rows, CARD_FEATURES, "class"), *card_matrix(rows)
 
 
-def fraud_weights(labels):
-    return np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1)
-
-
 @pytest.mark.parametrize("change", CHANGES)
 def test_the_weighted_fit_reaches_the_lowest_loss(spark, awkward_dir, change):
     rows, facts, x, labels = changed(spark, awkward_dir, change)
@@ -103,11 +106,7 @@ def test_full_batches_follow_textbook_adam(spark, awkward_dir):
     assert x @ fit.model.weights + fit.model.intercept == pytest.approx(z @ expected, abs=1e-5)
 
 
-@pytest.mark.parametrize("rows_per_shard", [65_536, 1024])
-def test_minibatch_training_keeps_pace_with_sequential_adam(
-    spark, sample_dir, monkeypatch, rows_per_shard
-):
-    monkeypatch.setattr(minibatch, "ROWS_PER_SHARD", rows_per_shard)
+def test_minibatch_training_keeps_pace_with_sequential_adam(spark, sample_dir):
     x, labels = card_matrix(usable(spark, sample_dir))
     z, weights = brute_force.standardised(x), fraud_weights(labels)
 
@@ -123,11 +122,36 @@ def test_minibatch_training_keeps_pace_with_sequential_adam(
     assert start - reported.loss.iloc[-1] > 0.6 * sequential_fall
 
 
-def test_minibatch_training_ignores_the_layout_of_its_input(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(minibatch, "ROWS_PER_SHARD", 50)
+@pytest.mark.parametrize("n_shards", [1, 16])
+def test_training_keeps_pace_just_above_this_many_shards(spark, n_shards):
+    features = ["a", "b", "c"]
+    rows = spark.range(n_shards * Schedule.shard_size + 1, numPartitions=4).selectExpr(
+        "id",
+        "int(rand(1) < 0.05) AS y",
+        *(f"randn({at + 2}) + 0.5 * y AS {name}" for at, name in enumerate(features)),
+    )
+    model = fit_minibatch(rows, "id", profile(rows, features, "y")).model
+    x, labels = np.hsplit(brute_force.matrix(rows, [*features, "y"]), [3])
+    margins, labels = x @ model.weights + model.intercept, labels.ravel()
+    assert share_of_sequential_fall(margins, x, labels, fraud_weights(labels)) > 0.6
+
+
+def test_many_shards_use_the_given_rate_and_report_a_real_batch(spark):
+    rows = spark.range(40).selectExpr("id", "double(id % 2) AS x", "int(id % 2) AS y")
+    facts = profile(rows, ["x"], "y")
+    one_step_each = Schedule(rate=0.01, epochs=1, batch_size=10, shard_size=10)
+    (report,) = fit_minibatch(rows, "id", facts, one_step_each).history
+    assert 0.0099 < report.scaled_model.weights[0] < 0.0201
+
+    single_rows = Schedule(rate=1e-9, epochs=1, batch_size=1, shard_size=2)
+    (report,) = fit_minibatch(rows, "id", facts, single_rows, positive_weight=5).history
+    assert round(report.last_batch_loss / np.log(2), 5) in (1, 5)
+
+
+def test_minibatch_training_ignores_the_layout_of_its_input(spark, awkward_dir):
     rows, facts, *_ = changed(spark, awkward_dir, "unchanged")
     one, other = (
-        fit_minibatch(each, "txn_id", facts, Schedule(epochs=2, batch_size=16)).model
+        fit_minibatch(each, "txn_id", facts, Schedule(epochs=2, batch_size=16, shard_size=50)).model
         for each in (rows, rows.orderBy(F.rand(5)).repartition(7))
     )
     assert one == other
@@ -139,7 +163,9 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, sample_dir, tmp
     x, labels = card_matrix(rows)
     folds, probabilities = brute_force.matrix(rows, ["fold", "fraud_probability"]).T
     x, margins = np.column_stack([x, np.ones(len(x))]), np.log(probabilities / (1 - probabilities))
-    reported = dict(spark.read.parquet(f"{tmp_path}/fold_metrics").select("fold", "auc").collect())
+    table = spark.read.parquet(f"{tmp_path}/fold_metrics")
+    assert table.columns == ["fold", "auc", "fraud_precision", "fraud_recall", "fraud_f1"]
+    reported = {fold: metrics for fold, *metrics in table.collect()}
     for fold in range(5):
         own = folds == fold
         model = np.linalg.lstsq(x[own], margins[own])[0]
@@ -147,8 +173,12 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, sample_dir, tmp
         weights = balanced_weights(labels[~own])
         loss = np.average(log_losses(x[~own] @ model, labels[~own]), weights=weights)
         assert loss < lowest_loss(x[~own], labels[~own], weights, intercept=False) + 1e-4
-        assert reported[fold] == pytest.approx(brute_force.pairwise_auc(margins[own], labels[own]))
-    assert reported.pop(None) == pytest.approx(np.mean(list(reported.values())))
+        flagged, fraud = margins[own] > 0, labels[own] == 1
+        precision, recall = fraud[flagged].mean(), flagged[fraud].mean()
+        auc = brute_force.pairwise_auc(margins[own], labels[own])
+        f1 = 2 * precision * recall / (precision + recall)
+        assert reported[fold] == pytest.approx([auc, precision, recall, f1])
+    assert reported.pop(None) == pytest.approx(np.mean(list(reported.values()), axis=0))
 
 
 def test_compared_metrics_follow_from_the_reported_weights(spark, awkward_dir):
@@ -163,3 +193,11 @@ def test_compared_metrics_follow_from_the_reported_weights(spark, awkward_dir):
         assert row.accuracy == pytest.approx(((margins > 0) == labels).mean())
         assert row.fraud_precision == pytest.approx(labels[margins > 0].mean())
         assert row.fraud_recall == pytest.approx((margins[labels == 1] > 0).mean())
+
+    x, labels = card_matrix(usable(spark, awkward_dir))
+    with_one, ones = np.column_stack([x, np.ones(len(x))]), np.ones(len(x))
+    margins = {row.variant: with_one @ json.loads(row.weights) for row in variants}
+    for variant, weights in (("weighted", balanced_weights(labels)), ("plain", ones)):
+        loss = np.average(log_losses(margins[variant], labels), weights=weights)
+        assert loss < lowest_loss(x, labels, weights, intercept=variant == "weighted") + 1e-3
+    assert share_of_sequential_fall(margins["minibatch"], x, labels, fraud_weights(labels)) > 0.6

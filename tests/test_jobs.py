@@ -12,6 +12,7 @@ from fitmill import cli
 from fitmill.errors import InputError, OutputError, TrainingDataError
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators import cards, trips
+from fitmill.operators.minibatch import Schedule
 from fitmill.operators.sampling import random_split
 from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, TreeLimits
 from fitmill.plans import fraud_jobs, trip_jobs
@@ -99,6 +100,21 @@ def test_the_minibatch_fraud_job(spark, sample_dir, tmp_path):
     assert list(metrics)[10:] == ["AUC", "Accuracy", "Precision", "Recall", "F1 Score"]
     assert float(metrics["Recall"]) == pytest.approx((margins[~train & (labels == 1)] > 0).mean())
     assert len(report(kept(tmp_path, "preview"))) == 5
+    training = (each[train] for each in (margins, x, labels, brute_force.fraud_weights(labels)))
+    assert brute_force.share_of_sequential_fall(*training) > 0.6
+
+
+def test_the_minibatch_job_scales_by_training_rows_and_weighs_by_all(spark, awkward_dir):
+    transactions = read_table(spark, awkward_dir, "card_transactions")
+    full_batches = Schedule(rate=0.1, epochs=4, batch_size=10_000)
+    result = fraud_jobs.run_minibatch_job(transactions, schedule=full_batches)
+    rows = joined(result.predictions, cards.usable(transactions), ["txn_id"]).orderBy("txn_id")
+    x, labels = brute_force.card_matrix(rows)
+    train = brute_force.matrix(rows, ["held_out"]).ravel() == 0
+    z, weights = brute_force.standardised(x[train]), brute_force.fraud_weights(labels)[train]
+    expected = z @ brute_force.sequential_adam(z, labels[train], weights, 4, 10_000, 0.1)
+    margins = x[train] @ result.model.weights + result.model.intercept
+    assert margins == pytest.approx(expected, abs=1e-6)
 
 
 def check_tree_laws(table, features, column="prediction"):
