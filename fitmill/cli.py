@@ -59,6 +59,13 @@ def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
     for name, table in command.inputs.items():
         parser.add_argument(name, help=f"CSV files, or a folder that holds {table}.parquet")
     parser.add_argument("--output", required=True, help="folder for predictions, reports and model")
+    parser.add_argument(
+        "--single-file",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="write the predictions as one file (the default), or as parts from all tasks at once",
+    )
+    parser.add_argument("--verbose", action="store_true", help="show Spark's own log as well")
     if command.holdout:
         option("--test-share", default=Holdout.test_share, meaning="share of rows to hold out")
         option("--seed", default=Holdout.seed, meaning="seed of all random choices")
@@ -86,7 +93,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Load the inputs that the arguments name, and run the chosen job on them."""
-    command, options = _COMMANDS[args.job], {"output_dir": args.output}
+    command = _COMMANDS[args.job]
+    options = {"output_dir": args.output, "single_file": args.single_file}
     if command.holdout:
         options["holdout"] = Holdout(args.test_share, args.seed)
     if command.schedule:
@@ -106,8 +114,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(message)s", stream=sys.stdout)
     logging.getLogger("fitmill").setLevel(logging.INFO)
+    spark = build_session(f"fitmill {args.job}")
+    if not args.verbose:
+        spark.sparkContext.setLogLevel("OFF")
     try:
-        run_job(build_session(f"fitmill {args.job}"), args)
+        run_job(spark, args)
     except FitmillError as error:
         print(f"fitmill: {error}", file=sys.stderr)
         return 1

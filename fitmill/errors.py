@@ -1,5 +1,14 @@
 """Errors that a job raises on purpose, because its input or setting cannot give a right result."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE\b.*? file (\S+)\. ")
+
 
 class FitmillError(Exception):
     """Base class of the errors below."""
@@ -19,3 +28,14 @@ class TrainingDataError(FitmillError, ValueError):
 
 class OutputError(FitmillError):
     """The output cannot be written."""
+
+
+@contextmanager
+def naming_unreadable_files() -> Iterator[None]:
+    """Turn a task's failure to read a file, such as a cut-off archive, into an `InputError`."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if failure := _FAILED_READ.search(str(error)):
+            raise InputError(f"cannot read {failure[1]}: the file is damaged or gone") from error
+        raise

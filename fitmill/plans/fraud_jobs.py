@@ -2,6 +2,7 @@
 
 Each `run_*` function takes the loaded input and fills a `JobOutput`. Metrics and the export cover
 the held-out rows. The model is kept for unscaled features, laid out like `linear_weights`.
+Without `single_file`, the export is written in parts by all tasks at once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitmill.errors import naming_unreadable_files
 from fitmill.operators import cards
 from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
@@ -54,6 +56,7 @@ def _deliver(
     keys: Sequence[str],
     n_input_rows: int,
     output_dir: str | None,
+    single_file: bool,
 ) -> JobResult:
     """Score all rows of a split once, then evaluate and export the held-out ones."""
     spark = split.sparkSession
@@ -71,17 +74,19 @@ def _deliver(
         spark,
         lambda: output.report_metrics(measure()),
         lambda: output.report_counts(count_rows(scored, n_input_rows)),
-        lambda: write_csv(export, output.predictions_path, n_input_rows),
+        lambda: write_csv(export, output.predictions_path, single_file=single_file),
         lambda: output.keep("model", weights_table(spark, {trained.name: trained.model})),
     )
     return JobResult(scored.drop("margin"), trained.model, metrics, counts, output)
 
 
+@naming_unreadable_files()
 def run_weighted_job(
     transactions: DataFrame,
     output_dir: str | None = None,
     holdout: Holdout = Holdout(),
     profile_training_only: bool = False,
+    single_file: bool = True,
 ) -> JobResult:
     """Scale the features to unit deviation, weight the classes, and fit with an intercept.
 
@@ -96,14 +101,16 @@ def run_weighted_job(
     scaled = model.scaled(Scaler.unit_deviation(facts.moments))
     opening = {"Coefficients": scaled.weights, "Intercept": scaled.intercept}
     trained = _Trained("weighted", model, opening, CLASS_WEIGHTED_LINES)
-    return _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
+    return _deliver(trained, split, ["txn_id"], transactions.count(), output_dir, single_file)
 
 
+@naming_unreadable_files()
 def run_plain_job(
     lines: DataFrame,
     output_dir: str | None = None,
     holdout: Holdout = Holdout(),
     fail_fast: bool = False,
+    single_file: bool = True,
 ) -> JobResult:
     """Read card files strictly and fit without weights or intercept.
 
@@ -116,16 +123,18 @@ def run_plain_job(
         model = fit_plain(training, profile(training, cards.feature_columns(transactions), LABEL))
         opening = {"Model Weights": model.weights, "Model Intercept": model.intercept}
         trained = _Trained("plain", model, opening, CLASS_WEIGHTED_LINES)
-        result = _deliver(trained, split, LINE_KEY, transactions.count(), output_dir)
+        result = _deliver(trained, split, LINE_KEY, transactions.count(), output_dir, single_file)
     result.output.keep("refused_files", scan.refused)
     return result
 
 
+@naming_unreadable_files()
 def run_minibatch_job(
     transactions: DataFrame,
     output_dir: str | None = None,
     holdout: Holdout = Holdout(),
     schedule: Schedule = Schedule(),
+    single_file: bool = True,
 ) -> JobResult:
     """Split by class, standardise by the training rows, and train in mini-batches.
 
@@ -142,7 +151,7 @@ def run_minibatch_job(
     facts = profile(training, cards.feature_columns(transactions), LABEL)
     fit = fit_minibatch(training, "txn_id", facts, schedule, classes.genuine_per_fraud)
     trained = _Trained("minibatch", fit.model, fit.loss_lines(), FRAUD_CLASS_LINES)
-    result = _deliver(trained, split, ["txn_id"], transactions.count(), output_dir)
+    result = _deliver(trained, split, ["txn_id"], transactions.count(), output_dir, single_file)
     first = result.predictions.where("held_out").orderBy("txn_id").take(_PREVIEW_ROWS)
     preview = {f"Transaction {row.txn_id}": row.prediction for row in first}
     result.output.report_preview(preview)

@@ -98,7 +98,7 @@ def fraud_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_predictions_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Export each run's latest score per transaction as CSV, and return what the files hold.
 
@@ -110,5 +110,5 @@ def fraud_predictions_export(
     probability = sigmoid(F.col("margin")).alias("fraud_probability")
     rows = latest.select(RUN, *details.columns, "prediction", probability)
     path = f"{output_folder(spark, output_dir)}/predictions"
-    stored = write_csv(rows.withColumnsRenamed(FILE_HEADINGS), path, scores.count(), per=[RUN])
+    stored = write_csv(rows.withColumnsRenamed(FILE_HEADINGS), path, [RUN], single_file)
     return stored.toDF(*rows.columns)

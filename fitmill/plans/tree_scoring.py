@@ -97,7 +97,7 @@ def trip_metrics_report(
 
 
 def trip_prediction_text_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Publish each tree's predictions for the unlabelled files, and return what the files hold.
 
@@ -109,6 +109,6 @@ def trip_prediction_text_export(
     return publish_predictions(
         walked.withColumnRenamed("prediction", "y_pred"),
         output_dir or f"{output_folder(spark, None)}/predictions",
-        lines.count(),
-        folders=small_frame(spark, zip(forest.names), "tree_name string"),
+        small_frame(spark, zip(forest.names), "tree_name string"),
+        single_file,
     )

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitmill.errors import naming_unreadable_files
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators.frames import spread
 from fitmill.operators.regression_metrics import regression_metrics, with_residual
@@ -37,7 +38,12 @@ def _score(split: DataFrame, features: Sequence[str], tree: Tree, output: JobOut
 
 
 def _deliver(
-    name: str, tree: Tree, scored: DataFrame, counts: Mapping[str, int], output: JobOutput
+    name: str,
+    tree: Tree,
+    scored: DataFrame,
+    counts: Mapping[str, int],
+    output: JobOutput,
+    single_file: bool,
 ) -> JobResult:
     """Evaluate and export the held-out rows."""
     held_out = scored.where("held_out").select("id", "label", "prediction", "residual")
@@ -46,17 +52,19 @@ def _deliver(
         output.spark,
         lambda: output.report_metrics(report_lines(measured.first(), REGRESSION_LINES)),
         lambda: output.report_counts(counts),
-        lambda: write_csv(held_out, output.predictions_path, counts["Held-out rows"]),
+        lambda: write_csv(held_out, output.predictions_path, single_file=single_file),
         lambda: output.keep("model", nodes_table(output.spark, {name: tree})),
     )
     return JobResult(scored, tree, metrics, counts, output)
 
 
+@naming_unreadable_files()
 def run_indexed_job(
     trips: DataFrame,
     output_dir: str | None = None,
     holdout: Holdout = Holdout(),
     limits: TreeLimits = QUANTILE_LIMITS,
+    single_file: bool = True,
 ) -> JobResult:
     """Fit on nine features, with distance and the flag as a category. Trips are held out by id.
 
@@ -70,14 +78,16 @@ def run_indexed_job(
     output = JobOutput(trips.sparkSession, output_dir)
     scored = _score(split, INDEXED_FEATURES, tree, output)
     output.keep("flag_index", flags)
-    return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output)
+    return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output, single_file)
 
 
+@naming_unreadable_files()
 def run_positional_job(
     lines: DataFrame,
     output_dir: str | None = None,
     holdout: Holdout = Holdout(),
     limits: TreeLimits = QUANTILE_LIMITS,
+    single_file: bool = True,
 ) -> JobResult:
     """Read trip files by position, skipping malformed lines, and fit on eight numeric features."""
     scan = trip_files.read_by_position(lines)
@@ -88,7 +98,7 @@ def run_positional_job(
         scored = _score(split, CONTINUOUS_FEATURES, tree, output)
         n_kept = kept.count()
     counts = {"Malformed lines": scan.data_lines.count() - n_kept, **count_rows(scored, n_kept)}
-    return _deliver("positional", tree, scored, counts, output)
+    return _deliver("positional", tree, scored, counts, output, single_file)
 
 
 def _training_fit(examples: DataFrame, tree: Tree) -> dict[str, str]:
@@ -96,12 +106,14 @@ def _training_fit(examples: DataFrame, tree: Tree) -> dict[str, str]:
     return {f"Train {name}": f"{measured[name.lower()]:.6f}" for name in ("RMSE", "MAE", "R2")}
 
 
+@naming_unreadable_files()
 def run_equal_width_job(
     train_lines: DataFrame,
     test_lines: DataFrame,
     output_dir: str | None = None,
     limits: TreeLimits = EQUAL_WIDTH_LIMITS,
     fail_fast: bool = False,
+    single_file: bool = True,
 ) -> JobResult:
     """Grow an equal-width tree on all labelled files, and predict the trips of unlabelled ones.
 
@@ -139,7 +151,7 @@ def run_equal_width_job(
     }
     run_together(
         spark,
-        lambda: publish_predictions(scored, output.predictions_path, n_test),
+        lambda: publish_predictions(scored, output.predictions_path, single_file=single_file),
         lambda: output.report_metrics(metrics),
         lambda: output.report_counts(counts),
         lambda: output.keep("model", nodes_table(spark, {"equal_width": tree})),

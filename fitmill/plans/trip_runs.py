@@ -64,7 +64,7 @@ def trip_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_residuals_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Export each run's latest estimate and residual per trip as CSV; return what the files hold.
 
@@ -72,4 +72,4 @@ def trip_residuals_export(
     """
     rows = _latest(spark, data_dir).select(RUN, "id", "label", "prediction", "residual")
     path = f"{output_folder(spark, output_dir)}/residuals"
-    return write_csv(rows, path, _estimates(spark, data_dir).count(), per=[RUN])
+    return write_csv(rows, path, [RUN], single_file)

@@ -3,29 +3,26 @@
 Tables and published predictions are never replaced. A CSV export or a report replaces its own
 earlier version, but never a folder that something else made.
 
-An export is one file per folder, as its readers expect. Everything is computed and formatted in
-parallel first, so the one writing task only copies text. Beyond `MAX_ROWS_PER_FILE` a folder gets
-several files instead, each with the header, so that no task ever has to write an unbounded file.
+By default an export is one file per folder, as its readers expect. Everything is computed and
+formatted in parallel first, but one task has to copy all the text. With `single_file=False` every
+task writes its own part, each with the header, and nothing is shuffled; choose that for large data.
 """
 
-import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill import storage
-from fitmill.errors import OutputError
+from fitmill.errors import OutputError, naming_unreadable_files
 from fitmill.functions.csv import quote_if_needed, split_fields
-from fitmill.operators.frames import evaluate_once, small_frame
+from fitmill.operators.frames import evaluate_once, shuffle_partitions, small_frame
 from fitmill.workspace import parquet_writer, run_together
 
-MAX_ROWS_PER_FILE = 50_000_000
-
 PREDICTION_HEADER = "id,y_pred"
 
 # Standard quoting, with padding kept as part of a value.
@@ -48,17 +45,23 @@ def require_absent(spark: SparkSession, path: str) -> None:
 def _writing(spark: SparkSession, path: str, replaceable: bool = False) -> Iterator[str]:
     """Give the save mode for `path`, and turn a failure to write into an `OutputError`.
 
-    A replaceable output is claimed by a marker beside it when it is first written.
+    A replaceable output is claimed by a marker beside it when it is first written. It may then go
+    into a folder that exists, if that is empty.
     """
     parent, slash, name = path.rpartition("/")
     claim = f"{parent}{slash}_{name}.replaceable"
     try:
-        is_ours = replaceable and storage.exists(spark, claim)
-        if not is_ours:
+        if replaceable and storage.exists(spark, claim):
+            mode = "overwrite"
+        elif replaceable and storage.is_empty_folder(spark, path):
+            mode = "append"
+        else:
             require_absent(spark, path)
+            mode = "errorifexists"
         if replaceable:
             storage.touch(spark, claim)
-        yield "overwrite" if is_ours else "errorifexists"
+        with naming_unreadable_files():
+            yield mode
     except Py4JJavaError as error:
         raise OutputError(f"cannot write {path}: {error.java_exception.getMessage()}") from error
 
@@ -73,18 +76,9 @@ def _from_folder_names(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     return rows.withColumns(decoded) if per else rows
 
 
-def _count_files(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-
-
-def _file_no(n_files: int, *spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(n_files)) if n_files > 1 else F.expr("0L")
-
-
-def _task_per_file(rows: DataFrame, n_files: int, per: Sequence[str]) -> DataFrame:
-    """Bring the rows of each folder's `file_no` together; different folders are written at once."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(n_files, cores) if per else n_files, *per, "file_no")
+def _task_per_folder(rows: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Bring the rows of each folder together; different folders are written at once."""
+    return rows.repartition(shuffle_partitions(rows), *per) if per else rows.repartition(1)
 
 
 def write_table(rows: DataFrame, path: str, per: Sequence[str] = ()) -> DataFrame:
@@ -103,23 +97,23 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def write_sides(split: DataFrame, folder: str) -> None:
-    """Write the two sides of a split by `held_out` as the tables `train` and `test`."""
-    train, test = (split.where(side).drop("held_out") for side in ("NOT held_out", "held_out"))
-    write_tables(folder, train=train, test=test)
+    """Write a split by `held_out`, in one pass, as `split/side=train` and `split/side=test`."""
+    sides = split.withColumn("side", F.expr("if(held_out, 'test', 'train')")).drop("held_out")
+    write_table(sides, f"{folder}/split", per=["side"])
 
 
-def write_csv(rows: DataFrame, path: str, max_rows: int, per: Sequence[str] = ()) -> DataFrame:
+def write_csv(
+    rows: DataFrame, path: str, per: Sequence[str] = (), single_file: bool = True
+) -> DataFrame:
     """Overwrite a CSV export, with a folder per value of `per`, and return what it holds.
 
-    `max_rows` is any upper bound on the rows of one folder. Numbers keep all their digits.
+    Numbers keep all their digits.
     """
-    spark, n_files = rows.sparkSession, _count_files(max_rows)
+    spark = rows.sparkSession
     texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
-    if per:
-        dealt = _to_folder_names(texts, per).withColumn("file_no", _file_no(n_files, *rows.columns))
-        files = _task_per_file(dealt, n_files, per).drop("file_no")
-    else:
-        files = texts.repartition(n_files)
+    files = _to_folder_names(texts, per)
+    if single_file:
+        files = _task_per_folder(files, per)
     with _writing(spark, path, replaceable=True) as mode:
         files.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(path, mode=mode)
 
@@ -131,38 +125,38 @@ def write_csv(rows: DataFrame, path: str, max_rows: int, per: Sequence[str] = ()
     return _from_folder_names(stored, per).select(rows.columns)
 
 
+def _under_headers(predictions: DataFrame, folders: DataFrame) -> DataFrame:
+    """The lines of each folder in one task, the header first."""
+    per = folders.columns
+    headers = folders.withColumns({"is_header": F.lit(True), "value": F.lit(PREDICTION_HEADER)})
+    line = F.concat_ws(",", quote_if_needed(F.col("id")), "y_pred")
+    body = predictions.select(*per, F.lit(False).alias("is_header"), line.alias("value"))
+    lines = _task_per_folder(_to_folder_names(headers.unionByName(body), per), per)
+    return lines.sortWithinPartitions(*per, F.desc("is_header")).drop("is_header")
+
+
 def publish_predictions(
-    predictions: DataFrame, path: str, max_rows: int, folders: DataFrame | None = None
+    predictions: DataFrame, path: str, folders: DataFrame | None = None, single_file: bool = True
 ) -> DataFrame:
     """Write new `id,y_pred` text files, header first, and return what they hold.
 
-    `predictions` come from the lines (file_name, line_no). Each row of `folders` gets a folder of
-    its own, even if no prediction belongs to it.
+    Each row of `folders` names a folder. With `single_file` it gets its file even if no prediction
+    belongs to it.
     """
     spark = predictions.sparkSession
     folders = spark.range(1).select() if folders is None else folders
-    per, n_files = folders.columns, _count_files(max_rows)
+    per = folders.columns
+    rows = predictions.select(*per, "id", "y_pred")
     if per and folders.isEmpty():
-        return predictions.select(*per, "id", "y_pred").limit(0)
-    headers = folders.select(
-        *per,
-        F.expr(f"explode(sequence(0L, {n_files - 1})) AS file_no"),
-        F.lit(True).alias("is_header"),
-        F.lit(PREDICTION_HEADER).alias("value"),
-    )
-    body = predictions.select(
-        *per,
-        _file_no(n_files, "file_name", "line_no").alias("file_no"),
-        F.lit(False).alias("is_header"),
-        F.concat_ws(",", quote_if_needed(F.col("id")), "y_pred").alias("value"),
-    )
-    split = [*per, "file_no"] if n_files > 1 else per
-    lines = _task_per_file(_to_folder_names(headers.unionByName(body), per), n_files, per)
-    ordered = lines.sortWithinPartitions(*split, F.desc("is_header")).select(*split, "value")
+        return rows.limit(0)
+    if single_file:
+        writer = _under_headers(rows, folders).write.format("text")
+    else:
+        writer = _to_folder_names(rows, per).write.format("csv").options(**_CSV_OPTIONS)
     with _writing(spark, path) as mode:
-        ordered.write.mode(mode).partitionBy(*split).text(path)
+        writer.partitionBy(*per).save(path, mode=mode)
 
-    schema = ", ".join(f"{name} string" for name in ["value", *split])
+    schema = ", ".join(f"{name} string" for name in ["value", *per])
     stored = _from_folder_names(spark.read.schema(schema).text(path, lineSep="\n"), per)
     body = stored.where(F.col("value") != PREDICTION_HEADER)
     fields = evaluate_once(body, {"fields": split_fields("value")})

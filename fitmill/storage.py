@@ -20,6 +20,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def is_empty_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path) and not file_system.listStatus(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything inside a folder."""
     file_system, path = _resolve(spark, location)

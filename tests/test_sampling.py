@@ -28,7 +28,7 @@ def labelled(spark, n_genuine, n_fraud):
 
 
 def written_sides(spark, folder):
-    train, test = (spark.read.parquet(f"{folder}/{side}") for side in ("train", "test"))
+    train, test = (spark.read.parquet(f"{folder}/split/side={side}") for side in ("train", "test"))
     return train.selectExpr("*", "false AS held_out").union(test.selectExpr("*", "true"))
 
 

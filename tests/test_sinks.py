@@ -43,7 +43,7 @@ def test_a_folder_made_by_something_else_is_never_replaced(spark, tmp_path):
     spark.range(3).write.csv(path)
     before = snapshot(tmp_path)
     for write in (
-        lambda: sinks.write_csv(spark.range(1), path, 1),
+        lambda: sinks.write_csv(spark.range(1), path),
         lambda: sinks.write_report(spark, path, {"Name": 1}),
         lambda: sinks.write_table(spark.range(1), path),
     ):
@@ -57,22 +57,35 @@ def test_texts_and_numbers_survive_a_csv_file_exactly(spark, tmp_path):
     numbers = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 0.1 + 0.2, 2e23, 1e7]
     rows = [(text, number) for text in texts for number in numbers]
     table = small_frame(spark, rows, "text string, number double")
-    stored = sinks.write_csv(table, str(tmp_path / "out"), len(rows)).collect()
+    stored = sinks.write_csv(table, str(tmp_path / "out")).collect()
     assert sorted(repr(tuple(row)) for row in stored) == sorted(map(repr, rows))
     assert {text for text, _ in only_csv(tmp_path / "out")[1]} == set(texts)
 
 
 @pytest.mark.parametrize("export", [trip_residuals_export, trip_prediction_text_export])
-def test_an_export_too_large_for_one_task_becomes_several_files(
-    spark, awkward_dir, tmp_path, monkeypatch, export
-):
-    monkeypatch.setattr(sinks, "MAX_ROWS_PER_FILE", 300)
-    assert_matches_sql(export(spark, awkward_dir, f"{tmp_path}/out"), awkward_dir, export.__name__)
+def test_an_export_in_parts_holds_the_same_rows(spark, awkward_dir, tmp_path, configure, export):
+    configure("adaptive.coalescePartitions.enabled", False)
+    rows = export(spark, awkward_dir, f"{tmp_path}/out", single_file=False)
+    assert_matches_sql(rows, awkward_dir, export.__name__)
     files = part_files(tmp_path)
     assert len(files) > len(list(tmp_path.rglob("*_name=*")))
     assert len({tuple(csv_rows(path)[0]) for path in files}) == 1
 
 
+@pytest.mark.parametrize("write", [sinks.write_csv, sinks.publish_predictions])
+def test_parts_are_written_where_their_rows_are(spark, tmp_path, write):
+    rows = spark.range(30, numPartitions=3).selectExpr("string(id) id", "double(id div 10) y_pred")
+    write(rows, f"{tmp_path}/out", single_file=False)
+    parts = [{y_pred for _, y_pred in csv_rows(path)[1:]} for path in part_files(tmp_path)]
+    assert parts == [{"0.0"}, {"1.0"}, {"2.0"}]
+
+
+def test_an_export_may_go_into_an_empty_folder(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    for n_rows in (3, 2):
+        assert sinks.write_csv(spark.range(n_rows), f"{tmp_path}/out").count() == n_rows
+
+
 def test_published_predictions_start_with_the_header_and_are_never_replaced(
     spark, awkward_dir, tmp_path
 ):
