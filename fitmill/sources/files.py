@@ -3,15 +3,17 @@
 Large files are read in parallel splits, and still get exact line or row numbers.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import NumericType, StringType, StructType, TimestampType
 
 from fitmill import storage
-from fitmill.errors import InputError
+from fitmill.errors import InputError, naming_unreadable_files
 from fitmill.functions.numbers import parse_number
 from fitmill.functions.sqltext import identifier
 from fitmill.functions.times import parse_any_time
@@ -23,6 +25,7 @@ from fitmill.sources.tables import read_table, table_path
 from fitmill.workspace import stage
 
 
+@naming_unreadable_files()
 def _opened(read: Callable[[str], DataFrame], path: str) -> DataFrame:
     try:
         return read(path)
@@ -30,6 +33,7 @@ def _opened(read: Callable[[str], DataFrame], path: str) -> DataFrame:
         raise InputError(f"cannot read {path}: {error.getMessage()}") from error
 
 
+@naming_unreadable_files()
 def _numbered(
     rows: DataFrame, columns: Sequence[Column], name: str, by: Sequence[str]
 ) -> DataFrame:
@@ -71,24 +75,33 @@ class _HeadedCsv:
     """CSV files with a header, whose columns are found by tidied name.
 
     Inferring their types takes an extra pass. Without it, values are parsed from text as needed.
+    The columns `texts` stay as written, however much they look like numbers.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, required: Sequence[str], infer_types: bool
+        self,
+        spark: SparkSession,
+        path: str,
+        required: Sequence[str],
+        infer_types: bool,
+        texts: Collection[str] = (),
     ) -> None:
+        # A marker for null that no field equals keeps a quoted empty field from becoming null.
         reader = spark.read.options(
-            header=True, inferSchema=infer_types, enforceSchema=False, escape='"', timeZone="UTC"
+            header=True, enforceSchema=False, escape='"', timeZone="UTC", nullValue=uuid.uuid4().hex
         )
-        self.rows = _opened(reader.csv, path)
-        self.fields = {}
-        for field in self.rows.schema:
-            self.fields.setdefault(field.name.strip().lower(), field)
-        if missing := [name for name in required if name not in self.fields]:
+        schema, self.fields = StructType(), {}
+        for field in _opened(reader.option("inferSchema", infer_types).csv, path).schema:
+            name = field.name.strip().lower()
+            schema.add(field.name, StringType() if name in texts else field.dataType)
+            self.fields.setdefault(name, schema[-1])
+        if missing := [name for name in (*texts, *required) if name not in self.fields]:
             raise InputError(f"{path}: the header lacks {', '.join(missing)}")
+        self.rows = reader.schema(schema).csv(path)
 
     def text(self, name: str) -> Column:
-        """An empty field is an empty text, as it is for the line readers."""
-        return F.expr(f"nvl(string({identifier(self.fields[name].name)}), '')")
+        """Null where nothing stands between the commas, and empty for a pair of quotes."""
+        return F.col(identifier(self.fields[name].name))
 
     def number(self, name: str) -> Column:
         """One bad value makes Spark infer text for a whole column; the other values still count."""
@@ -124,12 +137,15 @@ def read_card_csv(spark: SparkSession, path: str, infer_types: bool = True) -> D
     )
 
 
-def read_trip_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """A CSV of finished trips, with the columns that the duration models use."""
-    numbers, texts = [*TRIP_MEASURES, "trip_duration"], ["id", FLAG_TEXT]
-    csv = _HeadedCsv(spark, path, [*texts, "pickup_datetime", *numbers], infer_types)
+def read_trip_csv(
+    spark: SparkSession, path: str, infer_types: bool = True, labeled: bool = True
+) -> DataFrame:
+    """A CSV of trips, with the columns that the duration models use. A missing id is empty."""
+    numbers = [*TRIP_MEASURES, "trip_duration"] if labeled else TRIP_MEASURES
+    csv = _HeadedCsv(spark, path, ["pickup_datetime", *numbers], infer_types, ["id", FLAG_TEXT])
     return csv.rows.select(
-        *(csv.text(name).alias(name) for name in texts),
+        F.coalesce(csv.text("id"), F.lit("")).alias("id"),
+        csv.text(FLAG_TEXT).alias(FLAG_TEXT),
         csv.wall_clock("pickup_datetime").alias("pickup_datetime"),
         *(csv.number(name).alias(name) for name in numbers),
     )
@@ -138,6 +154,7 @@ def read_trip_csv(spark: SparkSession, path: str, infer_types: bool = True) -> D
 _FILE_READERS = {
     "card_transactions": read_card_csv,
     "trips": read_trip_csv,
+    "unlabeled_trips": partial(read_trip_csv, labeled=False),
     "card_lines": read_lines,
     "trip_lines": read_lines,
     "unlabeled_trip_lines": read_lines,

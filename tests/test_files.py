@@ -16,8 +16,9 @@ from fitmill.plans.ingest import (
 )
 from fitmill.sources.files import read_card_csv, read_lines, read_trip_csv
 from fitmill.sources.inference import infer_schemas
-from fitmill.sources.tables import SCHEMAS
-from tests.compare import assert_matches_sql
+from fitmill.sources.sinks import write_csv
+from fitmill.sources.tables import SCHEMAS, read_table
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import (
     NOT_NUMBERS,
     NUMBERS,
@@ -73,6 +74,25 @@ def test_a_missing_path_is_named(spark, tmp_path, read):
         read(spark, f"{tmp_path}/absent.csv")
 
 
+def test_trips_are_the_same_from_csv_as_from_their_table(spark, awkward_dir, tmp_path):
+    trips = read_table(spark, awkward_dir, "trips")
+    write_csv(trips, f"{tmp_path}/trips")
+    read = read_trip_csv(spark, f"{tmp_path}/trips")
+    expected = trips.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in read.dtypes))
+    assert {"", None} < {row.store_and_fwd_flag for row in expected.collect()}
+    assert_same_rows(read, expected)
+
+
+def test_ids_and_flags_that_look_like_numbers_stay_as_written(spark, tmp_path):
+    texts = [("007", "01"), ("7", "1")]
+    lines = [
+        trip_line(random.Random(0), TRIP_COLUMNS, id=trip_id, store_and_fwd_flag=flag)
+        for trip_id, flag in texts
+    ]
+    (tmp_path / "trips.csv").write_text("\n".join([",".join(TRIP_COLUMNS), *lines]))
+    assert read_trip_csv(spark, str(tmp_path)).select("id", "store_and_fwd_flag").collect() == texts
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "cards.csv").write_text("Time,V1\n1,2")
     with pytest.raises(InputError, match="lacks amount, class"):

@@ -1,5 +1,6 @@
 """The whole jobs, from tables and from made-up CSV files through the command line."""
 
+import gzip
 import json
 import math
 import random
@@ -22,7 +23,7 @@ from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import linear_models
 from fitmill.sources.tables import read_table
 from tests import brute_force, tables
-from tests.outputs import kept, only_csv, report, snapshot
+from tests.outputs import kept, only_csv, part_files, report, snapshot
 
 
 def joined(result, inputs, keys):
@@ -241,6 +242,21 @@ def test_a_job_runs_on_a_csv_file(spark, csv_dir, tmp_path, command):
     assert 160 < len(only_csv(tmp_path / "predictions")[1]) == result.counts["Held-out rows"] < 240
 
 
+def test_the_command_line_can_export_in_parts(spark, awkward_dir, tmp_path):
+    run(spark, f"trip-indexed {awkward_dir} --max-depth 0 --output {tmp_path} --no-single-file")
+    assert len(part_files(tmp_path / "predictions")) > 1
+
+
+@pytest.mark.parametrize("job", ["trip-indexed", "trip-positional"])
+def test_a_cut_off_archive_ends_the_command_with_one_line(spark, csv_dir, tmp_path, capsys, job):
+    # The archive is damaged on purpose.
+    packed = gzip.compress((csv_dir / "train.csv").read_bytes())
+    (tmp_path / "cut.csv.gz").write_bytes(packed[: len(packed) // 2])
+    assert cli.main(f"{job} {tmp_path}/cut.csv.gz --output {tmp_path}/out".split()) == 1
+    (line,) = capsys.readouterr().err.splitlines()
+    assert line.startswith("fitmill: cannot read") and "cut.csv.gz" in line
+
+
 def test_a_rerun_replaces_the_export_and_keeps_both_models(spark, csv_dir, tmp_path):
     for seed in (1, 2):
         options = f"--output {tmp_path} --max-depth 0 --seed {seed}"
