@@ -15,8 +15,6 @@ NUMBER = (
     rf"{SPACE}*+"
 )
 
-_MAX_FUSED_CHECKS = 16
-
 
 def only_plain_characters(columns: Sequence[str]) -> Column:
     """True if the texts hold nothing but digits, points and minus signs, as nearly all rows do."""
@@ -41,10 +39,5 @@ def parse_number(column: str, is_plain: str | None = None) -> Column:
 def all_finite(columns: Sequence[str]) -> Column:
     """True if none of the columns is null, NaN or infinite; otherwise false or null."""
     # Spark sorts NaN above infinity, so one comparison rules out both.
-    is_finite = "abs(double({})) < double('inf')".format
-    checks = [is_finite(identifier(name)) for name in columns]
-    if len(checks) > _MAX_FUSED_CHECKS:
-        # A lambda keeps the filter out of whole-stage code generation. Fused with the scan, this
-        # many checks make one method that the JVM needs seconds to compile, again for every query.
-        checks[-1] = f"forall(array({identifier(columns[-1])}), last -> {is_finite('last')})"
+    checks = (f"abs(double({identifier(name)})) < double('inf')" for name in columns)
     return F.expr(" AND ".join(checks))

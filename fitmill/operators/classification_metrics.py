@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.logistic import sigmoid
 from fitmill.functions.sqltext import constant
-from fitmill.operators.ranking import SLICE, running_totals, sorted_slices
+from fitmill.operators.ranking import SLICE, running_totals_of_slices, slice_bounds, with_slice
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 FRAUD_RATES = ("fraud_precision", "fraud_recall", "fraud_f1")
 
-# Margins up to this size are cut into bands for sorting; larger ones share the outermost two.
-_BANDED_MARGIN = 32
-_BANDS_PER_UNIT = 128
-
 _RATES = (
     "tp + fp + fn + tn AS n_pairs",
     "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
@@ -58,11 +54,16 @@ def _points(pairs: DataFrame, by: Sequence[str], *alongside: str) -> DataFrame:
     )
 
 
-def _in_bands(sliced: DataFrame) -> DataFrame:
-    """Cut the slices further by margin. Spark sorts fastest when the first key tells rows apart."""
-    reach, per_unit = _BANDED_MARGIN, _BANDS_PER_UNIT
-    band = f"floor({per_unit} * least(greatest(margin, -{reach}), {reach}))"
-    return sliced.withColumn(SLICE, F.expr(f"{SLICE} * {2 * reach * per_unit + 1}L + {band}"))
+def sliced_points(
+    pairs: DataFrame, by: Sequence[str], bounds: Sequence[float] | None, *alongside: str
+) -> DataFrame:
+    """The counts `fraud` and `genuine` per distinct margin, with the margin's `SLICE`.
+
+    `bounds` only balance the work. Passing `slice_bounds` of a table that is cheaper to read than
+    `pairs` saves a pass over them.
+    """
+    bounds = slice_bounds(pairs, "margin") if bounds is None else bounds
+    return with_slice(_points(pairs, by, *alongside), "margin", bounds)
 
 
 def _area(points: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
@@ -85,14 +86,15 @@ def _area(points: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
     )
 
 
-def evaluate(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact `auc`, the class sizes, the confusion counts and all rates, from one pass.
+def evaluate(
+    pairs: DataFrame, by: Sequence[str] = (), bounds: Sequence[float] | None = None
+) -> DataFrame:
+    """The exact `auc`, the class sizes, the confusion counts and all rates.
 
     `auc` is the share of (fraud, genuine) combinations in which fraud has the larger margin, ties
     counting half. It is null if a class is missing. `prediction` must follow from the margin.
     """
-    sliced = sorted_slices(_points(pairs, by, "prediction"), by, [F.col("margin")])
-    points = _in_bands(sliced).selectExpr(
+    points = sliced_points(pairs, by, bounds, "prediction").selectExpr(
         "*", "if(prediction = 1, fraud, 0) AS tp", "if(prediction = 1, genuine, 0) AS fp"
     )
     return with_rates(
@@ -133,10 +135,13 @@ def binned_auc(pairs: DataFrame, by: Sequence[str], n_bins: int = 1000) -> DataF
     return _area(points.withColumn(SLICE, F.lit(0)), by, "n_pairs").select(*by, "n_pairs", "auc")
 
 
-def roc_curve(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_curve(
+    pairs: DataFrame, by: Sequence[str], bounds: Sequence[float] | None = None
+) -> DataFrame:
     """Per distinct margin, the counts and rates if all pairs from that margin up were flagged."""
     amounts = {"tp": F.col("fraud"), "fp": F.col("genuine")}
-    return running_totals(_points(pairs, by), by, [F.desc("margin")], amounts).selectExpr(
+    points = sliced_points(pairs, by, bounds).withColumn(SLICE, -F.col(SLICE))
+    return running_totals_of_slices(points, by, [F.desc("margin")], amounts).selectExpr(
         *by,
         "margin",
         "tp",

@@ -11,22 +11,38 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitmill.operators.frames import small_frame
+from fitmill.functions.sqltext import constant, identifier
+from fitmill.operators.frames import evaluate_once, shuffle_partitions, small_frame
 from fitmill.workspace import stage
 
 SLICE = "slice_no"
 
+# Slices reach their tasks by hash, which evens out only if there are many more of them.
+_SLICES_PER_TASK = 8
+_MIN_SLICES = 256
+
 # Each pass of `values_at_ranks` shares this many cells among its brackets.
 _CELLS_PER_PASS = 16_384
 _MIN_CELLS_PER_BRACKET = 64
 
 
-def sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Cut rows into balanced stretches of the order (by, order), numbered in column `SLICE`.
+def slice_bounds(rows: DataFrame, column: str) -> list[float]:
+    """Ascending values, from a sketch, that cut a finite column into slices of about equal size."""
+    n_slices = max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows))
+    shares = constant([at / n_slices for at in range(1, n_slices)], "double")
+    quantiles = rows.select(F.percentile_approx(column, shares, 2 * n_slices)).first()[0]
+    return sorted(set(quantiles or []))
 
-    The cuts differ between evaluations, so a plan that reads the result twice must store it first.
-    """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+
+def with_slice(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFrame:
+    """Add `SLICE`, the number of bounds below the value, by a binary search in generated code."""
+    rows = rows.withColumns({SLICE: F.lit(0), "bounds": constant(list(bounds), "double")})
+    for bit in reversed(range(len(bounds).bit_length())):
+        further = f"{SLICE} + {2**bit}"
+        search = f"if(get(bounds, {further} - 1) < {identifier(column)}, {further}, {SLICE})"
+        rows = rows.withColumn(SLICE, F.expr(search))
+    # A filter pushed through all the steps would grow several times over with each.
+    return evaluate_once(rows.drop("bounds"), {SLICE: F.col(SLICE)})
 
 
 def running_totals(
@@ -37,7 +53,16 @@ def running_totals(
     An amount called `x` gives the columns `x`, its sum up to and including the row, and `x_total`,
     its sum over the group. `order` must have no ties within a group, and `by` no nulls.
     """
-    sliced = stage(sorted_slices(rows, by, order)).withColumns(dict(amounts))
+    # Range cuts differ between evaluations, so the rows are stored before they are read twice.
+    ranged = rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    return running_totals_of_slices(stage(ranged), by, order, amounts)
+
+
+def running_totals_of_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """`running_totals` for rows that have a `SLICE` already, which never falls along `order`."""
+    sliced = rows.withColumns(dict(amounts))
     # This window sees a whole group, but only as one row per slice.
     slices = Window.partitionBy(*by).orderBy(SLICE)
     group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

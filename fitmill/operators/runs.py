@@ -18,10 +18,14 @@ RUN = "run_name"
 RIVALS_PER_PASS = 12
 
 
+def finite_scores(scores: DataFrame) -> DataFrame:
+    """The scores that can be ranked."""
+    return scores.where(all_finite(["margin"]))
+
+
 def attach_transactions(scores: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each finite score with its `prediction` and the columns of its transaction."""
-    finite = scores.where(all_finite(["margin"]))
-    paired = join_many_to_one(finite, transactions, "txn_id")
+    paired = join_many_to_one(finite_scores(scores), transactions, "txn_id")
     return paired.withColumn("prediction", exceeds(F.col("margin"), 0.0))
 
 

@@ -11,6 +11,7 @@ from fitmill.operators import classification_metrics as metrics
 from fitmill.operators import runs
 from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
+from fitmill.operators.ranking import slice_bounds
 from fitmill.operators.runs import RUN
 from fitmill.sources.sinks import write_csv
 from fitmill.sources.tables import read_table
@@ -28,13 +29,17 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fraud_pairs(*_inputs(spark, data_dir))
 
 
+def _margin_bounds(spark: SparkSession, data_dir: str) -> list[float]:
+    return slice_bounds(runs.finite_scores(read_table(spark, data_dir, "fraud_scores")), "margin")
+
+
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_rates(metrics.confusion(_pairs(spark, data_dir), [RUN]))
 
 
 def fraud_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each run ranks fraud above genuine transactions."""
-    measured = metrics.evaluate(_pairs(spark, data_dir), [RUN])
+    measured = metrics.evaluate(_pairs(spark, data_dir), [RUN], _margin_bounds(spark, data_dir))
     return measured.select(RUN, "n_fraud", "n_genuine", "auc")
 
 
@@ -45,7 +50,7 @@ def fraud_auc_binned(spark: SparkSession, data_dir: str, n_bins: int = 1000) ->
 
 def fraud_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each run's ROC curve, with the precision at that point."""
-    return metrics.roc_curve(_pairs(spark, data_dir), [RUN])
+    return metrics.roc_curve(_pairs(spark, data_dir), [RUN], _margin_bounds(spark, data_dir))
 
 
 def fraud_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

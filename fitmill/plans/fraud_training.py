@@ -24,7 +24,7 @@ from fitmill.operators.scaling import Scaler
 from fitmill.sources.card_files import read_card_files
 from fitmill.sources.sinks import write_report, write_table
 from fitmill.sources.tables import read_table
-from fitmill.workspace import output_folder, run_together
+from fitmill.workspace import output_folder, run_together, stage
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def fraud_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     models = {"weighted": weighted, "plain": plain, "minibatch": minibatch}
     scored = score_with_each(cards.usable(delivered), CARD_FEATURES, models)
-    pairs = scored.withColumnsRenamed({"model_name": "variant", LABEL: "label"})
+    pairs = stage(scored.selectExpr("model_name variant", f"{LABEL} label", "margin", "prediction"))
     variants = small_frame(
         spark,
         [

@@ -74,9 +74,11 @@ def run_indexed_job(
     examples = with_indexed_features(spread(trips), flags)
     usable = trainable(examples, INDEXED_FEATURES)
     split = random_split(usable.select("id", *INDEXED_FEATURES, "label"), ["id"], holdout)
-    tree = fit_quantile_tree(split.where("NOT held_out"), INDEXED_FEATURES, ["flag_index"], limits)
-    output = JobOutput(trips.sparkSession, output_dir)
-    scored = _score(split, INDEXED_FEATURES, tree, output)
+    with cached(split):
+        training = split.where("NOT held_out")
+        tree = fit_quantile_tree(training, INDEXED_FEATURES, ["flag_index"], limits)
+        output = JobOutput(trips.sparkSession, output_dir)
+        scored = _score(split, INDEXED_FEATURES, tree, output)
     output.keep("flag_index", flags)
     return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output, single_file)
 
@@ -91,13 +93,13 @@ def run_positional_job(
 ) -> JobResult:
     """Read trip files by position, skipping malformed lines, and fit on eight numeric features."""
     scan = trip_files.read_by_position(lines)
-    with cached(scan.rows) as kept:
-        split = random_split(trainable(kept, CONTINUOUS_FEATURES), LINE_KEY, holdout)
+    with cached(scan.parsed):
+        split = random_split(trainable(scan.rows, CONTINUOUS_FEATURES), LINE_KEY, holdout)
         tree = fit_quantile_tree(split.where("NOT held_out"), CONTINUOUS_FEATURES, limits=limits)
         output = JobOutput(lines.sparkSession, output_dir)
         scored = _score(split, CONTINUOUS_FEATURES, tree, output)
-        n_kept = kept.count()
-    counts = {"Malformed lines": scan.data_lines.count() - n_kept, **count_rows(scored, n_kept)}
+        n_kept, n_dropped = scan.count_lines()
+    counts = {"Malformed lines": n_dropped, **count_rows(scored, n_kept)}
     return _deliver("positional", tree, scored, counts, output, single_file)
 
 
@@ -129,25 +131,22 @@ def run_equal_width_job(
         lambda: trip_files.read_labeled(train_lines, fail_fast),
         lambda: trip_files.read_unlabeled(test_lines, fail_fast),
     )
-    with cached(train.rows.drop(*LINE_KEY)) as kept:
-        examples = trainable(kept, TREE_FEATURES)
+    with cached(train.parsed), cached(test.parsed):
+        examples = trainable(train.rows, TREE_FEATURES)
         tree = fit_equal_width_tree(examples, TREE_FEATURES, limits)
         output = JobOutput(spark, output_dir)
         predictions = predict(test.rows, TREE_FEATURES, tree, "y_pred").drop(*TREE_FEATURES)
-        scored, metrics, n_train, n_train_lines, n_test_lines = run_together(
+        scored, metrics, *line_counts = run_together(
             spark,
             lambda: output.keep("scored", predictions),
             lambda: _training_fit(examples, tree),
-            kept.count,
-            train.data_lines.count,
-            test.data_lines.count,
+            train.count_lines,
+            test.count_lines,
         )
-    n_test = scored.count()
     counts = {
-        "Train rows kept": n_train,
-        "Train rows dropped": n_train_lines - n_train,
-        "Test rows kept": n_test,
-        "Test rows dropped": n_test_lines - n_test,
+        f"{side} rows {fate}": count
+        for side, both in zip(("Train", "Test"), line_counts)
+        for fate, count in zip(("kept", "dropped"), both)
     }
     run_together(
         spark,

@@ -7,14 +7,7 @@ from fitmill.functions.csv import holds_only_numbers, split_numbers
 from fitmill.layouts import CARD_FEATURES
 from fitmill.operators.frames import evaluate_once, spread
 from fitmill.operators.joins import Lookup
-from fitmill.sources.lines import (
-    Scan,
-    announce_refusals,
-    data_lines,
-    file_headers,
-    per_file,
-    summarize_files,
-)
+from fitmill.sources.lines import Scan, announce_refusals, data_lines, file_headers, per_file
 
 # The fields of a card line, by position. Header names are ignored, and so are further numbers.
 CARD_FIELDS = ("time_s", *CARD_FEATURES, "class")
@@ -41,19 +34,12 @@ def validate_card_files(lines: DataFrame) -> DataFrame:
 
 
 def screen_card_files(lines: DataFrame) -> Lookup:
-    """Per file: its `header`, and `bad_line_no`, the number of some bad line or else null.
-
-    This takes one pass where `validate_card_files` takes two. A file is sound if all its lines that
-    are not numeric equal the header, and it is enough to compare the smallest and the largest.
-    """
-    suspects = (
-        F.expr(f"{end}(struct(line, line_no)) FILTER (WHERE NOT numeric) AS {name}")
-        for end, name in (("min", "smallest"), ("max", "largest"))
-    )
-    bad_line_no = """CASE WHEN smallest.line <> header THEN smallest.line_no
-                          WHEN largest.line <> header THEN largest.line_no END AS bad_line_no"""
-    files = summarize_files(_with_verdict(spread(lines)), *suspects)
-    return per_file(files.selectExpr("file_name", "header", bad_line_no))
+    """Per file: its `header`, and `bad_line_no`, the number of its first bad line or else null."""
+    headers = per_file(file_headers(lines))
+    odd_lines = headers.attach_to(_with_verdict(spread(lines)).where("NOT numeric"))
+    bad = odd_lines.where("line <> header").groupBy("file_name")
+    first_bad = bad.agg(F.min("line_no").alias("bad_line_no"))
+    return per_file(headers.rows.join(first_bad, "file_name", "left"))
 
 
 def read_screened_files(lines: DataFrame, files: Lookup) -> DataFrame:
@@ -73,4 +59,4 @@ def read_card_files(lines: DataFrame, fail_fast: bool = False) -> Scan:
     problem = F.format_string(f"line %d is not a row of {len(CARD_FIELDS)} numbers", "bad_line_no")
     refused = files.rows.dropna().select("file_name", problem.alias("problem"))
     announce_refusals(refused, fail_fast)
-    return Scan(read_screened_files(lines, files), data_lines(lines, files), refused)
+    return Scan(read_screened_files(lines, files), refused)

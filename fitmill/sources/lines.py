@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.errors import InputError
@@ -26,11 +26,6 @@ LINE_KEY = ("file_name", "line_no")
 _REFUSALS_TO_LOG = 20
 
 
-def summarize_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per file with its `header` and the given aggregates over all its lines."""
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"), *aggregates)
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with its `header`.
 
@@ -38,7 +33,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     which then skips the text of nearly all other lines.
     """
     firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
-    return summarize_files(lines.where(F.col("line_no") <= firsts.agg(F.max("first")).scalar()))
+    early = lines.where(F.col("line_no") <= firsts.agg(F.max("first")).scalar())
+    return early.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
 
 
 def per_file(files: DataFrame) -> Lookup:
@@ -73,13 +69,12 @@ def resolve_columns(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scan:
-    """The `rows` that a reader made of all `data_lines`, and the files that it `refused` whole.
+    """The `rows` that a reader made of the data lines, and the files that it `refused` whole.
 
     `refused` has the columns `file_name` and `problem`.
     """
 
     rows: DataFrame
-    data_lines: DataFrame
     refused: DataFrame
 
 

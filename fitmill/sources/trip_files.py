@@ -4,6 +4,8 @@ Both give every line a `status`: `KEPT`, or the first reason why it cannot be us
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,12 +95,27 @@ def is_kept() -> Column:
     return F.expr(f"status = '{KEPT}'")
 
 
-def read_by_position(lines: DataFrame) -> Scan:
+@dataclass(frozen=True)
+class TripScan(Scan):
+    """Also has every data line as `parsed`, kept or not. Caching that serves `rows` as well."""
+
+    parsed: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, columns: Sequence[str], refused: DataFrame) -> Self:
+        parsed = lines.select(*LINE_KEY, *columns, is_kept().alias("is_kept"))
+        return cls(parsed.where("is_kept").drop("is_kept"), refused, parsed)
+
+    def count_lines(self) -> tuple[int, int]:
+        """How many data lines were kept, and how many dropped."""
+        return tuple(self.parsed.selectExpr("count_if(is_kept)", "count_if(NOT is_kept)").first())
+
+
+def read_by_position(lines: DataFrame) -> TripScan:
     """The well-formed data lines as examples. Headers are not looked at, so no file is refused."""
-    data = data_lines(lines, per_file(file_headers(lines)))
-    kept = parse_by_position(data).where(is_kept())
+    parsed = parse_by_position(data_lines(lines, per_file(file_headers(lines))))
     refused = lines.limit(0).selectExpr("file_name", "'' AS problem")
-    return Scan(kept.select(*LINE_KEY, "id", *CONTINUOUS_FEATURES, "label"), data, refused)
+    return TripScan.of(parsed, ["id", *CONTINUOUS_FEATURES, "label"], refused)
 
 
 def rejected_by_name(lines: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -109,18 +126,16 @@ def rejected_by_name(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def _read_by_name(
     lines: DataFrame, required: Sequence[str], columns: Sequence[str], fail_fast: bool
-) -> Scan:
+) -> TripScan:
     files = per_file(resolve_columns(lines, required))
     refused = files.rows.where("size(missing) > 0").selectExpr(
         "file_name", "'the header lacks ' || array_join(missing, ', ') AS problem"
     )
     announce_refusals(refused, fail_fast)
-    parsed = parse_by_name(data_lines(lines, files.where("size(missing) = 0")), required)
-    kept = parsed.where(is_kept()).select(*LINE_KEY, *columns)
-    return Scan(kept, data_lines(lines, files), refused)
+    return TripScan.of(parse_by_name(data_lines(lines, files), required), columns, refused)
 
 
-def read_labeled(lines: DataFrame, fail_fast: bool = False) -> Scan:
+def read_labeled(lines: DataFrame, fail_fast: bool = False) -> TripScan:
     """The `TREE_FEATURES` and `label` of finished trips, in any column order and time form.
 
     A file that lacks a required column is refused, or with `fail_fast` raises `InputError`.
@@ -128,6 +143,6 @@ def read_labeled(lines: DataFrame, fail_fast: bool = False) -> Scan:
     return _read_by_name(lines, LABELED_COLUMNS, [*TREE_FEATURES, "label"], fail_fast)
 
 
-def read_unlabeled(lines: DataFrame, fail_fast: bool = False) -> Scan:
+def read_unlabeled(lines: DataFrame, fail_fast: bool = False) -> TripScan:
     """Like `read_labeled`, for trips to predict: the verbatim `id` and the `TREE_FEATURES`."""
     return _read_by_name(lines, UNLABELED_COLUMNS, ["id", *TREE_FEATURES], fail_fast)

@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from fitmill.operators import joins
+from fitmill.sources.card_files import screen_card_files
+from fitmill.sources.tables import read_table
 from tests.compare import find_query
 
 
@@ -46,12 +49,35 @@ def test_evaluation_reads_only_the_labels_of_transactions(plan_of):
 
 
 @pytest.mark.parametrize("name", ["fraud_auc_exact", "fraud_roc_curve"])
-def test_no_window_sorts_the_margins_of_a_whole_run(plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(name))
+def test_no_window_sorts_the_margins_of_a_whole_run(plan_of, configure, name):
+    configure("maxMetadataStringLength", 1000)
+    plan = plan_of(name)
+    assert "rangepartitioning" not in plan and "fraud_scores" in plan
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     over_margins = [window for window in windows if "margin" in window]
     assert over_margins and all("slice_no" in window for window in over_margins)
 
 
+@pytest.mark.parametrize("name", ["logreg_score", "card_scale_unit_std", "card_scale_zscore"])
+def test_the_card_filter_runs_in_generated_code(plan_of, configure, name):
+    configure("adaptive.enabled", False)
+    filters = re.findall(r"(\S+) Filter ", plan_of(name))
+    assert filters and all(stage.startswith("*(") for stage in filters)
+
+
+def test_screening_card_files_sorts_no_text_but_that_of_early_lines(spark, awkward_dir, monkeypatch):
+    plans, stage = [], joins.stage
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(joins, "stage", recording)
+    screen_card_files(read_table(spark, awkward_dir, "card_lines"))
+    of_headers, of_bad_lines = plans
+    assert re.search(r"line_no\S* <= Subquery", of_headers) and "SortAggregate" not in of_bad_lines
+
+
 def test_top_alerts_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of("fraud_top_alerts"))
 
