@@ -8,27 +8,24 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.errors import InputError
-from fitmill.operators.frames import MAX_CATALOG_ROWS, small_frame, union_all
+from fitmill.operators.frames import MAX_CATALOG_ROWS
 from fitmill.operators.trees.forest import Forest, Place, with_vector
 from fitmill.operators.trees.histograms import (
     equal_width_histogram,
     fixed_cut_histogram,
     quantile_cuts,
 )
-from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Node, Tree, depth_of, node_rows
+from fitmill.operators.trees.model import ROOT, Node, Tree, depth_of
 from fitmill.operators.trees.splits import Choice, best_splits
-from fitmill.workspace import cached, stage
+from fitmill.workspace import cached
 
 # One pass builds the histograms of at most this many nodes, which bounds what is fetched.
 NODES_PER_PASS = 4096
 
-# Trees for many groups are grown in waves with at most this many nodes in all.
-NODES_PER_WAVE = 16_384
-
 # Levels down to this depth all take as many steps, and so share their compiled code.
 _SHARED_STEPS = 5
 
@@ -98,8 +95,8 @@ def _grow(
     return trees
 
 
-def _narrow(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    return with_vector(rows, features).select(*keep, "x", "label")
+def _narrow(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return with_vector(rows, features).select("x", "label")
 
 
 def _root(examples: DataFrame) -> Node:
@@ -153,46 +150,3 @@ def fit_quantile_tree(
             return best_splits(histogram, [limits.min_samples] * len(leaves))
 
         return _grow(examples.withColumn("slot", F.lit(0)), [root], [limits], search)[0]
-
-
-def _grow_wave(
-    examples: DataFrame, group: str, roots: Sequence[Row], n_features: int, limits: TreeLimits
-) -> DataFrame:
-    """The nodes of the trees of some groups, given as rows (group, root statistics) in order."""
-    spark = examples.sparkSession
-    key = f"{group} {examples.schema[group].dataType.simpleString()}"
-    names, own_limits, nodes = [name for name, *_ in roots], [limits] * len(roots), []
-    if names:
-        slots = F.broadcast(small_frame(spark, enumerate(names), f"slot int, {key}"))
-        members = examples.where(F.col(group).between(names[0], names[-1]))
-        with cached(members.join(slots, group).drop(group)) as entered:
-            search = equal_width_search(n_features, own_limits)
-            trees = _grow(entered, [Node(*root) for _, *root in roots], own_limits, search)
-        nodes = [(name, *row) for name, tree in zip(names, trees) for row in node_rows(tree)]
-    return small_frame(spark, nodes, f"{key}, {NODE_SCHEMA}")
-
-
-def fit_tree_per_group(
-    rows: DataFrame, group: str, features: Sequence[str], limits: TreeLimits = EQUAL_WIDTH_LIMITS
-) -> DataFrame:
-    """The nodes of one equal-width tree per non-null value of `group`.
-
-    No group is gathered in one task, however large it is. Groups too small to split need only an
-    aggregation, and the others are grown together, in waves if they are very many.
-    """
-    examples = _narrow(rows, features, group).where(F.isnotnull(group))
-    roots = stage(examples.groupBy(group).agg(*map(F.expr, _NODE_STATISTICS)))
-    can_split = F.col("n_rows") >= 2 * limits.min_samples
-    large = roots.where(can_split).orderBy(group)
-    wave_size = max(1, NODES_PER_WAVE // 2 ** (limits.max_depth + 1))
-    if len(first := large.take(wave_size + 1)) <= wave_size:
-        grown = _grow_wave(examples, group, first, len(features), limits)
-    else:
-        # With each file in group order, a wave skips the pages of all other waves.
-        in_order = stage(examples.sortWithinPartitions(group))
-        grown = union_all(
-            stage(_grow_wave(in_order, group, wave, len(features), limits))
-            for wave in batched(large.toLocalIterator(), wave_size)
-        )
-    lone_roots = roots.where(~can_split).selectExpr("*", f"bigint({ROOT}) node_no", "0 depth")
-    return grown.unionByName(lone_roots, allowMissingColumns=True)

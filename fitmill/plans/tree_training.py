@@ -18,6 +18,7 @@ from fitmill.operators.trees import growth, histograms, splits
 from fitmill.operators.trees.forest import predict, with_vector
 from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, QUANTILE_LIMITS, TreeLimits
 from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Tree, leaves_at, node_rows
+from fitmill.operators.trees.per_group import fit_tree_per_group
 from fitmill.operators.trees.statistics import errors_by_depth
 from fitmill.sources.sinks import write_table
 from fitmill.sources.tables import read_table
@@ -60,10 +61,8 @@ def tree_fit_per_vendor(
     """The nodes of a separate equal-width tree for every fleet, large or small."""
     # The feature is a double, which cannot tell all 64-bit ids apart.
     finished = _trips(spark, data_dir).withColumn("fleet", F.col("vendor_id"))
-    nodes = growth.fit_tree_per_group(trips.tree_examples(finished), "fleet", TREE_FEATURES, limits)
-    return nodes.selectExpr(
-        "fleet AS vendor_id", "node_no", "n_rows", "prediction", "feature", "threshold"
-    )
+    nodes = fit_tree_per_group(trips.tree_examples(finished), "fleet", TREE_FEATURES, limits)
+    return nodes.withColumnRenamed("fleet", "vendor_id")
 
 
 def tree_fit_categorical(

@@ -14,6 +14,7 @@ from fitmill.operators.trees.forest import predict, with_vector
 from fitmill.operators.trees.growth import TreeLimits, fit_equal_width_tree, fit_quantile_tree
 from fitmill.operators.trees.histograms import equal_width_histogram
 from fitmill.operators.trees.model import Node, Split
+from fitmill.operators.trees.per_group import fit_tree_per_group
 from fitmill.operators.trees.splits import all_splits
 from fitmill.plans import tree_training
 from fitmill.sources.tables import read_table
@@ -67,17 +68,15 @@ def test_equal_width_trees_equal_exhaustive_search(spark, monkeypatch, label_off
         assert_same_tree(nodes, brute_force.equal_width_tree(x, labels + label_offset, own))
 
 
-@pytest.mark.parametrize("nodes_per_wave", [16, 16_384])
-def test_each_group_gets_the_tree_of_its_own_rows(spark, monkeypatch, nodes_per_wave):
-    monkeypatch.setattr(growth, "NODES_PER_WAVE", nodes_per_wave)
+def test_each_group_gets_the_tree_of_its_own_rows(spark):
     x, labels = random_examples(700)
     groups = np.repeat(range(7), [400, 100, 90, 50, 40, 19, 1])
     rows, (*features, group) = frame(spark, np.column_stack([x, groups]), labels)
     limits = TreeLimits(2, 8, 10)
-    grown = growth.fit_tree_per_group(rows, group, features, limits).collect()
+    grown = fit_tree_per_group(rows, group, features, limits).collect()
     for number in range(7):
         nodes = {
-            row.node_no: (row.n_rows, row.prediction, None if row.feature is None else row[-3:-1])
+            row.node_no: (row.n_rows, row.prediction, None if row.feature is None else row[-2:])
             for row in grown
             if row[group] == number
         }
@@ -85,6 +84,19 @@ def test_each_group_gets_the_tree_of_its_own_rows(spark, monkeypatch, nodes_per_
         assert_same_tree(nodes, brute_force.equal_width_tree(x[own], labels[own], limits))
 
 
+def test_many_groups_take_no_more_jobs_than_a_few(spark):
+    def count_jobs(n_groups):
+        rows = spark.range(8000).selectExpr(f"id % {n_groups} fleet", "id x0", "double(id) label")
+        context, name = spark.sparkContext, f"{n_groups} groups"
+        context.setLocalProperty("spark.jobGroup.id", name)
+        nodes = fit_tree_per_group(rows, "fleet", ["x0"], TreeLimits(1, 4, 1))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert nodes.count() == 3 * n_groups
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    assert 0 < count_jobs(2000) <= count_jobs(2)
+
+
 def test_rows_are_counted_right_where_thresholds_crowd_together(spark):
     x = np.array([[1 + steps * 2.0**-52, steps / 10, 5] for steps in (0, 0, 1, 2, 3, 3)])
     rows, features = frame(spark, x, range(6))
