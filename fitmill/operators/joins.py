@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.functions.sqltext import identifier
 from fitmill.operators.frames import shuffle_partitions
 from fitmill.workspace import stage
 
@@ -21,6 +25,7 @@ HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_RANGE_CELLS = 4096
 _SALT = "group_salt"
 
 
@@ -47,6 +52,24 @@ def join_many_to_one(rows: DataFrame, lookup: DataFrame, key: str, how: str = "i
     return spread.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
 
 
+def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 32) -> Column:
+    """A condition that every integer `key` of `rows` meets, made of a few ranges.
+
+    Parquet skips the row groups and pages outside them. The widest gaps between keys are left out,
+    so a few stray keys do not widen the scan to everything between them.
+    """
+    lowest, highest = rows.select(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.expr(f"{identifier(key)} div {(highest - lowest) // _RANGE_CELLS + 1}")
+    extents = rows.groupBy(cell.alias("cell")).agg(F.min(key), F.max(key)).dropna()
+    starts, ends = zip(*sorted(extents.drop("cell").collect()))
+    by_gap = sorted(range(1, len(starts)), key=lambda at: ends[at - 1] - starts[at])
+    breaks = [0, *sorted(by_gap[: max_ranges - 1]), len(starts)]
+    ranges = (F.col(key).between(starts[at], ends[after - 1]) for at, after in pairwise(breaks))
+    return reduce(or_, ranges)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column
 ) -> DataFrame:

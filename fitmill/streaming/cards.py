@@ -7,12 +7,13 @@ from fitmill.layouts import CARD_FEATURES
 from fitmill.operators import cards
 from fitmill.operators.classification_metrics import CONFUSION, confusion, with_rates
 from fitmill.operators.frames import small_frame
+from fitmill.operators.joins import covering_ranges
 from fitmill.operators.linear import score_with_each
 from fitmill.operators.runs import fraud_pairs
 from fitmill.operators.scaling import MOMENTS_SCHEMA, feature_moments
 from fitmill.sources.models import stored_linear_models
 from fitmill.sources.tables import read_table
-from fitmill.streaming.runner import Pace, StreamJob
+from fitmill.streaming.runner import SMALL_STATE, Pace, StreamJob
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 
 _HOUR = ("run_name", "hour_start")
@@ -54,7 +55,7 @@ def stream_card_scaler_stats(
 
     The stream's state is one row per feature.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob(spark, data_dir, output_dir, pace, SMALL_STATE)
     versions = _statistics(spark, job.folder)
 
     def store(figures: DataFrame, batch_id: int) -> None:
@@ -62,7 +63,7 @@ def stream_card_scaler_stats(
         versions.append(small_frame(spark, figures.collect(), MOMENTS_SCHEMA).coalesce(1), batch_id)
 
     moments = feature_moments(cards.complete(job.arriving("card_transactions")), CARD_FEATURES)
-    job.run(moments.writeStream.outputMode("complete").foreachBatch(store), state_partitions=1)
+    job.run(moments.writeStream.outputMode("complete").foreachBatch(store))
     return read_scaler_stats(spark, job.folder)
 
 
@@ -83,14 +84,15 @@ def stream_fraud_hourly_confusion(
     """Keep each run's hits and misses per clock hour current, as its scores arrive.
 
     Labels are joined within each batch, where a much-rescored transaction can be handled apart; a
-    join in the stream's own plan would send all of its scores to one task.
+    join in the stream's own plan would send all of its scores to one task. Only the stretches of
+    the transactions that hold the batch's ids are read.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     transactions = read_table(spark, data_dir, "card_transactions")
     hourly = _hourly(spark, job.folder)
 
     def count(scores: DataFrame, batch_id: int) -> None:
-        pairs = fraud_pairs(scores, transactions)
+        pairs = fraud_pairs(scores, transactions.where(covering_ranges(scores, "txn_id")))
         timed = pairs.withColumn("hour_start", F.window("scored_at", "1 hour")["start"])
         hourly.apply(confusion(timed, _HOUR), batch_id)
 

@@ -1,13 +1,25 @@
 """Starting a stream and running it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fitmill.sources.tables import stream_table
-from fitmill.workspace import output_folder
+from fitmill.workspace import cached, output_folder
+
+# Otherwise even a tiny state gets a store for every shuffle partition.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
+
+# State that grows with the data stays on disk, and each batch saves only what it has changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -22,27 +34,46 @@ class Pace:
     interval: str | None = None
 
 
+def batch_time() -> Column:
+    """A number that tells a micro-batch from all others, and stays the same if it is replayed."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if name in settings or spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
 class StreamJob:
-    """The inputs, the output folder and the progress log of one streaming job."""
+    """The inputs, the output folder and the progress log of one streaming job.
+
+    A stream that needs `settings` runs in a session of its own, so the caller's stay as they are.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        pace: Pace,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        self._spark, self._data_dir, self._pace = spark, data_dir, pace
+        self._spark = _session_with(spark, settings) if settings else spark
+        self._data_dir, self._pace = data_dir, pace
         self.folder = output_folder(spark, output_dir)
 
     def arriving(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table, self._pace.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
-        """Run a stream at the job's pace.
-
-        Without `state_partitions`, even a tiny state gets a store for every shuffle partition.
-        """
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a stream at the job's pace."""
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
-        query = self._start_with(writer, state_partitions) if state_partitions else writer.start()
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -52,12 +83,13 @@ class StreamJob:
         """Hand each micro-batch and its number to `process`; after a crash, the last one again."""
         self.run(stream.writeStream.foreachBatch(process))
 
-    def _start_with(self, writer: DataStreamWriter, shuffle_partitions: int) -> StreamingQuery:
-        """A stream copies the session's settings as it starts, so they can be put back at once."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self._spark.conf.get(setting)
-        self._spark.conf.set(setting, shuffle_partitions)
-        try:
-            return writer.start()
-        finally:
-            self._spark.conf.set(setting, usual)
+    def run_updates(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
+        """Like `run_batches` for an aggregation. A batch holds the groups that it has touched."""
+
+        def computed_once(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                # Even if a replayed batch is stored already: only computing it commits the state.
+                batch.count()
+                process(batch, batch_id)
+
+        self.run(stream.writeStream.outputMode("update").foreachBatch(computed_once))

@@ -7,7 +7,6 @@ Nothing is ever changed or removed.
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,7 @@ from pyspark.sql.types import StructType
 
 from fitmill import storage
 from fitmill.operators.frames import small_frame
-from fitmill.operators.joins import Lookup
 from fitmill.sources.sinks import write_table
-from fitmill.workspace import cached
 
 _MARKER = "_COMPLETE"
 
@@ -34,11 +31,6 @@ class BatchLog:
         complete = storage.folders_holding(spark, path, _MARKER)
         self._folders = {int(name.split("-")[1]): f"{path}/{name}" for name in complete}
 
-    @classmethod
-    def like(cls, rows: DataFrame, path: str) -> Self:
-        """A log for rows with the columns of `rows`."""
-        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL())
-
     def batch_ids(self) -> list[int]:
         """The completely written batches, oldest first."""
         return sorted(self._folders)
@@ -65,29 +57,6 @@ class BatchLog:
             self._folders[batch_id] = folder
         return self.read([batch_id])
 
-    def find(self, wanted: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches joined with `wanted`, whose first column is a unique key.
-
-        Unless `wanted` is large, the log is only scanned and not shuffled.
-        """
-        return Lookup.of_stored(wanted, wanted.columns[0]).attach_to(self.read(batch_ids))
-
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
-        """Store and return one row for each key that no earlier batch had.
-
-        Rows with equal keys must be copies. They then agree on `day`, so the log is searched only
-        for the days that the batch spans. Unlike a streaming `dropDuplicates`, this merges copies
-        before the shuffle, and keeps no ever-growing state on the executors.
-        """
-        distinct = rows.dropDuplicates([key])
-        if not (earlier := self.before(batch_id)):
-            return self.append(distinct, batch_id)
-        with cached(distinct):
-            first_day, last_day = distinct.agg(F.min(day), F.max(day)).first()
-            repeated = self.find(distinct.select(key), earlier)
-            nearby = repeated.where(F.col(day).between(first_day, last_day))
-            return self.append(distinct.join(nearby, key, "left_anti"), batch_id)
-
 
 class MergedTable:
     """A table with one row per key, which `merge` works out from any number of partial rows.

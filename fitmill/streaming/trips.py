@@ -13,7 +13,7 @@ from fitmill.operators.trees.forest import with_vector
 from fitmill.sources.models import stored_trees
 from fitmill.sources.tables import read_table
 from fitmill.sources.trip_files import is_kept, parse_by_position
-from fitmill.streaming.runner import Pace, StreamJob
+from fitmill.streaming.runner import LARGE_STATE, Pace, StreamJob, batch_time
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 from fitmill.workspace import cached
 
@@ -21,6 +21,9 @@ _LEAF = ("tree_name", "node_no")
 _DAY = ("run_name", "pickup_date")
 _PICKUP_DATE = "date(pickup_datetime) AS pickup_date"
 
+# A trip is new while all of its copies have come in the same batch, and that is the current one.
+_ONLY_ARRIVAL = "if(min(arrival) = max(arrival), min(arrival), NULL) AS only_arrival"
+
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[BatchLog, BatchLog]:
     line = "file_name string, line_no bigint, status string"
@@ -108,20 +111,21 @@ def stream_tree_leaf_refresh(
 ) -> DataFrame:
     """Refresh the stored trees' leaves from finished trips, without regrowing the trees.
 
-    A trip counts once, however often it is sent.
+    A trip counts once, however often it is sent. Spark's state store knows the trips so far. They
+    are aggregated rather than passed through `dropDuplicates`, so copies merge before the shuffle.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob(spark, data_dir, output_dir, pace, LARGE_STATE)
     forest = stored_trees(spark, data_dir)
-    arriving = trips.tree_examples(job.arriving("trips"))
-    examples = arriving.selectExpr("id", _PICKUP_DATE, *TREE_FEATURES, "label")
-    counted = BatchLog.like(examples, f"{job.folder}/counted_trips")
+    examples = trips.tree_examples(job.arriving("trips")).withColumn("arrival", batch_time())
+    values = (F.first(name).alias(name) for name in (*TREE_FEATURES, "label"))
+    touched = examples.groupBy("id").agg(F.expr(_ONLY_ARRIVAL), *values)
+    new = touched.where(F.col("only_arrival") == batch_time())
     leaves = _leaves(spark, job.folder)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = counted.append_unseen(batch, batch_id, "id", "pickup_date")
-        leaves.apply(error_sums(forest.walk(with_vector(new, TREE_FEATURES)), _LEAF), batch_id)
+        leaves.apply(error_sums(forest.walk(batch), _LEAF), batch_id)
 
-    job.run_batches(examples, refresh)
+    job.run_updates(with_vector(new, TREE_FEATURES).select("x", "label"), refresh)
     return read_refreshed_leaves(spark, job.folder)
 
 
@@ -136,34 +140,61 @@ def read_daily_errors(spark: SparkSession, output_dir: str) -> DataFrame:
     return errors.select(*_DAY, "n_pairs", "rmse", "mae")
 
 
+def _waiting(spark: SparkSession, folder: str, asked_at: int) -> BatchLog:
+    """The estimates of one batch that still lack their trips. Each entry replaces the last."""
+    schema = "id string, run_name string, prediction double"
+    return BatchLog(spark, f"{folder}/waiting_estimates/{asked_at}", schema)
+
+
+def _estimates_and_their_trips(job: StreamJob) -> DataFrame:
+    """Each batch's estimates, and for each id that it touches a row from the state store.
+
+    That row has the trip if it is known, whether it `is_new`, and the batches that `asked` for it.
+    """
+    finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) label")
+    sent = finished.dropna().withColumn("arrival", batch_time())
+    estimates = finite_estimates(job.arriving("trip_estimates")).select(
+        "id", "run_name", "prediction", batch_time().alias("asked_at")
+    )
+    known = ("max(pickup_date) pickup_date", "max(label) label", "collect_set(asked_at) asked")
+    touched = (
+        sent.unionByName(estimates.select("id", "asked_at"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*map(F.expr, (*known, _ONLY_ARRIVAL)))
+        .withColumn("is_new", F.col("only_arrival") == batch_time())
+    )
+    return estimates.unionByName(touched.where("label IS NOT NULL"), allowMissingColumns=True)
+
+
 def stream_trip_daily_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Match estimates with finished trips as both arrive, and keep each run's error per day.
 
     Either side may come first, by any delay. A stream-stream join would have to hold every row for
-    ever, with all estimates of one trip in one task. Here an estimate is counted at once if its
-    trip is known, and otherwise waits in a table for the one batch in which that trip is new.
+    ever, with all estimates of one trip in one task. Here the state store has one row per id. An
+    estimate is counted at once if its trip is known, and otherwise waits with the others of its
+    batch. A new trip reads only the batches that asked for it, and takes its estimates out of them.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) label")
-    estimates = finite_estimates(job.arriving("trip_estimates")).drop("scored_at")
-    known = BatchLog.like(finished, f"{job.folder}/known_trips")
-    waiting = BatchLog.like(estimates, f"{job.folder}/waiting_estimates")
+    job = StreamJob(spark, data_dir, output_dir, pace, LARGE_STATE)
     daily = _daily(spark, job.folder)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sent, asked = (batch.select(side.columns).dropna() for side in (finished, estimates))
-            new_trips = partners = known.append_unseen(sent, batch_id, "id", "pickup_date")
-            released = []
-            if earlier := known.before(batch_id):
-                partners = new_trips.unionByName(known.find(asked.select("id").distinct(), earlier))
-                released = [waiting.find(new_trips, earlier)]
-            with cached(join_many_to_one(asked, partners, "id", "left")) as tried:
-                waiting.append(tried.where("label IS NULL"), batch_id)
-                pairs = union_all([tried.where("label IS NOT NULL"), *released])
-                daily.apply(error_sums(pairs, _DAY), batch_id)
-
-    job.run_batches(finished.unionByName(estimates, allowMissingColumns=True), match)
+        known = batch.where("label IS NOT NULL").select("id", "pickup_date", "label")
+        fresh = batch.where("asked_at IS NOT NULL")
+        times = F.expr("explode(if(is_new, asked, array(asked_at)))")
+        pairs = []
+        for (asked_at,) in batch.select(times).dropna().distinct().collect():
+            waiting = _waiting(spark, job.folder, asked_at)
+            if earlier := waiting.before(batch_id):
+                asking = waiting.read(earlier[-1:])
+            else:
+                asking = fresh.where(F.col("asked_at") == asked_at).select(waiting.columns)
+            tried = join_many_to_one(asking, known, "id", "left")
+            waiting.append(tried.where("label IS NULL"), batch_id)
+            pairs.append(tried.where("label IS NOT NULL"))
+        if pairs:
+            daily.apply(error_sums(union_all(pairs), _DAY), batch_id)
+
+    job.run_updates(_estimates_and_their_trips(job), match)
     return read_daily_errors(spark, job.folder)

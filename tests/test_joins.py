@@ -63,3 +63,21 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(skewed, monkeypa
 )
 def test_results_are_the_same_on_the_paths_for_large_data(spark, awkward_dir, name):
     assert_matches_sql(find_query(name)(spark, awkward_dir), awkward_dir, name)
+
+
+def test_group_totals_equal_a_window_and_split_a_hot_key(spark, configure):
+    configure("adaptive.enabled", False)
+    configure("autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
+    found = joins.with_group_totals(rows, ["key"], ["id"], first=F.min("id"))
+    assert_same_rows(found, rows.selectExpr("*", "min(id) OVER (PARTITION BY key) AS first"))
+    per_task = found.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 1000
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    everything = spark.range(-50_000, 50_000)
+    keys = everything.where("id IN (-40000, 7, 1000) OR id BETWEEN 30000 AND 30099")
+    assert everything.where(joins.covering_ranges(keys, "id")).count() == 103
+    assert everything.where(joins.covering_ranges(keys, "id", max_ranges=3)).count() == 1095
+    assert everything.where(joins.covering_ranges(keys.limit(0), "id")).isEmpty()

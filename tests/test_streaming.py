@@ -1,18 +1,20 @@
 """Streams end with the batch answer, whatever the arrival order, batching, stops and crashes."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fitmill import storage
 from fitmill.streaming import tables as stream_tables
 from fitmill.streaming.runner import Pace
-from fitmill.streaming.tables import MergedTable, summed_by
+from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 from fitmill.streaming.trips import read_ingested, stream_trip_daily_error, stream_trip_ingest
 from tests.compare import assert_matches_sql, find_query
-from tests.tables import add_file, awkward_tables, write_tables
+from tests.tables import START, add_file, awkward_tables, trip, write_tables
 
 STREAMED_TABLES = {
     "stream_fraud_scoring": ["card_transactions"],
@@ -75,7 +77,7 @@ def test_a_crash_between_the_writes_of_a_batch(spark, awkward_dir, tmp_path, mon
     touch = storage.touch
 
     def crash_on_one_marker(session, location):
-        if "waiting_estimates/batch-00000001" in location:
+        if "daily/snapshots/batch-00000001" in location:
             raise OSError("made-up storage failure")
         touch(session, location)
 
@@ -86,6 +88,33 @@ def test_a_crash_between_the_writes_of_a_batch(spark, awkward_dir, tmp_path, mon
     assert_matches_sql(stream_trip_daily_error(*arguments), awkward_dir, "stream_trip_daily_error")
 
 
+def test_a_batch_reads_only_the_waiting_estimates_it_concerns(spark, tmp_path, monkeypatch):
+    """Each batch brings ten trips, estimates for those of the next, and three that never match."""
+    data_dir, rng, n_batches = write_tables(tmp_path / "data"), random.Random(0), 20
+    for number in range(n_batches):
+        add_file(data_dir, "trips", [trip(rng, f"{number}-{at}") for at in range(10)])
+        estimates = [(f"{number + 1}-{at}", "run", 600.0, START) for at in range(13)]
+        add_file(data_dir, "trip_estimates", estimates)
+    read, rows_read = BatchLog.read, []
+
+    def counting(log, batch_ids=None):
+        rows = read(log, batch_ids)
+        if "waiting_estimates" in log.path:
+            rows_read.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(BatchLog, "read", counting)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", 2)
+    settings = own.conf.getAll
+    result = stream_trip_daily_error(own, data_dir, f"{tmp_path}/out", Pace(files_per_batch=1))
+    assert_matches_sql(result, data_dir, "stream_trip_daily_error")
+    assert max(rows_read) == 13 and len(rows_read) <= 3 * n_batches
+    newest = [max(folder.iterdir()) for folder in sorted(tmp_path.glob("out/waiting_estimates/*"))]
+    assert [len(pq.read_table(folder)) for folder in newest] == [3] * (n_batches - 1) + [13]
+    assert own.conf.getAll == settings
+
+
 def test_a_large_table_stores_changes_until_they_outgrow_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "SMALL_TABLE_BYTES", 0)
     table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", summed_by("id"))
