@@ -1,4 +1,4 @@
-"""The six whole jobs on the command line: `python -m fitmill <job> ...`."""
+"""The six whole jobs, and scoring with a saved tree: `python -m fitmill <job> ...`."""
 
 import argparse
 import logging
@@ -8,14 +8,16 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from fitmill.errors import FitmillError
+from fitmill.errors import FitmillError, naming_unreadable_files
 from fitmill.operators.minibatch import Schedule
 from fitmill.operators.sampling import Holdout
 from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, QUANTILE_LIMITS, TreeLimits
 from fitmill.plans import fraud_jobs, trip_jobs
 from fitmill.plans.reports import JobResult
+from fitmill.plans.saved_models import score_with_saved_models
 from fitmill.session import build_session
 from fitmill.sources.files import load
+from fitmill.sources.sinks import write_csv
 
 
 class _Command(NamedTuple):
@@ -51,14 +53,8 @@ _COMMANDS = {
 }
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
-    def option(*flags: str, default: float, meaning: str) -> None:
-        explained = f"{meaning} (default {default})"
-        parser.add_argument(*flags, type=type(default), default=default, help=explained)
-
-    for name, table in command.inputs.items():
-        parser.add_argument(name, help=f"CSV files, or a folder that holds {table}.parquet")
-    parser.add_argument("--output", required=True, help="folder for predictions, reports and model")
+def _add_output_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for all that the job writes")
     parser.add_argument(
         "--single-file",
         action=argparse.BooleanOptionalAction,
@@ -66,6 +62,17 @@ def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
         help="write the predictions as one file (the default), or as parts from all tasks at once",
     )
     parser.add_argument("--verbose", action="store_true", help="show Spark's own log as well")
+
+
+def _add_arguments(parser: argparse.ArgumentParser, command: _Command) -> None:
+    def option(*flags: str, default: float, meaning: str) -> None:
+        explained = f"{meaning} (default {default})"
+        parser.add_argument(*flags, type=type(default), default=default, help=explained)
+
+    for name, table in command.inputs.items():
+        parser.add_argument(name, help=f"CSV files, or a folder that holds {table}.parquet")
+    _add_output_arguments(parser)
+    parser.set_defaults(run=run_job)
     if command.holdout:
         option("--test-share", default=Holdout.test_share, meaning="share of rows to hold out")
         option("--seed", default=Holdout.seed, meaning="seed of all random choices")
@@ -88,9 +95,22 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, command in _COMMANDS.items():
         _add_arguments(jobs.add_parser(name, help=command.run.__doc__.splitlines()[0]), command)
+    scoring = jobs.add_parser("trip-score", help=score_trips.__doc__)
+    scoring.add_argument("model", help="the folder `model` of an earlier trip job's run")
+    scoring.add_argument("source", help="CSV files, or a folder that holds unlabeled_trips.parquet")
+    _add_output_arguments(scoring)
+    scoring.set_defaults(run=score_trips)
     return parser.parse_args(argv)
 
 
+@naming_unreadable_files()
+def score_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Predict trips with a saved model, without its training data."""
+    scored = score_with_saved_models(args.model, load(spark, args.source, "unlabeled_trips"))
+    export = scored.select("variant", "id", "y_pred")
+    write_csv(export, f"{args.output}/predictions", single_file=args.single_file)
+
+
 def run_job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Load the inputs that the arguments name, and run the chosen job on them."""
     command = _COMMANDS[args.job]
@@ -118,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not args.verbose:
         spark.sparkContext.setLogLevel("OFF")
     try:
-        run_job(spark, args)
+        args.run(spark, args)
     except FitmillError as error:
         print(f"fitmill: {error}", file=sys.stderr)
         return 1

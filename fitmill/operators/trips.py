@@ -51,8 +51,12 @@ def with_indexed_features(trips: DataFrame, flags: DataFrame | None = None) -> D
     the given trips, before any is left out.
     """
     flags = index_flags(trips) if flags is None else flags
-    indexed = with_category_index(trips, flags, FLAG_TEXT, "flag_index")
-    valid = indexed.where(F.isnotnull("pickup_datetime") & all_finite(TRIP_MEASURES))
+    return with_route_features(with_category_index(trips, flags, FLAG_TEXT, "flag_index"))
+
+
+def with_route_features(trips: DataFrame) -> DataFrame:
+    """`with_indexed_features` for trips that have their `flag_index` already."""
+    valid = trips.where(F.isnotnull("pickup_datetime") & all_finite(TRIP_MEASURES))
     return evaluate_once(_with_common_features(valid), {"plain_km": plain_km(COORDINATES)})
 
 

@@ -7,6 +7,7 @@ Without `single_file`, the export is written in parts by all tasks at once.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from fitmill.errors import naming_unreadable_files
 from fitmill.operators import cards
 from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
-from fitmill.operators.classification_metrics import evaluate
+from fitmill.operators.classification_metrics import CONFUSION, FRAUD_RATES, evaluate
+from fitmill.operators.frames import union_all
 from fitmill.operators.linear import LinearModel, score
 from fitmill.operators.logistic import fit_plain, fit_weighted, profile
 from fitmill.operators.minibatch import Schedule, fit_minibatch
@@ -65,19 +67,16 @@ def _deliver(
     scored = output.keep("scored", score(split, trained.model).select(columns))
     held_out = scored.where("held_out")
     export = held_out.select(*FILE_HEADINGS, *_DECISION).withColumnsRenamed(FILE_HEADINGS)
-
-    def measure() -> dict[str, Any]:
-        measured = evaluate(held_out.withColumnRenamed(LABEL, "label")).first()
-        return {**trained.opening, **report_lines(measured, trained.metric_lines)}
-
-    metrics, counts, *_ = run_together(
+    measured, counts, *_ = run_together(
         spark,
-        lambda: output.report_metrics(measure()),
+        lambda: evaluate(held_out.withColumnRenamed(LABEL, "label")).first(),
         lambda: output.report_counts(count_rows(scored, n_input_rows)),
         lambda: write_csv(export, output.predictions_path, single_file=single_file),
         lambda: output.keep("model", weights_table(spark, {trained.name: trained.model})),
     )
-    return JobResult(scored.drop("margin"), trained.model, metrics, counts, output)
+    lines = {**trained.opening, **report_lines(measured, trained.metric_lines)}
+    metrics = output.report_metrics(lines)
+    return JobResult(scored.drop("margin"), trained.model, measured, metrics, counts, output)
 
 
 @naming_unreadable_files()
@@ -172,3 +171,34 @@ def fraud_minibatch_job(spark: SparkSession, source: str, **options: Any) -> Dat
     """`run_minibatch_job` on a table folder or a CSV path. Returns all usable rows, scored."""
     result = run_minibatch_job(load(spark, source, "card_transactions"), **options)
     return result.predictions.drop("time_s", "amount")
+
+
+def fraud_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three fraud jobs, and measure their held-out rows in one table.
+
+    `auc` ranks by the probabilities that the jobs hand out. Without held-out rows, the counts are
+    0 and all ratios null.
+    """
+    jobs = (fraud_weighted_job, fraud_plain_job, fraud_minibatch_job)
+    results = run_together(spark, *(partial(job, spark, data_dir, single_file=False) for job in jobs))
+    columns = ("held_out", f"{LABEL} AS label", "prediction", "fraud_probability AS margin")
+    scored = union_all(
+        rows.selectExpr(f"'{job.__name__}' AS job", *columns) for job, rows in zip(jobs, results)
+    )
+    measured = evaluate(scored.where("held_out"), ["job"])
+    return (
+        scored.groupBy("job")
+        .count()
+        .join(measured, "job", "left")
+        .selectExpr(
+            "job",
+            "count AS n_usable",
+            "nvl(n_pairs, 0) AS n_test",
+            *(f"nvl({name}, 0) AS {name}" for name in CONFUSION),
+            "auc",
+            "accuracy",
+            "weighted_precision",
+            "weighted_recall",
+            *FRAUD_RATES,
+        )
+    )

@@ -9,8 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from fitmill.operators.duration_models import DurationModel
 from fitmill.operators.linear import LinearModel
-from fitmill.operators.trees.model import Tree
 from fitmill.sources.sinks import report_text, write_report, write_table
 from fitmill.workspace import output_folder
 
@@ -85,10 +85,11 @@ class JobOutput:
 
 @dataclass(frozen=True)
 class JobResult:
-    """All scored rows of a whole job, its model, what it reported, and where it wrote."""
+    """All scored rows of a whole job, its model, what it measured and reported, and where it wrote."""
 
     predictions: DataFrame
-    model: LinearModel | Tree
+    model: LinearModel | DurationModel
+    measured: Row
     metrics: Mapping[str, Any]
     counts: Mapping[str, int]
     output: JobOutput

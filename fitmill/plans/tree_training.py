@@ -11,6 +11,12 @@ from fitmill.functions.sqltext import constant
 from fitmill.functions.text import flag_is_yes
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
+from fitmill.operators.duration_models import (
+    DurationModel,
+    fit_categorical,
+    fit_continuous,
+    fit_equal_width,
+)
 from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.regression_metrics import regression_metrics
 from fitmill.operators.sampling import Holdout, random_split
@@ -42,16 +48,16 @@ def _nodes(spark: SparkSession, tree: Tree) -> DataFrame:
     return small_frame(spark, node_rows(tree), NODE_SCHEMA)
 
 
-def _named_nodes(spark: SparkSession, tree: Tree, features: Sequence[str]) -> DataFrame:
-    names = constant(list(features), "string")
-    return _nodes(spark, tree).withColumn("feature", names[F.col("feature")])
+def _named_nodes(spark: SparkSession, model: DurationModel) -> DataFrame:
+    names = constant(list(model.features), "string")
+    return _nodes(spark, model.tree).withColumn("feature", names[F.col("feature")])
 
 
 def tree_fit_equal_width(
     spark: SparkSession, data_dir: str, limits: TreeLimits = EQUAL_WIDTH_LIMITS
 ) -> DataFrame:
     """The nodes of the equal-width tree over all finished trips, each with its squared error."""
-    tree = growth.fit_equal_width_tree(_examples(spark, data_dir), TREE_FEATURES, limits)
+    tree = fit_equal_width(_trips(spark, data_dir), limits).tree
     return _nodes(spark, tree).drop("left_categories")
 
 
@@ -69,11 +75,8 @@ def tree_fit_categorical(
     spark: SparkSession, data_dir: str, limits: TreeLimits = QUANTILE_LIMITS
 ) -> DataFrame:
     """The nodes of a tree that treats the flag as an unordered category."""
-    examples = trips.with_indexed_features(_trips(spark, data_dir))
-    usable = trips.trainable(examples, INDEXED_FEATURES)
-    tree = growth.fit_quantile_tree(usable, INDEXED_FEATURES, ["flag_index"], limits)
     left_flags = "array_join(CAST(left_categories AS ARRAY<STRING>), ',') AS left_flags"
-    return _named_nodes(spark, tree, INDEXED_FEATURES).selectExpr(
+    return _named_nodes(spark, fit_categorical(_trips(spark, data_dir), limits)).selectExpr(
         "node_no", "feature", "threshold", left_flags, "n_rows", "prediction"
     )
 
@@ -82,10 +85,7 @@ def tree_fit_continuous(
     spark: SparkSession, data_dir: str, limits: TreeLimits = QUANTILE_LIMITS
 ) -> DataFrame:
     """The nodes of a tree on eight numeric features, without distance."""
-    examples = trips.with_continuous_features(_trips(spark, data_dir))
-    usable = trips.trainable(examples, CONTINUOUS_FEATURES)
-    tree = growth.fit_quantile_tree(usable, CONTINUOUS_FEATURES, limits=limits)
-    return _named_nodes(spark, tree, CONTINUOUS_FEATURES).select(
+    return _named_nodes(spark, fit_continuous(_trips(spark, data_dir), limits)).select(
         "node_no", "feature", "threshold", "n_rows", "prediction"
     )
 

@@ -1,7 +1,8 @@
 """The three whole duration jobs: load, derive features, fit a tree, score, evaluate and export.
 
-Each `run_*` function takes the loaded input and fills a `JobOutput`. The model is kept as a table
-of nodes, laid out like `tree_nodes`.
+Each `run_*` function takes the loaded input and fills a `JobOutput`. The model is kept with its
+features and flag encoding, ready for `saved_models.score_with_saved_models`. Without `single_file`,
+the export is written in parts by all tasks at once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.errors import naming_unreadable_files
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
-from fitmill.operators.frames import spread
+from fitmill.operators.duration_models import DurationModel
+from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.regression_metrics import regression_metrics, with_residual
 from fitmill.operators.sampling import Holdout, random_split
 from fitmill.operators.trees.forest import predict
@@ -30,6 +32,7 @@ from fitmill.sources.files import load
 from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import nodes_table
 from fitmill.sources.sinks import publish_predictions, require_absent, write_csv
+from fitmill.sources.tables import read_table
 from fitmill.workspace import cached, run_together
 
 
@@ -39,7 +42,7 @@ def _score(split: DataFrame, features: Sequence[str], tree: Tree, output: JobOut
 
 def _deliver(
     name: str,
-    tree: Tree,
+    model: DurationModel,
     scored: DataFrame,
     counts: Mapping[str, int],
     output: JobOutput,
@@ -47,15 +50,15 @@ def _deliver(
 ) -> JobResult:
     """Evaluate and export the held-out rows."""
     held_out = scored.where("held_out").select("id", "label", "prediction", "residual")
-    measured = regression_metrics(held_out)
-    metrics, *_ = run_together(
+    measured, *_ = run_together(
         output.spark,
-        lambda: output.report_metrics(report_lines(measured.first(), REGRESSION_LINES)),
+        regression_metrics(held_out).first,
         lambda: output.report_counts(counts),
         lambda: write_csv(held_out, output.predictions_path, single_file=single_file),
-        lambda: output.keep("model", nodes_table(output.spark, {name: tree})),
+        lambda: output.keep("model", nodes_table(output.spark, name, model)),
     )
-    return JobResult(scored, tree, metrics, counts, output)
+    metrics = output.report_metrics(report_lines(measured, REGRESSION_LINES))
+    return JobResult(scored, model, measured, metrics, counts, output)
 
 
 @naming_unreadable_files()
@@ -66,10 +69,7 @@ def run_indexed_job(
     limits: TreeLimits = QUANTILE_LIMITS,
     single_file: bool = True,
 ) -> JobResult:
-    """Fit on nine features, with distance and the flag as a category. Trips are held out by id.
-
-    The numbering of the flags is part of the model, and is kept as `flag_index`.
-    """
+    """Fit on nine features, with distance and the flag as a category. Trips are held out by id."""
     flags = index_flags(trips)
     examples = with_indexed_features(spread(trips), flags)
     usable = trainable(examples, INDEXED_FEATURES)
@@ -79,8 +79,8 @@ def run_indexed_job(
         tree = fit_quantile_tree(training, INDEXED_FEATURES, ["flag_index"], limits)
         output = JobOutput(trips.sparkSession, output_dir)
         scored = _score(split, INDEXED_FEATURES, tree, output)
-    output.keep("flag_index", flags)
-    return _deliver("indexed", tree, scored, count_rows(scored, trips.count()), output, single_file)
+    model, counts = DurationModel.indexed(tree, flags), count_rows(scored, trips.count())
+    return _deliver("indexed", model, scored, counts, output, single_file)
 
 
 @naming_unreadable_files()
@@ -100,12 +100,8 @@ def run_positional_job(
         scored = _score(split, CONTINUOUS_FEATURES, tree, output)
         n_kept, n_dropped = scan.count_lines()
     counts = {"Malformed lines": n_dropped, **count_rows(scored, n_kept)}
-    return _deliver("positional", tree, scored, counts, output, single_file)
-
-
-def _training_fit(examples: DataFrame, tree: Tree) -> dict[str, str]:
-    measured = regression_metrics(predict(examples, TREE_FEATURES, tree)).first()
-    return {f"Train {name}": f"{measured[name.lower()]:.6f}" for name in ("RMSE", "MAE", "R2")}
+    model = DurationModel(tree, CONTINUOUS_FEATURES)
+    return _deliver("positional", model, scored, counts, output, single_file)
 
 
 @naming_unreadable_files()
@@ -136,10 +132,10 @@ def run_equal_width_job(
         tree = fit_equal_width_tree(examples, TREE_FEATURES, limits)
         output = JobOutput(spark, output_dir)
         predictions = predict(test.rows, TREE_FEATURES, tree, "y_pred").drop(*TREE_FEATURES)
-        scored, metrics, *line_counts = run_together(
+        scored, measured, *line_counts = run_together(
             spark,
             lambda: output.keep("scored", predictions),
-            lambda: _training_fit(examples, tree),
+            regression_metrics(predict(examples, TREE_FEATURES, tree)).first,
             train.count_lines,
             test.count_lines,
         )
@@ -148,15 +144,17 @@ def run_equal_width_job(
         for side, both in zip(("Train", "Test"), line_counts)
         for fate, count in zip(("kept", "dropped"), both)
     }
+    metrics = {f"Train {name}": f"{measured[name.lower()]:.6f}" for name in ("RMSE", "MAE", "R2")}
+    model = DurationModel(tree, TREE_FEATURES)
     run_together(
         spark,
         lambda: publish_predictions(scored, output.predictions_path, single_file=single_file),
         lambda: output.report_metrics(metrics),
         lambda: output.report_counts(counts),
-        lambda: output.keep("model", nodes_table(spark, {"equal_width": tree})),
+        lambda: output.keep("model", nodes_table(spark, "equal_width", model)),
         lambda: output.keep("refused_files", train.refused.unionByName(test.refused)),
     )
-    return JobResult(scored, tree, metrics, counts, output)
+    return JobResult(scored, model, measured, metrics, counts, output)
 
 
 def trip_indexed_job(spark: SparkSession, source: str, **options: Any) -> DataFrame:
@@ -176,3 +174,34 @@ def trip_equal_width_job(
     train_lines = load(spark, source, "trip_lines")
     test_lines = load(spark, test_source or source, "unlabeled_trip_lines")
     return run_equal_width_job(train_lines, test_lines, **options).predictions
+
+
+def trip_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three duration jobs, and gather the errors that they report in one table.
+
+    The equal-width job holds nothing out, so it is measured on its training rows. It is given no
+    trips to predict.
+    """
+    trips, lines = (read_table(spark, data_dir, table) for table in ("trips", "trip_lines"))
+    indexed, positional, equal_width = run_together(
+        spark,
+        lambda: run_indexed_job(trips, single_file=False),
+        lambda: run_positional_job(lines, single_file=False),
+        lambda: run_equal_width_job(lines, lines.limit(0)),
+    )
+
+    def summary(job: str, side: str, result: JobResult) -> tuple:
+        measured = result.measured
+        n_usable = measured.n_pairs + result.counts.get("Training rows", 0)
+        return job, side, n_usable, measured.n_pairs, measured.rmse, measured.mae, measured.r2
+
+    return small_frame(
+        spark,
+        [
+            summary("trip_indexed_job", "held_out", indexed),
+            summary("trip_positional_job", "held_out", positional),
+            summary("trip_equal_width_job", "training", equal_width),
+        ],
+        "job string, evaluated_on string, n_usable bigint, n_evaluated bigint, "
+        "rmse double, mae double, r2 double",
+    )

@@ -1,4 +1,8 @@
-"""Stored models: the tables `linear_weights` and `tree_nodes`, to and from model objects."""
+"""Stored models, to and from model objects.
+
+A saved duration model is a table of nodes like `tree_nodes`. It also names its features, its flag
+encoding and the flag texts of its splits, so that it can predict without anything else.
+"""
 
 import math
 from collections import defaultdict
@@ -6,12 +10,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from fitmill import storage
+from fitmill.errors import InputError
 from fitmill.layouts import CARD_FEATURES, TREE_FEATURES
+from fitmill.operators.duration_models import FLAG_ENCODINGS, DurationModel
 from fitmill.operators.frames import collect_catalog, small_frame
 from fitmill.operators.linear import INTERCEPT, LinearModel
 from fitmill.operators.trees.forest import NamedForest
 from fitmill.operators.trees.model import NODE_SCHEMA, ROOT, Node, Split, Tree, node_rows
-from fitmill.sources.tables import SCHEMAS, read_table
+from fitmill.sources.tables import SCHEMAS, read_table, table_path
+
+_MODEL_SCHEMA = (
+    f"tree_name string, {NODE_SCHEMA}, left_flags array<string>, "
+    "features array<string>, flag_encoding string"
+)
 
 
 def linear_models(
@@ -36,7 +48,7 @@ def weights_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> Dat
 
 
 def _split(row: Row, n_features: int) -> Split | None:
-    categories = getattr(row, "left_categories", None)
+    categories = row.left_categories
     if row.feature not in range(n_features) or (row.threshold is None and not categories):
         return None
     return Split(row.feature, row.threshold, tuple(categories) if categories else None)
@@ -51,26 +63,48 @@ def _reachable(stored: Mapping[int, Row], n_features: int, node_no: int = ROOT)
     return {node_no: Node(row.prediction, split=split)} | left | right
 
 
-def tree_models(nodes: DataFrame, features: Sequence[str] = TREE_FEATURES) -> NamedForest:
-    """Trees by name, with the nodes that a walk can reach; none for a tree without a root.
-
-    A node is a leaf unless it has a known feature, a threshold or categories, and both children.
-    """
+def _nodes_by_tree(nodes: DataFrame) -> dict[str, dict[int, Row]]:
     stored: dict[str, dict[int, Row]] = defaultdict(dict)
     for row in collect_catalog(nodes, "stored tree nodes"):
         stored[row.tree_name][row.node_no] = row
-    return NamedForest(
-        {
-            name: _reachable(own, len(features)) if ROOT in own else {}
-            for name, own in sorted(stored.items())
-        }
-    )
+    return dict(sorted(stored.items()))
+
+
+def _duration_model(name: str, stored: Mapping[int, Row]) -> DurationModel:
+    """The nodes that a walk can reach; none without a root.
+
+    A node is a leaf unless it has a known feature, a threshold or categories, and both children.
+    A tree that names no features uses the `TREE_FEATURES`.
+    """
+    some = next(iter(stored.values()))
+    features = tuple(some.features or TREE_FEATURES)
+    if some.features and (features, some.flag_encoding) not in FLAG_ENCODINGS.items():
+        raise InputError(
+            f"tree {name} needs features that cannot be derived from trips: "
+            f"{', '.join(features)}, with the flag as {some.flag_encoding}"
+        )
+    flag_texts = {
+        number: text
+        for row in stored.values()
+        for number, text in zip(row.left_categories or (), row.left_flags or ())
+    }
+    tree = _reachable(stored, len(features)) if ROOT in stored else {}
+    return DurationModel(tree, features, flag_texts)
+
+
+def read_duration_models(spark: SparkSession, path: str) -> dict[str, DurationModel]:
+    """The models, by name, of the table of nodes at `path`."""
+    if not storage.exists(spark, path):
+        raise InputError(f"there is no model at {path}")
+    stored = _nodes_by_tree(spark.read.schema(_MODEL_SCHEMA).parquet(path).dropna(subset="node_no"))
+    return {name: _duration_model(name, own) for name, own in stored.items()}
 
 
-def nodes_table(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
-    """Trees in the layout that `tree_models` reads, with depths and row counts as well."""
-    rows = [(name, *row) for name, tree in trees.items() for row in node_rows(tree)]
-    return small_frame(spark, rows, f"tree_name string, {NODE_SCHEMA}").coalesce(1)
+def nodes_table(spark: SparkSession, name: str, model: DurationModel) -> DataFrame:
+    """A model in the layout that `read_duration_models` reads."""
+    layout = (model.features, FLAG_ENCODINGS[model.features])
+    rows = [(name, *row, model.left_flags(row[0]), *layout) for row in node_rows(model.tree)]
+    return small_frame(spark, rows, _MODEL_SCHEMA).coalesce(1)
 
 
 def stored_linear_models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
@@ -79,5 +113,9 @@ def stored_linear_models(spark: SparkSession, data_dir: str) -> dict[str, Linear
 
 
 def stored_trees(spark: SparkSession, data_dir: str) -> NamedForest:
-    """The duration trees of the table `tree_nodes`."""
-    return tree_models(read_table(spark, data_dir, "tree_nodes"))
+    """The duration trees of the table `tree_nodes`, which must all use the `TREE_FEATURES`."""
+    models = read_duration_models(spark, table_path(data_dir, "tree_nodes"))
+    for name, model in models.items():
+        if model.features != TREE_FEATURES:
+            raise InputError(f"tree {name} numbers other features: {', '.join(model.features)}")
+    return NamedForest({name: model.tree for name, model in models.items()})

@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from fitmill import cli
 from fitmill.errors import InputError, OutputError, TrainingDataError
-from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
+from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES, TRIP_MEASURES
 from fitmill.operators import cards, trips
 from fitmill.operators.minibatch import Schedule
 from fitmill.operators.sampling import random_split
-from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, TreeLimits
+from fitmill.operators.trees.forest import predict
+from fitmill.operators.trees.growth import EQUAL_WIDTH_LIMITS, TreeLimits, fit_equal_width_tree
 from fitmill.plans import fraud_jobs, trip_jobs
-from fitmill.plans.ingest import card_scan_strict, trip_scan_positional
+from fitmill.plans.ingest import card_scan_strict, trip_scan_labeled, trip_scan_positional
+from fitmill.plans.saved_models import score_with_saved_models
 from fitmill.plans.tree_training import trip_variant_comparison
 from fitmill.sources.lines import LINE_KEY
 from fitmill.sources.models import linear_models
 from fitmill.sources.tables import read_table
+from fitmill.sources.trip_files import parse_by_position
 from tests import brute_force, tables
 from tests.outputs import kept, only_csv, part_files, report, snapshot
 
+RAW = (*TRIP_MEASURES, "pickup_datetime", "store_and_fwd_flag")
+
 
 def joined(result, inputs, keys):
     """A job's result beside the inputs of its rows, which must be the same rows."""
@@ -128,6 +133,13 @@ def check_tree_laws(table, features, column="prediction"):
     assert ((labels - training[column]) ** 2).sum() <= brute_force.quartile_tree_error(x, labels)
 
 
+def errors_of(table, column="prediction"):
+    """RMSE, MAE and R2."""
+    errors = table.label - table[column]
+    squared = (errors**2).mean()
+    return [squared**0.5, errors.abs().mean(), 1 - squared / table.label.var(ddof=0)]
+
+
 def check_trip_outputs(table, folder):
     errors = (table.label - table.prediction)[table.held_out]
     header, lines = only_csv(folder / "predictions")
@@ -135,8 +147,7 @@ def check_trip_outputs(table, folder):
     exported = sorted((line[0], float(line[3])) for line in lines)
     assert exported == sorted(zip(table.id[table.held_out], errors))
     metrics = {name: float(value) for name, value in report(folder / "metrics").items()}
-    r2 = 1 - (errors**2).mean() / table.label[table.held_out].var(ddof=0)
-    expected = {"RMSE": (errors**2).mean() ** 0.5, "R2": r2, "MAE": errors.abs().mean()}
+    expected = dict(zip(("RMSE", "MAE", "R2"), errors_of(table[table.held_out])))
     assert metrics == pytest.approx(expected)
 
 
@@ -148,6 +159,8 @@ def test_the_indexed_trip_job(spark, awkward_dir, tmp_path):
     assert table.groupby("id").held_out.nunique().max() == 1
     check_tree_laws(table, INDEXED_FEATURES)
     check_trip_outputs(table, tmp_path)
+    again = score_with_saved_models(kept(tmp_path, "model"), read_table(spark, awkward_dir, "trips"))
+    assert result.select("id", "prediction").subtract(again.select("id", "y_pred")).isEmpty()
 
 
 def test_the_positional_trip_job(spark, sample_dir, tmp_path):
@@ -159,6 +172,38 @@ def test_the_positional_trip_job(spark, sample_dir, tmp_path):
     check_trip_outputs(table, tmp_path)
     counts = report(kept(tmp_path, "counts"))
     assert int(counts["Rows read"]) == scanned.count() and int(counts["Malformed lines"]) > 0
+    raw = parse_by_position(read_table(spark, sample_dir, "trip_lines")).select(*LINE_KEY, *RAW)
+    again = score_with_saved_models(kept(tmp_path, "model"), raw).select(*LINE_KEY, "y_pred")
+    assert result.select(*LINE_KEY, "prediction").subtract(again).isEmpty()
+
+
+def test_trip_job_metrics_follow_from_the_jobs_rows(spark, awkward_dir):
+    reported = {row.job: row[1:] for row in trip_jobs.trip_job_metrics(spark, awkward_dir).collect()}
+    for job in (trip_jobs.trip_indexed_job, trip_jobs.trip_positional_job):
+        table = job(spark, awkward_dir).toArrow().to_pandas()
+        expected = ("held_out", len(table), table.held_out.sum(), *errors_of(table[table.held_out]))
+        assert reported[job.__name__] == pytest.approx(expected)
+    examples = trips.trainable(trip_scan_labeled(spark, awkward_dir), TREE_FEATURES)
+    tree = fit_equal_width_tree(examples, TREE_FEATURES)
+    table = predict(examples, TREE_FEATURES, tree).toArrow().to_pandas()
+    expected = ("training", len(table), len(table), *errors_of(table))
+    assert reported["trip_equal_width_job"] == pytest.approx(expected)
+
+
+def test_fraud_job_metrics_follow_from_the_jobs_rows(spark, awkward_dir):
+    reported = fraud_jobs.fraud_job_metrics(spark, awkward_dir).collect()
+    assert len(reported) == 3
+    for job, *figures in reported:
+        table = getattr(fraud_jobs, job)(spark, awkward_dir).toArrow().to_pandas()
+        test = table[table.held_out]
+        fraud, flagged = test["class"].to_numpy() == 1, test.prediction.to_numpy() == 1
+        tp, fp, fn, tn = ((a & b).sum() for a in (flagged, ~flagged) for b in (fraud, ~fraud))
+        auc = brute_force.pairwise_auc(test.fraud_probability.to_numpy(), fraud)
+        accuracy, precision = (tp + tn) / len(test), tp / max(tp + fp, 1)
+        weighted = fraud.mean() * precision + (~fraud).mean() * tn / max(tn + fn, 1)
+        of_fraud = [precision, tp / (tp + fn), 2 * tp / (2 * tp + fp + fn)]
+        counts = [len(table), len(test), tp, fp, fn, tn]
+        assert figures == pytest.approx([*counts, auc, accuracy, weighted, accuracy, *of_fraud])
 
 
 def test_three_trees_share_a_split_and_never_see_held_out_labels(spark, awkward_dir, tmp_path):
@@ -173,7 +218,10 @@ def test_three_trees_share_a_split_and_never_see_held_out_labels(spark, awkward_
     nodes = brute_force.equal_width_tree(x, labels, EQUAL_WIDTH_LIMITS).values()
     leaf_means = sorted(mean for _, mean, split in nodes if not split)
     assert sorted(table.pred_equal_width.unique()) == pytest.approx(leaf_means)
-    assert spark.read.parquet(f"{tmp_path}/out/variant_metrics").count() == 3
+    measured = spark.read.parquet(f"{tmp_path}/out/variant_metrics").collect()
+    assert len(measured) == 3
+    for variant, *metrics in measured:
+        assert metrics == pytest.approx(errors_of(table[table.held_out], f"pred_{variant}"))
 
     held_out = set(table.id[table.held_out])
     tampered = [
@@ -276,11 +324,16 @@ def test_the_equal_width_job_on_csv_files(spark, csv_dir, tmp_path, capsys):
     header, lines = only_csv(tmp_path / "out" / "predictions")
     assert (header, len(lines)) == ("id,y_pred", 400)
     assert list(result.counts.values()) == [400, 0, 400, 1]
-    leaves = [node for node in result.model.values() if not node.split]
+    leaves = [node for node in result.model.tree.values() if not node.split]
     assert {float(y_pred) for _, y_pred in lines} == {leaf.prediction for leaf in leaves}
     rmse = math.sqrt(sum(leaf.sse for leaf in leaves) / 400)
     assert report(tmp_path / "out" / "metrics")["Train RMSE"] == f"{rmse:.6f}"
 
+    model = kept(tmp_path / "out", "model")
+    assert cli.main(f"trip-score {model} {csv_dir}/test.csv --output {tmp_path}/again".split()) == 0
+    _, again = only_csv(tmp_path / "again" / "predictions")
+    assert sorted(line[1:] for line in again) == sorted(lines)
+
     before = snapshot(tmp_path)
     assert cli.main(command.split()) == 1
     assert "exists already" in capsys.readouterr().err
