@@ -1,26 +1,22 @@
 """Array expressions that Spark has no single function for."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitmill.functions.sqltext import constant
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often a lambda in `body` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_below(value: Column, bounds: Sequence[float], bound_type: str) -> Column:
-    """How many of the ascending `bounds` are less than `value`, by binary search."""
-    if not bounds:
-        return F.lit(0)
-    ascending = constant(list(bounds), bound_type)
-    steps = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "int")
+def search_sorted(ascending: Column, value: Column) -> Column:
+    """How many items of an ascending array are less than `value`, by binary search."""
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
+    def advance(below: Column, bit: Column) -> Column:
+        further = below + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(below)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    highest_bit = F.length(F.bin(F.array_size(ascending))) - 1
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)

@@ -109,8 +109,8 @@ class Lookup:
     def where(self, condition: Column | str) -> Self:
         return type(self)(self.rows.where(condition), self.key, self.n_bytes)
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Add the lookup's columns to `rows`, leaving out rows whose key it lacks."""
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the lookup's columns to `rows`; by default leaving out rows whose key it lacks."""
         if self.n_bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.rows), self.key)
-        return join_many_to_one(rows, self.rows.hint("merge"), self.key)
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return join_many_to_one(rows, self.rows.hint("merge"), self.key, how)

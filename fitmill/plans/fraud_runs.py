@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from fitmill.functions.logistic import log_loss, sigmoid
 from fitmill.operators import classification_metrics as metrics
 from fitmill.operators import runs
-from fitmill.operators.cards import FILE_HEADINGS, LABEL
+from fitmill.operators.calibration import calibrate, isotonic_curves
+from fitmill.operators.cards import FILE_HEADINGS, LABEL, labeled
 from fitmill.operators.classes import count_classes
 from fitmill.operators.ranking import slice_bounds
 from fitmill.operators.runs import RUN
 from fitmill.sources.sinks import write_csv
 from fitmill.sources.tables import read_table
-from fitmill.workspace import output_folder
+from fitmill.workspace import output_folder, stage
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +103,22 @@ def fraud_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.compare_runs(outcomes, "txn_id", runs.run_names(scores), measures)
 
 
+def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's latest score per transaction as a probability that matches the observed fraud.
+
+    Class weights inflate a model's own probabilities. The correction is fitted per run, on the
+    scores of labelled transactions, which `is_example` marks, and is applied to all its scores.
+    """
+    scores, transactions = _inputs(spark, data_dir)
+    latest = runs.latest_per_run(runs.finite_scores(scores), "txn_id", "margin").drop("scored_at")
+    labels = labeled(transactions).select("txn_id", F.col(LABEL).alias("label"))
+    kept = stage(latest.join(labels, "txn_id", "left"))
+    curves = isotonic_curves(kept.where("label IS NOT NULL"), RUN)
+    return calibrate(kept, curves, RUN).selectExpr(
+        RUN, "txn_id", "margin", "label IS NOT NULL AS is_example", "calibrated_probability"
+    )
+
+
 def fraud_predictions_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from fitmill.operators.trees.growth import (
     split_leaves,
 )
 from fitmill.operators.trees.histograms import feature_ranges
+from fitmill.operators.trees.importance import feature_importance
 from fitmill.operators.trees.statistics import node_statistics
 from fitmill.plans.reports import REGRESSION_LINES, report_lines
 from fitmill.sources.models import stored_trees
@@ -83,6 +84,23 @@ def tree_best_leaf_splits(
     )
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features each stored tree relies on, judged on all finished trips.
+
+    `gain_share` is the part of the tree's gain that comes from splits on the feature, and
+    `scrambled_rmse` its expected error if each trip took that feature from a random other.
+    """
+    forest, n_features = stored_trees(spark, data_dir), len(TREE_FEATURES)
+    wanted = [(*tree, feature) for tree in enumerate(forest.names) for feature in range(n_features)]
+    measured = feature_importance(_examples(spark, data_dir), forest, n_features)
+    return (
+        small_frame(spark, wanted, "tree_no int, tree_name string, feature int")
+        .join(measured, ["tree_no", "feature"], "left")
+        .select("tree_name", "feature", "gain_share", "rmse", "scrambled_rmse")
+        .fillna(0, "gain_share")
+    )
+
+
 def trip_metrics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
