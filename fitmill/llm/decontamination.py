@@ -123,9 +123,8 @@ class _Screen:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = Words.alphanumeric(texts).hashes()
-        found = self._retrieve(words)
-        leaks = [self._verify(words[at], found[at]) if at in found else [] for at in range(len(texts))]
-        return pa.array(leaks, pa.list_(_LEAK_FIELDS))
+        leaks = {at: self._verify(words[at], found) for at, found in self._retrieve(words).items()}
+        return pa.array([leaks.get(at, []) for at in range(len(texts))], pa.list_(_LEAK_FIELDS))
 
 
 def _hash_items(items: pa.RecordBatch) -> dict:
@@ -157,13 +156,14 @@ def _hashed_items(items: DataFrame, screening: Screening) -> DataFrame:
 
 def _postings(items: DataFrame, n_items: int, n_terms: int, screening: Screening) -> DataFrame:
     """Each item's terms with their BM25 `weight`, and the `threshold` that retrieves the item."""
-    occurrences = items.select("item", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    occurrences = items.selectExpr("item", "size(terms) AS length", "explode(terms) AS term")
     counted = occurrences.groupBy("item", "length", "term").agg(F.count("*").alias("frequency"))
     frequency, length, n_holders = F.col("frequency"), F.col("length"), F.col("n_holders")
     rarity = F.log(1 + (n_items - n_holders + 0.5) / (n_holders + 0.5))
     damping = _K1 * (1 - _B + _B * length * n_items / max(n_terms, 1))
     own = Window.partitionBy("item")
-    threshold = F.least(screening.min_terms * F.avg("weight").over(own), F.sum("weight").over(own) / 2)
+    average, total = F.avg("weight").over(own), F.sum("weight").over(own)
+    threshold = F.least(screening.min_terms * average, total / 2)
     return (
         with_group_totals(counted, ["term"], ["item"], n_holders=F.count("*"))
         .withColumn("weight", rarity * frequency * (_K1 + 1) / (frequency + damping))
@@ -173,7 +173,7 @@ def _postings(items: DataFrame, n_items: int, n_terms: int, screening: Screening
 
 def _fetch_screen(indexed: DataFrame, screening: Screening) -> _Screen:
     items = indexed.toArrow().sort_by("item")
-    words, terms, weights = (Ragged.from_arrow(items[name]) for name in ("words", "terms", "weights"))
+    words, terms, weights = map(Ragged.from_arrow, items.select(["words", "terms", "weights"]))
     thresholds = items["threshold"].to_numpy()
     return _Screen(
         screening,
@@ -230,4 +230,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
     name = unused_name()
-    return find_leaks(documents, items, screening, name=name).where(~is_contaminated(name)).drop(name)
+    screened = find_leaks(documents, items, screening, name=name)
+    return screened.where(~is_contaminated(name)).drop(name)

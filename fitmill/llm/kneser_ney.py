@@ -61,7 +61,7 @@ class CharacterModel:
 
 def _estimates(counts: DataFrame) -> DataFrame:
     """All n-grams of all lengths. A shorter one counts the characters that it has followed."""
-    levels = [counts.select("lang", "gram", "n", F.col("n").alias("uses"), F.lit(ORDER).alias("length"))]
+    levels = [counts.selectExpr("lang", "gram", "n", "n AS uses", f"{ORDER} AS length")]
     for length in reversed(range(1, ORDER)):
         ending = F.pmod("gram", 1 << CHARACTER_BITS * length).alias("gram")
         shorter = levels[-1].groupBy("lang", ending)
@@ -78,7 +78,7 @@ def fit_character_models(
 ) -> dict[str, CharacterModel]:
     """A model for each language of `counts` (lang, gram, n), which has n-grams of the full order.
 
-    All counts enter the estimates. N-grams that end fewer than the share `min_share` of a language's
+    All counts enter the estimates. N-grams that end less than `min_share` of a language's
     characters are then pruned, and their probability goes to the shorter ones. So a model's size
     does not grow with the corpus. More than `max_grams` in all models together are an error.
     """
@@ -94,8 +94,8 @@ def fit_character_models(
     estimates = kept.toArrow().sort_by("gram")
 
     def model(own: pa.Table) -> CharacterModel:
-        lengths = range(1, ORDER + 1)
-        return CharacterModel(tuple(_Level.of(own.filter(pc.field("length") == n)) for n in lengths))
+        by_length = (own.filter(pc.field("length") == length) for length in range(1, ORDER + 1))
+        return CharacterModel(tuple(map(_Level.of, by_length)))
 
     languages = sorted(estimates["lang"].unique().to_pylist())
     return {lang: model(estimates.filter(pc.field("lang") == lang)) for lang in languages}

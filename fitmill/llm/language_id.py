@@ -54,24 +54,22 @@ def _character_grams(texts: pa.Array) -> Ragged:
     return characters.where(keep).grams(ORDER, np.uint64(1 << CHARACTER_BITS))
 
 
+def _gram_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    parts = [pc.value_counts(_character_grams(texts[piece]).values) for piece in pieces(texts)]
+    found = pa.Table.from_struct_array(pa.concat_arrays(parts))
+    summed = found.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    grams = summed["values"].to_numpy().view(np.int64)
+    return {"gram": grams, "n": summed["counts_sum"].to_numpy()}
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each batch by language and fold, so that few rows go back to the JVM."""
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        for group in rows.group_by(["lang", "calibrates"], False).aggregate([]).to_pylist():
-            is_member = (pc.field("lang") == group["lang"]) & (
-                pc.field("calibrates") == group["calibrates"]
-            )
-            texts = rows.filter(is_member)["text"].combine_chunks()
-            parts = [pc.value_counts(_character_grams(texts[each]).values) for each in pieces(texts)]
-            found = pa.Table.from_struct_array(pa.concat_arrays(parts))
-            summed = found.group_by("values", False).aggregate([("counts", "sum")])
-            yield pa.record_batch(
-                {name: pa.repeat(value, len(summed)) for name, value in group.items()}
-                | {
-                    "gram": summed["values"].to_numpy().view(np.int64),
-                    "n": summed["counts_sum"].to_numpy(),
-                }
-            )
+        for lang, calibrates in set(zip(batch["lang"].tolist(), batch["calibrates"].tolist())):
+            own = batch.filter((pc.field("lang") == lang) & (pc.field("calibrates") == calibrates))
+            counts = _gram_counts(own["text"])
+            group = own.drop_columns("text").take(np.zeros_like(counts["n"]))
+            yield pa.record_batch({name: group[name] for name in group.column_names} | counts)
 
 
 @dataclass(frozen=True)

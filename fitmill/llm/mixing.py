@@ -154,7 +154,7 @@ def _balance(histogram: DataFrame, sources: list[_Source], mix: Mix) -> list[_So
 
 
 def _priority(rate: Column, seed: int) -> Column:
-    """Pareto sampling (Rosén, 1997): below 1/2 with the chance of the rate's fraction, 1 if none."""
+    """The order in which to round up, by Pareto sampling (Rosén, 1997); 1 for a whole rate."""
     chance = rate - F.floor(rate)
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", _size()), 2**40) + 0.5) / 2**40
     return draw * (1 - chance) / (draw * (1 - chance) + chance * (1 - draw))
@@ -172,15 +172,15 @@ def _with_cuts(sized: DataFrame, sources: list[_Source], mix: Mix) -> list[_Sour
         known = {name: source[name] for name in ("number", "n_bins", "target")}
         return known | {"sure": F.floor(rate) * _size(), "priority": _priority(rate, mix.seed)}
 
-    rows = _with_source(sized, sources, rounding).withColumn("bin", F.expr("int(priority * n_bins)"))
+    rows = _with_source(sized, sources, rounding).selectExpr("*", "int(priority * n_bins) AS bin")
     own = Window.partitionBy("number")
     before = F.sum("size").over(own.orderBy("bin")) - F.col("size")
     deciding_bins = (
-        rows.groupBy("number", "target", "bin")
+        rows.groupBy("number", "target", "n_bins", "bin")
         .agg(F.sum("size").alias("size"), F.sum("sure").alias("sure"))
         .withColumn("missing", F.col("target") - F.sum("sure").over(own) - before)
         .where("missing >= 0")
-        .groupBy("number")
+        .groupBy("number", "n_bins")
         .agg(F.max("bin").alias("bin"), F.min("missing").alias("missing"))
     )
     halfway = F.sum("size").over(own.orderBy("priority")) - F.col("size") / 2
@@ -192,7 +192,7 @@ def _with_cuts(sized: DataFrame, sources: list[_Source], mix: Mix) -> list[_Sour
         .withColumn("halfway", halfway)
         .where("halfway > missing")
         .select("number", "priority")
-        .union(_ends(deciding_bins, sources))
+        .union(deciding_bins.selectExpr("number", "(bin + 1) / n_bins"))
         .groupBy("number")
         .min("priority")
         .collect()
@@ -200,11 +200,6 @@ def _with_cuts(sized: DataFrame, sources: list[_Source], mix: Mix) -> list[_Sour
     return [replace(source, cut=min(cuts.get(source.number, 0.0), 1.0)) for source in sources]
 
 
-def _ends(bins: DataFrame, sources: list[_Source]) -> DataFrame:
-    n_bins = constant([source.n_bins for source in sources], "int")[F.col("number")]
-    return bins.select("number", (F.col("bin") + 1) / n_bins)
-
-
 def assign_copies(documents: DataFrame, mix: Mix) -> DataFrame:
     """Decide how often the mix takes each row of `documents` (doc_id, source, size in tokens).
 

@@ -9,7 +9,7 @@
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm.components import connected_components, with_component
@@ -46,11 +46,12 @@ def _members(documents: DataFrame, similarity: Similarity, forest: Forest) -> Da
     sketched = per_text(sketch, _SKETCH_TYPE, F.col("text")).alias("sketch")
     rows = documents.select("doc_id", *key_columns(), sketched)
     sketches = stage_and_release(rows.select("doc_id", *KEY, row_no, "sketch.*"))
-    members = with_group_totals(sketches, ["set_hash", "set_check"], ["row_no"], node=F.min("row_no"))
-    return stage_and_release(members.drop("set_hash", "set_check"))
+    digest = ("set_hash", "set_check")
+    members = with_group_totals(sketches, digest, ["row_no"], node=F.min("row_no"))
+    return stage_and_release(members.drop(*digest))
 
 
-def _pair(first: str, second: str) -> list:
+def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
@@ -123,7 +124,7 @@ def duplicate_groups(
     members = _members(documents, similarity, forest)
     worded = members.where("n_shingles > 0")
     components = _components(documents, worded.where("node = row_no"), similarity, forest)
-    labelled = with_component(worded.select("doc_id", *KEY, "n_shingles", "node", "row_no"), components)
+    labelled = with_component(worded.drop("roots", "paths"), components)
     place = F.struct(*KEY, "doc_id")
     grouped = with_group_totals(
         stage_and_release(labelled), ["component"], ["row_no"], first=F.min(place)

@@ -59,7 +59,8 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], undo: bool) ->
         parts = F.zip_with(
             F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)
         )
-        return F.struct(F.array_join(parts, "").alias("text"), F.array_compact(kinds).alias("kinds"))
+        replaced = F.array_compact(kinds)
+        return F.struct(F.array_join(parts, "").alias("text"), replaced.alias("kinds"))
 
     def outcome(values: Column) -> Column:
         kinds = F.transform(values, lambda value: _kind(formats, value))

@@ -80,9 +80,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, with the evidence for the best scoring."""
     screened = find_leaks(read_documents(spark, data_dir), benchmark_items(spark, data_dir))
     best = F.expr("get(leaks, int(array_position(leaks.bm25, array_max(leaks.bm25))) - 1)")
-    return screened.withColumn("best", best).select(
-        "doc_id", is_contaminated().alias("contaminated"), F.size("leaks").alias("n_items"), "best.*"
-    )
+    verdict = (is_contaminated().alias("contaminated"), F.size("leaks").alias("n_items"))
+    return screened.withColumn("best", best).select("doc_id", *verdict, "best.*")
 
 
 def pseudonymised_texts(
@@ -108,5 +107,7 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models of the documents that are not held out."""
     documents = read_documents(spark, data_dir).withColumn("held_out", is_held_out(F.col("doc_id")))
-    identified = identify_languages(documents, fit_language_identifier(documents.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    identifier = fit_language_identifier(documents.where("NOT held_out"))
+    return identify_languages(documents, identifier).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )

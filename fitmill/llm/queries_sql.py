@@ -10,7 +10,7 @@ WITH lines AS (
 ), runs AS (
     SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER down AS last_no,
            [content, lead(content) OVER down, lead(content, 2) OVER down] AS contents
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) content FROM lines)
     WHERE content != ''
     WINDOW down AS (PARTITION BY doc_id ORDER BY line_no)
 ), removed AS (

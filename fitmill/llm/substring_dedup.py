@@ -99,21 +99,25 @@ class Passages:
         owner = hashes.owners[found]
         start = stretches["start"].to_numpy()[owner] + found - hashes.bounds[owner]
         is_first = starts_run(found - np.arange(len(found)), owner)
-        span = {"first": start[is_first], "last": start[_ends_run(is_first)] + self.window_words - 1}
+        last = start[_ends_run(is_first)] + self.window_words - 1
+        span = {"first": start[is_first], "last": last}
         return pa.table({name: stretches[name].take(owner[is_first]) for name in KEY} | span)
 
 
 def _originals(documents: DataFrame) -> DataFrame:
     """The `KEY` of the first document with each text."""
     keyed = documents.select(*key_columns(), F.crc32("text").alias("check"))
-    return keyed.groupBy("text_hash", "check").agg(F.min("doc_order").alias("doc_order")).select(*KEY)
+    firsts = keyed.groupBy("text_hash", "check").agg(F.min("doc_order").alias("doc_order"))
+    return firsts.select(*KEY)
 
 
-def _recurring_stretches(documents: DataFrame, originals: DataFrame, passages: Passages) -> DataFrame:
+def _recurring_stretches(
+    documents: DataFrame, originals: DataFrame, passages: Passages
+) -> DataFrame:
     """Per original, the list of its stretches whose anchor occurs `n` times, not only in copies."""
     texts = documents.where("text IS NOT NULL").select(*key_columns(), F.col("text").cast("binary"))
-    schema = f"{KEY_SCHEMA}, anchor bigint, repeats_itself boolean, start int, offset int, n_bytes int"
-    stretches = stage_and_release(map_pieces(texts, passages.cut, schema))
+    fields = "anchor bigint, repeats_itself boolean, start int, offset int, n_bytes int"
+    stretches = stage_and_release(map_pieces(texts, passages.cut, f"{KEY_SCHEMA}, {fields}"))
     spot = F.col("text_hash").bitwiseXOR(F.col("start"))
     recurs = (F.min(spot) != F.max(spot)) | F.bool_or("repeats_itself")
     recurring = stage_and_release(
@@ -125,7 +129,7 @@ def _recurring_stretches(documents: DataFrame, originals: DataFrame, passages: P
     return (
         join_many_to_one(stretches, recurring.hint("merge"), "anchor")
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("anchor", "n", "start", "offset", "n_bytes")).alias("stretches"))
+        .agg(F.expr("collect_set(struct(anchor, n, start, offset, n_bytes)) AS stretches"))
         .join(originals, list(KEY))
     )
 
@@ -164,12 +168,11 @@ def _merged_spans(runs: DataFrame) -> DataFrame:
     """Per document, its runs of words as `spans` in order, joined where they touch."""
     in_order = Window.partitionBy(*KEY).orderBy("first")
     starts_span = F.coalesce(F.col("first") > F.lag("last").over(in_order) + 1, F.lit(True))
-    span = F.struct(F.min("first").cast("int").alias("first"), F.max("last").cast("int").alias("last"))
     return (
         runs.withColumn("starts_span", starts_span)
         .withColumn("span_no", F.count_if("starts_span").over(in_order))
         .groupBy(*KEY, "span_no")
-        .agg(span.alias("span"))
+        .agg(F.expr("struct(int(min(first)) AS first, int(max(last)) AS last) AS span"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
@@ -180,8 +183,8 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
 
     Earlier means in an earlier document or further up in the same one. Words are compared as they
     are, whatever the white space between them, and a word that stays keeps the space after it.
-    `removed_spans` lists the `first` and `last` index of each run of deleted words. Every row stays;
-    null, empty and texts shorter than a window are unchanged.
+    `removed_spans` lists the `first` and `last` index of each run of deleted words. Every row
+    stays; null, empty and texts shorter than a window are unchanged.
     """
     originals = stage_and_release(_originals(documents))
     wanted = stage_and_release(_recurring_stretches(documents, originals, passages))

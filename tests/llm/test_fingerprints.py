@@ -64,7 +64,8 @@ def test_odd_rows_are_fingerprinted_natively_by_text_alone(spark):
     sketched = fingerprint_documents(with_clashing_columns(frame(spark, ODD_ROWS).repartition(2)))
     rows = sketched.withColumn("reread", from_text(as_text(F.col("sketch")))).collect()
     assert len(rows) == len(ODD_ROWS) and all(row.reread == row.sketch for row in rows)
-    assert len({tuple(row.sketch) for row in rows}) == len({(row.text or "").strip() for row in rows})
+    texts = {(row.text or "").strip() for row in rows}
+    assert len({tuple(row.sketch) for row in rows}) == len(texts)
     assert "Python" not in plan_of(sketched)
     assert_clashing_columns_survive(rows)
     assert fingerprint_documents(frame(spark, [])).collect() == []

@@ -69,7 +69,7 @@ def pseudonyms(spark):
 def test_the_network_permutes_its_whole_domain(spark):
     symbols = F.expr("array(id % 3, id div 3 % 10, id div 30)")
     radixes, tweak = F.lit([3, 10, 7]), F.lit("tweak")
-    images = spark.range(210).select(symbols.alias("old"), permute(symbols, radixes, KEY, tweak, False))
+    images = spark.range(210).select(symbols, permute(symbols, radixes, KEY, tweak, False))
     rows = images.toDF("old", "new").select("*", permute(F.col("new"), radixes, KEY, tweak, True))
     old, new, restored = zip(*rows.collect())
     assert sorted(new) == sorted(old) and restored == old

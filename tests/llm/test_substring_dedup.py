@@ -50,8 +50,8 @@ def test_exactly_the_words_of_repeated_windows_go(spark, passages):
     texts = overlapping_texts()
     result = remove_repeated_passages(frame(spark, enumerate(texts)).repartition(3), passages)
     found = [
-        (row.text.split(), [at for first, last in row.removed_spans for at in range(first, last + 1)])
-        for row in sorted(result.collect())
+        (text.split(), [at for first, last in spans for at in range(first, last + 1)])
+        for _, text, spans in sorted(result.collect())
     ]
     assert found == list(by_trying_every_window(texts, passages.window_words))
 
