@@ -36,8 +36,10 @@ def _pooled(blocks: DataFrame, *group: str) -> DataFrame:
         n, fraud = table["n"].to_numpy(), table["fraud"].to_numpy()
         first = np.arange(len(table))
         while len(starts := np.flatnonzero(np.diff(fraud / n, prepend=-1) > 0)) < len(n):
-            n, fraud, first = np.add.reduceat(n, starts), np.add.reduceat(fraud, starts), first[starts]
-        merged = {"hi": table["hi"].take(np.append(first[1:], len(table)) - 1), "n": n, "fraud": fraud}
+            n, fraud = np.add.reduceat(n, starts), np.add.reduceat(fraud, starts)
+            first = first[starts]
+        last = np.append(first[1:], len(table)) - 1
+        merged = {"hi": table["hi"].take(last), "n": n, "fraud": fraud}
         return pa.table({name: table[name].take(first) for name in table.column_names} | merged)
 
     return blocks.groupBy(*group).applyInArrow(pool, blocks.schema.toNullable())
@@ -53,7 +55,8 @@ def isotonic_curves(pairs: DataFrame, by: str, bounds: Sequence[float] | None =
     )
     steps = _pooled(_pooled(points, by, SLICE), by)
     corners = steps.selectExpr(by, "explode(array(lo, hi)) AS margin", "fraud / n AS rate")
-    curves = corners.groupBy(by).agg(F.expr("sort_array(collect_set(struct(margin, rate))) corners"))
+    in_order = F.sort_array(F.collect_set(F.struct("margin", "rate")))
+    curves = corners.groupBy(by).agg(in_order.alias("corners"))
     return curves.selectExpr(by, "corners.margin AS margins", "corners.rate AS rates")
 
 

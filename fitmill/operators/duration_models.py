@@ -74,7 +74,7 @@ class DurationModel:
         return json.dumps(steps, ensure_ascii=False)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add to raw trips the leaf's `node_no`, its `y_pred`, and the splits passed as JSON `path`.
+        """Add to raw trips their leaf's `node_no` and `y_pred`, and the `path` there as JSON.
 
         Features are derived as in training, and a trip that lacks one is left out. NaN and flags
         that training never saw go right.

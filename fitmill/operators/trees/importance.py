@@ -40,12 +40,10 @@ def _cells(examples: DataFrame, forest: Forest, n_features: int) -> DataFrame:
 
 
 def _gain_shares(walked: DataFrame, forest: Forest) -> DataFrame:
-    """Per tree and tested feature, its splits' share of all the squared error that splits remove."""
-    splits = small_frame(
-        walked.sparkSession,
-        [(tree, node_no, node.split.feature) for node_no, tree, node in forest.places if node.split],
-        "tree_no int, parent bigint, feature int",
-    )
+    """Per tree and tested feature, its splits' share of the squared error that all remove."""
+    inner = (place for place in forest.places if place.node.split)
+    tested = [(tree_no, node_no, node.split.feature) for node_no, tree_no, node in inner]
+    splits = small_frame(walked.sparkSession, tested, "tree_no int, parent bigint, feature int")
     path = "transform(sequence(1, length(bin(node_no))), up -> shiftright(node_no, up - 1))"
     gain = "double(min(n)) * max(n) / sum(n) * pow(max(mean) - min(mean), 2) AS gain"
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_no")))
@@ -76,7 +74,8 @@ def _scrambled_errors(cells: DataFrame, forest: Forest) -> DataFrame:
     swapped = F.expr("transform(x, (own, at) -> if(at = feature, value, own))")
     scrambled = cells.join(F.broadcast(donors), "slot").withColumn("x", swapped)
     error = f"sqrt(sum(share * {_SQUARED_ERROR}) / sum(share * n)) AS scrambled_rmse"
-    return forest.describe(forest.descend(scrambled)).groupBy("tree_no", "feature").agg(F.expr(error))
+    walked = forest.describe(forest.descend(scrambled))
+    return walked.groupBy("tree_no", "feature").agg(F.expr(error))
 
 
 def feature_importance(examples: DataFrame, forest: Forest, n_features: int) -> DataFrame:

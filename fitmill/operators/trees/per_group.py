@@ -22,8 +22,9 @@ from fitmill.workspace import cached
 
 def _nodes(rows: DataFrame, n_features: int) -> Lookup:
     """Per slot: which node it is, its row count and mean label, and its features' ranges."""
-    facts = ("first(tree) tree", "first(node_no) node_no", "count(*) n_rows", "avg(label) prediction")
-    return Lookup.of(feature_ranges(rows, "slot", n_features, *map(F.expr, facts)), "slot")
+    place = (F.first(name).alias(name) for name in ("tree", "node_no"))
+    labels = (F.count("*").alias("n_rows"), F.avg("label").alias("prediction"))
+    return Lookup.of(feature_ranges(rows, "slot", n_features, *place, *labels), "slot")
 
 
 def _cells(rows: DataFrame, nodes: Lookup, num_bins: int) -> DataFrame:
@@ -61,7 +62,7 @@ def _best_splits(cells: DataFrame, min_samples: int) -> DataFrame:
         .where(f"highest > {MIN_GAIN} AND gain >= highest * {1 - TIE_TOLERANCE}D")
         .withColumn("place", F.row_number().over(node.orderBy("feature", "threshold")))
         .where("place = 1")
-        .selectExpr("slot", "feature", "threshold", "2 * monotonically_increasing_id() AS left_slot")
+        .selectExpr("slot", "feature", "threshold", "2 * monotonically_increasing_id() left_slot")
     )
 
 

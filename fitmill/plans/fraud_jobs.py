@@ -180,7 +180,8 @@ def fraud_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     0 and all ratios null.
     """
     jobs = (fraud_weighted_job, fraud_plain_job, fraud_minibatch_job)
-    results = run_together(spark, *(partial(job, spark, data_dir, single_file=False) for job in jobs))
+    runs = (partial(job, spark, data_dir, single_file=False) for job in jobs)
+    results = run_together(spark, *runs)
     columns = ("held_out", f"{LABEL} AS label", "prediction", "fraud_probability AS margin")
     scored = union_all(
         rows.selectExpr(f"'{job.__name__}' AS job", *columns) for job, rows in zip(jobs, results)

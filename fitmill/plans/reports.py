@@ -85,7 +85,7 @@ class JobOutput:
 
 @dataclass(frozen=True)
 class JobResult:
-    """All scored rows of a whole job, its model, what it measured and reported, and where it wrote."""
+    """A whole job's scored rows, its model, what it measured and reported, and where it wrote."""
 
     predictions: DataFrame
     model: LinearModel | DurationModel

@@ -27,14 +27,14 @@ def isotonic(margins, labels):
 
 def test_each_runs_latest_scores_follow_its_isotonic_fit(spark, awkward_dir):
     given, latest = tables.awkward_tables(), defaultdict(dict)
-    labels = {row["txn_id"]: row["class"] for row in given["card_transactions"]}
+    labels = {row["txn_id"]: row.get("class") for row in given["card_transactions"]}
     scores = read_table(spark, awkward_dir, "fraud_scores").where("abs(margin) < double('inf')")
     for row in scores.orderBy("scored_at", "margin").collect():
         latest[row.run_name][row.txn_id] = row.margin
     expected = {}
     for run, margins in latest.items():
         examples = [txn_id for txn_id in margins if labels.get(txn_id) in (0, 1)]
-        curve = examples and isotonic([margins[at] for at in examples], [labels[at] for at in examples])
+        curve = examples and isotonic(*zip(*((margins[at], labels[at]) for at in examples)))
         for txn_id, margin in margins.items():
             fitted = pytest.approx(np.interp(margin, *curve)) if examples else None
             expected[run, txn_id] = (margin, txn_id in examples, fitted)
@@ -43,8 +43,8 @@ def test_each_runs_latest_scores_follow_its_isotonic_fit(spark, awkward_dir):
 
 
 def test_huge_margins_are_interpolated_and_a_run_without_examples_is_not(spark):
-    schema = "run string, margin double, label int"
-    curves = isotonic_curves(small_frame(spark, [("a", -1.5e308, 0), ("a", 1.5e308, 1)], schema), "run")
+    pairs, schema = [("a", -1.5e308, 0), ("a", 1.5e308, 1)], "run string, margin double, label int"
+    curves = isotonic_curves(small_frame(spark, pairs, schema), "run")
     scores = [("a", -1.7e308), ("a", 0.0), ("a", 1.7e308), ("b", 0.0)]
     found = calibrate(small_frame(spark, scores, "run string, margin double"), curves, "run")
     assert [row.calibrated_probability for row in sorted(found.collect())] == [0, 0.5, 1, None]
@@ -63,7 +63,7 @@ def walk(tree, x, labels, gains, node_no=1):
 
 def test_importance_equals_that_from_all_pairs_of_trips(spark, tmp_path):
     given = tables.awkward_tables()
-    data_dir = tables.write_tables(tmp_path, trips=given["trips"][:200], tree_nodes=given["tree_nodes"])
+    data_dir = tables.write_tables(tmp_path, **given | {"trips": given["trips"][:200]})
     examples = trips.tree_examples(read_table(spark, data_dir, "trips"))
     x, labels = np.hsplit(brute_force.matrix(examples, [*TREE_FEATURES, "label"]), [10])
     forest, labels, expected = stored_trees(spark, data_dir), labels.ravel(), {}

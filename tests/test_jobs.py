@@ -159,7 +159,8 @@ def test_the_indexed_trip_job(spark, awkward_dir, tmp_path):
     assert table.groupby("id").held_out.nunique().max() == 1
     check_tree_laws(table, INDEXED_FEATURES)
     check_trip_outputs(table, tmp_path)
-    again = score_with_saved_models(kept(tmp_path, "model"), read_table(spark, awkward_dir, "trips"))
+    raw = read_table(spark, awkward_dir, "trips")
+    again = score_with_saved_models(kept(tmp_path, "model"), raw)
     assert result.select("id", "prediction").subtract(again.select("id", "y_pred")).isEmpty()
 
 
@@ -178,7 +179,7 @@ def test_the_positional_trip_job(spark, sample_dir, tmp_path):
 
 
 def test_trip_job_metrics_follow_from_the_jobs_rows(spark, awkward_dir):
-    reported = {row.job: row[1:] for row in trip_jobs.trip_job_metrics(spark, awkward_dir).collect()}
+    reported = {job: own for job, *own in trip_jobs.trip_job_metrics(spark, awkward_dir).collect()}
     for job in (trip_jobs.trip_indexed_job, trip_jobs.trip_positional_job):
         table = job(spark, awkward_dir).toArrow().to_pandas()
         expected = ("held_out", len(table), table.held_out.sum(), *errors_of(table[table.held_out]))

@@ -65,7 +65,7 @@ def test_the_card_filter_runs_in_generated_code(plan_of, configure, name):
     assert filters and all(stage.startswith("*(") for stage in filters)
 
 
-def test_screening_card_files_sorts_no_text_but_that_of_early_lines(spark, awkward_dir, monkeypatch):
+def test_screening_card_files_sorts_only_possible_headers(spark, awkward_dir, monkeypatch):
     plans, stage = [], joins.stage
 
     def recording(rows):

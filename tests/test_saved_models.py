@@ -47,7 +47,8 @@ def test_each_trips_features_lead_along_its_path(spark, saved):
             node_no = 1
             for name, rule in json.loads(row.path):
                 value = features[row.id][name]
-                node_no = 2 * node_no + (not (value in rule if name == "flag_index" else value <= rule))
+                goes_left = value in rule if name == "flag_index" else value <= rule
+                node_no = 2 * node_no + (not goes_left)
             assert node_no == row.node_no > 1
 
 
@@ -81,4 +82,5 @@ def test_features_that_do_not_match_are_refused(spark, saved, tmp_path):
 
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     unlabeled = tables.awkward_tables()["unlabeled_trips"]
-    assert trip_saved_model_job(spark, tables.write_tables(tmp_path, unlabeled_trips=unlabeled)).isEmpty()
+    data_dir = tables.write_tables(tmp_path, unlabeled_trips=unlabeled)
+    assert trip_saved_model_job(spark, data_dir).isEmpty()
