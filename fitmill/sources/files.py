@@ -85,9 +85,10 @@ class _HeadedCsv:
         required: Sequence[str],
         infer_types: bool,
         texts: Collection[str] = (),
+        multi_line: bool = False,
     ) -> None:
         # A marker for null that no field equals keeps a quoted empty field from becoming null.
-        reader = spark.read.options(
+        reader = spark.read.option("multiLine", multi_line).options(
             header=True, enforceSchema=False, escape='"', timeZone="UTC", nullValue=uuid.uuid4().hex
         )
         schema, self.fields = StructType(), {}
@@ -138,11 +139,19 @@ def read_card_csv(spark: SparkSession, path: str, infer_types: bool = True) -> D
 
 
 def read_trip_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, labeled: bool = True
+    spark: SparkSession,
+    path: str,
+    infer_types: bool = True,
+    labeled: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """A CSV of trips, with the columns that the duration models use. A missing id is empty."""
+    """A CSV of trips, with the columns that the duration models use. A missing id is empty.
+
+    With `multi_line`, quoted fields may hold line breaks, but each file is read by a single task.
+    """
     numbers = [*TRIP_MEASURES, "trip_duration"] if labeled else TRIP_MEASURES
-    csv = _HeadedCsv(spark, path, ["pickup_datetime", *numbers], infer_types, ["id", FLAG_TEXT])
+    texts = ["id", FLAG_TEXT]
+    csv = _HeadedCsv(spark, path, ["pickup_datetime", *numbers], infer_types, texts, multi_line)
     return csv.rows.select(
         F.coalesce(csv.text("id"), F.lit("")).alias("id"),
         csv.text(FLAG_TEXT).alias(FLAG_TEXT),

@@ -77,7 +77,7 @@ def test_a_missing_path_is_named(spark, tmp_path, read):
 def test_trips_are_the_same_from_csv_as_from_their_table(spark, awkward_dir, tmp_path):
     trips = read_table(spark, awkward_dir, "trips")
     write_csv(trips, f"{tmp_path}/trips")
-    read = read_trip_csv(spark, f"{tmp_path}/trips")
+    read = read_trip_csv(spark, f"{tmp_path}/trips", multi_line=True)
     expected = trips.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in read.dtypes))
     assert {"", None} < {row.store_and_fwd_flag for row in expected.collect()}
     assert_same_rows(read, expected)
