@@ -82,7 +82,8 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
     """Like `stage`, and have Spark drop the shuffle files behind the table once it is written.
 
     Left alone they stay until some later garbage collection, so a job of many steps would need the
-    disk of all its steps at once.
+    disk of all its steps at once. This is a setting of the session while the table is written: a
+    query that another thread ends meanwhile loses its shuffle files too, and redoes them if reused.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)

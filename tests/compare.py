@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from fitmill import plans, streaming
 from fitmill.equivalent_sql import equivalent_sql
-from fitmill.sources.tables import SCHEMAS, table_path
 
 STATEMENTS = equivalent_sql()
 
@@ -27,10 +26,9 @@ def find_query(name):
 
 def run_sql(data_dir, statement) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(table_path(data_dir, table))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

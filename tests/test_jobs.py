@@ -26,7 +26,7 @@ from fitmill.sources.models import linear_models
 from fitmill.sources.tables import read_table
 from fitmill.sources.trip_files import parse_by_position
 from tests import brute_force, tables
-from tests.outputs import kept, only_csv, part_files, report, snapshot
+from tests.outputs import csv_rows, kept, only_csv, part_files, report, snapshot
 
 RAW = (*TRIP_MEASURES, "pickup_datetime", "store_and_fwd_flag")
 
@@ -287,7 +287,10 @@ def run(spark, command_line):
 )
 def test_a_job_runs_on_a_csv_file(spark, csv_dir, tmp_path, command):
     result = run(spark, f"{command.format(csv_dir)} --output {tmp_path} --test-share 0.5 --seed 1")
-    assert result.predictions.count() == result.counts["Rows read"] == 400
+    # Only the indexed job needs a trip to have a flag.
+    flags = [row[-2] for row in csv_rows(csv_dir / "train.csv")]
+    flagless = flags.count("") if "indexed" in command else 0
+    assert result.predictions.count() + flagless == result.counts["Rows read"] == 400
     assert 160 < len(only_csv(tmp_path / "predictions")[1]) == result.counts["Held-out rows"] < 240
 
 
