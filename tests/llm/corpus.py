@@ -1,13 +1,9 @@
 """Small corpora. All texts, names, addresses and numbers in these tests are made up."""
 
 import random
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fitmill.llm.tables import SCHEMAS
 from fitmill.operators.frames import small_frame
 
 # Names that the operators use for their own working columns.
@@ -57,14 +53,5 @@ def assert_clashing_columns_survive(rows):
     assert rows and all(row[name] == name for row in rows for name in CLASHING)
 
 
-def run_sql(data_dir, statement) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return pa.table(connection.sql(statement))
-
-
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
