@@ -9,8 +9,8 @@ A table of documents has an integer `doc_id` and a `text`. All operators treat o
 - An empty table gives an empty result with the usual columns.
 """
 
-import uuid
 from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ KEY = ("doc_order", "text_hash")
 KEY_SCHEMA = "doc_order bigint, text_hash bigint"
 
 _LAST_ID = 2**63 - 1
+_WORKING_NUMBERS = count()
 
 type Derivation = Callable[[Column], Mapping[str, Column]]
 
@@ -64,8 +65,8 @@ def without_spans(items: Column, spans: Column) -> Column:
 
 
 def unused_name() -> str:
-    """A name for a working column that clashes with no other."""
-    return f"working_{uuid.uuid4().hex}"
+    """A new name for a working column, which is dropped before any result is returned."""
+    return f"_fitmill_working_{next(_WORKING_NUMBERS)}"
 
 
 def with_derived(rows: DataFrame, value: Column, derive: Derivation) -> DataFrame:

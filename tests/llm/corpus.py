@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from fitmill.operators.frames import small_frame
 
 # Names that the operators use for their own working columns.
-CLASHING = (
-    "working", "Working_", "doc_order", "text_hash", "node", "first", "name", "n", "spans", "a.b`c",
-)
+CLASHING = ("doc_order", "Text_Hash", "group_salt", "node", "first", "name", "n", "spans", "a.b`c")
 
 
 def prose(n_words, seed):
