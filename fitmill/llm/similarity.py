@@ -14,6 +14,8 @@ from fitmill.llm.tokens import Words
 from fitmill.operators.joins import with_group_totals
 from fitmill.workspace import stage_and_release
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,7 +60,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest which a text shares with a like one of another group.
 
     `n_left` bounds what the two then share: that shingle, and the commoner ones that other groups
-    have too.
+    have too. Of all `n_shared` such shingles of the text, each flips one bit of its `parities`.
     """
 
     def entries(rows: pa.RecordBatch) -> dict:
@@ -75,9 +77,17 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         is_shared=F.min("component") != F.max("component"),
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
+    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.expr(f"pmod(shingle >> 6, {_PARITY_WORDS})"), F.expr("1L << int(shingle & 63)")
+    flips = (F.when(word == at, bit).otherwise(0) for at in range(_PARITY_WORDS))
+    bounds = {
+        "n_left": F.row_number().over(commonest_first).cast("bigint"),
+        "n_shared": F.count("*").over(whole_text),
+        "parities": F.array(*(F.bit_xor(flip).over(whole_text) for flip in flips)),
+    }
     return (
         counted.where("is_shared")
-        .withColumn("n_left", F.row_number().over(commonest_first).cast("bigint"))
+        .withColumns(bounds)
         .where(100 * F.col("n_left") >= similarity.percent * F.col("size"))
         .drop("n", "is_shared")
     )
@@ -90,6 +100,10 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     filtering with a positional bound (Xiao, Wang, Lin and Yu, 2008). A passage that many texts have
     makes no pairs, as their rare shingles rule them out. The largest component that has a shingle
     is only searched, so it never meets itself.
+
+    Variants of one template that are not quite alike pass all that. They are ruled out within the
+    join: two sets differ in at least as many shingles as their parities do in bits (Sandes, Teodoro
+    and Melo, 2017).
     """
     prefixes = with_group_totals(
         stage_and_release(_prefixes(texts, similarity)),
@@ -101,7 +115,9 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = stage_and_release(
         prefixes.where(similarity.is_reached(F.col("n_left"), F.col("size"), F.col("smallest")))
     )
-    most_shared = F.least("own.n_left", "other.n_left")
+    flipped = map("bit_count(own.parities[{0}] ^ other.parities[{0}])".format, range(_PARITY_WORDS))
+    by_parity = F.expr(f"(own.n_shared + other.n_shared - {' - '.join(flipped)}) div 2")
+    most_shared = F.least("own.n_left", "other.n_left", by_parity)
     return (
         hopeful.where("component != largest_component")
         .alias("own")

@@ -12,6 +12,8 @@ from fitmill.llm.near_dedup import duplicate_groups
 from fitmill.llm.similarity import Similarity, possible_pairs
 from tests.llm.corpus import ODD_ROWS, SHARED_TEXT, frame, prose
 
+NODES = "node bigint, text string, component bigint, weight bigint"
+
 
 def shingles(text):
     words = (text or "").encode().lower().split()
@@ -67,12 +69,20 @@ def test_groups_are_those_of_comparing_all_pairs(spark, texts, forest):
 
 def test_the_exact_bounds_lose_no_pair_and_spare_most(spark, texts):
     rows = [(at, text, at % 200, 1) for at, text in enumerate(texts)]
-    table = frame(spark, rows, "node bigint, text string, component bigint, weight bigint")
+    table = frame(spark, rows, NODES)
     found = set(map(tuple, possible_pairs(table, Similarity()).distinct().collect()))
     assert {(a, b) for a, b in like_pairs(texts) if (a - b) % 200} <= found
     assert len(found) < len(texts) ** 2 / 10
 
 
+def test_variants_of_an_absent_original_make_hardly_any_pairs(spark):
+    draw, template = random.Random(1), prose(400, "template")
+    variants = [edited(template, 9, draw) for _ in range(200)]
+    rows = [(at, text, at, 1) for at, text in enumerate(variants)]
+    found = set(map(tuple, possible_pairs(frame(spark, rows, NODES), Similarity()).collect()))
+    assert like_pairs(variants) <= found and len(found) < len(variants)
+
+
 def test_sets_share_a_root_as_often_as_their_similarity_says():
     pairs = [prose(44, seed).split() for seed in range(500)]
     texts = pa.array([" ".join(words[:end]) for words in pairs for end in (44, 34)])
