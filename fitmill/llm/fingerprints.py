@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.arrays import let
-from fitmill.llm.documents import words
 
 DEFAULT_SCALE = 8
 
@@ -36,15 +35,16 @@ def sketch(text: Column, scale: int = DEFAULT_SCALE, shingle_words: int = 5) ->
     """
 
     def shingle_hashes(hashed: Column) -> Column:
+        def starting_at(first: Column, at: Column) -> Column:
+            rest = (F.get(hashed, at + ahead) for ahead in range(1, shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(first, *rest), 1)
+
         n_shingles = F.greatest(F.size(hashed) - shingle_words + 1, F.lit(1))
-        return F.transform(
-            F.slice(hashed, 1, n_shingles),
-            lambda _, at: F.shiftrightunsigned(
-                F.xxhash64(F.slice(hashed, at + 1, shingle_words)), 1
-            ),
-        )
-
-    word_hashes = F.transform(words(text), lambda word: F.xxhash64(word))
+        return F.transform(F.slice(hashed, 1, n_shingles), starting_at)
+
+    # Splitting at one plain character makes far less garbage than matching every word.
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    word_hashes = F.coalesce(F.transform(words, lambda word: F.xxhash64(word)), F.array())
     return _retained(let(word_hashes, shingle_hashes), scale)
 
 
