@@ -33,7 +33,7 @@ from fitmill.llm.documents import (
     word_count,
 )
 from fitmill.llm.phrase_automata import later_occurrences
-from fitmill.llm.ragged import starts_run
+from fitmill.llm.ragged import Ragged, starts_run
 from fitmill.llm.tasks import map_pieces
 from fitmill.llm.tokens import Words
 from fitmill.operators.joins import join_many_to_one
@@ -46,6 +46,18 @@ def _ends_run(starts: np.ndarray) -> np.ndarray:
     return np.roll(starts, -1)
 
 
+def _in_corpus_order(shard: pa.Table) -> tuple[pa.Table, Ragged]:
+    """A shard's stretches, earliest first, and the hashes of their words."""
+    stretches = shard.sort_by([(name, "ascending") for name in _PLACE])
+    return stretches, Words.between_spaces(stretches["text"].combine_chunks()).hashes()
+
+
+def _placed(stretches: pa.Table, words: Ragged, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For some of a shard's words: the stretch of each, and its index in the document."""
+    owner = words.owners[at]
+    return owner, stretches["start"].to_numpy()[owner] + at - words.bounds[owner]
+
+
 @dataclass(frozen=True)
 class Passages:
     """A passage repeats from `window_words` on. The other settings only shape the work."""
@@ -80,24 +92,21 @@ class Passages:
             "n_bytes": (end - begin).astype(np.int32),
         }
 
-    def phrases(self, stretches: pa.RecordBatch) -> dict:
-        """The hash, the shard and the place of each window of stretches."""
-        hashes = Words.between_spaces(stretches["text"]).hashes()
-        windows = hashes.window_starts(self.window_words)
-        own = stretches.drop_columns("text").take(windows.owners)
-        return {name: own[name] for name in (*KEY, "shard")} | {
-            "start": own["start"].to_numpy() + windows.values - hashes.bounds[windows.owners],
-            "phrase": hashes.grams(self.window_words).values.view(np.int64),
-        }
+    def phrases(self, shard: pa.Table) -> pa.Table:
+        """The hash of each distinct window of a shard, and where it first starts there."""
+        stretches, hashes = _in_corpus_order(shard)
+        phrases, first = np.unique(hashes.grams(self.window_words).values, return_index=True)
+        found = hashes.window_starts(self.window_words).values[first]
+        owner, start = _placed(stretches, hashes, found)
+        known = {name: stretches[name].take(owner) for name in (*KEY, "shard")}
+        return pa.table(known | {"start": start, "phrase": phrases.view(np.int64)})
 
     def repeats(self, shard: pa.Table, seen_before: pa.Table) -> pa.Table:
         """The first and last word of each run of a shard's windows that start earlier too."""
-        stretches = shard.sort_by([(name, "ascending") for name in _PLACE])
-        hashes = Words.between_spaces(stretches["text"].combine_chunks()).hashes()
+        stretches, hashes = _in_corpus_order(shard)
         old = seen_before["phrase"].to_numpy().view(np.uint64)
         found = later_occurrences(hashes, self.window_words, old)
-        owner = hashes.owners[found]
-        start = stretches["start"].to_numpy()[owner] + found - hashes.bounds[owner]
+        owner, start = _placed(stretches, hashes, found)
         is_first = starts_run(found - np.arange(len(found)), owner)
         last = start[_ends_run(is_first)] + self.window_words - 1
         span = {"first": start[is_first], "last": last}
@@ -160,7 +169,8 @@ def _sharded_text(documents: DataFrame, wanted: DataFrame, passages: Passages) -
 def _seen_in_other_shards(stretches: DataFrame, passages: Passages) -> DataFrame:
     schema = f"{KEY_SCHEMA}, shard bigint, start bigint, phrase bigint"
     others = F.array_remove(F.collect_set("shard"), F.min_by("shard", F.struct(*_PLACE)))
-    phrases = map_pieces(stretches.where("is_dealt"), passages.phrases, schema)
+    shards = stretches.where("is_dealt").groupBy("shard")
+    phrases = shards.applyInArrow(lambda shard: passages.phrases(shard), schema)
     return phrases.groupBy("phrase").agg(F.explode(others).alias("shard"))
 
 
