@@ -22,7 +22,8 @@ def test_hashes_are_equal_exactly_where_words_are(texts):
 
 
 def test_alphanumeric_words_ignore_case_and_punctuation():
-    hashes = Words.alphanumeric(pa.array(["“Été,” she said\u00a0— 42!", "été she said 42"])).hashes()
+    texts = pa.array(["“Été,” she said\u00a0— 42!", "été she said 42"])
+    hashes = Words.alphanumeric(texts).hashes()
     assert len(hashes[0]) == 4 and hashes[0].tolist() == hashes[1].tolist()
 
 
