@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitmill.llm.ragged import Ragged, mix, ranges
 from fitmill.llm.tasks import map_pieces
 from fitmill.llm.tokens import Words
-from fitmill.operators.joins import with_group_totals
+from fitmill.operators.joins import join_many_to_one, with_group_totals
 from fitmill.workspace import stage_and_release
 
 _PARITY_WORDS = 16
@@ -69,13 +69,10 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return known | {"size": sets.sizes[sets.owners], "shingle": sets.values.view(np.int64)}
 
     schema = "node bigint, component bigint, weight bigint, size bigint, shingle bigint"
-    counted = with_group_totals(
-        stage_and_release(map_pieces(texts, entries, schema)),
-        ["shingle"],
-        ["node"],
-        n=F.count("*"),
-        is_shared=F.min("component") != F.max("component"),
-    )
+    shingles = stage_and_release(map_pieces(texts, entries, schema))
+    is_shared = F.min("component") != F.max("component")
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("n"), is_shared.alias("is_shared"))
+    shared = stage_and_release(counted.where("is_shared").drop("is_shared"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
     whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     word, bit = F.expr(f"pmod(shingle >> 6, {_PARITY_WORDS})"), F.expr("1L << int(shingle & 63)")
@@ -86,10 +83,10 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "parities": F.array(*(F.bit_xor(flip).over(whole_text) for flip in flips)),
     }
     return (
-        counted.where("is_shared")
+        join_many_to_one(shingles, shared.hint("merge"), "shingle")
         .withColumns(bounds)
         .where(100 * F.col("n_left") >= similarity.percent * F.col("size"))
-        .drop("n", "is_shared")
+        .drop("n")
     )
 
 
