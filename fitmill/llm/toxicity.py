@@ -60,7 +60,7 @@ class ToxicityModel:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Text and label of at most `max_examples` ids, drawn by hash."""
+    """Id, text and label of at most `max_examples` ids, drawn by hash."""
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     # Thinning first keeps the final choice, which one task makes, at twice the sample's size.
@@ -68,7 +68,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
     thinned = present.where(draw < 2 * max_examples / max(present.count(), 1))
     chosen = stage_and_release(thinned.orderBy(draw, "toxic").limit(max_examples))
     texts = documents.select("doc_id", readable(F.col("text")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id")
 
 
 def _count_terms(examples: pa.RecordBatch) -> dict:
@@ -111,6 +111,22 @@ def _choose_terms(examples: DataFrame, limits: Limits) -> np.ndarray:
     return np.unique(telling.limit(limits.max_terms).union(common).toArrow()["term"].to_numpy())
 
 
+def _fetch_term_sets(examples: DataFrame, vocabulary: HashIndex) -> tuple[Ragged, np.ndarray]:
+    """The term numbers and the label of one text per example, without copies, in a fixed order."""
+    known = per_text(
+        lambda texts: _known_terms(texts, vocabulary).to_arrow(), "array<bigint>", F.col("text")
+    )
+    sample = (
+        examples.withColumns({"text_hash": F.xxhash64("text"), "terms": known.cast("array<int>")})
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text_hash").alias("text_hash"), F.min_by("terms", "text_hash").alias("terms"))
+        .toArrow()
+    )
+    marks = sample["toxic"].to_numpy()
+    _, distinct = np.unique([sample["text_hash"].to_numpy(), marks], return_index=True, axis=1)
+    return Ragged.from_arrow(sample["terms"].take(distinct)), marks[distinct]
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -126,12 +142,7 @@ def fit_toxicity(
     examples = _sample(documents, labels, limits.max_examples)
     terms = _choose_terms(examples, limits)
     vocabulary = HashIndex(terms)
-    known = per_text(
-        lambda texts: _known_terms(texts, vocabulary).to_arrow(), "array<bigint>", F.col("text")
-    )
-    rows = examples.select(F.xxhash64("text").alias("text_hash"), "toxic", known.alias("terms"))
-    sample = rows.distinct().orderBy("text_hash", "toxic").limit(limits.max_examples).toArrow()
-    sets, marks = Ragged.from_arrow(sample["terms"]), sample["toxic"].to_numpy()
+    sets, marks = _fetch_term_sets(examples, vocabulary)
     return ToxicityModel(vocabulary, fit_machine(sets, marks, len(terms), training))
 
 
