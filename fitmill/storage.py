@@ -58,3 +58,10 @@ def make_session_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+def remove_session_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder of `make_session_folder` now. Any other path is left alone."""
+    file_system, path = _resolve(spark, location)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)

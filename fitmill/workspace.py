@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that this thread has staged within its innermost `stage_outcome`.
+_WORKING_FOLDERS: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def _unused_path(parent: str, purpose: str) -> str:
     return f"{parent.rstrip('/')}/fitmill-{purpose}-{uuid.uuid4().hex}"
@@ -73,7 +77,9 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table, which later steps can read column by column."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    folder = scratch_folder(spark, "stage")
+    _WORKING_FOLDERS.get([]).append(folder)
+    path = f"{folder}/rows"
     parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -94,6 +100,24 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def stage_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """`stage_and_release` what `build` returns, and then remove the tables that it staged.
+
+    Nothing but the outcome may go on using those. Tables staged before, or by other threads, stay.
+    Calls nest: an inner outcome is a working table of the outer call.
+    """
+    folders = []
+    outer = _WORKING_FOLDERS.set(folders)
+    try:
+        rows = build()
+    finally:
+        _WORKING_FOLDERS.reset(outer)
+    outcome = stage_and_release(rows)
+    for folder in folders:
+        storage.remove_session_folder(rows.sparkSession, folder)
+    return outcome
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block that reads them repeatedly. Lost partitions are recomputed."""

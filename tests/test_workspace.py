@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from fitmill import workspace
+from fitmill import storage, workspace
 from fitmill.errors import InputError, SetupError
 from fitmill.operators import frames
 from fitmill.sources.tables import read_table
@@ -23,6 +23,30 @@ def test_staged_tables_lie_in_the_shared_folder(spark, stage):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_an_outcome_outlives_its_working_tables_and_spares_earlier_ones(spark):
+    earlier, files = workspace.stage(spark.range(3)), {}
+
+    def inner():
+        working = workspace.stage(earlier.union(earlier))
+        files["working"] = working.inputFiles()[0]
+        return working
+
+    def outer():
+        between = workspace.stage_outcome(inner)
+        files["between"] = between.inputFiles()[0]
+        assert not storage.exists(spark, files["working"])
+        return between.union(earlier)
+
+    assert workspace.stage_outcome(outer).count() == 9
+    assert not storage.exists(spark, files["between"])
+    assert earlier.count() == 3
+
+
+def test_a_folder_that_the_session_did_not_make_is_never_removed(spark, tmp_path):
+    storage.remove_session_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
