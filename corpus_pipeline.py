@@ -17,7 +17,7 @@ from fitmill.llm.near_dedup import drop_near_duplicates
 from fitmill.llm.queries import TRAINING_MIX, benchmark_items, toxicity_model
 from fitmill.llm.tables import read_documents
 from fitmill.llm.toxicity import drop_toxic
-from fitmill.workspace import stage_and_release
+from fitmill.workspace import stage_outcome
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, writing each result to the shared folder as Parquet."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage_and_release(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents, writing each result to the shared folder as Parquet.
+
+    Once a result is written, the one before it and the stage's working tables are removed. So the
+    shared folder never holds more than two versions of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        _, apply_stage = STAGES[n_stages - 1]
+        return stage_outcome(lambda: apply_stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
