@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitmill.llm.ragged import Ragged, mix, ranges
 from fitmill.llm.tasks import map_pieces
 from fitmill.llm.tokens import Words
-from fitmill.operators.joins import join_many_to_one, with_group_totals
+from fitmill.operators.joins import Lookup, join_many_to_one, with_group_totals
 from fitmill.workspace import stage_and_release
 
 _PARITY_WORDS = 16
@@ -41,6 +41,31 @@ class Similarity:
         return 100 * n_shared >= self.percent * (size + other_size - n_shared)
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame, pairs_per_copy: int = 1000) -> DataFrame:
+    """The stored `pairs` (a, b) with `a_text` and `b_text`, from `texts` (node, text).
+
+    The centre of a large group is in a pair with every member. Such a text is copied once for every
+    `pairs_per_copy` of its pairs, which are dealt to the copies. Adaptive skew handling would come
+    too late: it goes by the size of the bare pairs, not by that of the texts they take on.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    counted = ends.groupBy("node").agg(F.ceil(F.count("*") / pairs_per_copy).alias("n_copies"))
+    centres = Lookup.of(counted.where("n_copies > 1"), "node")
+    n_copies = F.coalesce("n_copies", F.lit(1))
+    numbers = F.explode(F.sequence(F.lit(0), n_copies - 1))
+    copies = centres.attach_to(texts, "left").select("node", numbers, "text")
+    for end in ("a", "b"):
+        pairs = (
+            centres.attach_to(pairs.withColumn("node", F.col(end)), "left")
+            .withColumn(f"{end}_copy", F.pmod(F.xxhash64("a", "b"), n_copies))
+            .drop("node", "n_copies")
+        )
+    for end in ("a", "b"):
+        own = copies.toDF(end, f"{end}_copy", f"{end}_text")
+        pairs = pairs.join(own.hint("merge"), [end, f"{end}_copy"])
+    return pairs.select("a", "b", "a_text", "b_text")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `pairs` (a, b) whose `texts` (node, text) are alike, judged on their full sets."""
 
@@ -50,10 +75,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         kept = similarity.is_reached(np.array(shared), left.sizes, right.sizes)
         return {end: rows[end].filter(kept) for end in ("a", "b")}
 
-    for end in ("a", "b"):
-        own = texts.selectExpr(f"node AS {end}", f"text AS {end}_text")
-        pairs = pairs.join(own.hint("merge"), end)
-    return stage_and_release(map_pieces(pairs, alike, "a bigint, b bigint", ("a_text", "b_text")))
+    both = with_texts(stage_and_release(pairs), texts)
+    return stage_and_release(map_pieces(both, alike, "a bigint, b bigint", ("a_text", "b_text")))
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -90,13 +113,16 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def possible_pairs(
+    texts: DataFrame, similarity: Similarity, texts_per_part: int = 5000
+) -> DataFrame:
     """Pairs (a, b) that include every two like `texts` of different components, without fail.
 
     `texts` has the columns node, text, component and weight, the component's size. This is prefix
     filtering with a positional bound (Xiao, Wang, Lin and Yu, 2008). A passage that many texts have
     makes no pairs, as their rare shingles rule them out. The largest component that has a shingle
-    is only searched, so it never meets itself.
+    is only searched, so it never meets itself. The texts that have a shingle are searched in parts
+    of about `texts_per_part`, so a common one is shared among tasks.
 
     Variants of one template that are not quite alike pass all that. They are ruled out within the
     join: two sets differ in at least as many shingles as their parities do in bits (Sandes, Teodoro
@@ -106,6 +132,7 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         stage_and_release(_prefixes(texts, similarity)),
         ["shingle"],
         ["node"],
+        n_parts=F.ceil(F.count("*") / texts_per_part),
         smallest=F.min("size"),
         largest_component=F.max_by("component", F.struct("weight", "component")),
     )
@@ -115,10 +142,12 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     flipped = map("bit_count(own.parities[{0}] ^ other.parities[{0}])".format, range(_PARITY_WORDS))
     by_parity = F.expr(f"(own.n_shared + other.n_shared - {' - '.join(flipped)}) div 2")
     most_shared = F.least("own.n_left", "other.n_left", by_parity)
+    searched = hopeful.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
     return (
         hopeful.where("component != largest_component")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .alias("own")
-        .join(hopeful.alias("other"), "shingle")
+        .join(searched.alias("other"), ["shingle", "part"])
         .where("own.component != other.component")
         .where(similarity.is_reached(most_shared, F.col("own.size"), F.col("other.size")))
         .selectExpr("least(own.node, other.node) AS a", "greatest(own.node, other.node) AS b")

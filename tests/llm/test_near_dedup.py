@@ -5,11 +5,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fitmill.llm.components import connected_components
 from fitmill.llm.lsh_forest import Forest
 from fitmill.llm.near_dedup import duplicate_groups
-from fitmill.llm.similarity import Similarity, possible_pairs
+from fitmill.llm.similarity import Similarity, possible_pairs, with_texts
 from tests.llm.corpus import ODD_ROWS, SHARED_TEXT, frame, prose
 
 NODES = "node bigint, text string, component bigint, weight bigint"
@@ -75,6 +76,23 @@ def test_the_exact_bounds_lose_no_pair_and_spare_most(spark, texts):
     assert len(found) < len(texts) ** 2 / 10
 
 
+def test_searching_a_common_shingle_in_parts_finds_the_same_pairs(spark, texts):
+    table = frame(spark, [(at, text, at % 200, 1) for at, text in enumerate(texts)], NODES)
+    whole, in_parts = (possible_pairs(table, Similarity(), size) for size in (len(texts), 7))
+    assert Counter(in_parts.collect()) == Counter(whole.collect())
+
+
+def test_the_pairs_of_one_centre_get_their_texts_in_many_tasks(spark, configure):
+    configure("adaptive.enabled", "false")
+    spokes = [(at, 1000) for at in range(1000)] + [(0, 1), (1000, 1001)]
+    table = frame(spark, [(at, f"text {at}") for at in range(1002)], "node bigint, text string")
+    joined = with_texts(frame(spark, spokes, "a bigint, b bigint"), table, pairs_per_copy=10)
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(a, b, f"text {a}", f"text {b}") for a, b in spokes]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
+    assert max(Counter(row.task for row in rows).values()) < len(spokes) / 3
+
+
 def test_variants_of_an_absent_original_make_hardly_any_pairs(spark):
     draw, template = random.Random(1), prose(400, "template")
     variants = [edited(template, 9, draw) for _ in range(200)]
