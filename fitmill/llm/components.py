@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm.tasks import blocks
+from fitmill.operators.frames import shuffle_partitions
 from fitmill.operators.joins import join_many_to_one
 from fitmill.workspace import stage_and_release
 
+_MIN_LINKS_PER_TASK = 1000
+
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a task's links, the smallest node that those links connect it with."""
@@ -39,11 +42,14 @@ def with_component(
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Every `node` of the stored `links` (a, b), and as `component` the smallest it can reach.
 
-    The links are dealt evenly to tasks, which each contract theirs. A node that ends up under
-    different roots in different tasks links those roots, and that smaller graph is solved the same
-    way. For nodes numbered in random order this takes logarithmically many levels.
+    The links are dealt evenly to the session's tasks, or to more if those would get over
+    `links_per_task`, and each contracts its own. A node that ends up under different roots in
+    different tasks links those roots, and that smaller graph is solved the same way, until too few
+    links are left to share. For nodes numbered in random order the levels are logarithmically many.
     """
-    n_tasks = max(math.ceil(links.count() / links_per_task), 1)
+    n_links = links.count()
+    n_worthwhile = min(shuffle_partitions(links), n_links // _MIN_LINKS_PER_TASK)
+    n_tasks = max(math.ceil(n_links / links_per_task), n_worthwhile, 1)
     dealt = links.select("a", "b").repartition(n_tasks)
     local = stage_and_release(dealt.mapInArrow(_local_roots, "node bigint, root bigint"))
     if n_tasks == 1:
