@@ -19,7 +19,7 @@ from fitmill.llm.ragged import mix
 from fitmill.llm.similarity import Similarity, confirm, possible_pairs
 from fitmill.llm.tasks import per_text, readable
 from fitmill.operators.joins import with_group_totals
-from fitmill.workspace import stage_and_release
+from fitmill.workspace import stage_and_release, stage_outcome
 
 _SKETCH_TYPE = (
     "n_shingles bigint, set_hash bigint, set_check bigint, roots array<bigint>, paths array<bigint>"
@@ -47,8 +47,7 @@ def _members(documents: DataFrame, similarity: Similarity, forest: Forest) -> Da
     rows = documents.select("doc_id", *key_columns(), sketched)
     sketches = stage_and_release(rows.select("doc_id", *KEY, row_no, "sketch.*"))
     digest = ("set_hash", "set_check")
-    members = with_group_totals(sketches, digest, ["row_no"], node=F.min("row_no"))
-    return stage_and_release(members.drop(*digest))
+    return with_group_totals(sketches, digest, ["row_no"], node=F.min("row_no")).drop(*digest)
 
 
 def _pair(first: str, second: str) -> list[Column]:
@@ -121,13 +120,16 @@ def duplicate_groups(
     `component_id`, which is null only if no member has an id. A null, empty or blank text has no
     shingles and is a group of its own. Repeated rows are all kept, or none.
     """
-    members = _members(documents, similarity, forest)
+    members = stage_outcome(lambda: _members(documents, similarity, forest))
     worded = members.where("n_shingles > 0")
-    components = _components(documents, worded.where("node = row_no"), similarity, forest)
-    labelled = with_component(worded.drop("roots", "paths"), components)
+
+    def labelled() -> DataFrame:
+        components = _components(documents, worded.where("node = row_no"), similarity, forest)
+        return with_component(worded.drop("roots", "paths"), components)
+
     place = F.struct(*KEY, "doc_id")
     grouped = with_group_totals(
-        stage_and_release(labelled), ["component"], ["row_no"], first=F.min(place)
+        stage_outcome(labelled), ["component"], ["row_no"], first=F.min(place)
     )
     blank = members.where("n_shingles = 0").withColumn("first", place)
     return grouped.unionByName(blank, allowMissingColumns=True).select(

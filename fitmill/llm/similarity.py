@@ -12,7 +12,7 @@ from fitmill.llm.ragged import Ragged, mix, ranges
 from fitmill.llm.tasks import map_pieces
 from fitmill.llm.tokens import Words
 from fitmill.operators.joins import Lookup, join_many_to_one, with_group_totals
-from fitmill.workspace import stage_and_release
+from fitmill.workspace import stage_and_release, stage_outcome
 
 _PARITY_WORDS = 16
 
@@ -129,7 +129,7 @@ def possible_pairs(
     and Melo, 2017).
     """
     prefixes = with_group_totals(
-        stage_and_release(_prefixes(texts, similarity)),
+        stage_outcome(lambda: _prefixes(texts, similarity)),
         ["shingle"],
         ["node"],
         n_parts=F.ceil(F.count("*") / texts_per_part),
