@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,5 +75,12 @@ def test_the_mix_repeats_documents_at_most_twice(results):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, data_root):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert run(spark, str(data_root / "sf0.001")).count() > 0
+    assert len(set(shared.iterdir()) ^ before) == 1
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus_dir):
     assert run(spark, empty_corpus_dir).collect() == []
