@@ -10,6 +10,7 @@ from fitmill.operators import cards
 from fitmill.operators.cards import FILE_HEADINGS, LABEL
 from fitmill.operators.classes import count_classes
 from fitmill.operators.classification_metrics import evaluate
+from fitmill.operators.drift import population_stability
 from fitmill.operators.frames import small_frame, spread
 from fitmill.operators.linear import loss_and_gradient, score_with_each
 from fitmill.plans.reports import CLASS_WEIGHTED_LINES, report_lines
@@ -71,6 +72,20 @@ def fraud_top_alerts(spark: SparkSession, data_dir: str, per_day: int = 100) ->
     )
 
 
+def fraud_feature_drift(spark: SparkSession, data_dir: str, limit: float = 0.25) -> DataFrame:
+    """How far each day's features lie from the training rows', to tell when to refit a model.
+
+    A day's complete transactions are set against the deciles of all labelled ones. A feature has
+    `drifted` once its population stability index, `psi`, reaches `limit`. On a day of fewer than
+    about a hundred rows chance alone can do that.
+    """
+    complete = _complete(spark, data_dir)
+    day_no = F.floor(F.col("time_s") / _SECONDS_PER_DAY)
+    timed = complete.where(all_finite(["time_s"])).withColumn("day_no", day_no)
+    indexes = population_stability(timed, cards.labeled(complete), CARD_FEATURES, ["day_no"])
+    return indexes.withColumn("drifted", F.col("psi") >= limit)
+
+
 def fraud_metrics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
