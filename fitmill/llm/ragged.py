@@ -31,6 +31,12 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
+def places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    """For each row, how many rows straight before it agree with it in all columns."""
+    marks = starts_run(*columns)
+    return np.arange(len(marks)) - np.flatnonzero(marks)[marks.cumsum() - 1]
+
+
 @dataclass(frozen=True)
 class Ragged:
     """List i is `values[bounds[i]:bounds[i + 1]]`."""
@@ -74,6 +80,16 @@ class Ragged:
         sizes = self.sizes[numbers]
         return self.of_sizes(self.values[ranges(self.bounds[numbers], sizes)], sizes)
 
+    def followed_by(self, *others: Self) -> Self:
+        """Each list, continued by the list of the same number in each of the `others`."""
+        parts = (self, *others)
+        bounds = sum(part.bounds for part in parts)
+        values, ends = np.empty(bounds[-1], self.values.dtype), bounds[:-1].copy()
+        for part in parts:
+            values[ranges(ends, part.sizes)] = part.values
+            ends += part.sizes
+        return type(self)(values, bounds)
+
     def where(self, keep: np.ndarray) -> Self:
         kept = np.flatnonzero(keep)
         return type(self)(self.values[kept], np.searchsorted(kept, self.bounds))

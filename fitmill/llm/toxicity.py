@@ -3,6 +3,9 @@
 A text is the set of the 64-bit hashes of its words and their stems. Besides a weight per term the
 machine learns how pairs of terms interact, so it can flag an insult that comes with the mention of
 a group while passing either alone. Presence is all that counts: a long text dilutes nothing.
+
+The second and third different word with a stem are terms of their own. That tells a text full of
+the forms of one insult from one with a harmless word that happens to begin alike.
 """
 
 from dataclasses import dataclass
@@ -14,12 +17,16 @@ from pyspark.sql import functions as F
 
 from fitmill.llm.documents import with_derived
 from fitmill.llm.factorization import FactorizationMachine, Training, fit_machine
-from fitmill.llm.ragged import HashIndex, Ragged
+from fitmill.llm.ragged import HashIndex, Ragged, places_in_runs
 from fitmill.llm.tasks import map_pieces, per_text, readable, share
 from fitmill.llm.tokens import Words
 from fitmill.workspace import stage_and_release
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+_FORMS_PER_STEM = 3
+
+# A word's form is told by these bits of its hash, and its stem by the other bits of the stem's.
+_FORM_BITS = np.uint64(0xFFFF)
 
 # Chance alone gives about one term in a thousand a G statistic this large.
 _MIN_EVIDENCE = 10.0
@@ -38,14 +45,24 @@ class Limits:
     n_common_terms: int = 128
 
 
-def _term_sets(texts: pa.Array) -> Ragged:
+def _stem_terms(words: Words, hashes: Ragged, n_bytes: int) -> Ragged:
+    """Per text and stem of `n_bytes`, a term for each of the first few forms that it has."""
+    keys = (words.stem_hashes(n_bytes).values & ~_FORM_BITS) | (hashes.values & _FORM_BITS)
+    forms = hashes.with_values(keys).where(words.lengths >= n_bytes).distinct()
+    stems = forms.values & ~_FORM_BITS
+    form_no = places_in_runs(stems, forms.owners)
+    return forms.with_values(stems | form_no.view(np.uint64)).where(form_no < _FORMS_PER_STEM)
+
+
+def term_sets(texts: pa.Array) -> Ragged:
+    """The distinct terms of each text."""
     words = Words.alphanumeric(texts)
-    both = np.column_stack([words.hashes().values, words.stem_hashes(_STEM_BYTES).values])
-    return Ragged(both.ravel(), 2 * words.starts.bounds).distinct()
+    hashes = words.hashes()
+    return hashes.distinct().followed_by(*(_stem_terms(words, hashes, n) for n in _STEM_BYTES))
 
 
 def _known_terms(texts: pa.Array, vocabulary: HashIndex) -> Ragged:
-    terms = _term_sets(texts)
+    terms = term_sets(texts)
     numbers = vocabulary.find(terms.values)
     return terms.with_values(numbers).where(numbers >= 0)
 
@@ -73,7 +90,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
 
 def _count_terms(examples: pa.RecordBatch) -> dict:
     """How many examples, and how many toxic ones, have each term. All have the null term."""
-    sets, labels = _term_sets(examples["text"]), examples["toxic"].to_numpy()
+    sets, labels = term_sets(examples["text"]), examples["toxic"].to_numpy()
     terms, counts = np.unique(sets.values, return_counts=True)
     of_toxic = np.searchsorted(terms, sets.take(np.flatnonzero(labels)).values)
     return {

@@ -1,15 +1,19 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitmill.llm.factorization import FactorizationMachine, Training
 from fitmill.llm.queries import toxicity_scores
 from fitmill.llm.ragged import Ragged
 from fitmill.llm.tables import read_table
-from fitmill.llm.toxicity import Limits, drop_toxic, fit_toxicity, score_toxicity
+from fitmill.llm.toxicity import Limits, drop_toxic, fit_toxicity, score_toxicity, term_sets
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -67,6 +71,33 @@ def test_margins_and_gradients_follow_the_definition():
             assert (loss() - before) / 1e-6 == pytest.approx(gradient[at], abs=1e-3)
 
 
+def plain_terms(words):
+    spellings = {word.encode() for word in words}
+    n_forms = Counter(word[:n] for word in spellings for n in (4, 6) if len(word) >= n)
+    return spellings | {(stem, at) for stem, n in n_forms.items() for at in range(min(n, 3))}
+
+
+@given(st.lists(st.lists(st.text("aé", min_size=1, max_size=6), max_size=12), min_size=1))
+def test_texts_share_the_terms_that_their_words_and_stems_give(word_lists):
+    sets = term_sets(pa.array([" ".join(words) for words in word_lists]))
+    plain = list(map(plain_terms, word_lists))
+    assert sets.sizes.tolist() == list(map(len, plain))
+    for one, other in combinations(range(len(plain)), 2):
+        assert len(np.intersect1d(sets[one], sets[other])) == len(plain[one] & plain[other])
+
+
+def test_several_forms_of_an_insult_count_where_one_like_word_does_not(spark):
+    def text(seed, n_forms):
+        # A made-up insult, whose endings never repeat.
+        return " ".join([prose(8, seed), *(f"grubbl{seed}x{at}" for at in range(n_forms))])
+
+    texts = [(at, text(at, (0, 1, 3)[at % 3])) for at in range(300)]
+    marks = [(at, int(at % 3 == 2)) for at in range(300)]
+    learned = fit_toxicity(frame(spark, texts), frame(spark, marks, LABELS))
+    unseen = pa.array([text(1000, 1), " ".join([text(1001, 1)] * 5), text(1002, 4)])
+    assert (learned.scores(unseen).to_numpy() >= 0.5).tolist() == [False, False, True]
+
+
 def test_pairs_are_learned_that_no_weights_can_express(spark, examples, model):
     assert verdicts(spark, model) == PHRASES
     additive = fit_toxicity(*examples, training=Training(factor_penalty=1e9))
