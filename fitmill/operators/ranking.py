@@ -15,6 +15,9 @@ from fitmill.functions.sqltext import constant, identifier
 from fitmill.operators.frames import evaluate_once, shuffle_partitions, small_frame
 from fitmill.workspace import stage
 
+# A series, its smallest and its largest value, and its length.
+type Extent = tuple[int, float, float, int]
+
 SLICE = "slice_no"
 
 # Slices reach their tasks by hash, which evens out only if there are many more of them.
@@ -144,18 +147,22 @@ def values_at_ranks(
     values: DataFrame,
     ranks_for: Callable[[dict[int, int]], Mapping[int, Sequence[int]]],
     slack: Callable[[int, int], float] = lambda rank, length: 0.0,
+    extents: Sequence[Extent] | None = None,
 ) -> dict[int, list[float]]:
     """The k-th smallest values of a few long series, found without sorting or shuffling them.
 
     `values` has the columns `series`, a feature or class number, and `value`, a finite number.
     `ranks_for` gets the length of every series and says which ranks it wants, counted from 1.
     An answer is a value that occurs, at most `slack(rank, length)` places from its rank.
+    A caller that knows the `extents` saves a pass by giving them.
 
     Each pass counts values in a fixed number of cells and keeps the cells that hold a wanted rank.
     Counts add up in any order, so unlike a quantile sketch the answer never depends on how the
     input is partitioned.
     """
-    extents = values.groupBy("series").agg(F.min("value"), F.max("value"), F.count("*")).collect()
+    if extents is None:
+        measures = (F.min("value"), F.max("value"), F.count("*"))
+        extents = values.groupBy("series").agg(*measures).collect()
     whole = {series: _Bracket(series, lo, hi, 1, count) for series, lo, hi, count in extents}
     wanted = ranks_for({series: bracket.last for series, bracket in whole.items()})
     holders = {(series, rank): whole[series] for series in wanted for rank in wanted[series]}

@@ -16,6 +16,7 @@ from fitmill.operators.frames import MAX_CATALOG_ROWS
 from fitmill.operators.trees.forest import Forest, Place, with_vector
 from fitmill.operators.trees.histograms import (
     equal_width_histogram,
+    feature_ranges,
     fixed_cut_histogram,
     quantile_cuts,
 )
@@ -136,17 +137,23 @@ def fit_quantile_tree(
     ordered = [at for at in range(len(features)) if at not in unordered]
     n_cuts = limits.num_bins - 1
     with cached(_narrow(rows, features)) as examples:
-        root = _root(examples)
-        quantiles = quantile_cuts(examples, ordered, limits.num_bins)
-        # The minimum serves as a cut only where ties among the quantiles leave room for it.
-        cuts = [sorted(set(quantiles.get(at, [])))[-n_cuts:] for at in range(len(features))]
+        entered = examples.withColumn("slot", F.lit(0))
+        whole = feature_ranges(entered, "slot", len(features), *map(F.expr, _NODE_STATISTICS))
+        if (summary := whole.first()) is None:
+            return {}
+        _, lo, hi, *statistics = summary
         for at in unordered:
-            if not examples.where(F.col("x")[at] >= MAX_CATALOG_ROWS).isEmpty():
+            if hi[at] >= MAX_CATALOG_ROWS:
                 raise InputError(f"{features[at]} has more categories than a model can list")
+        root = Node(*statistics)
+        extents = [(at, lo[at], hi[at], root.n_rows) for at in ordered]
+        quantiles = quantile_cuts(examples, ordered, limits.num_bins, extents)
+        # The minimum serves as a cut only where ties among the quantiles leave room for it.
+        cuts = [sorted(set(quantiles.get(at, [])))[-n_cuts:] for at in range(len(features))]
 
         def search(routed: DataFrame, leaves: Sequence[Place]) -> dict[int, Choice]:
             means = [leaf.node.prediction for leaf in leaves]
             histogram = fixed_cut_histogram(routed, cuts, means, unordered, limits.min_samples)
             return best_splits(histogram, [limits.min_samples] * len(leaves))
 
-        return _grow(examples.withColumn("slot", F.lit(0)), [root], [limits], search)[0]
+        return _grow(entered, [root], [limits], search)[0]

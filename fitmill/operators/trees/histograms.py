@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.sqltext import constant
-from fitmill.operators.ranking import values_at_ranks
+from fitmill.operators.ranking import Extent, values_at_ranks
 
 # A cut other than a quartile may be this share of the rows away from its exact rank.
 _QUANTILE_SLACK = 0.001
@@ -116,7 +116,10 @@ def equal_width_histogram(routed: DataFrame, n_features: int, num_bins: Sequence
 
 
 def quantile_cuts(
-    examples: DataFrame, features: Collection[int], num_bins: int
+    examples: DataFrame,
+    features: Collection[int],
+    num_bins: int,
+    extents: Sequence[Extent] | None = None,
 ) -> dict[int, list[float]]:
     """For each feature number, values that occur near the quantiles k / num_bins, k from 0 up."""
     values = examples.selectExpr("posexplode(x) AS (series, value)")
@@ -132,7 +135,7 @@ def quantile_cuts(
         is_quartile = rank in (math.ceil(size * quarter / 4) for quarter in (1, 2, 3))
         return 0.0 if is_quartile else _QUANTILE_SLACK * size
 
-    return values_at_ranks(values, ranks_for, slack)
+    return values_at_ranks(values, ranks_for, slack, extents)
 
 
 def _best_division(categories: np.ndarray, moments: np.ndarray, min_samples: int) -> np.ndarray:

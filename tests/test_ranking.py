@@ -61,3 +61,10 @@ def test_exact_ranks_among_integers_that_doubles_cannot_tell_apart(spark):
     values = [-(2**63), *range(2**62, 2**62 + 300), 2**63 - 1]
     found = values_at_ranks(_frame(spark, [values], "bigint"), _ranks)
     assert found == {0: [values[rank - 1] for rank in _ranks({0: len(values)})[0]]}
+
+
+def test_known_extents_give_the_same_values_and_spare_a_pass(spark):
+    rows, extents = _frame(spark, [range(100), range(7)], "bigint"), [(0, 0, 99, 100)]
+    assert values_at_ranks(rows, _ranks, extents=extents) == {0: values_at_ranks(rows, _ranks)[0]}
+    unreadable = spark.range(1).selectExpr("0 AS series", "bigint(raise_error('read')) AS value")
+    assert values_at_ranks(unreadable, lambda _: {0: [1, 100]}, extents=extents) == {0: [0, 99]}

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitmill.errors import InputError
 from fitmill.layouts import CONTINUOUS_FEATURES, INDEXED_FEATURES, TREE_FEATURES
 from fitmill.operators import trips
-from fitmill.operators.frames import small_frame
+from fitmill.operators.frames import MAX_CATALOG_ROWS, small_frame
 from fitmill.operators.trees import growth
 from fitmill.operators.trees.forest import predict, with_vector
 from fitmill.operators.trees.growth import TreeLimits, fit_equal_width_tree, fit_quantile_tree
@@ -120,6 +121,18 @@ def test_nan_goes_right_and_a_value_on_the_threshold_goes_left(spark):
     assert predict(rows, features, tree).where("label <> prediction").isEmpty()
 
 
+def test_a_quantile_tree_without_rows_has_no_nodes(spark):
+    rows, features = frame(spark, [[0, 1]], [5])
+    assert fit_quantile_tree(rows.where("label < 0"), features, features[:1]) == {}
+
+
+def test_more_categories_than_a_model_can_list_are_refused(spark):
+    rows, features = frame(spark, [[0], [MAX_CATALOG_ROWS]], [5, 7])
+    assert len(fit_quantile_tree(rows, features)) == 3
+    with pytest.raises(InputError, match="more categories"):
+        fit_quantile_tree(rows, features, categorical=features)
+
+
 def test_even_the_rarest_categories_are_divided_freely(spark):
     categories = np.repeat(range(40), range(50, 10, -1))
     quick = (1, 4, 30, 32, 35, 39)
