@@ -16,7 +16,7 @@ from fitmill.operators.ranking import slice_bounds
 from fitmill.operators.runs import RUN
 from fitmill.sources.sinks import write_csv
 from fitmill.sources.tables import read_table
-from fitmill.workspace import output_folder, stage
+from fitmill.workspace import output_folder, run_together, stage
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,8 +30,15 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fraud_pairs(*_inputs(spark, data_dir))
 
 
-def _margin_bounds(spark: SparkSession, data_dir: str) -> list[float]:
-    return slice_bounds(runs.finite_scores(read_table(spark, data_dir, "fraud_scores")), "margin")
+def _pairs_and_bounds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float]]:
+    """The pairs and their margins' slice bounds. Both need a look at the scores, made at once."""
+    scores, transactions = _inputs(spark, data_dir)
+    pairs, bounds = run_together(
+        spark,
+        lambda: runs.fraud_pairs(scores, transactions),
+        lambda: slice_bounds(runs.finite_scores(scores), "margin"),
+    )
+    return pairs, bounds
 
 
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +47,8 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each run ranks fraud above genuine transactions."""
-    measured = metrics.evaluate(_pairs(spark, data_dir), [RUN], _margin_bounds(spark, data_dir))
-    return measured.select(RUN, "n_fraud", "n_genuine", "auc")
+    pairs, bounds = _pairs_and_bounds(spark, data_dir)
+    return metrics.evaluate(pairs, [RUN], bounds).select(RUN, "n_fraud", "n_genuine", "auc")
 
 
 def fraud_auc_binned(spark: SparkSession, data_dir: str, n_bins: int = 1000) -> DataFrame:
@@ -51,7 +58,8 @@ def fraud_auc_binned(spark: SparkSession, data_dir: str, n_bins: int = 1000) ->
 
 def fraud_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each run's ROC curve, with the precision at that point."""
-    return metrics.roc_curve(_pairs(spark, data_dir), [RUN], _margin_bounds(spark, data_dir))
+    pairs, bounds = _pairs_and_bounds(spark, data_dir)
+    return metrics.roc_curve(pairs, [RUN], bounds)
 
 
 def fraud_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ features and flag encoding, ready for `saved_models.score_with_saved_models`. Wi
 the export is written in parts by all tasks at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +44,16 @@ def _deliver(
     name: str,
     model: DurationModel,
     scored: DataFrame,
-    counts: Mapping[str, int],
+    count: Callable[[], Mapping[str, int]],
     output: JobOutput,
     single_file: bool,
 ) -> JobResult:
-    """Evaluate and export the held-out rows."""
+    """Evaluate and export the held-out rows, while `count` accounts for the input."""
     held_out = scored.where("held_out").select("id", "label", "prediction", "residual")
-    measured, *_ = run_together(
+    measured, counts, *_ = run_together(
         output.spark,
-        regression_metrics(held_out).first,
-        lambda: output.report_counts(counts),
+        lambda: regression_metrics(held_out).first(),
+        lambda: output.report_counts(count()),
         lambda: write_csv(held_out, output.predictions_path, single_file=single_file),
         lambda: output.keep("model", nodes_table(output.spark, name, model)),
     )
@@ -79,8 +79,12 @@ def run_indexed_job(
         tree = fit_quantile_tree(training, INDEXED_FEATURES, ["flag_index"], limits)
         output = JobOutput(trips.sparkSession, output_dir)
         scored = _score(split, INDEXED_FEATURES, tree, output)
-    model, counts = DurationModel.indexed(tree, flags), count_rows(scored, trips.count())
-    return _deliver("indexed", model, scored, counts, output, single_file)
+
+    def count() -> dict[str, int]:
+        return count_rows(scored, trips.count())
+
+    model = DurationModel.indexed(tree, flags)
+    return _deliver("indexed", model, scored, count, output, single_file)
 
 
 @naming_unreadable_files()
@@ -99,9 +103,12 @@ def run_positional_job(
         output = JobOutput(lines.sparkSession, output_dir)
         scored = _score(split, CONTINUOUS_FEATURES, tree, output)
         n_kept, n_dropped = scan.count_lines()
-    counts = {"Malformed lines": n_dropped, **count_rows(scored, n_kept)}
+
+    def count() -> dict[str, int]:
+        return {"Malformed lines": n_dropped, **count_rows(scored, n_kept)}
+
     model = DurationModel(tree, CONTINUOUS_FEATURES)
-    return _deliver("positional", model, scored, counts, output, single_file)
+    return _deliver("positional", model, scored, count, output, single_file)
 
 
 @naming_unreadable_files()
