@@ -4,25 +4,32 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of ever
 a fingerprint. Equal windows have equal minima, so every repeated run as long as a window is sure to
 share a fingerprint with its first occurrence. Positions are joined on their fingerprints, and each
 match is extended to both sides to see which windows around it really agree.
+
+A line can be a whole paragraph, so narrower windows count too if they hold enough words. A line
+that has enough on its own is a window of width one, and so always a fingerprint.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.arrays import let
-from fitmill.llm.documents import KEY, key_columns, with_facts, without_spans
+from fitmill.llm.documents import KEY, SPACE, key_columns, with_facts, without_spans
 from fitmill.operators.joins import with_group_totals
 from fitmill.workspace import stage_and_release
 
 _PADDING = " \t\x0b\x0c\r"
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The number and the hash of each line that is not blank."""
+def _hashed_lines(text: Column, min_words: int) -> Column:
+    """The number, the hash and the words, counted up to `min_words`, of each line not blank."""
     contents = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
 
     def entry(content: Column, number: Column) -> Column:
-        hashed = F.struct(number.alias("number"), F.xxhash64(content).alias("hash"))
+        hashed = F.struct(
+            number.alias("number"),
+            F.xxhash64(content).alias("hash"),
+            F.size(F.split(content, f"{SPACE}+", min_words)).alias("n_words"),
+        )
         return F.when(content != "", hashed)
 
     return F.array_compact(F.transform(contents, entry))
@@ -32,41 +39,60 @@ def _window_starts(items: Column, width: int) -> Column:
     return F.when(F.size(items) >= width, F.sequence(F.lit(1), F.size(items) - width + 1))
 
 
-def _winnow(lines: Column, width: int) -> Column:
+def _windows(lines: Column, min_run: int, min_words: int) -> Column:
+    """`start` and `width` of every window of `min_run` lines, or fewer with `min_words` words."""
+
+    def of_width(width: int) -> Column:
+        def has_enough_words(start: Column) -> Column:
+            return sum(lines[start + at - 1]["n_words"] for at in range(width)) >= min_words
+
+        def window(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.lit(width).alias("width"))
+
+        starts = _window_starts(lines, width)
+        if width < min_run:
+            starts = F.filter(starts, has_enough_words)
+        return F.transform(starts, window)
+
+    return F.flatten(F.array_compact(F.array(*map(of_width, range(1, min_run + 1)))))
+
+
+def _winnow(lines: Column, min_run: int, min_words: int) -> Column:
     """The window minima, each with the lines that its windows can reach on either side."""
 
-    def leftmost_minimum(start: Column) -> Column:
-        hashes = F.slice(lines, start, width)["hash"]
-        return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
+    def leftmost_minimum(window: Column) -> Column:
+        hashes = F.slice(lines, window["start"], window["width"])["hash"]
+        return (window["start"] + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
     def fingerprint(at: Column) -> Column:
-        first = F.greatest(at - width + 1, F.lit(1))
+        first = F.greatest(at - min_run + 1, F.lit(1))
         return F.struct(
             F.element_at(lines, at)["hash"].alias("fingerprint"),
-            F.slice(lines, first, at + width - first).alias("around"),
+            F.slice(lines, first, at + min_run - first).alias("around"),
         )
 
-    minima = F.array_distinct(F.transform(_window_starts(lines, width), leftmost_minimum))
+    minima = F.array_distinct(F.transform(_windows(lines, min_run, min_words), leftmost_minimum))
     return F.transform(minima, fingerprint)
 
 
-def repeated_line_runs(documents: DataFrame, min_run: int = 3) -> DataFrame:
-    """`KEY`, `first` and `last` line number of every window of `min_run` lines seen earlier."""
-    if min_run < 1:
-        raise ValueError(f"min_run must be positive, not {min_run}")
-    winnowed = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_run))
+def repeated_line_runs(documents: DataFrame, min_run: int = 3, min_words: int = 8) -> DataFrame:
+    """`KEY`, `first` and `last` line number of every window seen earlier."""
+    if min(min_run, min_words) < 1:
+        raise ValueError(f"min_run and min_words must be positive, not {min_run} and {min_words}")
+    hashed = _hashed_lines(F.col("text"), min_words)
+    winnowed = let(hashed, lambda lines: _winnow(lines, min_run, min_words))
     positions = stage_and_release(documents.select(*key_columns(), F.inline(winnowed)))
     matches = with_group_totals(positions, ["fingerprint"], KEY, n=F.count("*")).where("n > 1")
-    run = F.slice("around", "start", min_run)
+    run = F.slice("around", "start", "width")
     extended = stage_and_release(
-        matches.withColumn("start", F.explode(_window_starts(F.col("around"), min_run)))
+        matches.select("*", F.inline(_windows(F.col("around"), min_run, min_words)))
         .where(F.array_min(run["hash"]) == F.col("fingerprint"))
         .select(
             *KEY,
             "fingerprint",
             F.xxhash64(run["hash"]).alias("content"),
             run[0]["number"].alias("first"),
-            run[min_run - 1]["number"].alias("last"),
+            F.element_at(run, -1)["number"].alias("last"),
         )
     )
     place = F.struct(*KEY, "first")
@@ -75,16 +101,17 @@ def repeated_line_runs(documents: DataFrame, min_run: int = 3) -> DataFrame:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_run: int = 3, count_as: str = "n_lines_removed"
+    documents: DataFrame, min_run: int = 3, count_as: str = "n_lines_removed", min_words: int = 8
 ) -> DataFrame:
-    """Delete from `text` each run of `min_run` or more lines that also starts earlier.
+    """Delete from `text` each run of lines that also starts earlier.
 
+    A run has at least `min_run` lines or at least `min_words` words, so it can be a single line.
     Earlier means in an earlier document, or higher up in the same one, as they were on input.
     Lines are compared without their padding. Blank lines neither count nor interrupt a run, and
     go with it. Column `count_as` says how many lines went. Every row stays: a text that loses all
-    lines becomes empty, and null, empty and shorter texts are unchanged.
+    lines becomes empty, and one without such a run, be it null or empty, is unchanged.
     """
-    runs = repeated_line_runs(documents, min_run)
+    runs = repeated_line_runs(documents, min_run, min_words)
     spans = runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def rewrite(facts: Column) -> dict[str, Column]:

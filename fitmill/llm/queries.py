@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three or more lines that came before."""
+    """Every text without the runs of at least three lines or eight words that came before."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines_removed")
 

@@ -3,20 +3,26 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
-TEXTS_WITHOUT_REPEATED_LINES_SQL = """
+TEXTS_WITHOUT_REPEATED_LINES_SQL = f"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), filled AS (
+    SELECT doc_id, line_no, text, len({_WORDS}) AS n_words
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS text FROM lines)
+    WHERE text != ''
 ), runs AS (
-    SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER down AS last_no,
-           [content, lead(content) OVER down, lead(content, 2) OVER down] AS contents
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) content FROM lines)
-    WHERE content != ''
-    WINDOW down AS (PARTITION BY doc_id ORDER BY line_no)
+    SELECT doc_id, line_no AS first_no, max(line_no) OVER down AS last_no,
+           list(text) OVER down AS contents
+    FROM filled, (VALUES (1), (2), (3)) widths(width)
+    WINDOW down AS (
+        PARTITION BY doc_id, width ORDER BY line_no ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    )
+    QUALIFY len(contents) = width AND (width = 3 OR sum(n_words) OVER down >= 8)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_no, last_no)) AS line_no, true AS is_gone
     FROM (
-        FROM runs WHERE last_no IS NOT NULL
+        FROM runs
         QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, first_no) > 1
     )
 ), edited AS (

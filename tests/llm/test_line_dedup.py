@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.llm.corpus import (
     SHARED_TEXT,
     assert_clashing_columns_survive,
     frame,
+    prose,
     with_clashing_columns,
 )
 
@@ -37,6 +39,47 @@ def test_winnowing_finds_every_repeated_run(spark, min_run):
     assert found == list(by_trying_every_window(texts, min_run))
 
 
+def by_trying_every_run(texts, min_run, min_words):
+    seen = set()
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        filled = [at for at, line in enumerate(lines) if line.strip()]
+        for first, last in combinations_with_replacement(filled, 2):
+            content = tuple(line.strip() for line in lines[first : last + 1] if line.strip())
+            is_run = len(content) >= min_run or len(" ".join(content).split()) >= min_words
+            if is_run and content in seen:
+                gone.update(range(first, last + 1))
+            seen.add(content)
+        yield "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
+
+
+def cleaned(spark, texts, **settings):
+    result = remove_repeated_lines(frame(spark, enumerate(texts)).repartition(3), **settings)
+    return [(row.text, row.n_lines_removed) for row in sorted(result.collect())]
+
+
+@pytest.mark.parametrize("min_run, min_words", [(3, 8), (5, 6)])
+def test_runs_count_by_their_words_as_well_as_their_lines(spark, min_run, min_words):
+    draw = random.Random(min_run)
+    lines = [prose(1 + at % 9, at) for at in range(27)] + ["", " ", " a \t b\r", "a \t b"]
+    texts = ["\n".join(draw.choices(lines, k=draw.randrange(12))) for _ in range(200)]
+    found = cleaned(spark, texts, min_run=min_run, min_words=min_words)
+    assert found == list(by_trying_every_run(texts, min_run, min_words))
+
+
+def test_a_long_line_a_two_line_copy_and_boilerplate_are_deleted(spark):
+    passage, footer = prose(60, "passage"), prose(9, "footer")
+    two_lines = f"{prose(4, 'upper')}\n{prose(4, 'lower')}"
+    expected = [
+        *((text, (text, 0)) for text in (passage, two_lines, footer)),
+        (f"before\n{passage}\nafter", ("before\nafter", 1)),
+        (passage, ("", 1)),
+        (two_lines, ("", 2)),
+        *((f"{prose(12, at)}\n{footer}", (prose(12, at), 1)) for at in range(50)),
+    ]
+    assert cleaned(spark, [text for text, _ in expected]) == [rest for _, rest in expected]
+
+
 def test_only_later_copies_among_odd_rows_lose_lines(spark):
     rows = remove_repeated_lines(with_clashing_columns(frame(spark, ODD_ROWS))).collect()
     expected = [(at, "" if text == SHARED_TEXT and at != 5 else text) for at, text in ODD_ROWS]
