@@ -22,6 +22,9 @@ _INITIAL_FACTOR_SIZE = 0.05
 # Penalties set in over this share of the steps: factors that all reach zero never leave it.
 _WARM_UP = 0.1
 
+# A step takes this many terms at a time, so that its working arrays stay in the processor's cache.
+_TERMS_PER_BLOCK = 8192
+
 
 @dataclass(frozen=True)
 class Training:
@@ -52,9 +55,11 @@ class FactorizationMachine:
 
     def _forward(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each set's probability and the sum of its factor vectors."""
-        alone = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        summed = sets.with_values(self.factors.take(sets.values, axis=0)).sums()
-        linear = self.intercept + sets.with_values(alone[sets.values]).sums()
+        squares = np.einsum("ij,ij->i", self.factors, self.factors)
+        alone = self.weights - 0.5 * squares
+        live = sets.where(((squares > 0) | (self.weights != 0))[sets.values])
+        summed = live.with_values(self.factors[live.values]).sums()
+        linear = self.intercept + live.with_values(alone[live.values]).sums()
         return 0.5 + 0.5 * np.tanh((linear + 0.5 * np.square(summed).sum(axis=1)) / 2), summed
 
     def probabilities(self, sets: Ragged) -> np.ndarray:
@@ -63,14 +68,15 @@ class FactorizationMachine:
     def gradients(self, sets: Ragged, labels: np.ndarray) -> list[np.ndarray]:
         """Of the summed log loss, by the intercept, the weights and the factors."""
         probabilities, summed = self._forward(sets)
-        errors, sizes = probabilities - labels, sets.sizes
+        errors, sizes, terms = probabilities - labels, sets.sizes, sets.values.astype(np.intp)
 
         def per_term(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(sets.values, np.repeat(amounts, sizes), len(self.weights))
+            return np.bincount(terms, np.repeat(amounts, sizes), len(self.weights))
 
-        by_weight = per_term(errors)
-        by_sum = np.column_stack([per_term(errors * column) for column in summed.T])
-        return [errors.sum(keepdims=True), by_weight, by_sum - by_weight[:, None] * self.factors]
+        by_weight, by_factor = per_term(errors), np.empty_like(self.factors)
+        for at, column in enumerate(summed.T):
+            by_factor[:, at] = per_term(errors * column) - by_weight * self.factors[:, at]
+        return [errors.sum(keepdims=True), by_weight, by_factor]
 
 
 class _SparseAdam:
@@ -80,14 +86,21 @@ class _SparseAdam:
         self._values, self._rate, self._penalty = values, rate, penalty
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
 
-    def step(self, gradient: np.ndarray, number: int, progress: float) -> None:
-        self._mean += (1 - _BETA_1) * (gradient - self._mean)
-        self._square += (1 - _BETA_2) * (gradient**2 - self._square)
-        spread = np.sqrt(self._square / (1 - _BETA_2**number)) + _EPSILON
-        size = (1 - progress) * self._rate / spread
-        moved = self._values - size * self._mean / (1 - _BETA_1**number)
-        shrinkage = size * self._penalty * min(progress / _WARM_UP, 1)
-        self._values[:] = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+    def step(self, gradient: np.ndarray, scale: float, number: int, progress: float) -> None:
+        unbiased, penalty = 1 - _BETA_1**number, self._penalty * min(progress / _WARM_UP, 1)
+        for start in range(0, len(gradient), _TERMS_PER_BLOCK):
+            block = slice(start, start + _TERMS_PER_BLOCK)
+            values, mean, square = self._values[block], self._mean[block], self._square[block]
+            scaled = scale * gradient[block]
+            mean += (1 - _BETA_1) * (scaled - mean)
+            square += (1 - _BETA_2) * (scaled**2 - square)
+            # A value of zero stays there until its gradient outweighs the penalty.
+            moving = (values != 0) | (np.abs(mean) > penalty * unbiased)
+            at = np.unravel_index(np.flatnonzero(moving.T), moving.shape, order="F")
+            spread = np.sqrt(square[at] / (1 - _BETA_2**number)) + _EPSILON
+            size = (1 - progress) * self._rate / spread
+            moved = values[at] - size * mean[at] / unbiased
+            values[at] = np.sign(moved) * np.maximum(np.abs(moved) - size * penalty, 0)
 
 
 def _batches(n_examples: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
@@ -96,14 +109,17 @@ def _batches(n_examples: int, size: int, random: np.random.Generator) -> Iterato
 
 
 def fit_machine(
-    sets: Ragged, labels: np.ndarray, n_terms: int, training: Training
+    sets: Ragged, labels: np.ndarray, has_weight: np.ndarray, training: Training
 ) -> FactorizationMachine:
-    """Minimise the penalised log loss of 0/1 `labels` on sets of term numbers below `n_terms`."""
-    random = np.random.default_rng(training.seed)
+    """Minimise the penalised log loss of 0/1 `labels` on sets of term numbers.
+
+    Every term has factors. `has_weight` says for each whether it may also count on its own.
+    """
+    random, n_terms = np.random.default_rng(training.seed), len(has_weight)
     machine = FactorizationMachine(
         intercept=np.log([(labels.sum() + 1) / ((1 - labels).sum() + 2)]),
         weights=np.zeros(n_terms),
-        factors=random.normal(0, _INITIAL_FACTOR_SIZE, (n_terms, training.rank)),
+        factors=np.asfortranarray(random.normal(0, _INITIAL_FACTOR_SIZE, (n_terms, training.rank))),
     )
     if not len(sets):
         return machine
@@ -115,6 +131,7 @@ def fit_machine(
     batches = _batches(len(sets), training.batch_size, random)
     for done, batch in zip(range(training.steps), batches):
         gradients = machine.gradients(sets.take(batch), labels[batch])
+        gradients[1] *= has_weight
         for optimiser, gradient in zip(optimisers, gradients, strict=True):
-            optimiser.step(gradient * len(sets) / len(batch), done + 1, done / training.steps)
+            optimiser.step(gradient, len(sets) / len(batch), done + 1, done / training.steps)
     return machine

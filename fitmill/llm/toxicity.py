@@ -34,15 +34,9 @@ _MIN_EVIDENCE = 10.0
 
 @dataclass(frozen=True)
 class Limits:
-    """The bounds on the labelled sample and on the model.
-
-    The model knows the `max_terms` terms that say most about the label, and the `n_common_terms`
-    commonest, which may matter only in pairs.
-    """
+    """The bound on the labelled sample, whose terms make up the model."""
 
     max_examples: int = 50_000
-    max_terms: int = 32_768
-    n_common_terms: int = 128
 
 
 def _stem_terms(words: Words, hashes: Ragged, n_bytes: int) -> Ragged:
@@ -114,7 +108,8 @@ def _evidence(n_all: int, n_all_toxic: int) -> Column:
     return 2 * (apart - log_likelihood(F.lit(n_all), F.lit(n_all_toxic)))
 
 
-def _choose_terms(examples: DataFrame, limits: Limits) -> np.ndarray:
+def _shared_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every term that two examples have, and whether it tells of the label on its own."""
     counts = stage_and_release(
         map_pieces(examples, _count_terms, "term bigint, n bigint, n_toxic bigint")
         .groupBy("term")
@@ -122,10 +117,9 @@ def _choose_terms(examples: DataFrame, limits: Limits) -> np.ndarray:
         .where("n > 1")
     )
     totals = counts.where("term IS NULL").select("n", "n_toxic").first() or (0, 0)
-    terms, evidence = counts.where("term IS NOT NULL"), _evidence(*totals)
-    telling = terms.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
-    common = terms.orderBy(F.desc("n"), "term").limit(limits.n_common_terms)
-    return np.unique(telling.limit(limits.max_terms).union(common).toArrow()["term"].to_numpy())
+    is_telling = (_evidence(*totals) >= _MIN_EVIDENCE).alias("is_telling")
+    terms = counts.where("term IS NOT NULL").select("term", is_telling).toArrow().sort_by("term")
+    return terms["term"].to_numpy(), terms["is_telling"].to_numpy()
 
 
 def _fetch_term_sets(examples: DataFrame, vocabulary: HashIndex) -> tuple[Ragged, np.ndarray]:
@@ -141,7 +135,10 @@ def _fetch_term_sets(examples: DataFrame, vocabulary: HashIndex) -> tuple[Ragged
     )
     marks = sample["toxic"].to_numpy()
     _, distinct = np.unique([sample["text_hash"].to_numpy(), marks], return_index=True, axis=1)
-    return Ragged.from_arrow(sample["terms"].take(distinct)), marks[distinct]
+    # These are views, so the term numbers are copied only once.
+    lists = [each.values.to_numpy() for each in sample["terms"]]
+    numbers = np.concatenate([np.empty(0, np.int32), *(lists[at] for at in distinct)])
+    return Ragged.of_sizes(numbers, [len(lists[at]) for at in distinct]), marks[distinct]
 
 
 def fit_toxicity(
@@ -155,12 +152,15 @@ def fit_toxicity(
     Other labels and null ids are ignored, and copies of a text count once in the fit. Spark counts
     and chooses the terms; only the sample's term numbers are fetched. Without toxic examples the
     model flags nothing.
+
+    Every term that two examples share gets factors, so it can count in a pair however neutral it
+    is alone. A weight of its own takes evidence that chance does not explain.
     """
     examples = _sample(documents, labels, limits.max_examples)
-    terms = _choose_terms(examples, limits)
+    terms, is_telling = _shared_terms(examples)
     vocabulary = HashIndex(terms)
     sets, marks = _fetch_term_sets(examples, vocabulary)
-    return ToxicityModel(vocabulary, fit_machine(sets, marks, len(terms), training))
+    return ToxicityModel(vocabulary, fit_machine(sets, marks, is_telling, training))
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:

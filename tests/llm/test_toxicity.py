@@ -104,6 +104,22 @@ def test_pairs_are_learned_that_no_weights_can_express(spark, examples, model):
     assert verdicts(spark, additive) != PHRASES
 
 
+def test_a_pair_of_rare_words_that_are_neutral_alone_is_learned(spark):
+    draw = random.Random(0)
+
+    def text(phrase):
+        return " ".join([*(f"c{word}" for word in draw.sample(range(200), 20)), phrase])
+
+    # With this made-up insult half of all texts are toxic, as are half of those with any one word
+    # of the phrases. Each such word is in 2% of the texts, and 200 others are commoner.
+    truth = PHRASES | {"": 0, "blighter": 1}
+    phrases = [*PHRASES] * 40 + ["", "blighter"] * 1920
+    marks = frame(spark, enumerate(map(truth.get, phrases)), LABELS)
+    learned = fit_toxicity(frame(spark, enumerate(map(text, phrases))), marks)
+    flagged = learned.scores(pa.array(map(text, truth))).to_numpy() >= 0.5
+    assert dict(zip(truth, flagged)) == truth
+
+
 def test_the_model_does_not_depend_on_partitioning(examples, model):
     again = fit_toxicity(*(each.repartition(5) for each in examples), Limits(max_examples=400))
     assert np.array_equal(again.machine.factors, model.machine.factors)
