@@ -5,6 +5,7 @@ WAND to skip nearly all postings. Every passage of every document is a query. Ea
 above its threshold is then verified against the whole document, question and answer apart.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from fitmill.llm.wand import InvertedIndex
 from fitmill.operators.joins import with_group_totals
 from fitmill.workspace import stage_and_release
 
+log = logging.getLogger(__name__)
+
 # BM25's usual saturation of term frequency, and its weight for the length of an item.
 _K1 = 1.2
 _B = 0.75
@@ -150,8 +153,11 @@ def _hashed_items(items: DataFrame, screening: Screening) -> DataFrame:
         "item bigint, item_id bigint, n_question_words bigint, words array<bigint>, "
         "terms array<bigint>"
     )
-    hashed = map_pieces(texts.distinct(), _hash_items, schema)
-    return hashed.where(F.size("words") >= screening.gram_words)
+    hashed = stage_and_release(map_pieces(texts.distinct(), _hash_items, schema))
+    is_short = F.size("words") < screening.gram_words
+    if n_short := hashed.where(is_short).count():
+        log.warning("%d items have under %d words and match nothing", n_short, screening.gram_words)
+    return hashed.where(~is_short)
 
 
 def _postings(items: DataFrame, n_items: int, n_terms: int, screening: Screening) -> DataFrame:
@@ -197,12 +203,13 @@ def find_leaks(
     An entry has the item_id, the best `bm25` score of a passage, and the shares `question_overlap`
     and `answer_overlap`, which are null for a part without words. Null and empty texts have no
     entries, and each row is screened on its own. A null question or answer counts as empty,
-    repeated items count once, and items of fewer than `gram_words` words match nothing.
+    repeated items count once, and items of fewer than `gram_words` words match nothing; their
+    number is logged. In scripts without spaces each character counts as a word.
 
     The documents are not shuffled. Items beyond `terms_per_index` words are split by hash over
     several indexes, which share the statistics of all items.
     """
-    hashed = stage_and_release(_hashed_items(items, screening))
+    hashed = _hashed_items(items, screening)
     n_items, n_terms = hashed.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
     lists = (
         _postings(hashed, n_items, n_terms, screening)

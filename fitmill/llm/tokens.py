@@ -1,5 +1,7 @@
 """Cutting a batch of texts into words and hashing them, straight from its UTF-8 bytes."""
 
+import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,6 +16,17 @@ _LOAD_BYTES = 8
 # First byte and length of the UTF-8 sequences for U+0080-00BF and U+2000-2FFF: signs, not letters.
 _SIGN_SEQUENCES = ((0xC2, 2), (0xE2, 3))
 
+# From where and up to where the code points belong to scripts that put no spaces between words.
+_UNSPACED_RANGES = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3000, 0xA4D0),  # Chinese, Japanese and Yi, with their punctuation
+    (0xF900, 0xFB00),  # compatibility ideographs
+    (0xFE10, 0xFE70),  # vertical and small punctuation
+    (0xFF00, 0xFFF0),  # full-width and half-width forms
+    (0x20000, 0x40000),  # rare ideographs
+)
+
 
 def _padded_bytes(texts: pa.Array) -> Ragged:
     """Blanks after each text keep words from running on, and whole loads inside the buffer."""
@@ -23,6 +36,19 @@ def _padded_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
 
 
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each character of an unspaced script starts, its bytes, and whether it is a sign."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lengths = 3 + (data[starts] >= 0xF0)
+    codes = data[starts].astype(np.int32) & 0x0F
+    for at in (1, 2, 3):
+        codes = np.where(at < lengths, (codes << 6) | (data[starts + at] & 0x3F), codes)
+    is_unspaced = np.searchsorted(np.ravel(_UNSPACED_RANGES), codes, "right") % 2 == 1
+    distinct, numbers = np.unique(codes[is_unspaced], return_inverse=True)
+    is_sign = np.array([unicodedata.category(chr(code))[0] in "PSZ" for code in distinct], bool)
+    return starts[is_unspaced], lengths[is_unspaced], is_sign[numbers]
+
+
 @dataclass(frozen=True)
 class Words:
     """The bytes of each text, where in them its words start, and each word's length."""
@@ -32,8 +58,12 @@ class Words:
     lengths: np.ndarray
 
     @classmethod
-    def _of(cls, text_bytes: Ragged, in_word: np.ndarray) -> Self:
+    def _of(cls, text_bytes: Ragged, in_word: np.ndarray, cuts: Sequence[int] = ()) -> Self:
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        if len(cuts):
+            inner = np.unique(cuts)
+            inner = inner[in_word[inner] & in_word[inner - 1]]
+            edges = np.sort(np.concatenate([edges, inner, inner]), kind="stable")
         starts = edges[::2].copy()
         bounds = np.searchsorted(starts, text_bytes.bounds)
         return cls(text_bytes, Ragged(starts, bounds), edges[1::2] - starts)
@@ -47,13 +77,18 @@ class Words:
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> Self:
-        """Runs of letters and digits, in lower case, so that punctuation and case do not count."""
+        """Runs of letters and digits, in lower case, so that punctuation and case do not count.
+
+        In scripts without spaces, such as Chinese and Japanese, each character is a word.
+        """
         text_bytes = _padded_bytes(pc.utf8_lower(texts))
         data = text_bytes.values
         in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
         for first_byte, length in _SIGN_SEQUENCES:
             in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
-        return cls._of(text_bytes, in_word)
+        starts, lengths, is_sign = _unspaced_characters(data)
+        in_word[ranges(starts[is_sign], lengths[is_sign])] = False
+        return cls._of(text_bytes, in_word, np.append(starts, starts + lengths))
 
     def _load(self, at: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each position, as one number."""

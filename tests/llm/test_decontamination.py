@@ -71,6 +71,27 @@ def test_odd_rows_and_items_leave_clean_documents_alone(spark):
     assert drop_contaminated(rows, frame(spark, [], ITEM_SCHEMA)).count() == rows.count()
 
 
+def test_items_in_unspaced_scripts_are_found_and_short_ones_are_counted(spark, caplog):
+    # Made-up items.
+    items = [
+        (1, "小明有三个苹果，又买了五个，一共有几个？", "八个。"),
+        (2, "赤い箱にはボールがいくつ入っていますか。", "七つです。"),
+        (3, "แมวสีดำนอนอยู่ที่ไหน", None),
+        (4, "你好！", None),
+        (5, "too short", None),
+    ]
+    expected = {
+        f"今天的练习题是{items[0][1]}{items[0][2]}请大家记住": [1],
+        "小明有三个苹果,又买了\n五个 一共有几个?": [1],
+        f"問題{items[1][1]}": [2],
+        f"คำถาม{items[2][1]}ครับ": [3],
+        "小明今天去了学校，没有买苹果。": [],
+    }
+    screened = find_leaks(frame(spark, enumerate(expected)), frame(spark, items, ITEM_SCHEMA))
+    assert dict(screened.select("text", "leaks.item_id").collect()) == expected
+    assert "2 items have under 4 words" in caplog.text
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["Add 1.5 and 2. How much? It is 3.5.", "No answer. ", "Top\nbottom", None]
     items = split_off_answers(frame(spark, enumerate(texts), "item_id bigint, text string"))

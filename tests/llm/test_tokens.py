@@ -27,6 +27,13 @@ def test_alphanumeric_words_ignore_case_and_punctuation():
     assert len(hashes[0]) == 4 and hashes[0].tolist() == hashes[1].tolist()
 
 
+@given(st.lists(st.text("a1é한😀 —語のก𠀋。，\u3000", max_size=30), min_size=1, max_size=4))
+def test_each_character_of_an_unspaced_script_is_a_word(texts):
+    spaced = [" ".join(re.findall("[語のก𠀋]|[a1é한😀]+", text)) for text in texts]
+    found = Words.alphanumeric(pa.array(texts)).hashes()
+    assert found.to_arrow() == Words.between_spaces(pa.array(spaced)).hashes().to_arrow()
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=8), max_size=5), st.integers(1, 4))
 def test_windows_stay_within_their_list(lists, width):
     ragged = Ragged.of_sizes(np.array(sum(lists, []), np.uint64), [len(each) for each in lists])
