@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitmill.errors import TrainingDataError
 from fitmill.llm.ragged import HashIndex
 from fitmill.operators.frames import union_all
 from fitmill.workspace import stage_and_release
@@ -73,25 +72,31 @@ def _estimates(counts: DataFrame) -> DataFrame:
     return union_all(levels).withColumn("discounted", discounted)
 
 
-def fit_character_models(
-    counts: DataFrame, min_share: float, max_grams: int
-) -> dict[str, CharacterModel]:
-    """A model for each language of `counts` (lang, gram, n), which has n-grams of the full order.
+def estimate_grams(counts: DataFrame, min_share: float) -> DataFrame:
+    """The models' table for `counts` (lang, gram, n), which has n-grams of the full order.
 
-    All counts enter the estimates. N-grams that end less than `min_share` of a language's
-    characters are then pruned, and their probability goes to the shorter ones. So a model's size
-    does not grow with the corpus. More than `max_grams` in all models together are an error.
+    All counts enter the estimates. With a positive `min_share`, n-grams that end less than that
+    share of a language's characters are then pruned, and their probability goes to shorter ones.
     """
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n_characters"))
-    kept = stage_and_release(
+    return stage_and_release(
         stage_and_release(_estimates(counts))
         .join(stage_and_release(totals), "lang")
         .where(F.col("uses") >= min_share * F.col("n_characters"))
         .select("lang", "length", "gram", "discounted")
     )
-    if kept.count() > max_grams:
-        raise TrainingDataError(f"the models have over {max_grams:,} n-grams; raise min_share")
-    estimates = kept.toArrow().sort_by("gram")
+
+
+def shard_numbers(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """An n-gram's shard goes by its last character but one, in which all its contexts end."""
+    return (grams >> CHARACTER_BITS) % (1 << CHARACTER_BITS) % n_shards
+
+
+def fetch_models(table: DataFrame, shard: int = 0, n_shards: int = 1) -> dict[str, CharacterModel]:
+    """A model for each language of the table, which is exact for the n-grams of this shard."""
+    previous = F.shiftrightunsigned("gram", CHARACTER_BITS) % (1 << CHARACTER_BITS)
+    needed = table.where((F.col("length") == 1) | (previous % n_shards == shard))
+    estimates = needed.toArrow().sort_by("gram")
 
     def model(own: pa.Table) -> CharacterModel:
         by_length = (own.filter(pc.field("length") == length) for length in range(1, ORDER + 1))

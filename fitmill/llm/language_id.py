@@ -4,6 +4,7 @@ Only letters count, in lower case; everything between them is one blank. A text
 its best language explains it worse than that language explains nearly all of its own texts.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,11 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.llm.documents import with_derived
-from fitmill.llm.kneser_ney import CHARACTER_BITS, ORDER, CharacterModel, fit_character_models
+from fitmill.errors import TrainingDataError
+from fitmill.llm.documents import unused_name, with_derived
+from fitmill.llm.kneser_ney import (
+    CHARACTER_BITS,
+    ORDER,
+    CharacterModel,
+    estimate_grams,
+    fetch_models,
+    shard_numbers,
+)
 from fitmill.llm.ragged import Ragged
 from fitmill.llm.tasks import per_text, pieces, readable, share
 from fitmill.workspace import stage_and_release
@@ -29,6 +38,7 @@ _RESULT_FIELDS = {
     "cross_entropy": "double",
     "rejected": "boolean",
 }
+_RESULT_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _RESULT_FIELDS.items())}>"
 
 # One text in ten sets the limits, under models that have not seen it.
 _CALIBRATION_FOLDS = 10
@@ -72,6 +82,32 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({name: group[name] for name in group.column_names} | counts)
 
 
+def _bits(models: dict[str, CharacterModel], grams: Ragged) -> np.ndarray:
+    """The bits of each text's n-grams, by language and text."""
+    coded = pa.array(grams.values).dictionary_encode()
+    distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    bits = [
+        grams.with_values(np.log2(1 / model.probabilities(distinct))[numbers]).sums()
+        for model in models.values()
+    ]
+    return np.array(bits)
+
+
+def _verdicts(
+    languages: list[str], limits: dict[str, float], entropies: np.ndarray, lengths: np.ndarray
+) -> pa.Array:
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    # Characters are far from independent, so n of them count as sqrt(n) observations.
+    odds = np.exp2((lowest - entropies) * np.sqrt(lengths))
+    values = (
+        pa.array(languages).take(best),
+        1 / odds.sum(axis=0),
+        lowest,
+        lowest > np.array([limits.get(lang, np.inf) for lang in languages])[best],
+    )
+    return pa.record_batch(dict(zip(_RESULT_FIELDS, values, strict=True))).to_struct_array()
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model per language, and the cross-entropy above which each rejects a text."""
@@ -82,30 +118,57 @@ class LanguageIdentifier:
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by language and text, and the number of characters of each text."""
         grams = _character_grams(texts)
-        coded = pa.array(grams.values).dictionary_encode()
-        distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        bits = [
-            grams.with_values(np.log2(1 / model.probabilities(distinct))[numbers]).sums()
-            for model in self.models.values()
-        ]
-        return np.array(bits) / np.maximum(grams.sizes, 1), grams.sizes
+        return _bits(self.models, grams) / np.maximum(grams.sizes, 1), grams.sizes
 
     def identify(self, texts: pa.Array) -> pa.Array:
-        entropies, lengths = self.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        limits = np.array([self.limits.get(lang, np.inf) for lang in self.models])
-        # Characters are far from independent, so n of them count as sqrt(n) observations.
-        odds = np.exp2((lowest - entropies) * np.sqrt(lengths))
-        values = (
-            pa.array(list(self.models)).take(best),
-            1 / odds.sum(axis=0),
-            lowest,
-            lowest > limits[best],
-        )
-        return pa.record_batch(dict(zip(_RESULT_FIELDS, values, strict=True))).to_struct_array()
-
-
-def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+        return _verdicts(list(self.models), self.limits, *self.cross_entropies(texts))
+
+
+@dataclass(frozen=True)
+class ShardedIdentifier:
+    """Models too large for one broadcast, left in their table, and the languages' limits."""
+
+    table: DataFrame
+    n_shards: int
+    limits: dict[str, float]
+
+    def _shard_totals(self, shard: int) -> Column:
+        n_shards = self.n_shards
+        models = share(self.table.sparkSession, fetch_models(self.table, shard, n_shards))
+
+        def totals(texts: pa.Array) -> pa.Array:
+            grams = _character_grams(texts)
+            own = grams.where(shard_numbers(grams.values, n_shards) == shard)
+            return pa.array(np.column_stack([*_bits(models.value, own), own.sizes]).tolist())
+
+        return per_text(totals, "array<double>", F.col("text"))
+
+    def with_totals(self, documents: DataFrame, name: str) -> DataFrame:
+        """Add the list of a text's bits by language, followed by its number of characters.
+
+        Rows are written out between shards, so a task never holds more than one.
+        """
+        rows = documents.withColumn(name, self._shard_totals(0))
+        for shard in range(1, self.n_shards):
+            summed = F.zip_with(name, self._shard_totals(shard), lambda so_far, own: so_far + own)
+            rows = stage_and_release(rows).withColumn(name, summed)
+        return rows
+
+    def verdict(self, totals: Column) -> Column:
+        languages = sorted(row.lang for row in self.table.select("lang").distinct().collect())
+        limits = self.limits
+
+        def decide(lists: pa.Array) -> pa.Array:
+            *bits, lengths = lists.flatten().to_numpy().reshape(-1, len(languages) + 1).T
+            return _verdicts(languages, limits, np.array(bits) / np.maximum(lengths, 1), lengths)
+
+        return F.arrow_udf(decide, _RESULT_TYPE)(totals)
+
+
+type Identifier = LanguageIdentifier | ShardedIdentifier
+
+
+def identify_languages(documents: DataFrame, identifier: Identifier) -> DataFrame:
     """Add the language of each row's whole text. Nothing else counts, and nothing is shuffled.
 
     `lang_pred` has the lowest `cross_entropy`, in bits per character; ties go to the first by name.
@@ -113,27 +176,45 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     text is probably in none of them. A null text, one without letters, and any text if no language
     is known, is "und" and rejected, with the score 0 and no cross-entropy.
     """
-    result_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _RESULT_FIELDS.items())}>"
-    result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(True)).cast(result_type)
-    if identifier.models:
+    result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(True)).cast(_RESULT_TYPE)
+    has_letter, totals = F.col("text").rlike(r"\p{L}"), unused_name()
+    if isinstance(identifier, ShardedIdentifier):
+        documents = identifier.with_totals(documents, totals)
+        result = F.when(has_letter, identifier.verdict(F.col(totals))).otherwise(result)
+    elif identifier.models:
         shared = share(documents.sparkSession, identifier)
-        found = per_text(lambda texts: shared.value.identify(texts), result_type, F.col("text"))
-        result = F.when(F.col("text").rlike(r"\p{L}"), found).otherwise(result)
-    return with_derived(documents, result, lambda own: {name: own[name] for name in _RESULT_FIELDS})
+        found = per_text(lambda texts: shared.value.identify(texts), _RESULT_TYPE, F.col("text"))
+        result = F.when(has_letter, found).otherwise(result)
+    rows = with_derived(documents, result, lambda own: {name: own[name] for name in _RESULT_FIELDS})
+    return rows.drop(totals)
 
 
 def fit_language_identifier(
     examples: DataFrame,
     false_rejections: float = 0.02,
-    min_share: float = 2e-6,
-    max_grams: int = 4_000_000,
-) -> LanguageIdentifier:
+    min_share: float = 0.0,
+    max_grams: int | None = None,
+    grams_per_shard: int = 4_000_000,
+) -> Identifier:
     """Learn from the whole texts of all `examples` (text, lang) that have a language and a letter.
 
     Repeated rows count each time. Each language's limit is set so that it rejects about the share
-    `false_rejections` of its own texts; one with too few texts to tell rejects nothing. `min_share`
-    and `max_grams` bound the models, as in `fit_character_models`.
+    `false_rejections` of its own texts; one with too few texts to tell rejects nothing.
+
+    Every n-gram is kept, and models beyond `grams_per_shard` are scored shard by shard. A caller
+    who wants small models can prune by `min_share`, as in `estimate_grams`, and have more than
+    `max_grams` refused.
     """
+
+    def identifier(counted: DataFrame, limits: dict[str, float]) -> Identifier:
+        table = estimate_grams(counted, min_share)
+        n_grams = table.count()
+        if max_grams is not None and n_grams > max_grams:
+            raise TrainingDataError(f"the models have over {max_grams:,} n-grams; raise min_share")
+        if n_grams > grams_per_shard:
+            return ShardedIdentifier(table, math.ceil(n_grams / grams_per_shard), limits)
+        return LanguageIdentifier(fetch_models(table), limits)
+
     texts = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang",
         (F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0).alias("calibrates"),
@@ -145,7 +226,7 @@ def fit_language_identifier(
         .agg(F.sum("n").alias("n"), F.expr("sum(n) FILTER (WHERE NOT calibrates) AS n_apart"))
     )
     apart = counts.where("n_apart > 0").withColumn("n", F.col("n_apart"))
-    trial = LanguageIdentifier(fit_character_models(apart, min_share, max_grams), {})
+    trial = identifier(apart, {})
     # Rounding leaves few distinct values, so the exact percentile needs little memory.
     if_right = F.when(F.col("lang_pred") == F.col("lang"), F.round("cross_entropy", 3))
     limits = (
@@ -155,5 +236,4 @@ def fit_language_identifier(
         .where(F.col("n") >= _MIN_CALIBRATION_TEXTS)
         .drop("n")
     )
-    models = fit_character_models(counts, min_share, max_grams)
-    return LanguageIdentifier(models, dict(limits.collect()))
+    return identifier(counts, dict(limits.collect()))

@@ -34,7 +34,7 @@ TRAINING = [(lang, sentence(lang, seed)) for lang in ("soft", "hard") for seed i
 @pytest.fixture(scope="module")
 def identifier(spark):
     odd = [(None, "kra la"), ("soft", None), ("hard", ""), ("digits", "123")]
-    return fit_language_identifier(frame(spark, TRAINING + odd, EXAMPLES), min_share=0)
+    return fit_language_identifier(frame(spark, TRAINING + odd, EXAMPLES))
 
 
 def kneser_ney(texts):
@@ -73,6 +73,27 @@ def test_a_pruned_model_is_still_a_distribution_and_its_size_is_checked(spark):
         fit_language_identifier(examples, max_grams=10)
 
 
+def test_an_ngram_seen_once_in_a_large_corpus_is_kept(spark):
+    texts = [sentence("soft", 0, 150_000), "quiz"]
+    learned = fit_language_identifier(frame(spark, [("soft", text) for text in texts], EXAMPLES))
+    [[found]], _ = learned.cross_entropies(pa.array(["quiz"]))
+    chance = kneser_ney(texts)
+    bits = [-math.log2(chance("   quiz "[at : at + 4])) for at in range(5)]
+    assert found == pytest.approx(np.mean(bits))
+
+
+def test_a_model_in_shards_scores_as_the_whole_does(spark, identifier):
+    sharded = fit_language_identifier(frame(spark, TRAINING, EXAMPLES), grams_per_shard=120)
+    assert sharded.n_shards > 2 and sharded.limits == pytest.approx(identifier.limits)
+    texts = [(20, sentence(lang, 0.5)) for lang in SYLLABLES]
+    documents = with_clashing_columns(frame(spark, ODD_ROWS + texts))
+    found, expected = (
+        identify_languages(documents, each).orderBy("doc_id", "text").collect()
+        for each in (sharded, identifier)
+    )
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
 def test_unknown_languages_are_rejected_and_known_ones_rarely(spark, identifier):
     texts = [(lang, sentence(lang, -seed - 0.5)) for lang in SYLLABLES for seed in range(300)]
     rows = identify_languages(frame(spark, texts, EXAMPLES), identifier).collect()
