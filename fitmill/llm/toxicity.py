@@ -8,7 +8,9 @@ The second and third different word with a stem are terms of their own. That tel
 the forms of one insult from one with a harmless word that happens to begin alike.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ _FORM_BITS = np.uint64(0xFFFF)
 # Chance alone gives about one term in a thousand a G statistic this large.
 _MIN_EVIDENCE = 10.0
 
+_FITTED_SCHEMA = (
+    "intercept array<double>, numbers array<bigint>, weights array<double>, factors array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -122,23 +128,46 @@ def _shared_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return terms["term"].to_numpy(), terms["is_telling"].to_numpy()
 
 
-def _fetch_term_sets(examples: DataFrame, vocabulary: HashIndex) -> tuple[Ragged, np.ndarray]:
-    """The term numbers and the label of one text per example, without copies, in a fixed order."""
+def _numbered(examples: DataFrame, vocabulary: HashIndex) -> DataFrame:
+    """The label, the hash and the term numbers of one text per example."""
     known = per_text(
         lambda texts: _known_terms(texts, vocabulary).to_arrow(), "array<bigint>", F.col("text")
     )
-    sample = (
+    return (
         examples.withColumns({"text_hash": F.xxhash64("text"), "terms": known.cast("array<int>")})
         .groupBy("doc_id", "toxic")
         .agg(F.min("text_hash").alias("text_hash"), F.min_by("terms", "text_hash").alias("terms"))
-        .toArrow()
+        .drop("doc_id")
+    )
+
+
+def _distinct_examples(batches: Iterable[pa.RecordBatch]) -> tuple[Ragged, np.ndarray]:
+    """The term numbers and the labels of `_numbered` rows, without copies, in a fixed order."""
+    found = {}
+    for batch in batches:
+        keys = zip(batch["text_hash"].to_pylist(), batch["toxic"].to_pylist())
+        # These are views, so the term numbers are copied only once.
+        found.update(zip(keys, (each.values.to_numpy() for each in batch["terms"])))
+    order = sorted(found)
+    numbers = np.concatenate([np.empty(0, np.int32), *(found[key] for key in order)])
+    sets = Ragged.of_sizes(numbers, [len(found[key]) for key in order])
+    return sets, np.array([mark for _, mark in order], np.int32)
+
+
+def _fit(
+    batches: Iterable[pa.RecordBatch], is_telling: np.ndarray, training: Training
+) -> Iterator[pa.RecordBatch]:
+    """The fitted machine as one row, without the terms that have no effect on any score."""
+    machine = fit_machine(*_distinct_examples(batches), is_telling, training)
+    live = np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=1))
+    yield pa.record_batch(
+        {
+            "intercept": [machine.intercept],
+            "numbers": [live],
+            "weights": [machine.weights[live]],
+            "factors": [machine.factors[live].ravel("F")],
+        }
     )
-    marks = sample["toxic"].to_numpy()
-    _, distinct = np.unique([sample["text_hash"].to_numpy(), marks], return_index=True, axis=1)
-    # These are views, so the term numbers are copied only once.
-    lists = [each.values.to_numpy() for each in sample["terms"]]
-    numbers = np.concatenate([np.empty(0, np.int32), *(lists[at] for at in distinct)])
-    return Ragged.of_sizes(numbers, [len(lists[at]) for at in distinct]), marks[distinct]
 
 
 def fit_toxicity(
@@ -150,17 +179,22 @@ def fit_toxicity(
     """Learn from the documents that `labels` (doc_id, toxic) marks as 0 or 1.
 
     Other labels and null ids are ignored, and copies of a text count once in the fit. Spark counts
-    and chooses the terms; only the sample's term numbers are fetched. Without toxic examples the
-    model flags nothing.
+    and chooses the terms. The fit's steps follow one another, so one task takes them, on the term
+    numbers of the bounded sample. Only the vocabulary and the fitted terms are fetched, never an
+    example. Without toxic examples the model flags nothing.
 
     Every term that two examples share gets factors, so it can count in a pair however neutral it
     is alone. A weight of its own takes evidence that chance does not explain.
     """
     examples = _sample(documents, labels, limits.max_examples)
     terms, is_telling = _shared_terms(examples)
-    vocabulary = HashIndex(terms)
-    sets, marks = _fetch_term_sets(examples, vocabulary)
-    return ToxicityModel(vocabulary, fit_machine(sets, marks, is_telling, training))
+    fit = partial(_fit, is_telling=is_telling, training=training)
+    sample = _numbered(examples, HashIndex(terms)).repartition(1)
+    # Spark calls no function on an empty sample.
+    fitted = sample.mapInArrow(fit, _FITTED_SCHEMA).toArrow() or next(fit([]))
+    intercept, live, weights, factors = (each[0].values.to_numpy() for each in fitted.columns)
+    factors = factors.reshape((len(live), training.rank), order="F")
+    return ToxicityModel(HashIndex(terms[live]), FactorizationMachine(intercept, weights, factors))
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -125,6 +126,26 @@ def test_the_model_does_not_depend_on_partitioning(examples, model):
     assert np.array_equal(again.machine.factors, model.machine.factors)
 
 
+def test_fitting_does_not_bring_the_examples_to_the_calling_process(spark, model):
+    common = " ".join(f"w{at}" for at in range(1000))
+    marks = spark.range(3000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    # A made-up insult marks every other text.
+    text = F.concat_ws(" ", F.lit(common), "doc_id", F.expr("if(toxic = 1, 'blighter', '')"))
+    tracemalloc.start()
+    try:
+        learned = fit_toxicity(marks.withColumn("text", text), marks, training=Training(steps=3))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    sample_bytes = 4 * 3000 * len(term_sets(pa.array([common])).values)
+    assert peak_bytes < sample_bytes / 4
+    assert (learned.vocabulary.find(term_sets(pa.array(["blighter"])).values) >= 0).all()
+
+
+def test_the_model_keeps_only_terms_that_move_a_score(model):
+    assert ((model.machine.weights != 0) | model.machine.factors.any(axis=1)).all()
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     judged = toxicity_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
