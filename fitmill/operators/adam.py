@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Adam's usual decay rates for the two moments, and its guard against dividing by zero.
 BETA_1 = 0.9
@@ -36,10 +37,17 @@ class Epoch(NamedTuple):
 
 def pack_shard(rows: pa.Table, centres: Sequence[float], deviations: Sequence[float]) -> pa.Table:
     """Turn a shard's rows into one matrix in key order: scaled features, a 1, and the label."""
-    values = rows.sort_by("key")["values"].combine_chunks().flatten().to_numpy()
-    raw = values.reshape(len(rows), -1)
-    matrix = np.column_stack([(raw[:, :-1] - centres) / deviations, np.ones(len(raw)), raw[:, -1]])
-    return pa.table({"shard": rows["shard"].slice(0, 1), "matrix": [matrix.tobytes()]})
+    places = np.argsort(pc.sort_indices(rows["key"]).to_numpy())
+    matrix, start = np.ones((len(rows), len(centres) + 2)), 0
+    # The matrix is filled chunk by chunk and handed over as it is, so it is the only copy made.
+    for chunk in rows["values"].chunks:
+        raw = chunk.flatten().to_numpy().reshape(-1, len(centres) + 1)
+        own, start = places[start : start + len(raw)], start + len(raw)
+        matrix[own, :-2] = (raw[:, :-1] - centres) / deviations
+        matrix[own, -1] = raw[:, -1]
+    bounds = np.array([0, matrix.nbytes], np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, (bounds, matrix))])
+    return pa.table({"shard": rows["shard"].slice(0, 1), "matrix": packed})
 
 
 def _losses(margins: np.ndarray, is_fraud: np.ndarray, positive_weight: float) -> np.ndarray:

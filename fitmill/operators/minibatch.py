@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(adam)
 
 # An epoch fetches one row of about a kilobyte from each task.
-_SHARDS_PER_TASK = 8
 _MAX_TASKS = 50_000
 
 
@@ -78,9 +77,12 @@ class MinibatchFit:
 def _shards(
     rows: DataFrame, key: str, label: str, scaler: Scaler, n_shards: int, seed: int
 ) -> DataFrame:
-    """One row per shard, holding a random share of the rows as a matrix."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_shards, max(cores, n_shards // _SHARDS_PER_TASK), _MAX_TASKS)
+    """One row per shard, holding a random share of the rows as a matrix.
+
+    Each shard gets its own task. Spark would hand those of one task to Python several at a time,
+    and a worker's memory would then follow the table's size instead of a shard's.
+    """
+    n_tasks = min(n_shards, _MAX_TASKS)
     centres, deviations = scaler.centres, scaler.deviations
     shard = F.pmod(F.xxhash64(F.lit("shard"), F.lit(seed), key), F.lit(n_shards)).cast("int")
     values = vector_of([*scaler.features, label])

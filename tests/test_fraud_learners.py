@@ -1,14 +1,16 @@
 """The logistic learners against single-machine optimisation."""
 
 import json
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.layouts import CARD_FEATURES
-from fitmill.operators import cards
+from fitmill.operators import adam, cards, minibatch
 from fitmill.operators.frames import small_frame
 from fitmill.operators.logistic import fit_plain, fit_weighted, profile
 from fitmill.operators.minibatch import Schedule, fit_minibatch
@@ -157,6 +159,47 @@ def test_minibatch_training_ignores_the_layout_of_its_input(spark, awkward_dir):
     assert one == other
 
 
+@pytest.fixture
+def shards_at_once(monkeypatch):
+    """Fills with the number of shards in each batch that a Python worker gets in a first epoch."""
+    counts, run_epoch = [], minibatch._run_epoch
+
+    def count(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    def watched(shards, epoch, n_rows):
+        if epoch.number == 1:
+            counts.extend(row.n for row in shards.mapInArrow(count, "n bigint").collect())
+        return run_epoch(shards, epoch, n_rows)
+
+    monkeypatch.setattr(minibatch, "_run_epoch", watched)
+    return counts
+
+
+def test_a_worker_holds_one_shard_even_with_more_shards_than_cores(spark, shards_at_once):
+    n_shards = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(50 * n_shards).selectExpr("id", "sin(id) AS x", "int(id % 2) AS y")
+    schedule = Schedule(epochs=1, batch_size=10, shard_size=50)
+    fit_minibatch(rows, "id", profile(rows, ["x"], "y"), schedule)
+    assert shards_at_once == [1] * n_shards
+
+
+def test_a_shard_is_packed_in_key_order_with_a_single_copy():
+    draw = np.random.default_rng(0)
+    keys, raw = draw.permutation(20_000), draw.normal(size=(20_000, 30))
+    whole = pa.table({"shard": np.zeros(len(raw), np.int32), "key": keys, "values": list(raw)})
+    rows = pa.Table.from_batches(whole.to_batches(1500))
+    tracemalloc.start()
+    try:
+        packed = adam.pack_shard(rows, [1.0] * 29, [2.0] * 29)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    matrix = np.column_stack([(raw[:, :-1] - 1) / 2, np.ones(len(raw)), raw[:, -1]])
+    assert packed.to_pylist() == [{"shard": 0, "matrix": matrix[np.argsort(keys)].tobytes()}]
+    assert peak_bytes < 1.5 * matrix.nbytes
+
+
 def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, sample_dir, tmp_path):
     scores = fraud_training.fraud_cross_validation(spark, sample_dir, str(tmp_path))
     rows = usable(spark, sample_dir).join(scores, ["txn_id", "class"], "full").orderBy("txn_id")
