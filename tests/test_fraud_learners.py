@@ -2,6 +2,7 @@
 
 import json
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,17 @@ def test_a_worker_holds_one_shard_even_with_more_shards_than_cores(spark, shards
     assert shards_at_once == [1] * n_shards
 
 
+def test_comparing_variants_holds_one_shard_per_worker(
+    spark, awkward_dir, monkeypatch, shards_at_once
+):
+    cores = spark.sparkContext.defaultParallelism
+    size = max(usable(spark, awkward_dir).count() // (2 * cores), 1)
+    schedule = Schedule(epochs=1, batch_size=size, shard_size=size)
+    monkeypatch.setattr(fraud_training, "fit_minibatch", partial(fit_minibatch, schedule=schedule))
+    fraud_training.fraud_variant_comparison(spark, awkward_dir)
+    assert len(shards_at_once) > cores and set(shards_at_once) == {1}
+
+
 def test_a_shard_is_packed_in_key_order_with_a_single_copy():
     draw = np.random.default_rng(0)
     keys, raw = draw.permutation(20_000), draw.normal(size=(20_000, 30))
