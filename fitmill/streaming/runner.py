stream_trip_daily_error: join estimates to their trips once

Symptom: Each micro-batch read its cached rows over and over and repeated its largest join.
Evidence: The waiting list and the daily sums each ran the join, shuffling all 996,000 finished trips although only 287,708 had an estimate, and a count went over the batch just before another full pass.
Fix: Join once, with only the trips that were asked for, and keep the result for both outputs until the batch ends; the pass that lists the waiting batches now also commits the state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 518 s, shuffle 0.60 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1921 -> 1560 s, shuffle 3.55 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 9.37 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 80 -> 73 MB; with hot keys, at 1 GB of input CPU 546 -> 530 s, shuffle 0.60 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -61,12 +61,12 @@ class StreamJob:
         pace: Pace,
         settings: Mapping[str, str] | None = None,
     ) -> None:
-        self._spark = _session_with(spark, settings) if settings else spark
+        self.spark = _session_with(spark, settings) if settings else spark
         self._data_dir, self._pace = data_dir, pace
         self.folder = output_folder(spark, output_dir)
 
     def arriving(self, table: str) -> DataFrame:
-        return stream_table(self._spark, self._data_dir, table, self._pace.files_per_batch)
+        return stream_table(self.spark, self._data_dir, table, self._pace.files_per_batch)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream at the job's pace."""
@@ -83,13 +83,22 @@ class StreamJob:
         """Hand each micro-batch and its number to `process`; after a crash, the last one again."""
         self.run(stream.writeStream.foreachBatch(process))
 
-    def run_updates(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
-        """Like `run_batches` for an aggregation. A batch holds the groups that it has touched."""
+    def run_updates(
+        self,
+        stream: DataFrame,
+        process: Callable[[DataFrame, int], None],
+        always_read: bool = False,
+    ) -> None:
+        """Like `run_batches` for an aggregation. A batch holds the groups that it has touched.
+
+        Only computing a batch commits the state, so it is counted first. Pass `always_read` to save
+        that pass if `process` reads every batch whole, even a replayed one that is stored already.
+        """
 
         def computed_once(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                # Even if a replayed batch is stored already: only computing it commits the state.
-                batch.count()
+                if not always_read:
+                    batch.count()
                 process(batch, batch_id)
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(computed_once))

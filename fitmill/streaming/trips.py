@@ -1,5 +1,7 @@
 """Streams of trip lines, finished trips, trips to predict and duration estimates."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ _PICKUP_DATE = "date(pickup_datetime) AS pickup_date"
 # A trip is new while all of its copies have come in the same batch, and that is the current one.
 _ONLY_ARRIVAL = "if(min(arrival) = max(arrival), min(arrival), NULL) AS only_arrival"
 
+# Otherwise even a tiny cached join gets a task, and so a file, for every shuffle partition.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[BatchLog, BatchLog]:
     line = "file_name string, line_no bigint, status string"
@@ -147,9 +152,10 @@ def _waiting(spark: SparkSession, folder: str, asked_at: int) -> BatchLog:
 
 
 def _estimates_and_their_trips(job: StreamJob) -> DataFrame:
-    """Each batch's estimates, and for each id that it touches a row from the state store.
+    """Each batch's estimates, and from the state store the known trips that it touches.
 
-    That row has the trip if it is known, whether it `is_new`, and the batches that `asked` for it.
+    Each trip comes with whether it `is_new`, and the batches that `asked` for it. One that none has
+    asked for yet is only stored.
     """
     finished = job.arriving("trips").selectExpr("id", _PICKUP_DATE, "double(trip_duration) label")
     sent = finished.dropna().withColumn("arrival", batch_time())
@@ -163,7 +169,8 @@ def _estimates_and_their_trips(job: StreamJob) -> DataFrame:
         .agg(*map(F.expr, (*known, _ONLY_ARRIVAL)))
         .withColumn("is_new", F.col("only_arrival") == batch_time())
     )
-    return estimates.unionByName(touched.where("label IS NOT NULL"), allowMissingColumns=True)
+    wanted = touched.where("label IS NOT NULL AND size(asked) > 0")
+    return estimates.unionByName(wanted, allowMissingColumns=True)
 
 
 def stream_trip_daily_error(
@@ -176,25 +183,26 @@ def stream_trip_daily_error(
     estimate is counted at once if its trip is known, and otherwise waits with the others of its
     batch. A new trip reads only the batches that asked for it, and takes its estimates out of them.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace, LARGE_STATE)
+    job = StreamJob(spark, data_dir, output_dir, pace, LARGE_STATE | _ADAPTIVE_CACHE)
     daily = _daily(spark, job.folder)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where("label IS NOT NULL").select("id", "pickup_date", "label")
-        fresh = batch.where("asked_at IS NOT NULL")
         times = F.expr("explode(if(is_new, asked, array(asked_at)))")
         pairs = []
-        for (asked_at,) in batch.select(times).dropna().distinct().collect():
-            waiting = _waiting(spark, job.folder, asked_at)
-            if earlier := waiting.before(batch_id):
-                asking = waiting.read(earlier[-1:])
-            else:
-                asking = fresh.where(F.col("asked_at") == asked_at).select(waiting.columns)
-            tried = join_many_to_one(asking, known, "id", "left")
-            waiting.append(tried.where("label IS NULL"), batch_id)
-            pairs.append(tried.where("label IS NOT NULL"))
-        if pairs:
-            daily.apply(error_sums(union_all(pairs), _DAY), batch_id)
-
-    job.run_updates(_estimates_and_their_trips(job), match)
+        with ExitStack() as caches:
+            for (asked_at,) in batch.select(times).dropna().distinct().collect():
+                waiting = _waiting(job.spark, job.folder, asked_at)
+                if earlier := waiting.before(batch_id):
+                    asking = waiting.read(earlier[-1:])
+                else:
+                    asking = batch.where(F.col("asked_at") == asked_at).select(waiting.columns)
+                asked_for = batch.where(F.array_contains("asked", asked_at))
+                known = asked_for.select("id", "pickup_date", "label")
+                tried = caches.enter_context(cached(join_many_to_one(asking, known, "id", "left")))
+                waiting.append(tried.where("label IS NULL"), batch_id)
+                pairs.append(tried.where("label IS NOT NULL"))
+            if pairs:
+                daily.apply(error_sums(union_all(pairs), _DAY), batch_id)
+
+    job.run_updates(_estimates_and_their_trips(job), match, always_read=True)
     return read_daily_errors(spark, job.folder)

@@ -7,13 +7,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fitmill import storage
+from fitmill.operators.joins import join_many_to_one
 from fitmill.streaming import tables as stream_tables
+from fitmill.streaming import trips as trip_streams
 from fitmill.streaming.runner import Pace
 from fitmill.streaming.tables import BatchLog, MergedTable, summed_by
 from fitmill.streaming.trips import read_ingested, stream_trip_daily_error, stream_trip_ingest
 from tests.compare import assert_matches_sql, find_query
+from tests.outputs import part_files
 from tests.tables import START, add_file, awkward_tables, trip, write_tables
 
 STREAMED_TABLES = {
@@ -115,6 +119,55 @@ def test_a_batch_reads_only_the_waiting_estimates_it_concerns(spark, tmp_path, m
     assert own.conf.getAll == settings
 
 
+def test_estimates_are_joined_once_and_only_to_their_own_trips(spark, tmp_path, monkeypatch):
+    """The first batch brings an estimate; the second brings two more, and all the trips."""
+    data_dir = write_tables(tmp_path / "data", trip_estimates=[("t0", "run", 600.0, START)])
+    rng, output_dir = random.Random(0), f"{tmp_path}/out"
+    stream_trip_daily_error(spark, data_dir, output_dir)
+    add_file(data_dir, "trips", [trip(rng, f"t{at}") for at in range(50)])
+    add_file(data_dir, "trip_estimates", [(each, "run", 600.0, START) for each in ("t1", "lost")])
+    n_joined, offered = spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def tally():
+        n_joined.add(1)
+        return True
+
+    def watched_join(rows, lookup, *how):
+        offered.extend(row.id for row in lookup.collect())
+        return join_many_to_one(rows, lookup, *how).where(tally.asNondeterministic()())
+
+    monkeypatch.setattr(trip_streams, "join_many_to_one", watched_join)
+    result = stream_trip_daily_error(spark, data_dir, output_dir)
+    assert_matches_sql(result, data_dir, "stream_trip_daily_error")
+    assert (n_joined.value, sorted(offered)) == (3, ["t0", "t1"])
+
+
+def test_odd_estimates_meet_their_trips_whichever_comes_first(spark, tmp_path):
+    def finished(trip_id, **changes):
+        return {"id": trip_id, "pickup_datetime": START, "trip_duration": 100, **changes}
+
+    def estimates(*trip_ids):
+        runs = [("run", 97.0), ("run", 97.0), ("run", None), (None, 104.0)]
+        return [(trip_id, *run, START) for trip_id in trip_ids for run in runs]
+
+    unusable = [finished("open", trip_duration=None), finished("undated", pickup_datetime=None)]
+    never_matched = [None, "open", "undated", *(f"lost{at}" for at in range(20))]
+    data_dir = write_tables(
+        tmp_path / "data",
+        trips=[finished("early"), finished("early"), finished(None), *unusable],
+        trip_estimates=estimates("", *never_matched),
+    )
+    assert stream_trip_daily_error(spark, data_dir, f"{tmp_path}/out").isEmpty()
+    add_file(data_dir, "trips", [finished(""), finished(""), finished(None)])
+    add_file(data_dir, "trip_estimates", estimates("early", None))
+    result = stream_trip_daily_error(spark, data_dir, f"{tmp_path}/out")
+    expected = [(None, START.date(), 2, 4.0, 4.0), ("run", START.date(), 4, 3.0, 3.0)]
+    assert result.orderBy("run_name").collect() == expected
+    rewritten = max(min(tmp_path.glob("out/waiting_estimates/*")).iterdir())
+    assert [len(pq.read_table(path)) for path in part_files(rewritten)] == [3 * len(never_matched)]
+
+
 def test_a_large_table_stores_changes_until_they_outgrow_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "SMALL_TABLE_BYTES", 0)
     table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", summed_by("id"))
