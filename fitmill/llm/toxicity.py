toxicity_scores: shuffle the sample's term numbers once

Symptom: Fitting the toxicity model shuffled 347 MB for 0.51 GB of documents, and more than its whole input at 0.10 GB.
Evidence: The sample's term numbers went through one shuffle (134 MB) only to choose a text per id and through another (133 MB) to the fitting task, and each of the two passes over the sample scanned all texts.
Fix: Write the bounded sample once and choose each id's text on keys alone, broadcasting at most max_examples row numbers; terms are still counted in as many tasks as before, so their hash tables do not grow.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 310 -> 285 s, shuffle 0.25 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.39 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 46 -> 42 MB; at 6 GB of input CPU 977 -> 921 s, shuffle 0.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 12.33 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 194 -> 203 s, shuffle 0.12 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.44 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 41 -> 38 MB.

@@ -22,7 +22,7 @@ from fitmill.llm.factorization import FactorizationMachine, Training, fit_machin
 from fitmill.llm.ragged import HashIndex, Ragged, places_in_runs
 from fitmill.llm.tasks import map_pieces, per_text, readable, share
 from fitmill.llm.tokens import Words
-from fitmill.workspace import stage_and_release
+from fitmill.workspace import stage_and_release, task_per_file
 
 _STEM_BYTES = (4, 6)
 _FORMS_PER_STEM = 3
@@ -88,6 +88,12 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
+def _stored(examples: DataFrame) -> DataFrame:
+    """The sample with a `text_hash` and a `row_no`, written so that no pass rereads the corpus."""
+    keys = {"text_hash": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+    return stage_and_release(examples.withColumns(keys))
+
+
 def _count_terms(examples: pa.RecordBatch) -> dict:
     """How many examples, and how many toxic ones, have each term. All have the null term."""
     sets, labels = term_sets(examples["text"]), examples["toxic"].to_numpy()
@@ -129,16 +135,17 @@ def _shared_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _numbered(examples: DataFrame, vocabulary: HashIndex) -> DataFrame:
-    """The label, the hash and the term numbers of one text per example."""
+    """The label, the hash and the term numbers of one text per `_stored` example.
+
+    The text is chosen on keys alone, so no term number is shuffled for it. However often an id
+    repeats, at most `Limits.max_examples` row numbers are broadcast.
+    """
     known = per_text(
         lambda texts: _known_terms(texts, vocabulary).to_arrow(), "array<bigint>", F.col("text")
     )
-    return (
-        examples.withColumns({"text_hash": F.xxhash64("text"), "terms": known.cast("array<int>")})
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text_hash").alias("text_hash"), F.min_by("terms", "text_hash").alias("terms"))
-        .drop("doc_id")
-    )
+    first = examples.groupBy("doc_id", "toxic").agg(F.min_by("row_no", "text_hash").alias("row_no"))
+    kept = examples.join(F.broadcast(first.select("row_no")), "row_no", "left_semi")
+    return kept.select("toxic", "text_hash", known.cast("array<int>").alias("terms"))
 
 
 def _distinct_examples(batches: Iterable[pa.RecordBatch]) -> tuple[Ragged, np.ndarray]:
@@ -186,8 +193,9 @@ def fit_toxicity(
     Every term that two examples share gets factors, so it can count in a pair however neutral it
     is alone. A weight of its own takes evidence that chance does not explain.
     """
-    examples = _sample(documents, labels, limits.max_examples)
-    terms, is_telling = _shared_terms(examples)
+    examples = _stored(_sample(documents, labels, limits.max_examples))
+    with task_per_file(examples):
+        terms, is_telling = _shared_terms(examples)
     fit = partial(_fit, is_telling=is_telling, training=training)
     sample = _numbered(examples, HashIndex(terms)).repartition(1)
     # Spark calls no function on an empty sample.

@@ -23,6 +23,7 @@ from fitmill.errors import SetupError
 log = logging.getLogger(__name__)
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 # The folders that this thread has staged within its innermost `stage_outcome`.
 _WORKING_FOLDERS: ContextVar[list[str]] = ContextVar("working_folders")
@@ -118,6 +119,25 @@ def stage_outcome(build: Callable[[], DataFrame]) -> DataFrame:
     return outcome
 
 
+@contextmanager
+def task_per_file(staged: DataFrame) -> Iterator[None]:
+    """Have a block read a staged table in about as many tasks as wrote it.
+
+    Left alone Spark packs small files together, and a task that aggregates them holds the groups of
+    them all. This is a setting of the session until the block ends.
+    """
+    settings = staged.sparkSession.conf
+    before = settings.get(_MIN_SCAN_TASKS, None)
+    settings.set(_MIN_SCAN_TASKS, max(len(staged.inputFiles()), 1))
+    try:
+        yield
+    finally:
+        if before is None:
+            settings.unset(_MIN_SCAN_TASKS)
+        else:
+            settings.set(_MIN_SCAN_TASKS, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block that reads them repeatedly. Lost partitions are recomputed."""

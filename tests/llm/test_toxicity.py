@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fitmill.llm import toxicity
 from fitmill.llm.factorization import FactorizationMachine, Training
 from fitmill.llm.queries import toxicity_scores
 from fitmill.llm.ragged import Ragged
@@ -142,6 +143,69 @@ def test_fitting_does_not_bring_the_examples_to_the_calling_process(spark, model
     assert (learned.vocabulary.find(term_sets(pa.array(["blighter"])).values) >= 0).all()
 
 
+def shuffled_schemas(plan):
+    if plan.nodeName() == "Exchange":
+        yield plan.schema().simpleString()
+    for at in range(plan.children().size()):
+        yield from shuffled_schemas(plan.children().apply(at))
+
+
+def test_fitting_shuffles_the_term_numbers_once(examples, configure, monkeypatch):
+    frames, schemas = type(examples[0]), []
+    fetch = frames.toArrow
+
+    def watched_fetch(rows):
+        schemas.extend(shuffled_schemas(rows._jdf.queryExecution().executedPlan()))
+        return fetch(rows)
+
+    configure("adaptive.enabled", False)
+    monkeypatch.setattr(frames, "toArrow", watched_fetch)
+    fit_toxicity(*examples, training=Training(steps=0))
+    assert sum("array" in schema or "string" in schema for schema in schemas) == 1
+
+
+def test_fitting_reads_each_text_of_the_corpus_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(doc_id):
+        n_read.add(1)
+        return f"text {doc_id}"
+
+    marks = spark.range(20).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    fit_toxicity(marks.withColumn("text", text_of("doc_id")), marks, training=Training(steps=0))
+    assert n_read.value == 20
+
+
+def test_no_task_counts_the_terms_of_several_corpus_partitions(spark, monkeypatch):
+    map_pieces, sizes = toxicity.map_pieces, []
+
+    def watched_map(rows, *how):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_pieces(rows, *how)
+
+    monkeypatch.setattr(toxicity, "map_pieces", watched_map)
+    marks = spark.range(500, numPartitions=100).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    fit_toxicity(marks.withColumn("text", F.lit("a text")), marks, training=Training(steps=0))
+    assert sizes == [5] * 100
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_an_id_gives_one_example_per_label_and_copies_count_once(spark):
+    rivals = frame(spark, enumerate(["one text", "another text", "a third text"]))
+    least, *others = (row.text for row in rivals.orderBy(F.xxhash64("text")).collect())
+    texts = [(1, others[0]), (1, least), (1, others[1]), (2, least), (3, None), (4, "")]
+    texts += [(5, "repeated")] * 300 + [(6, "disputed"), (7, "unlabelled"), (None, "nameless")]
+    marks = [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (5, 0), (6, 0), (6, 1), (7, None), (None, 1)]
+    unfitted = fit_toxicity(
+        frame(spark, texts), frame(spark, marks, LABELS), training=Training(steps=0)
+    )
+    # Before the first step, the intercept is the smoothed log odds among the examples.
+    toxic, clean = [least, "disputed"], ["", "repeated", "disputed"]
+    assert np.exp(unfitted.machine.intercept) == pytest.approx((len(toxic) + 1) / (len(clean) + 2))
+    assert (unfitted.vocabulary.find(term_sets(pa.array(["repeated"])).values) >= 0).all()
+
+
 def test_the_model_keeps_only_terms_that_move_a_score(model):
     assert ((model.machine.weights != 0) | model.machine.factors.any(axis=1)).all()
 
